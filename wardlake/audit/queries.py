@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from wardlake.audit import history, loads, rollback, sampling, steps
 from wardlake.operators.stays import clean
 from wardlake.schema import STAY_COLUMNS
-from wardlake.sources.datasets import read_bronze, read_stays
+from wardlake.sources.datasets import lake_for, read_bronze, read_stays
 from wardlake.storage.lake import Lake
 from wardlake.storage.scratch import Scratch
 
@@ -64,7 +64,7 @@ def rollback_bad_loads(
     end: datetime = datetime(2024, 4, 1),
 ) -> DataFrame:
     """Withdraw a range of loads from stored bronze and silver, and list the stays that changed."""
-    lake = Lake.temporary(spark)
+    lake = lake_for(spark, data_dir)
     lake.bronze.append(read_bronze(spark, data_dir))
     lake.silver.overwrite(clean(lake.bronze.read()))
     return rollback.roll_back(lake.bronze, lake.silver, start, end, Scratch(spark))

@@ -33,7 +33,8 @@ def lower_trim(text: Column | str) -> Column:
 def plain_letters(text: Column | str) -> Column:
     """Only the letters of a name, in lower case and without accents: ``O'Née`` gives ``onee``."""
     letters = F.regexp_replace(F.lower(text), r"\P{L}+", "")
-    return F.translate(letters, "".join(_PLAIN_FORMS), "".join(_PLAIN_FORMS.values()))
+    plain = F.translate(letters, "".join(_PLAIN_FORMS), "".join(_PLAIN_FORMS.values()))
+    return F.when(F.octet_length(text) == F.length(text), letters).otherwise(plain)
 
 
 def null_if_empty(text: Column) -> Column:

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardlake.functions.text import is_missing, lower_trim
+from wardlake.functions.text import is_missing, lower_trim, null_if_empty
 from wardlake.schema import PLACEHOLDER_EMAIL, PLACEHOLDER_ID
 
 PHONE_DIGITS = 10
@@ -21,5 +21,5 @@ def comparable_email() -> Column:
 
 def comparable_phone() -> Column:
     """The last ten digits, which drops punctuation and a country code."""
-    digits = F.right(F.regexp_replace("contact_number", "[^0-9]+", ""), F.lit(PHONE_DIGITS))
-    return F.when((F.length(digits) == PHONE_DIGITS) & (digits != "0" * PHONE_DIGITS), digits)
+    digits = F.regexp_replace("contact_number", "[^0-9]+", "")
+    return null_if_empty(F.regexp_extract(digits, rf"(?!0{{{PHONE_DIGITS}}})[0-9]{{{PHONE_DIGITS}}}$", 0))

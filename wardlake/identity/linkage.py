@@ -14,15 +14,15 @@ from wardlake.functions.dates import known_birth_date
 from wardlake.functions.masking import pseudonym
 from wardlake.functions.text import null_if_empty, plain_letters
 from wardlake.identity.details import comparable_email, comparable_phone, identified
-from wardlake.identity.match_model import MatchModel, Pattern, all_patterns, exactly, fit_match_model
+from wardlake.identity.match_model import MatchModel, Pattern, exactly, fit_match_model
 from wardlake.models.store import ModelStore, Score
 from wardlake.operators.graph import connected_components
 from wardlake.operators.joins import with_group_totals
 from wardlake.operators.literals import one_row
-from wardlake.operators.stays import latest_state
 from wardlake.storage.scratch import Scratch
 
 DETAILS = ("first_name", "surname", "surname_sound", "birth_date", "phone", "email")
+_WRITTEN_DETAILS = ("first_name", "last_name", "date_of_birth", "contact_number", "email")
 
 # The rule that desks commonly apply by hand, against which the model is measured.
 BASELINE_DETAILS = ("first_name", "surname", "birth_date")
@@ -39,37 +39,40 @@ def id_profiles(records: DataFrame) -> DataFrame:
         "phone": comparable_phone(),
         "email": comparable_email(),
     }
-    latest = (latest_state(records, F.xxhash64(name), among=F.col(name).isNotNull()).alias(name) for name in DETAILS)
-    per_id = identified(records).withColumns(values).groupBy("patient_id").agg(*latest)
-    return per_id.withColumn("patient_id", pseudonym())
-
-
-def _group_keys(patterns: list[Pattern], key) -> Column:
-    """Rows of ``pattern_no`` and ``key``, one for each pattern whose details the id has."""
+    loaded = F.col("ingestion_timestamp")
 
-    def keyed(pattern: Pattern) -> Column:
-        names = sorted(pattern)
-        all_known = reduce(lambda known, name: known & F.col(name).isNotNull(), names, F.lit(True))
-        return F.when(all_known, key(F.lit(0).cast("bigint"), *names))
+    def latest(name: str) -> Column:
+        known = F.when(F.col(name).isNotNull(), F.struct(loaded, F.xxhash64(F.lit(name), name).alias("hash")))
+        return F.max(known)["hash"].alias(name)
 
-    return F.posexplode(F.array(*map(keyed, patterns))).alias("pattern_no", "key")
+    # Most records repeat their patient's details, which then need cleaning only once.
+    last_loaded = F.max(loaded).alias("ingestion_timestamp")
+    written = identified(records).groupBy("patient_id", *_WRITTEN_DETAILS).agg(last_loaded)
+    per_id = written.withColumns(values).groupBy("patient_id").agg(*map(latest, DETAILS))
+    return per_id.withColumn("patient_id", pseudonym())
 
 
 def pairs_per_pattern(profiles: DataFrame, within: str | None = None) -> dict[Pattern, int]:
-    """How many pairs of ids agree in exactly each pattern; with ``within``, of pairs alike in that column."""
-    patterns = all_patterns(DETAILS)
-    same = [within] if within else []
+    """How many pairs of ids agree in exactly each pattern; with ``within``, of pairs alike in that column.
+
+    An id's key for a pattern is the exclusive or of its details' hashes, and so null if it lacks one.
+    """
+    keys = {Pattern(): F.xxhash64(within) if within else F.lit(0).cast("bigint")}
+    for detail in DETAILS:
+        hashed = F.col(detail)
+        keys |= {pattern | {detail}: key.bitwiseXOR(hashed) for pattern, key in keys.items()}
     size = F.col("count").cast("decimal(14,0)")
     totals = (
-        profiles.select(*same, _group_keys(patterns, F.xxhash64))
+        profiles.select(F.posexplode(F.array(*keys.values())).alias("pattern_no", "key"))
         .where(F.col("key").isNotNull())
-        .groupBy("pattern_no", "key", *same)
+        .groupBy("pattern_no", "key")
         .count()
+        .where(size > 1)
         .groupBy("pattern_no")
         .agg(F.sum(size * (size - 1)))
     )
     ordered_pairs = dict(totals.collect())
-    return exactly({pattern: int(ordered_pairs.get(number, 0)) // 2 for number, pattern in enumerate(patterns)})
+    return exactly({pattern: int(ordered_pairs.get(number, 0)) // 2 for number, pattern in enumerate(keys)})
 
 
 def learn_matching(profiles: DataFrame, survivors: DataFrame) -> MatchModel:
@@ -89,7 +92,8 @@ def link_ids(profiles: DataFrame, model: MatchModel, scratch: Scratch, threshold
     rules = model.linking_rules(threshold)
     if not rules:
         raise ValueError(f"no agreement in details reaches a match probability of {threshold}")
-    grouped = profiles.select("*", _group_keys(rules, F.array)).where(F.col("key").isNotNull())
+    keys = F.posexplode(F.array(*(F.array(*sorted(rule)) for rule in rules))).alias("pattern_no", "key")
+    grouped = profiles.select("*", keys).where(F.forall("key", lambda detail: detail.isNotNull()))
     hub = F.min(F.struct("patient_id", *DETAILS)).alias("hub")
     agreement = (F.when(F.col(name) == F.col("hub")[name], model.weights[name]).otherwise(0.0) for name in DETAILS)
     probability = 1 / (1 + F.exp(-sum(agreement, F.lit(model.intercept))))
@@ -105,7 +109,8 @@ def link_ids(profiles: DataFrame, model: MatchModel, scratch: Scratch, threshold
     )
     ids = profiles.select(F.col("patient_id").alias("node"))
     people = connected_components(ids, links.drop("match_probability"), scratch).toDF("patient_id", "person_id", "ids")
-    return people.join(strongest, "patient_id", "left").select(*people.columns, "link.matched_id", "link.match_probability")
+    described = people.join(strongest, "patient_id", "left")
+    return described.select(*people.columns, "link.matched_id", "link.match_probability")
 
 
 def hold_out(survivors: DataFrame, share: float = 0.2) -> tuple[DataFrame, DataFrame]:
@@ -116,7 +121,8 @@ def hold_out(survivors: DataFrame, share: float = 0.2) -> tuple[DataFrame, DataF
 
 def recall_of_merges(linked: DataFrame, profiles: DataFrame, survivors: DataFrame) -> Score:
     """The share of known merges that the linkage found, beside that of equal names and birth date."""
-    described = linked.join(profiles, "patient_id").select("patient_id", F.struct("person_id", *DETAILS).alias("retired"))
+    details = F.struct("person_id", *DETAILS).alias("retired")
+    described = linked.join(profiles, "patient_id").select("patient_id", details)
     same = {name: F.col("retired")[name] == F.col("surviving")[name] for name in ("person_id", *BASELINE_DETAILS)}
     by_hand = reduce(lambda one, other: one & other, (same[name] for name in BASELINE_DETAILS))
     shares = (F.avg(F.when(found, 1).otherwise(0)) for found in (same["person_id"], by_hand))

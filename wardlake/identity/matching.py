@@ -21,28 +21,26 @@ def contact_clusters(records: DataFrame, scratch: Scratch) -> DataFrame:
     Ids that share such details are each linked to the least of them, which connects them just as
     well as linking every pair would.
     """
-    known = identified(records)
-    details = (
-        known.select(
-            "patient_id",
+    written = identified(records).select("patient_id", "date_of_birth", "email", "contact_number").distinct()
+    details = scratch.save(
+        written.select(
+            pseudonym().alias("node"),
             known_birth_date().alias("born"),
-            F.explode(F.array(comparable_email(), comparable_phone())).alias("contact"),
+            F.array(comparable_email(), comparable_phone()).alias("contacts"),
         )
-        .where(F.col("born").isNotNull() & F.col("contact").isNotNull())
-        .distinct()
     )
-    shared = with_group_totals(details, ["born", "contact"], F.min("patient_id").alias("hub"), spread_by="patient_id")
-    links = shared.where(F.col("patient_id") != F.col("hub")).select(
-        pseudonym().alias("one"), pseudonym("hub").alias("other")
+    contacts = details.where(F.col("born").isNotNull()).select("node", "born", F.explode("contacts").alias("contact"))
+    shared = with_group_totals(
+        contacts.where(F.col("contact").isNotNull()), ["born", "contact"], F.min("node").alias("hub"), spread_by="node"
     )
-    ids = known.select("patient_id").distinct().select(pseudonym().alias("node"))
-    return connected_components(ids, links, scratch).toDF("patient_id", "cluster_id", "cluster_size")
+    components = connected_components(details.select("node").distinct(), shared.select("node", "hub"), scratch)
+    return components.toDF("patient_id", "cluster_id", "cluster_size")
 
 
 def near_matches(records: DataFrame, scratch: Scratch, max_distance: int = 2) -> DataFrame:
     """Pairs of ids whose latest records have the same birth date and first name, and close surnames."""
     block = ["born", "first_name"]
-    people = (
+    people = scratch.save(
         latest_per_key(identified(records), ["patient_id"], recency(records))
         .select(
             "patient_id",
@@ -65,5 +63,6 @@ def near_matches(records: DataFrame, scratch: Scratch, max_distance: int = 2) ->
         candidates.join(spellings, [*block, "surname"])
         .join(partners, [*block, "other"])
         .where((F.col("distance") > 0) | (F.col("one") < F.col("partner")))
-        .select(F.least("one", "partner").alias("patient_a"), F.greatest("one", "partner").alias("patient_b"), "distance")
+        .select(F.least("one", "partner"), F.greatest("one", "partner"), "distance")
+        .toDF("patient_a", "patient_b", "distance")
     )

@@ -96,5 +96,6 @@ def survival_curve(stays: DataFrame, study_end: date, last_day: int = 90) -> Dat
         fill_gaps(exits, ["department"], "day_no", first=F.lit(0), last=beyond)
         .withColumn("at_risk", F.sum("leaving").over(days.rowsBetween(0, Window.unboundedFollowing)))
         .where(F.col("day_no") <= last_day)
-        .select("department", "day_no", "at_risk", "readmitted", F.product(1 - hazard).over(days).alias("not_readmitted"))
+        .withColumn("not_readmitted", F.product(1 - hazard).over(days))
+        .select("department", "day_no", "at_risk", "readmitted", "not_readmitted")
     )

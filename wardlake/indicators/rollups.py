@@ -36,10 +36,11 @@ def _roll_up(
     rows: DataFrame, dimensions: Sequence[str], levels: Levels, aggregates: Sequence[Column], per: Sequence[str] = ()
 ) -> DataFrame:
     """Aggregate at every level in one pass. ``rollup_level`` tells a total from a group of real nulls."""
-    level_names = (
-        F.when(F.grouping_id() == sum(2**bit for bit, name in enumerate(reversed(dimensions)) if name not in kept), level)
-        for level, kept in levels.items()
-    )
+
+    def grouping_id(kept: Sequence[str]) -> int:
+        return sum(2**bit for bit, name in enumerate(reversed(dimensions)) if name not in kept)
+
+    level_names = (F.when(F.grouping_id() == grouping_id(kept), level) for level, kept in levels.items())
     grouped = rows.groupingSets([[*per, *kept] for kept in levels.values()], *per, *dimensions)
     return grouped.agg(F.coalesce(*level_names).alias("rollup_level"), *aggregates)
 

@@ -28,7 +28,9 @@ def coded_category() -> Column:
 def _clues() -> Column:
     words = F.array_distinct(F.regexp_extract_all(F.lower("diagnosis_desc"), F.lit(r"[\p{L}\p{N}]+"), 0))
     general = F.array(
-        F.concat(F.lit("wording:"), F.sha2("diagnosis_desc", 256)), F.concat(F.lit("department:"), "department"), F.lit("any")
+        F.concat(F.lit("wording:"), F.sha2("diagnosis_desc", 256)),
+        F.concat(F.lit("department:"), "department"),
+        F.lit("any"),
     )
     return F.explode(F.concat(general, F.transform(words, lambda word: F.concat(F.lit("word:"), word)))).alias("clue")
 
@@ -68,9 +70,8 @@ def suggest(stays: DataFrame, clues: DataFrame, scratch: Scratch) -> DataFrame:
 
 def train_and_test(stays: DataFrame, store: ModelStore, cutoff: date, scratch: Scratch) -> DataFrame:
     """Learn from the coded stays admitted before ``cutoff``, and suggest a category for all later ones."""
-    described = scratch.save(
-        stays.where(F.col("diagnosis_desc").isNotNull()).select(*STAY_KEY, *_EVIDENCE, coded_category().alias("actual_category"))
-    )
+    coded = stays.select(*STAY_KEY, *_EVIDENCE, coded_category().alias("actual_category"))
+    described = scratch.save(coded.where(F.col("diagnosis_desc").isNotNull()))
     actual, is_earlier = F.col("actual_category"), F.col("admission_date") < cutoff
     cases = (
         described.where(is_earlier & actual.isNotNull())

@@ -41,7 +41,8 @@ def forecast_and_test(stays: DataFrame, store: ModelStore, origin: date, weeks:
     """Forecast ``weeks`` weeks from ``origin`` with earlier stays only, beside what really happened."""
     week, admissions = F.col("week"), F.col("admissions")
     # Weeks too old to matter are pooled. They still show that the hospital has a history.
-    week_no = F.greatest(F.floor(F.datediff("admission_date", F.lit(origin)) / 7), F.lit(-SEASON_YEARS * YEAR_WEEKS - 1))
+    long_ago = F.lit(-SEASON_YEARS * YEAR_WEEKS - 1)
+    week_no = F.greatest(F.floor(F.datediff("admission_date", F.lit(origin)) / 7), long_ago)
     hospital = Window.partitionBy("hospital_id")
     past_year = F.sum(F.when(week.between(-YEAR_WEEKS, -1), admissions)).over(hospital)
 

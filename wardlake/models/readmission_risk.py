@@ -31,7 +31,9 @@ def predict_risk(model: PipelineModel, discharged: DataFrame) -> DataFrame:
     return model.transform(discharged).select(*discharged.columns, vector_to_array("probability")[1].alias("risk"))
 
 
-def train_and_test(features: DataFrame, store: ModelStore, train_before: date, test_from: date, test_to: date) -> DataFrame:
+def train_and_test(
+    features: DataFrame, store: ModelStore, train_before: date, test_from: date, test_to: date
+) -> DataFrame:
     """Train on discharges before ``train_before``, and return the risk of those in the test period.
 
     The test period should begin 30 days later, so that no training label looks into it.

@@ -33,7 +33,8 @@ def segment_patients(stays: DataFrame, store: ModelStore, scratch: Scratch, segm
     segment = (F.array_position(F.lit(lightest_first), F.col("prediction")) - 1).cast("int").alias("segment")
 
     means = ((F.sum(F.col(name) * F.col("patients")) / F.sum("patients")).alias(f"mean_{name}") for name in logs)
-    store.save_table(MODEL_NAME, model.transform(points).groupBy(segment).agg(F.sum("patients").alias("patients"), *means))
+    size = F.sum("patients").alias("patients")
+    store.save_table(MODEL_NAME, model.transform(points).groupBy(segment).agg(size, *means))
     return model.transform(patients.withColumns(logs)).select(*patients.columns, segment)
 
 

@@ -76,7 +76,8 @@ def _both_ways(edges: DataFrame) -> DataFrame:
 def _large_star(edges: DataFrame) -> DataFrame:
     """Attach each node's greater neighbours to the least node around it."""
     around = with_group_totals(_both_ways(edges), ["node"], F.min("neighbour").alias("least"), spread_by="neighbour")
-    return _distinct_edges(around.where(F.col("neighbour") > F.col("node")).select("neighbour", F.least("node", "least")))
+    greater = around.where(F.col("neighbour") > F.col("node"))
+    return _distinct_edges(greater.select("neighbour", F.least("node", "least")))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:

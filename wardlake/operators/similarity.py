@@ -1,13 +1,17 @@
-"""Finding texts within a small edit distance of each other, without comparing all with all."""
+"""Finding texts within a small edit distance of each other, without comparing all with all.
+
+Texts meet in an equi-join on keys that any two close texts must share, and the distance between
+them then decides. Short texts share a deletion variant. A long text has too many of those, so it is
+cut into one more part than there may be edits: a close text holds one of the parts unchanged, at
+nearly the same place (Li et al., Pass-Join, 2011).
+"""
 
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Join keys are made from this many characters, which bounds their number for a text of any length.
-# No pair is lost by it: if two texts share a variant, so do their equally long beginnings.
-_KEY_LENGTH = 24
+_LONGEST_SHORT_TEXT = 24
 
 
 def deletion_variants(text: Column, deletions: int) -> Column:
@@ -23,19 +27,53 @@ def deletion_variants(text: Column, deletions: int) -> Column:
     return variants
 
 
+def _part_keys(text: Column, edits: int, reach: int) -> Column:
+    """Keys for the parts that a text up to ``reach`` characters longer could have in common with this one.
+
+    Without any reach, they are the text's own parts.
+    """
+
+    def for_each(first: int, last: int, keys) -> Column:
+        return F.flatten(F.transform(F.sequence(F.lit(first), F.lit(last)), keys))
+
+    def keys_at(length: Column, part: Column) -> Column:
+        start, end = (F.floor(length * at / (edits + 1)).cast("int") for at in (part, part + 1))
+        shifts = F.sequence(F.lit(-reach), F.lit(reach))
+        return F.transform(shifts, lambda shift: F.xxhash64(length, part, text.substr(start + shift + 1, end - start)))
+
+    return for_each(0, reach, lambda extra: for_each(0, edits, lambda part: keys_at(F.length(text) + extra, part)))
+
+
 def similar_spellings(rows: DataFrame, block: Sequence[str], text: str, max_distance: int) -> DataFrame:
     """Within each block, every pair of different spellings at most ``max_distance`` edits apart.
 
-    Returns the block, ``text``, the greater spelling as ``other`` and their ``distance``. Two such
-    spellings always share a deletion variant, so an equi-join on variants finds them all, and the
-    distance between the whole texts then decides. A large block is spread over its variants.
+    Returns the block, ``text``, the greater spelling as ``other`` and their ``distance``. A large
+    block is spread over its keys, so no task receives it whole.
     """
-    keys = deletion_variants(F.left(text, F.lit(_KEY_LENGTH)), max_distance)
-    variants = rows.select(*block, text).distinct().withColumn("variant", F.explode(keys))
+    own, other, length = F.col(text), F.col("other"), F.length(text)
+    is_short, no_keys = length <= _LONGEST_SHORT_TEXT, F.array().cast("array<bigint>")
+    variants = F.transform(deletion_variants(own, max_distance), lambda variant: F.xxhash64(variant))
+    may_match_long = length + max_distance > _LONGEST_SHORT_TEXT
+    offered = F.when(is_short, variants).otherwise(_part_keys(own, max_distance, reach=0))
+    sought = F.array_union(
+        F.when(is_short, variants).otherwise(no_keys),
+        F.when(may_match_long, _part_keys(own, max_distance, reach=max_distance)).otherwise(no_keys),
+    )
+
+    spellings = rows.select(*block, text).distinct()
+    seekers = spellings.withColumn("key", F.explode(sought))
+    offers = spellings.withColumn("key", F.explode(offered)).withColumnRenamed(text, "other")
+    # Each pair is taken from its shorter text, which is the one that seeks the parts of a long one.
+    is_first = (length < F.length(other)) | ((length == F.length(other)) & (own < other))
     return (
-        variants.join(variants.withColumnRenamed(text, "other"), [*block, "variant"])
-        .where(F.col(text) < F.col("other"))
-        .select(*block, text, "other", F.levenshtein(text, "other", max_distance).alias("distance"))
+        seekers.join(offers, [*block, "key"])
+        .where(is_first)
+        .select(
+            *block,
+            F.least(own, other).alias(text),
+            F.greatest(own, other).alias("other"),
+            F.levenshtein(own, other, max_distance).alias("distance"),
+        )
         .where(F.col("distance") >= 0)
         .distinct()
     )

@@ -9,7 +9,6 @@ import logging
 from collections.abc import Iterator
 from dataclasses import dataclass
 from datetime import datetime
-from itertools import islice
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,7 +19,7 @@ from wardlake.operators.guards import require_balance
 from wardlake.sources.csv_feed import CsvFeed
 from wardlake.sources.feed import ORIGIN_COLUMNS, Feed
 from wardlake.sources.hl7_feed import Hl7Feed
-from wardlake.sources.landing import LandingFolder
+from wardlake.sources.landing import FileBatch, LandingFolder
 from wardlake.storage.lake import BY_HOSPITAL
 from wardlake.storage.scratch import Scratch
 from wardlake.storage.table import Table
@@ -46,14 +45,6 @@ class LoadReport:
         return LoadReport(**{name: count + getattr(other, name) for name, count in vars(self).items()})
 
 
-@dataclass(frozen=True)
-class FileBatch:
-    """Files to load together. ``interrupted`` says that an earlier run started on some of them."""
-
-    files: LandingFolder
-    interrupted: bool
-
-
 @dataclass(frozen=True)
 class WrittenBatch:
     """A batch whose rows are in bronze, with the log entries that will confirm it."""
@@ -75,16 +66,18 @@ class BronzeLoader:
     bronze: Table
     quarantine: Table | None = None
     run_time: datetime | None = None
-    files_per_batch: int = 20_000
 
     @property
     def load_log(self) -> Table:
         return self.bronze.companion("loads")
 
-    def run(self, require_rows: bool = False) -> LoadReport:
-        """Load every file that is not yet in bronze. With nothing new, nothing is written."""
+    def run(self, require_rows: bool = False, listing: DataFrame | None = None) -> LoadReport:
+        """Load the files of the folder, or of ``listing``, that are not yet in bronze.
+
+        With nothing new, nothing is written.
+        """
         report = LoadReport()
-        for batch in self.pending_batches():
+        for batch in self.pending_batches(listing):
             with Scratch(self.bronze.spark) as scratch:
                 report += self.confirm(self.write_rows(batch, scratch))
         log.info("%s: %s", self.bronze.name, report)
@@ -94,12 +87,12 @@ class BronzeLoader:
             raise EmptySourceError(f"no rows to load from {self.landing.path}: {report}")
         return report
 
-    def pending_batches(self) -> Iterator[FileBatch]:
-        """The files still to load, in batches of bounded size, however many are waiting.
+    def pending_batches(self, listing: DataFrame | None = None) -> Iterator[FileBatch]:
+        """The files still to load. Those that an earlier run started on are marked ``interrupted``.
 
         A refused file is looked at again only if it was delivered anew or another feed reads it.
         """
-        pending = self.landing.listing().withColumn("feed", F.lit(self.feed.name))
+        pending = (self.landing.listing() if listing is None else listing).withColumn("feed", F.lit(self.feed.name))
         interrupted = F.lit(False)
         if self.load_log.exists():
             entries, state = self.load_log.read(), F.col("state")
@@ -110,14 +103,11 @@ class BronzeLoader:
                 .join(started, "file_name", "left")
             )
             interrupted = state.isNotNull()
-        found = pending.select("stored_name", interrupted.alias("interrupted")).toLocalIterator()
-        while batch := list(islice(found, self.files_per_batch)):
-            names = [file.stored_name for file in batch]
-            yield FileBatch(self.landing.only(names), any(file.interrupted for file in batch))
+        return self.landing.batches(pending.withColumn("interrupted", interrupted))
 
     def write_rows(self, batch: FileBatch, scratch: Scratch) -> WrittenBatch:
         """Check the batch's files, log the accepted ones as started, and append their rows."""
-        pieces = batch.files.pieces(self.feed.text_format, scratch)
+        pieces = batch.pieces(self.feed.text_format, scratch)
         entries = scratch.save(self._log_entries(pieces))
         accepted = F.col("state") == LOADED
         files_loaded, files_refused, records = entries.agg(
@@ -127,7 +117,7 @@ class BronzeLoader:
             return WrittenBatch(entries, LoadReport(files_loaded, files_refused))
 
         self.load_log.append(entries.where(accepted).withColumn("state", F.lit(STARTED)))
-        resumed = entries if batch.interrupted else None
+        resumed = entries if any(file.interrupted for file in batch.entries) else None
         rows = self.feed.parse(pieces)
         quarantined = 0
         if self.quarantine is not None and "reason" in rows.columns:
@@ -135,7 +125,7 @@ class BronzeLoader:
             quarantined = _append_missing(self.quarantine, malformed, resumed)
             rows = rows.where(F.col("reason").isNull())
         loaded = _append_missing(self.bronze, rows.drop("reason", "raw_line"), resumed)
-        if not batch.interrupted:
+        if resumed is None:
             require_balance(records, loaded=loaded, quarantined=quarantined)
         return WrittenBatch(entries, LoadReport(files_loaded, files_refused, loaded, quarantined))
 

@@ -37,12 +37,13 @@ def run_daily(
     run_time: datetime,
     prefix: str = "",
     stop_after: str = STAGES[-1],
+    month_folders: bool = False,
 ) -> dict[str, int]:
     """Run the unfinished stages up to ``stop_after``. Returns the rows written to each table.
 
     A day without new files is not an error, unless bronze has never received a row.
     """
-    lake = Lake(spark, storage_root, prefix)
+    lake = Lake(spark, storage_root, prefix, month_folders)
     bronze, silver = lake.bronze, lake.silver
 
     def load_bronze() -> dict[str, int]:
@@ -51,7 +52,8 @@ def run_daily(
 
     def rebuild_silver() -> dict[str, int]:
         bronze.register()
-        return {"silver": build_silver(spark, bronze.name, silver.path, silver.name, run_time).silver_rows}
+        report = build_silver(spark, bronze.name, silver.path, silver.name, run_time, partitioning=silver.partitioning)
+        return {"silver": report.silver_rows}
 
     def rebuild_gold() -> dict[str, int]:
         silver.register()

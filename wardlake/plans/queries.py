@@ -29,10 +29,10 @@ from wardlake.schema import (
 )
 from wardlake.sources.archive import land_files, restore_landing
 from wardlake.sources.csv_feed import CsvFeed
-from wardlake.sources.datasets import read_bronze, read_dataset, register_dataset
+from wardlake.sources.datasets import lake_for, read_bronze, read_dataset, register_dataset
 from wardlake.sources.hl7_feed import MESSAGE_COLUMNS, Hl7Feed
 from wardlake.sources.landing import whole_pieces
-from wardlake.storage.lake import BY_HOSPITAL, Lake
+from wardlake.storage.lake import Lake
 from wardlake.storage.scratch import Scratch
 
 SECOND_DELIVERY = datetime(2024, 10, 1)
@@ -91,7 +91,7 @@ def bronze_ingest_restart(spark: SparkSession, data_dir: str, cutoff: datetime =
 
 def silver_patient_clean(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build silver: the latest complete record of each stay, normalised and masked."""
-    return _lake_with_silver(spark, data_dir).silver.read().select(*SILVER_COLUMNS)
+    return _with_silver(Lake.temporary(spark), data_dir).silver.read().select(*SILVER_COLUMNS)
 
 
 def silver_from_both_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -105,7 +105,7 @@ def silver_from_both_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def silver_upsert_increment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the next bronze batch into silver, and say for each stay what the merge did to it."""
-    silver = _lake_with_silver(spark, data_dir).silver
+    silver = _with_silver(lake_for(spark, data_dir), data_dir).silver
     changes = merge_batch(silver, read_dataset(spark, data_dir, "patient_increment"), Scratch(spark))
     merged = silver.read().join(changes.rows.select(*STAY_KEY, "action"), list(STAY_KEY), "left")
     return merged.select(*STAY_COLUMNS, F.coalesce("action", F.lit("unchanged")).alias("action"))
@@ -113,27 +113,27 @@ def silver_upsert_increment(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gold_admission_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish monthly admissions per hospital department, with month-over-month growth."""
-    return _published(_lake_with_gold(spark, data_dir, gold.ADMISSION_TRENDS), gold.ADMISSION_TRENDS)
+    return _publish_one(spark, data_dir, gold.ADMISSION_TRENDS)
 
 
 def gold_readmission_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the flagged readmission rate and risk tier of each hospital department."""
-    return _published(_lake_with_gold(spark, data_dir, gold.READMISSION_RATES), gold.READMISSION_RATES)
+    return _publish_one(spark, data_dir, gold.READMISSION_RATES)
 
 
 def gold_treatment_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish cases, mean stay, readmissions and an outcome tier per diagnosis and department."""
-    return _published(_lake_with_gold(spark, data_dir, gold.TREATMENT_OUTCOMES), gold.TREATMENT_OUTCOMES)
+    return _publish_one(spark, data_dir, gold.TREATMENT_OUTCOMES)
 
 
 def gold_publish_all(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish all three gold tables from one state of silver, and total what each holds."""
-    return _gold_totals(_lake_with_gold(spark, data_dir, *gold.INDICATORS))
+    return _gold_totals(_with_gold(Lake.temporary(spark), data_dir, *gold.INDICATORS))
 
 
 def gold_refresh_increment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bring the published admission trends up to date with the next batch, without a rebuild."""
-    lake = _lake_with_gold(spark, data_dir, gold.ADMISSION_TRENDS)
+    lake = _with_gold(lake_for(spark, data_dir), data_dir, gold.ADMISSION_TRENDS)
     batch = read_dataset(spark, data_dir, "patient_increment")
     gold.merge_and_refresh_trends(lake.silver, gold.ADMISSION_TRENDS.table_in(lake), batch)
     return _published(lake, gold.ADMISSION_TRENDS)
@@ -185,7 +185,8 @@ def daily_run_resume(spark: SparkSession, data_dir: str, cutoff: datetime = SECO
 
 def hl7_apply_visit_events(spark: SparkSession, data_dir: str, cutoff: datetime = SECOND_DELIVERY) -> DataFrame:
     """Keep each visit's current state from two successive batches of HL7 messages."""
-    visits = Lake.temporary(spark).table("silver", "visits", BY_HOSPITAL)
+    lake = lake_for(spark, data_dir, "hl7_files")
+    visits = lake.table("silver", "visits", lake.by_month("sent_at"))
     for delivery in _deliveries(read_dataset(spark, data_dir, "hl7_files"), cutoff):
         apply_visit_events(visits, Hl7Feed().parse(whole_pieces(delivery)))
     return visits.read().select(*VISIT_COLUMNS)
@@ -196,18 +197,22 @@ def _deliveries(files: DataFrame, cutoff: datetime) -> tuple[DataFrame, DataFram
     return files.where(early), files.where(~early)
 
 
-def _lake_with_silver(spark: SparkSession, data_dir: str) -> Lake:
-    lake = Lake.temporary(spark)
-    build_silver(spark, register_dataset(lake, data_dir, "patient_raw"), lake.silver.path, lake.silver.name)
+def _with_silver(lake: Lake, data_dir: str) -> Lake:
+    bronze_name, silver = register_dataset(lake, data_dir, "patient_raw"), lake.silver
+    build_silver(lake.spark, bronze_name, silver.path, silver.name, partitioning=silver.partitioning)
     return lake
 
 
-def _lake_with_gold(spark: SparkSession, data_dir: str, *indicators: gold.Indicator) -> Lake:
-    lake = _lake_with_silver(spark, data_dir)
-    gold.publish_gold(spark, lake.silver.name, lake.folder("gold"), utc_now(), lake.database("gold"), indicators)
+def _with_gold(lake: Lake, data_dir: str, *indicators: gold.Indicator) -> Lake:
+    silver = _with_silver(lake, data_dir).silver
+    gold.publish_gold(lake.spark, silver.name, lake.folder("gold"), utc_now(), lake.database("gold"), indicators)
     return lake
 
 
+def _publish_one(spark: SparkSession, data_dir: str, indicator: gold.Indicator) -> DataFrame:
+    return _published(_with_gold(Lake.temporary(spark), data_dir, indicator), indicator)
+
+
 def _published(lake: Lake, indicator: gold.Indicator) -> DataFrame:
     stored = indicator.table_in(lake).read()
     return stored.select(*indicator.key, *stored.drop(*indicator.key, "gold_timestamp").columns)
@@ -222,12 +227,11 @@ def _gold_totals(lake: Lake) -> DataFrame:
     def total(column: str | None) -> Column:
         return (F.zeroifnull(F.sum(column)) if column else F.lit(None)).cast("bigint")
 
-    return _stacked(
-        [
-            _totals(each.name, _published(lake, each), stays=total(each.stays_column), readmissions=total(each.readmissions_column))
-            for each in gold.INDICATORS
-        ]
-    )
+    def totals_of(indicator: gold.Indicator) -> DataFrame:
+        sums = {"stays": total(indicator.stays_column), "readmissions": total(indicator.readmissions_column)}
+        return _totals(indicator.name, _published(lake, indicator), **sums)
+
+    return _stacked([totals_of(indicator) for indicator in gold.INDICATORS])
 
 
 def _stacked(parts: list[DataFrame]) -> DataFrame:

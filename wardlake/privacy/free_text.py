@@ -74,7 +74,8 @@ def name_directory(records: DataFrame) -> DataFrame:
     words = names.select(F.explode(F.regexp_extract_all("name", F.lit(_WORD), 0)).alias("written"))
     word = F.col("word")
     not_names = [*TITLES, *(tag.strip("[]").lower() for tag in TAGS)]
-    return words.select(plain_letters("written").alias("word")).distinct().where((F.length(word) > 1) & ~word.isin(not_names))
+    plain = words.distinct().select(plain_letters("written").alias("word")).distinct()
+    return plain.where((F.length(word) > 1) & ~word.isin(not_names))
 
 
 def _names_in_notes(notes: DataFrame, directory: DataFrame, scratch: Scratch) -> DataFrame:
@@ -98,7 +99,8 @@ def _names_in_notes(notes: DataFrame, directory: DataFrame, scratch: Scratch) ->
         .agg(((unmarked_uses >= EVERYDAY_NOTES) & (unmarked_uses * 2 > F.count("*"))).alias("unmarked"))
         .where("unmarked")
     )
-    return hits.join(everyday, ["word", "unmarked"], "anti").groupBy("note_id").agg(F.collect_set(written).alias("names"))
+    names = hits.join(everyday, ["word", "unmarked"], "anti")
+    return names.groupBy("note_id").agg(F.collect_set(written).alias("names"))
 
 
 def deidentify(records: DataFrame, scratch: Scratch, column: str = "diagnosis_desc") -> DataFrame:
@@ -118,11 +120,8 @@ def deidentify(records: DataFrame, scratch: Scratch, column: str = "diagnosis_de
     tagged = F.transform(
         F.split("masked", _WORD_EDGE), lambda part: F.when(F.array_contains("names", part), NAME).otherwise(part)
     )
-    rewritten = scratch.save(
-        notes.join(names, "note_id", "left")
-        .select(text, F.when(F.col("names").isNull(), F.col("masked")).otherwise(F.array_join(tagged, "")).alias("safe"))
-        .where(F.col("safe") != text)
-    )
+    safe = F.when(F.col("names").isNull(), F.col("masked")).otherwise(F.array_join(tagged, "")).alias("safe")
+    rewritten = scratch.save(notes.join(names, "note_id", "left").select(text, safe).where(F.col("safe") != text))
 
     result = records.join(rewritten, column, "left").withColumn("safe", F.coalesce("safe", text))
     for detail, tag in _OWN_DETAIL_TAGS.items():

@@ -7,7 +7,7 @@ from wardlake.operators.joins import join_null_safe
 from wardlake.operators.stays import clean, unmasked_stays
 from wardlake.privacy import free_text, leaks, release, removal
 from wardlake.schema import SOURCE_COLUMNS
-from wardlake.sources.datasets import read_bronze, read_dataset, read_stays
+from wardlake.sources.datasets import lake_for, read_bronze, read_dataset, read_stays
 from wardlake.storage.lake import Lake
 from wardlake.storage.scratch import Scratch
 
@@ -55,7 +55,7 @@ def deidentify_free_text(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def remove_patients(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delete the patients who asked for it from stored bronze and silver, and prove it by counts."""
-    lake = Lake.temporary(spark)
+    lake = lake_for(spark, data_dir)
     lake.bronze.append(read_bronze(spark, data_dir))
     lake.silver.overwrite(clean(lake.bronze.read()))
 

@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wardlake.operators.stays import drop_incomplete, latest_state, recency
+from wardlake.operators.stays import drop_incomplete, latest_state, patient_timeline, recency
 from wardlake.schema import SOURCE_COLUMNS, STAY_KEY
+from wardlake.storage.scratch import Scratch
 
 COMPARED_COLUMNS = tuple(name for name in SOURCE_COLUMNS if name not in STAY_KEY)
 
@@ -64,15 +65,24 @@ def shared_stays(bronze: DataFrame) -> DataFrame:
     )
 
 
-def overlaps(stays: DataFrame) -> DataFrame:
+def overlaps(stays: DataFrame, scratch: Scratch) -> DataFrame:
     """Pairs of one patient's stays in which the second begins before the first is discharged.
 
-    Admissions and discharges are laid on one timeline per patient, counting admissions so far. The
-    stays that a stay overlaps are those numbered between its admission and its discharge, so only
-    true pairs are ever formed. A timeline has at most two events per day of the calendar.
+    One pass finds the few stays that take part in any overlap. Their admissions and discharges are
+    laid on one timeline per patient, counting admissions so far. The stays that a stay overlaps are
+    those numbered between its admission and its discharge, so only true pairs are ever formed. A
+    timeline has at most two events per day of the calendar.
     """
+    by_admission = patient_timeline()
+    earlier = by_admission.rowsBetween(Window.unboundedPreceding, -1)
+    takes_part = (F.col("admission_date") < F.max("discharge_date").over(earlier)) | (
+        F.lead("admission_date").over(by_admission) < F.col("discharge_date")
+    )
+    marked = stays.select(*STAY_KEY, "discharge_date", "hospital_id", takes_part.alias("takes_part"))
+    involved = scratch.save(marked.where("takes_part"))
+
     is_admission = F.col("is_admission") == 1
-    events = stays.select(
+    events = involved.select(
         *STAY_KEY,
         "discharge_date",
         "hospital_id",

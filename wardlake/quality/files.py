@@ -1,12 +1,21 @@
 """Checks on landed files, made before anything is loaded from them."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardlake.errors import MissingColumnsError
 from wardlake.sources.csv_feed import CsvFeed
-from wardlake.sources.hl7_feed import has_segment, message_texts, raw_field, segment_fields, segment_text, split_messages
-from wardlake.sources.landing import LandingFolder
+from wardlake.sources.hl7_feed import (
+    has_segment,
+    message_texts,
+    raw_field,
+    segment_fields,
+    segment_text,
+    split_messages,
+)
+from wardlake.sources.landing import FileBatch, LandingFolder
 from wardlake.storage.scratch import Scratch
 from wardlake.storage.table import Table
 
@@ -16,17 +25,9 @@ def check_csv_files(landing: LandingFolder, report: Table, strict: bool = False)
 
     With ``strict``, fail once the report is written if any file lacks a required column.
     """
-    feed = CsvFeed()
     with Scratch(landing.spark) as scratch:
-        verdicts = feed.inspect(landing.pieces(feed.text_format, scratch)).select(
-            "file_id",
-            "file_name",
-            "status",
-            "missing_required",
-            F.col("records").alias("data_lines"),
-            (F.col("records") - F.col("declared_rows")).alias("row_difference"),
-        )
-        report.overwrite(verdicts)
+        verdicts = [scratch.save(_csv_verdicts(batch, scratch)) for batch in landing.batches(landing.listing())]
+        report.overwrite(reduce(DataFrame.union, verdicts or [_csv_verdicts(FileBatch(landing, []), scratch)]))
     lacking = report.read().where(F.col("missing_required") != "")
     if strict and (first := lacking.orderBy("file_id").first()):
         raise MissingColumnsError(
@@ -35,6 +36,18 @@ def check_csv_files(landing: LandingFolder, report: Table, strict: bool = False)
         )
 
 
+def _csv_verdicts(batch: FileBatch, scratch: Scratch) -> DataFrame:
+    feed = CsvFeed()
+    return feed.inspect(batch.pieces(feed.text_format, scratch)).select(
+        "file_id",
+        "file_name",
+        "status",
+        "missing_required",
+        F.col("records").alias("data_lines"),
+        (F.col("records") - F.col("declared_rows")).alias("row_difference"),
+    )
+
+
 def check_hl7_batches(pieces: DataFrame) -> DataFrame:
     """Per HL7 file: its messages, the incomplete and re-sent ones, and whether its trailer agrees."""
     text = F.col("text")
@@ -72,18 +85,18 @@ def check_hl7_batches(pieces: DataFrame) -> DataFrame:
 def _resent_per_file(pieces: DataFrame) -> DataFrame:
     """A file's identified messages, less those whose identity it is the first to carry.
 
-    Counting this way needs no ranking of the copies, however often one message was sent.
+    Counting this way needs no ranking of the copies, however often one message was sent. Both counts
+    come from one scan: a message is tallied once under its identity and once under its file alone.
     """
-    copies = (
+    sender, control_id = raw_field("MSH", 4), raw_field("MSH", 10)
+    is_original = F.col("identity").isNotNull()
+    return (
         split_messages(pieces)
         .withColumn("MSH", segment_fields("MSH"))
-        .groupBy(raw_field("MSH", 4).alias("sender"), raw_field("MSH", 10).alias("control_id"), "landed_at", "file_id")
-        .agg(F.count("*").alias("copies"))
-        .where((F.col("sender") != "") & (F.col("control_id") != ""))
-    )
-    originals = (
-        copies.groupBy("sender", "control_id")
-        .agg(F.min(F.struct("landed_at", "file_id", "copies")).alias("first"))
-        .select("first.file_id", F.lit(-1).alias("copies"))
+        .where((sender != "") & (control_id != ""))
+        .select("landed_at", "file_id", F.struct(sender, control_id).alias("identity"))
+        .groupingSets([["identity"], ["file_id"]], "identity", "file_id")
+        .agg(F.count("*").alias("messages"), F.min(F.struct("landed_at", "file_id")).alias("first"))
+        .groupBy("first.file_id")
+        .agg(F.sum(F.when(is_original, -1).otherwise(F.col("messages"))).alias("resent"))
     )
-    return copies.select("file_id", "copies").union(originals).groupBy("file_id").agg(F.sum("copies").alias("resent"))

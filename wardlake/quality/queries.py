@@ -9,6 +9,7 @@ from wardlake.sources.archive import restore_landing
 from wardlake.sources.datasets import read_bronze, read_dataset, read_stays
 from wardlake.sources.landing import whole_pieces
 from wardlake.storage.lake import BY_HOSPITAL, Lake
+from wardlake.storage.scratch import Scratch
 
 
 def csv_header_check(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
@@ -81,4 +82,4 @@ def cross_hospital_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def overlapping_stays(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs of stays that put one patient in hospital twice at the same time."""
-    return duplicates.overlaps(read_stays(spark, data_dir))
+    return duplicates.overlaps(read_stays(spark, data_dir), Scratch(spark))

@@ -13,7 +13,7 @@ ORIGIN_COLUMNS = ("source_file", "source_file_id", "source_position")
 
 
 class Feed(Protocol):
-    """A parser of the pieces that ``LandingFolder.pieces`` returns."""
+    """A parser of the pieces that ``FileBatch.pieces`` returns."""
 
     name: str
     text_format: TextFormat

@@ -6,10 +6,12 @@ receipt is known by its own name and modification time. Spark does not list file
 those show only through their receipts.
 """
 
-from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
+from itertools import islice
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wardlake.functions.dates import from_epoch_micros
@@ -27,6 +29,8 @@ RECEIPT_TYPES = {
 }
 FILE_COLUMNS = ("file_id", "file_name", "landed_at")
 
+_LISTING_TYPES = {**RECEIPT_TYPES, "file_bytes": "bigint"}
+
 
 @dataclass(frozen=True)
 class TextFormat:
@@ -40,85 +44,107 @@ class TextFormat:
 
 
 def whole_pieces(texts: DataFrame) -> DataFrame:
-    """Treat rows that hold a whole file in ``content`` as pieces; see ``LandingFolder.pieces``."""
+    """Treat rows that hold a whole file in ``content`` as pieces; see ``FileBatch.pieces``."""
     first_line = F.regexp_extract("content", r"(?s)\A(.*?)(?:\r?\n|\z)", 1)
     return texts.withColumns({"first_line": first_line, "records_before": F.lit(0).cast("bigint")})
 
 
 @dataclass(frozen=True)
 class LandingFolder:
-    """A landing folder, or with ``only`` some of its files. Files are never moved or changed."""
+    """A landing folder. Its files are never moved or changed.
+
+    A file above ``whole_file_bytes`` is read by many tasks, in pieces of about ``piece_lines`` lines.
+    """
 
     spark: SparkSession
     path: str
+    files_per_batch: int = 20_000
     whole_file_bytes: int = 32 * 2**20
     piece_lines: int = 10_000
-    stored_names: Sequence[str] | None = None
-
-    def only(self, stored_names: Sequence[str]) -> "LandingFolder":
-        """A view of the named files. The others are pruned before any of them is opened."""
-        return replace(self, stored_names=stored_names)
 
     def listing(self) -> DataFrame:
-        """One row per file: ``stored_name``, ``file_bytes`` and the receipt. No file is opened."""
-        return _described(self._listed().join(self._receipts(), "stored_name", "full"))
+        """One row per file, with its place, its size and its receipt. No file is opened."""
+        found = self.spark.read.format("binaryFile").schema(files.LISTING_SCHEMA).load(self.path)
+        return _described(_stored_files(found).join(self._receipts(), "stored_name", "full"))
 
-    def arrivals(self, files_per_batch: int) -> DataFrame:
-        """A stream of the ``stored_name`` of each file as it lands."""
+    def arrivals(self) -> DataFrame:
+        """A stream of the files as they land, however old they are. ``listing_of`` completes a batch."""
         reader = self.spark.readStream.format("binaryFile").schema(files.LISTING_SCHEMA)
-        found = reader.option("maxFilesPerTrigger", files_per_batch).option("maxFileAge", "36500d").load(self.path)
-        return found.select(F.col("_metadata.file_name").alias("stored_name"))
+        return _stored_files(reader.load(self.path, maxFilesPerTrigger=self.files_per_batch, maxFileAge="36500d"))
+
+    def listing_of(self, arrived: DataFrame) -> DataFrame:
+        """The rows of ``listing`` for one batch of ``arrivals``."""
+        return _described(arrived.join(self._receipts(), "stored_name", "left"))
+
+    def batches(self, listing: DataFrame) -> Iterator["FileBatch"]:
+        """The listed files, in batches of bounded size however many there are."""
+        entries = listing.toLocalIterator()
+        while batch := list(islice(entries, self.files_per_batch)):
+            yield FileBatch(self, batch)
+
+    def _receipts(self) -> DataFrame:
+        folder = f"{self.path}/{RECEIPTS_FOLDER}"
+        if not files.exists(self.spark, folder):
+            return _local_rows(self.spark, [], RECEIPT_TYPES)
+        receipts = self.spark.read.schema(_schema(RECEIPT_TYPES)).parquet(folder)
+        return latest_per_key(receipts, ["stored_name"], ["landed_at", "file_id"])
+
+
+@dataclass(frozen=True)
+class FileBatch:
+    """Some rows of a folder's listing. The files are opened by path, so the folder is listed only once."""
+
+    folder: LandingFolder
+    entries: Sequence[Row]
 
     def pieces(self, text_format: TextFormat, scratch: Scratch) -> DataFrame:
         """The files' text, in pieces that can be parsed one by one.
 
         A piece has its file's listing, the text in ``content``, the file's ``first_line`` and the
         number of the file's records that come before it. An ordinary file is a single piece and is
-        read without a shuffle. A file above ``whole_file_bytes`` is read by many tasks and cut at
-        record boundaries. An empty or absent file is a piece with null content.
+        read without a shuffle. A large one is cut at record boundaries. An empty or absent file is
+        a piece with null content.
         """
-        is_large = F.col("_metadata.file_size") > self.whole_file_bytes
-        small = self.spark.read.text(self.path, wholetext=True).where(~is_large)
-        texts = whole_pieces(self._identified(small, F.col("value").alias("content")))
-
-        if not self._listed(is_large).isEmpty():
-            lines = self._identified(
-                self.spark.read.text(self.path, lineSep=text_format.line_end).where(is_large),
+        limit = self.folder.whole_file_bytes
+        small = [file.path for file in self.entries if 0 < file.file_bytes <= limit]
+        large = [file.path for file in self.entries if file.file_bytes > limit]
+        texts = whole_pieces(self._read(small, F.col("value").alias("content"), wholetext=True))
+        if large:
+            lines = self._read(
+                large,
                 F.col("_metadata.file_block_start").alias("split_start"),
                 F.monotonically_increasing_id().alias("sequence"),
                 F.col("value").alias("line"),
+                lineSep=text_format.line_end,
             )
             # Split boundaries depend on the number of executors, so the numbered lines are saved once.
-            texts = texts.unionByName(_cut(scratch.save(lines), text_format.record_start, self.piece_lines))
+            texts = texts.unionByName(_cut(scratch.save(lines), text_format.record_start, self.folder.piece_lines))
 
-        receipts = self._receipts()
-        without_text = receipts.join(self._listed(), "stored_name", "anti")
-        with_text = texts.join(receipts, "stored_name", "left")
-        return _described(with_text.unionByName(without_text, allowMissingColumns=True))
+        # The batch size bounds the listing, so it can be sent to the tasks that hold the text.
+        listing = _local_rows(self.folder.spark, self.entries, _LISTING_TYPES)
+        without_text = listing.where(F.col("file_bytes") == 0)
+        return texts.join(F.broadcast(listing), "stored_name").unionByName(without_text, allowMissingColumns=True)
 
-    def _listed(self, wanted: Column | None = None) -> DataFrame:
-        found = self.spark.read.format("binaryFile").schema(files.LISTING_SCHEMA).load(self.path)
-        return self._identified(found if wanted is None else found.where(wanted))
-
-    def _identified(self, scan: DataFrame, *columns: Column) -> DataFrame:
-        name = F.col("_metadata.file_name")
-        return scan.where(self._is_in_view(name)).select(
-            name.alias("stored_name"),
-            F.col("_metadata.file_size").alias("file_bytes"),
-            F.unix_micros("_metadata.file_modification_time").alias("modified_micros"),
-            *columns,
-        )
+    def _read(self, paths: Sequence[str], *columns: Column, **options) -> DataFrame:
+        scan = self.folder.spark.read.text([files.literally(path) for path in paths], **options)
+        return scan.select(F.col("_metadata.file_name").alias("stored_name"), *columns)
+
+
+def _schema(types: dict[str, str]) -> str:
+    return ", ".join(f"{name} {kind}" for name, kind in types.items())
 
-    def _receipts(self) -> DataFrame:
-        folder = f"{self.path}/{RECEIPTS_FOLDER}"
-        schema = ", ".join(f"{name} {kind}" for name, kind in RECEIPT_TYPES.items())
-        if not files.exists(self.spark, folder):
-            return self.spark.createDataFrame([], schema).limit(0)
-        receipts = self.spark.read.schema(schema).parquet(folder).where(self._is_in_view(F.col("stored_name")))
-        return latest_per_key(receipts, ["stored_name"], ["landed_at", "file_id"])
 
-    def _is_in_view(self, stored_name: Column) -> Column:
-        return F.lit(True) if self.stored_names is None else stored_name.isin(list(self.stored_names))
+def _local_rows(spark: SparkSession, rows: Sequence[Row], types: dict[str, str]) -> DataFrame:
+    return spark.createDataFrame(pa.table({name: [row[name] for row in rows] for name in types}), _schema(types))
+
+
+def _stored_files(found: DataFrame) -> DataFrame:
+    return found.select(
+        F.col("_metadata.file_name").alias("stored_name"),
+        "path",
+        F.col("length").alias("file_bytes"),
+        F.unix_micros("modificationTime").alias("modified_micros"),
+    )
 
 
 def _described(found: DataFrame) -> DataFrame:
@@ -160,7 +186,7 @@ def _cut(lines: DataFrame, record_start: str, piece_lines: int) -> DataFrame:
     return (
         chunked.join(chunks, ["stored_name", "chunk"])
         .withColumn("records_before", F.coalesce(piece, "open_piece", F.lit(0)))
-        .groupBy("stored_name", "file_bytes", "modified_micros", "records_before")
+        .groupBy("stored_name", "records_before")
         .agg(
             F.any_value("first_line").alias("first_line"),
             F.concat(F.array_join(in_order, "\n"), F.lit("\n")).alias("content"),

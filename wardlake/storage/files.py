@@ -1,5 +1,7 @@
 """The few folder operations that Spark lacks, on whichever file system the cluster uses."""
 
+import re
+
 from pyspark.sql import SparkSession
 
 # The fixed schema of Spark's binaryFile source. It opens no file unless the content is selected.
@@ -23,14 +25,19 @@ def as_uri(spark: SparkSession, path: str) -> str:
     return locate(spark, path)[1].toUri().toASCIIString()
 
 
-def exists(spark: SparkSession, path: str) -> bool:
+def literally(path: str) -> str:
+    """``path`` for Spark's readers, which would take characters such as ``[`` and ``*`` for a pattern."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
+def stored_bytes(spark: SparkSession, path: str) -> int:
     file_system, location = locate(spark, path)
-    return file_system.exists(location)
+    return file_system.getContentSummary(location).getLength()
 
 
-def make_folder(spark: SparkSession, path: str) -> None:
+def exists(spark: SparkSession, path: str) -> bool:
     file_system, location = locate(spark, path)
-    file_system.mkdirs(location)
+    return file_system.exists(location)
 
 
 def children(spark: SparkSession, folder: str) -> list[str]:

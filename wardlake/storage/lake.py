@@ -12,27 +12,25 @@ from wardlake.storage.table import Table
 UNPARTITIONED = Partitioning()
 BY_HOSPITAL = Partitioning("hospital_id")
 BY_DEPARTMENT = Partitioning("department")
-BY_DEPARTMENT_AND_MONTH = Partitioning("department", month_of="admission_date")
-BY_ADMISSION_MONTH = Partitioning(month_of="admission_date")
 
 
 @dataclass(frozen=True)
 class Lake:
     """Tables under one root: ``<root>/<area>/<name>`` is registered as ``<prefix><area>.<name>``.
 
-    A silver table that is kept current by merging batches, not rebuilt, should be given
-    ``BY_DEPARTMENT_AND_MONTH``: a merge then reads and rewrites only the months in its batch.
+    A large lake should have ``month_folders``: a merge or rollback then reads and rewrites only the
+    months that it touches. In a small one they would only make many tiny files.
     """
 
     spark: SparkSession
     root: str
     prefix: str = ""
-    silver_partitioning: Partitioning = BY_DEPARTMENT
+    month_folders: bool = False
 
     @classmethod
-    def temporary(cls, spark: SparkSession) -> "Lake":
+    def temporary(cls, spark: SparkSession, month_folders: bool = False) -> "Lake":
         """An empty lake with names of its own, which lasts until the application ends."""
-        return cls(spark, Scratch(spark).path, f"tmp_{uuid.uuid4().hex[:12]}_")
+        return cls(spark, Scratch(spark).path, f"tmp_{uuid.uuid4().hex[:12]}_", month_folders)
 
     def folder(self, *parts: str) -> str:
         return "/".join((self.root.rstrip("/"), *parts))
@@ -43,10 +41,14 @@ class Lake:
     def table(self, area: str, name: str, partitioning: Partitioning = UNPARTITIONED) -> Table:
         return Table(self.spark, f"{self.database(area)}.{name}", self.folder(area, name), partitioning)
 
+    def by_month(self, day: str, within: str | None = None) -> Partitioning:
+        """Folders by the column ``within``, then by the month of ``day`` if the lake has month folders."""
+        return Partitioning(within, day if self.month_folders else None)
+
     @property
     def bronze(self) -> Table:
-        return self.table("bronze", "patient_raw", BY_HOSPITAL)
+        return self.table("bronze", "patient_raw", self.by_month("ingestion_timestamp", within="hospital_id"))
 
     @property
     def silver(self) -> Table:
-        return self.table("silver", "patient_clean", self.silver_partitioning)
+        return self.table("silver", "patient_clean", self.by_month("admission_date", within="department"))

@@ -5,22 +5,14 @@ from pyspark.sql.streaming import StreamingQuery
 
 from wardlake.plans.bronze import BronzeLoader
 from wardlake.plans.silver import merge_batch
-from wardlake.sources.feed import Feed
-from wardlake.sources.landing import LandingFolder
 from wardlake.storage.table import Table
-from wardlake.streaming.runner import MicroBatch, Schedule, start
+from wardlake.streaming.runner import Schedule, start
 
 
-def start_bronze_ingest(
-    landing: LandingFolder, feed: Feed, bronze: Table, schedule: Schedule, files_per_batch: int = 10_000
-) -> StreamingQuery:
+def start_bronze_ingest(loader: BronzeLoader, schedule: Schedule) -> StreamingQuery:
     """Load files as they land. Refused ones go to the load log and do not stop the stream."""
-
-    def load(batch: MicroBatch) -> None:
-        arrived = [file.stored_name for file in batch.rows.collect()]
-        BronzeLoader(landing.only(arrived), feed, bronze).run()
-
-    return start(landing.arrivals(files_per_batch), load, schedule)
+    landing = loader.landing
+    return start(landing.arrivals(), lambda batch: loader.run(listing=landing.listing_of(batch.rows)), schedule)
 
 
 def start_silver_upsert(records: DataFrame, silver: Table, schedule: Schedule) -> StreamingQuery:

@@ -18,6 +18,11 @@ from wardlake.streaming.runner import MicroBatch, Schedule, start, start_upserts
 
 OUTAGE_COLUMNS = ("hospital_id", "last_seen", "resumed_at", "backlog_rows")
 
+# Longer than a weekend without nightly loads.
+OUTAGE_LENGTH = timedelta(hours=84)
+
+BY_LOAD_MONTH = Partitioning(month_of="ingestion_timestamp")
+
 
 def start_daily_admissions(records: DataFrame, counts: Table, schedule: Schedule) -> StreamingQuery:
     """Count the network's admissions per day, each stay once. The state holds pseudonyms only."""
@@ -90,14 +95,18 @@ def silences(deliveries: DataFrame, longer_than: timedelta) -> DataFrame:
 
 
 def start_outage_detection(
-    records: DataFrame, outages: Table, schedule: Schedule, longer_than: timedelta = timedelta(hours=84)
+    records: DataFrame,
+    outages: Table,
+    schedule: Schedule,
+    longer_than: timedelta = OUTAGE_LENGTH,
+    deliveries_partitioning: Partitioning = BY_LOAD_MONTH,
 ) -> StreamingQuery:
     """Keep the periods in which a hospital sent nothing. A late row can split or remove one.
 
     Each hospital's load times and their row counts are kept in ``<outages>_deliveries``.
     """
     key = ["hospital_id", "ingestion_timestamp"]
-    deliveries = outages.companion("deliveries", Partitioning(month_of="ingestion_timestamp"))
+    deliveries = outages.companion("deliveries", deliveries_partitioning)
 
     def update(batch: MicroBatch) -> None:
         changed = batch.scratch.save(batch.rows)

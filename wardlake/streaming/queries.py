@@ -7,23 +7,19 @@ query returns the table that its job keeps.
 
 from collections.abc import Callable
 from datetime import timedelta
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
 
-from wardlake.plans.gold import READMISSION_RATES
+from wardlake.plans.bronze import BronzeLoader
 from wardlake.schema import ARCHIVED_FILE_SCHEMA, BRONZE_COLUMNS, RECORD_SCHEMA, SILVER_COLUMNS
 from wardlake.sources.archive import land_files
 from wardlake.sources.csv_feed import CsvFeed
-from wardlake.sources.datasets import in_arrival_order, read_dataset
+from wardlake.sources.datasets import in_arrival_order, lake_for, read_dataset
 from wardlake.sources.hl7_feed import Hl7Feed
 from wardlake.sources.landing import whole_pieces
-from wardlake.storage.lake import BY_ADMISSION_MONTH, Lake
-from wardlake.storage.partitioning import Partitioning
+from wardlake.storage.lake import Lake
 from wardlake.storage.scratch import Scratch
-from wardlake.storage.table import Table
-from wardlake.streaming import layers, monitors, readmissions
+from wardlake.streaming import jobs, layers, monitors, readmissions
 from wardlake.streaming.runner import Schedule, read_parquet_stream
 
 DELIVERIES = 3
@@ -34,18 +30,22 @@ _HISTORIES = {
     "hl7_files": (ARCHIVED_FILE_SCHEMA, "landed_at"),
 }
 
-StreamingJob = Callable[[DataFrame, Table, Schedule], StreamingQuery]
 
-
-def replay(job: StreamingJob, table: Table, data_dir: str, dataset: str = "patient_raw") -> DataFrame:
+def replay(
+    job: jobs.StreamJob,
+    data_dir: str,
+    dataset: str = "patient_raw",
+    to_records: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+) -> DataFrame:
     """Run ``job`` over the whole of a dataset, and read the table that it filled."""
+    spark = job.table.spark
     schema, arrived_at = _HISTORIES[dataset]
-    with Scratch(table.spark) as scratch:
+    with Scratch(spark) as scratch:
         inbox, schedule = f"{scratch.path}/inbox", Schedule(f"{scratch.path}/checkpoint")
-        for delivery in in_arrival_order(read_dataset(table.spark, data_dir, dataset), arrived_at, DELIVERIES):
+        for delivery in in_arrival_order(read_dataset(spark, data_dir, dataset), arrived_at, DELIVERIES):
             delivery.write.parquet(inbox, mode="append")
-            job(read_parquet_stream(table.spark, inbox, schema), table, schedule).awaitTermination()
-    return table.read()
+            job.start(to_records(read_parquet_stream(spark, inbox, schema)), schedule).awaitTermination()
+    return job.table.read()
 
 
 def stream_bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,54 +53,45 @@ def stream_bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     lake = Lake.temporary(spark)
     schedule = Schedule(lake.folder("checkpoints", "bronze_ingest"))
     for delivery in in_arrival_order(read_dataset(spark, data_dir, "csv_files"), "landed_at", DELIVERIES):
-        landing = land_files(delivery, lake.folder("landing"))
-        layers.start_bronze_ingest(landing, CsvFeed(), lake.bronze, schedule).awaitTermination()
+        loader = BronzeLoader(land_files(delivery, lake.folder("landing")), CsvFeed(), lake.bronze)
+        layers.start_bronze_ingest(loader, schedule).awaitTermination()
     return lake.bronze.read().select(*BRONZE_COLUMNS)
 
 
 def stream_silver_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep masked silver current from the bronze stream, corrections replacing earlier records."""
-    return replay(layers.start_silver_upsert, Lake.temporary(spark).silver, data_dir).select(*SILVER_COLUMNS)
+    return replay(jobs.silver_upsert(lake_for(spark, data_dir)), data_dir).select(*SILVER_COLUMNS)
 
 
 def stream_readmission_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep readmission rates and risk tiers current, taking back the counts of corrected stays."""
-    rates = READMISSION_RATES.table_in(Lake.temporary(spark))
-    return replay(readmissions.start_readmission_rates, rates, data_dir).drop("gold_timestamp", "batch_number")
+    return replay(jobs.readmission_rates(lake_for(spark, data_dir)), data_dir).drop("gold_timestamp", "batch_number")
 
 
 def stream_readmission_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raise an alert for each return within 30 days, and withdraw it if a correction undoes it."""
-    alerts = Lake.temporary(spark).table("monitoring", "readmission_alerts", BY_ADMISSION_MONTH)
-    return replay(readmissions.start_readmission_alerts, alerts, data_dir).select(*readmissions.ALERT_COLUMNS)
+    return replay(jobs.readmission_alerts(lake_for(spark, data_dir)), data_dir).select(*readmissions.ALERT_COLUMNS)
 
 
 def stream_daily_admissions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the network's admissions per day live, each stay once however often it is reported."""
-    counts = Lake.temporary(spark).table("monitoring", "daily_admissions")
-    return replay(monitors.start_daily_admissions, counts, data_dir)
+    return replay(jobs.daily_admissions(lake_for(spark, data_dir)), data_dir)
 
 
 def stream_quality_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each hospital's share of incomplete records over a sliding week, with an alert if it is high."""
-    windows = Lake.temporary(spark).table("monitoring", "completeness", Partitioning(month_of="window_start"))
-    return replay(monitors.start_quality_monitor, windows, data_dir)
+    return replay(jobs.quality_monitor(lake_for(spark, data_dir)), data_dir)
 
 
 def stream_admit_discharge_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pair the admit and discharge messages of the HL7 feed, showing visits that lack one of them."""
-
-    def match(files: DataFrame, table: Table, schedule: Schedule) -> StreamingQuery:
-        return monitors.start_visit_matching(Hl7Feed().parse(whole_pieces(files)), table, schedule)
-
-    visits = Lake.temporary(spark).table("monitoring", "visit_matches", Partitioning(month_of="admitted_at"))
-    return replay(match, visits, data_dir, "hl7_files")
+    job = jobs.visit_matching(lake_for(spark, data_dir, "hl7_files"))
+    return replay(job, data_dir, "hl7_files", lambda files: Hl7Feed().parse(whole_pieces(files)))
 
 
 def stream_feed_outages(
-    spark: SparkSession, data_dir: str, longer_than: timedelta = timedelta(hours=84)
+    spark: SparkSession, data_dir: str, longer_than: timedelta = monitors.OUTAGE_LENGTH
 ) -> DataFrame:
     """The periods in which a hospital sent nothing."""
-    outages = Lake.temporary(spark).table("monitoring", "feed_outages")
-    detect = partial(monitors.start_outage_detection, longer_than=longer_than)
-    return replay(detect, outages, data_dir).select(*monitors.OUTAGE_COLUMNS)
+    job = jobs.feed_outages(lake_for(spark, data_dir)).with_options(longer_than=longer_than)
+    return replay(job, data_dir).select(*monitors.OUTAGE_COLUMNS)

@@ -14,23 +14,23 @@ from wardlake.plans.gold import gold_stamp
 from wardlake.plans.silver import StayChanges, apply_changes, find_changes
 from wardlake.schema import HOSPITAL_DEPARTMENT, STAY_COLUMNS, STAY_KEY
 from wardlake.storage.changes import synchronize
-from wardlake.storage.lake import BY_ADMISSION_MONTH
+from wardlake.storage.partitioning import Partitioning
 from wardlake.storage.table import Table
 from wardlake.streaming.runner import MicroBatch, Schedule, start
 
 ALERT_COLUMNS = (*STAY_KEY, "hospital_id", "previous_hospital_id", "gap_days")
+BY_ADMISSION_MONTH = Partitioning(month_of="admission_date")
 _COUNTS = ("total_patients", "readmitted_patients")
 
 Update = Callable[[MicroBatch, StayChanges, DataFrame], None]
 
 
-def _follow_stays(records: DataFrame, owner: Table, update: Update, schedule: Schedule) -> StreamingQuery:
+def _follow_stays(records: DataFrame, known: Table, update: Update, schedule: Schedule) -> StreamingQuery:
     """Call ``update(batch, changes, stays)`` with what each batch changes and all stays after it.
 
-    The stays are remembered in ``<owner>_stays``, narrow and in month folders, so a batch rewrites
-    only its own months. They are stored after ``update``, so a repeated batch finds the same changes.
+    A few columns of each stay are remembered in ``known``; with month folders, a batch rewrites only
+    its own months. They are stored after ``update``, so a repeated batch finds the same changes.
     """
-    known = owner.companion("stays", BY_ADMISSION_MONTH)
 
     def follow(batch: MicroBatch) -> None:
         incoming = clean(batch.rows)
@@ -42,8 +42,10 @@ def _follow_stays(records: DataFrame, owner: Table, update: Update, schedule: Sc
     return start(records, follow, schedule)
 
 
-def start_readmission_rates(records: DataFrame, rates: Table, schedule: Schedule) -> StreamingQuery:
-    """Keep the unpartitioned table of readmission rates current.
+def start_readmission_rates(
+    records: DataFrame, rates: Table, schedule: Schedule, stays_partitioning: Partitioning = BY_ADMISSION_MONTH
+) -> StreamingQuery:
+    """Keep the unpartitioned table of readmission rates current, and its stays in ``<rates>_stays``.
 
     Each batch adds its stays to the stored counts and takes back those of the records it replaces.
     That is only right on top of the batch before, whose number the table carries. In any other
@@ -56,13 +58,17 @@ def start_readmission_rates(records: DataFrame, rates: Table, schedule: Schedule
         stamp = {**gold_stamp(), "batch_number": F.lit(batch.number).cast("bigint")}
         rates.replace_partitions(current.withColumns(stamp), [()])
 
-    return _follow_stays(records, rates, update, schedule)
+    return _follow_stays(records, rates.companion("stays", stays_partitioning), update, schedule)
 
 
 def start_readmission_alerts(
-    records: DataFrame, alerts: Table, schedule: Schedule, within_days: int = RETURN_DAYS
+    records: DataFrame,
+    alerts: Table,
+    schedule: Schedule,
+    within_days: int = RETURN_DAYS,
+    stays_partitioning: Partitioning = BY_ADMISSION_MONTH,
 ) -> StreamingQuery:
-    """Keep one alert per return within ``within_days`` of a discharge.
+    """Keep one alert per return within ``within_days`` of a discharge, and the stays in ``<alerts>_stays``.
 
     A new or corrected stay can raise, change or undo the alert of the stay after it, so each batch
     judges all stays of the patients it touches again. Alerts that still hold keep their time.
@@ -73,7 +79,7 @@ def start_readmission_alerts(
         returns = mark_returns(stays.join(patients, "patient_id", "semi"), within_days).where("is_return")
         synchronize(alerts, patients, returns.select(*ALERT_COLUMNS), STAY_KEY, {"raised_at": run_stamp()})
 
-    return _follow_stays(records, alerts, update, schedule)
+    return _follow_stays(records, alerts.companion("stays", stays_partitioning), update, schedule)
 
 
 def _last_batch(rates: Table) -> int | None:

@@ -46,7 +46,9 @@ class MicroBatch:
     scratch: Scratch
 
 
-def read_parquet_stream(spark: SparkSession, folder: str, schema: StructType, batch_bytes: int = 64 * 2**30) -> DataFrame:
+def read_parquet_stream(
+    spark: SparkSession, folder: str, schema: StructType, batch_bytes: int = 64 * 2**30
+) -> DataFrame:
     """The rows of the Parquet files that appear in ``folder``, however old the files are."""
     reader = spark.readStream.schema(schema).option("maxBytesPerTrigger", batch_bytes).option("maxFileAge", "36500d")
     return reader.parquet(folder)
