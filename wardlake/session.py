@@ -18,6 +18,8 @@ SETTINGS = {
 def get_session(
     app_name: str = "wardlake", master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """Start or reuse a session. Without ``master``, the one given to spark-submit applies."""
+    """The running session, or a new one. Without ``master``, the one given to spark-submit applies."""
+    if running := SparkSession.getActiveSession():
+        return running
     builder = SparkSession.builder.appName(app_name).config(map={**SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
