@@ -4,7 +4,6 @@ from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
 
 from wardlake.definitions import sql_definition
 
@@ -25,10 +24,6 @@ def defined_result(name: str, data_dir: Path | str) -> pa.Table:
         return database.sql(sql_definition(name)).to_arrow_table()
 
 
-def assert_matches_definition(result: DataFrame, name: str, data_dir: Path | str) -> None:
-    assert_same_rows(result.toArrow(), defined_result(name, data_dir))
-
-
 def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
     """Same columns, types and rows, repeats included, in any order of rows."""
     assert actual.column_names == expected.column_names
