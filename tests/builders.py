@@ -9,7 +9,7 @@ from pathlib import Path
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from wardlake.schema import DATE_COLUMNS, SOURCE_COLUMNS
+from wardlake.schema import CRITICAL_COLUMNS, DATE_COLUMNS, SOURCE_COLUMNS
 from wardlake.storage.table import Table
 
 RECORD_TYPES = {
@@ -42,6 +42,14 @@ _PARSERS = {"date": date.fromisoformat, "timestamp_ntz": datetime.fromisoformat}
 _record_ids = count(1)
 
 
+class Stopped(Exception):
+    """Stands for the application dying."""
+
+
+def stop(*_, **__):
+    raise Stopped
+
+
 def record(patient_id: str | None = "P1", admission_date: str | date | None = "2024-01-05", **values) -> dict:
     """A sound bronze record with ``values`` changed. Each new one has a higher id than all before."""
     return {
@@ -90,6 +98,13 @@ def bronze(spark: SparkSession, *records: Mapping) -> DataFrame:
     return frame(spark, RECORD_TYPES, records)
 
 
+def stays_of(records: Iterable[Mapping]) -> list[Mapping]:
+    """The winning raw record of each stay, found without Spark."""
+    complete = (each for each in records if all(each[name] is not None for name in CRITICAL_COLUMNS))
+    oldest_first = sorted(complete, key=lambda each: (each["ingestion_timestamp"], each["record_id"]))
+    return list({(each["patient_id"], each["admission_date"]): each for each in oldest_first}.values())
+
+
 def csv_line(values: Mapping, columns: Sequence[str] = SOURCE_COLUMNS) -> str:
     def field(value) -> str:
         text = "" if value is None else str(value)

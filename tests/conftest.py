@@ -2,6 +2,7 @@ import os
 import uuid
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from tests.odd_data import write_odd_datasets
@@ -43,6 +44,11 @@ def odd_data(tmp_path_factory) -> str:
     return str(folder)
 
 
+@pytest.fixture(scope="session")
+def odd_records(odd_data) -> list[dict]:
+    return pq.read_table(Path(odd_data, "patient_raw.parquet")).to_pylist()
+
+
 @pytest.fixture
 def lake(spark, tmp_path) -> Lake:
     return Lake(spark, str(tmp_path / "lake"), prefix=f"test_{uuid.uuid4().hex[:8]}_")

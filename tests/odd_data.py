@@ -122,6 +122,8 @@ def write_odd_datasets(folder: Path) -> None:
     stored = [odd_record(random) for _ in range(700)]
     stored += [stored[0]] * 40 + random.sample(stored, 30)
     new = [{**odd_record(random, [*LOADS[-2:], "2025-01-02"]), "payer": "Self"} for _ in range(150)]
+    for number, each in enumerate(new):
+        each["admission_type"] = ["emergency", " Elective", "TRANSFER", " ", None][number % 5]
     ids = [*PATIENTS[:30], "P404"]
     notices = [(number, random.choice(ids), random.choice(ids), "H001", random.choice(LOADS)) for number in range(40)]
     requests = [(1, "P3"), (1, "P3"), (2, " p3 "), (3, "p1"), (4, None), (5, " "), (6, "P404")]

@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 from tests.builders import HEADER, csv_line, csv_text, data_files, deliver, frame, hl7_message, record, rows_of
 from wardlake.errors import EmptySourceError, MissingColumnsError
 from wardlake.plans.bronze import BronzeLoader, LoadReport, ingest_csv, ingest_hl7
-from wardlake.quality.files import check_csv_files
+from wardlake.quality.files import check_csv_files, check_hl7_batches
 from wardlake.schema import SOURCE_COLUMNS
 from wardlake.sources.csv_feed import CsvFeed, split_fields
-from wardlake.sources.hl7_feed import Hl7Feed
+from wardlake.sources.hl7_feed import Hl7Feed, archived_pieces
 from wardlake.sources.landing import LandingFolder
 from wardlake.storage import changes
 
@@ -123,6 +123,13 @@ def test_a_large_file_read_by_many_tasks_gives_the_same_rows(spark, landing, scr
     assert parsed(replace(whole, spark=in_splits, whole_file_bytes=1000, piece_lines=7), feed, scratch) == expected
 
 
+def test_a_large_archived_file_dealt_out_by_message_gives_the_same_rows(spark, odd_data):
+    files = spark.read.parquet(f"{odd_data}/hl7_files.parquet")
+    whole, dealt_out = archived_pieces(files), archived_pieces(files, whole_file_bytes=3)
+    for read in (Hl7Feed().parse, check_hl7_batches):
+        assert rows_of(read(dealt_out)) == rows_of(read(whole))
+
+
 def test_hl7_messages_become_typed_rows(spark, lake, landing):
     first = hl7_message(record("P1~OLD", diagnosis_desc=r"left \F\ right \E\T\ x", readmission_flag="Y"))
     second = hl7_message(record("P2", discharge_date="2024-02-31"), event="A03", sent_at="")

@@ -2,7 +2,9 @@
 
 from dataclasses import replace
 from datetime import datetime
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from tests.builders import bronze, csv_text, data_files, deliver, frame, in_order, record, rows_of, sha
@@ -33,8 +35,8 @@ RECORDS = [
 
 def store_silver(lake, *records) -> SilverReport:
     lake.bronze.append(bronze(lake.spark, *records))
-    silver = lake.silver
-    return build_silver(lake.spark, lake.bronze.name, silver.path, silver.name, RUN_TIME, partitioning=silver.partitioning)
+    source, silver = lake.bronze.name, lake.silver
+    return build_silver(lake.spark, source, silver.path, silver.name, RUN_TIME, partitioning=silver.partitioning)
 
 
 def publish(lake, *indicators) -> dict[str, int]:
@@ -110,6 +112,19 @@ def test_gold_holds_the_three_indicators(lake):
         assert set(rows_of(lake.spark.table(table.name), "gold_timestamp")) == {(RUN_TIME.isoformat(),)}
 
 
+def test_gold_files_are_in_the_order_of_their_filter_column(lake):
+    def mixed(number: int) -> dict:
+        return record(f"P{number}", department=f"D{number % 3}", diagnosis_code=sha(str(number))[:3])
+
+    store_silver(lake, *(mixed(number) | {"hospital_id": f"H{number % 4}"} for number in range(40)))
+    publish(lake)
+    for indicator in gold.INDICATORS:
+        table = indicator.table_in(lake)
+        for name in data_files(table):
+            values = pq.ParquetFile(Path(table.path, name)).read()[indicator.sorted_by[0]].to_pylist()
+            assert len(values) > 1 and values == sorted(values)
+
+
 def test_a_merge_equals_a_rebuild_and_rewrites_only_its_months(spark, lake, scratch):
     lake = replace(lake, month_folders=True)
     stored = [record("P1"), record("P2"), record("P3", "2023-06-01")]
@@ -124,7 +139,8 @@ def test_a_merge_equals_a_rebuild_and_rewrites_only_its_months(spark, lake, scra
 
     first = merge_batch(lake.silver, bronze(spark, *batch), scratch)
     assert (first.inserted, first.updated) == (1, 1)
-    assert rows_of(lake.silver.read(), *SILVER_COLUMNS) == rows_of(clean(bronze(spark, *stored, *batch)), *SILVER_COLUMNS)
+    rebuilt = clean(bronze(spark, *stored, *batch))
+    assert rows_of(lake.silver.read(), *SILVER_COLUMNS) == rows_of(rebuilt, *SILVER_COLUMNS)
     merged = data_files(lake.silver)
     assert old_month and old_month <= merged
 

@@ -8,7 +8,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from tests.builders import data_files, frame, in_order, rows_of
+from tests.builders import Stopped, data_files, frame, in_order, rows_of, stop
 from wardlake.errors import TableConflictError
 from wardlake.storage import changes, layout
 from wardlake.storage.partitioning import Partitioning
@@ -24,14 +24,6 @@ AWKWARD_VALUES = [
 ]
 
 
-class Stopped(Exception):
-    """Stands for the application dying."""
-
-
-def stop(*_, **__):
-    raise Stopped
-
-
 def contents(table: Table) -> list[tuple]:
     return rows_of(table.read(), "number", "ward")
 
@@ -117,8 +109,8 @@ def test_an_upsert_moves_rows_and_rewrites_only_their_partitions(spark, table):
 
 def test_synchronizing_stamps_only_what_changed(spark, lake):
     table, scope = lake.table("area", "rows"), frame(spark, "ward string", [("a",)])
-    changes.synchronize(table, scope, frame(spark, SCHEMA, [(1, "a"), (2, "a"), (9, "b")]), ["number"], {"at": F.lit(1)})
-    changes.synchronize(table, scope, frame(spark, SCHEMA, [(1, "a"), (3, "a")]), ["number"], {"at": F.lit(2)})
+    for stamp, wanted in enumerate(([(1, "a"), (2, "a"), (9, "b")], [(1, "a"), (3, "a")]), 1):
+        changes.synchronize(table, scope, frame(spark, SCHEMA, wanted), ["number"], {"at": F.lit(stamp)})
     assert rows_of(table.read()) == [(1, "a", 1), (3, "a", 2), (9, "b", 1)]
 
 

@@ -10,10 +10,7 @@ from wardlake.functions.masking import pseudonym
 from wardlake.functions.text import names_where
 from wardlake.operators.ranking import latest_per_key
 from wardlake.operators.stays import clean, drop_incomplete, is_flagged, latest_state, normalize, recency
-from wardlake.schema import STAY_KEY
-
-# The columns in which a change makes a new version of a stay.
-TRACKED_COLUMNS = ("department", "diagnosis_code", "discharge_date", "hospital_id", "readmission_flag")
+from wardlake.schema import STAY_KEY, TRACKED_COLUMNS
 
 
 def stays_as_of(bronze: DataFrame, at: datetime) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardlake.functions.dates import month_start
-from wardlake.operators.stays import drop_incomplete, is_complete, keep_latest
+from wardlake.operators.stays import drop_incomplete, is_complete, keep_latest, record_identity
 
 # The longest delay, in days, that still counts as on time, and as merely late.
 ON_TIME_DAYS = 1
@@ -14,7 +14,7 @@ LATE_DAYS = 7
 def reconcile_files(bronze: DataFrame) -> DataFrame:
     """Account for every row of each source file: repeated, incomplete, kept in silver or superseded."""
     per_file = (
-        bronze.groupBy("record_id", "source_file", "ingestion_timestamp", is_complete().alias("complete"))
+        bronze.groupBy(*record_identity(bronze), "source_file", "ingestion_timestamp", is_complete().alias("complete"))
         .agg(F.count("*").alias("copies"))
         .groupBy("source_file")
         .agg(
@@ -43,7 +43,7 @@ def lateness(bronze: DataFrame) -> DataFrame:
     delay = F.col("delay")
     return (
         bronze.select(
-            "record_id",
+            *record_identity(bronze),
             "hospital_id",
             month_start(loaded_on).alias("month_start"),
             F.datediff(loaded_on, F.coalesce("discharge_date", "admission_date")).alias("delay"),

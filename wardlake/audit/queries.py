@@ -10,6 +10,7 @@ from wardlake.schema import STAY_COLUMNS
 from wardlake.sources.datasets import lake_for, read_bronze, read_stays
 from wardlake.storage.lake import Lake
 from wardlake.storage.scratch import Scratch
+from wardlake.storage.table import as_computed
 
 
 def audit_step_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,7 +49,7 @@ def silver_changes_between(
 def stay_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store every version of every stay, with the period during which it was current."""
     trail = Lake.temporary(spark).table("audit", "stay_versions")
-    trail.overwrite(history.versions(read_bronze(spark, data_dir)))
+    trail.overwrite(history.versions(read_bronze(spark, data_dir)), as_computed)
     return trail.read()
 
 

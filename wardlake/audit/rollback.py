@@ -14,6 +14,10 @@ from wardlake.storage.scratch import Scratch
 from wardlake.storage.table import Table
 
 
+def withdrawn_records(bronze: Table) -> Table:
+    return bronze.companion("withdrawn")
+
+
 def roll_back(
     bronze: Table, silver: Table, start: datetime, end: datetime, scratch: Scratch, policy: Policy = SILVER_POLICY
 ) -> DataFrame:
@@ -25,7 +29,7 @@ def roll_back(
     """
     loaded = F.col("ingestion_timestamp")
     is_bad = (loaded >= moment(start)) & (loaded < moment(end))
-    _keep_for_audit(bronze.read().where(is_bad), bronze.companion("withdrawn"))
+    _keep_for_audit(bronze.read().where(is_bad), withdrawn_records(bronze))
 
     affected = scratch.save(silver.read().where(is_bad).select(*STAY_KEY))
     same_stay = (policy["patient_id"](F.col("record.patient_id")) == F.col("stay.patient_id")) & (

@@ -3,26 +3,29 @@
 import argparse
 import inspect
 import logging
-from collections.abc import Callable, Sequence
-from datetime import datetime
-from functools import partial
+from collections.abc import Sequence
+from datetime import date, datetime
 from pathlib import Path
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 from wardlake.audit.rollback import roll_back
 from wardlake.audit.steps import build_audited_silver
 from wardlake.functions.dates import utc_now
-from wardlake.indicators import admissions, beds, outcomes, patients, readmissions, returns
+from wardlake.identity.linkage import link_patients
+from wardlake.identity.merges import write_survivors
+from wardlake.models.jobs import MODEL_NAMES, score_discharges, train_model
+from wardlake.models.store import ModelStore
 from wardlake.plans.bronze import BronzeLoader
 from wardlake.plans.daily import run_daily
 from wardlake.plans.gold import ADMISSION_TRENDS, backfill_hospital, merge_and_refresh_trends, publish_gold
 from wardlake.plans.silver import merge_batch
-from wardlake.privacy.release import RELEASE_POLICY, publish_release
+from wardlake.privacy.release import DATE_SHIFTING_POLICY, RELEASE_POLICY, publish_release
 from wardlake.privacy.removal import erase_patients
-from wardlake.quality.files import check_csv_files
+from wardlake.quality.files import check_csv_files, check_hl7_files
 from wardlake.quality.rules import encounter_rules, log_rule_report
 from wardlake.registry import PACKAGES, named_queries, queries_of
+from wardlake.reports import REPORTS, publish_report
 from wardlake.schema import SOURCE_COLUMNS
 from wardlake.session import get_session
 from wardlake.sources.csv_feed import CsvFeed
@@ -40,35 +43,22 @@ log = logging.getLogger(__name__)
 FEEDS = {feed.name: feed for feed in (CsvFeed(), CsvFeed(match_by_name=True), Hl7Feed())}
 STREAMS = {job.__name__: job for job in STREAM_JOBS}
 
-# The reports that need nothing but silver.
-REPORTS: dict[str, Callable[[DataFrame], DataFrame]] = {
-    "daily_trends": partial(admissions.admission_trends, grain="day"),
-    "weekly_trends": partial(admissions.admission_trends, grain="week"),
-    "calendar_trends": admissions.calendar_trends,
-    "spikes": admissions.spikes,
-    "return_rates": returns.return_rates,
-    "return_flows": returns.return_flows,
-    "flag_agreement": returns.flag_agreement,
-    "rolling_year": readmissions.rolling_year,
-    "case_mix": readmissions.case_mix_adjusted,
-    "doctors": readmissions.doctor_comparison,
-    "recovery": outcomes.category_recovery,
-    "stay_percentiles": beds.exact_stay_percentiles,
-    "patients": patients.summarize_patients,
-    "episodes": patients.episodes_of_care,
-}
-
 
 def daily(lake: Lake, landing: str, run_time: datetime | None) -> None:
     """Load new CSV files, then rebuild silver and gold. Repeat the run time to resume a stopped run."""
     run_daily(lake.spark, landing, lake.root, run_time or utc_now(), lake.prefix, month_folders=lake.month_folders)
 
 
-def check_files(lake: Lake, landing: str, strict: bool) -> None:
+def check_csv(lake: Lake, landing: str, strict: bool) -> None:
     """Judge each landed CSV file by its header and row count, into quality.csv_files."""
     check_csv_files(LandingFolder(lake.spark, landing), lake.table("quality", "csv_files"), strict)
 
 
+def check_hl7(lake: Lake, landing: str) -> None:
+    """Check each landed HL7 file against its batch trailer, into quality.hl7_files."""
+    check_hl7_files(LandingFolder(lake.spark, landing), lake.table("quality", "hl7_files"))
+
+
 def ingest(lake: Lake, landing: str, feed: str, quarantine: bool, every: str | None) -> None:
     """Append the files that are not yet in bronze, once or continuously."""
     set_aside = lake.bronze.companion("quarantine") if quarantine else None
@@ -110,10 +100,9 @@ def backfill(lake: Lake, hospital_id: str, run_time: datetime | None) -> None:
     backfill_hospital(lake.silver.read(), ADMISSION_TRENDS.table_in(lake), hospital_id, run_time)
 
 
-def report(lake: Lake, report_name: str) -> None:
-    """Compute a report from silver and store it in the reports database."""
-    table = lake.table("reports", report_name)
-    log.info("%s: %d rows", table.name, table.overwrite(REPORTS[report_name](lake.silver.read())))
+def report(lake: Lake, report_name: str, as_of: datetime | None) -> None:
+    """Compute a report and store it in the reports database."""
+    log.info("%s: %d rows", report_name, publish_report(lake, report_name, as_of or utc_now()))
 
 
 def stream(lake: Lake, job: str, every: str | None) -> None:
@@ -143,10 +132,30 @@ def erase(lake: Lake, requests: str) -> None:
     erase_patients(lake.spark.read.parquet(requests), lake.bronze, lake.silver, lake.table("privacy", "removal_log"))
 
 
-def release(lake: Lake, release_name: str, salt_file: Path) -> None:
+def release(lake: Lake, release_name: str, salt_file: Path, shift_dates: bool) -> None:
     """Store bronze's records, masked with salted pseudonyms, in the release database."""
     records = lake.bronze.read().select(*SOURCE_COLUMNS)
-    publish_release(records, lake.table("release", release_name), RELEASE_POLICY, salt_file.read_text().strip())
+    policy = DATE_SHIFTING_POLICY if shift_dates else RELEASE_POLICY
+    publish_release(records, lake.table("release", release_name), policy, salt_file.read_text().strip())
+
+
+def link(lake: Lake, notices: str) -> None:
+    """Resolve a Parquet table of merge notices into identity.survivors, and link all ids into identity.people."""
+    survivors = lake.table("identity", "survivors")
+    write_survivors(lake.spark.read.parquet(notices), survivors)
+    with Scratch(lake.spark) as scratch:
+        people = link_patients(lake.bronze.read(), survivors.read(), ModelStore(lake), scratch)
+        lake.table("identity", "people").overwrite(people)
+
+
+def train(lake: Lake, model: str, cutoff: date, as_of: datetime | None) -> None:
+    """Train a model on the time before the cutoff, and log its score on the time since in models.scores."""
+    train_model(lake, model, cutoff, (as_of or utc_now()).date())
+
+
+def score(lake: Lake, since: date) -> None:
+    """Give recent discharges their readmission risk by the latest model, in models.discharge_risks."""
+    log.info("%d discharges scored", score_discharges(lake, since))
 
 
 def query(spark: SparkSession, query_name: str, data_dir: str, output: str | None) -> None:
@@ -167,8 +176,8 @@ def queries() -> None:
 
 
 COMMANDS = (
-    *(daily, check_files, ingest, check_rows, silver, gold, merge, backfill, report, stream),
-    *(compact, cluster, rollback, erase, release, query, queries),
+    *(daily, check_csv, check_hl7, ingest, check_rows, silver, gold, merge, backfill, report, stream),
+    *(compact, cluster, rollback, erase, release, link, train, score, query, queries),
 )
 
 # How each parameter of a command is given on the command line.
@@ -185,7 +194,8 @@ _ARGUMENTS = {
     "batch": ("batch", {}),
     "refresh_trends": ("--refresh-trends", {"action": "store_true", "help": "also update the admission trends"}),
     "hospital_id": ("hospital_id", {}),
-    "report_name": ("report_name", {"choices": REPORTS}),
+    "report_name": ("report_name", {"choices": REPORTS, "metavar": "NAME", "help": "one of: %(choices)s"}),
+    "as_of": ("--as-of", {"type": datetime.fromisoformat, "help": "the moment to take for the present"}),
     "job": ("job", {"choices": STREAMS}),
     "layer": ("layer", {"choices": ("bronze", "silver")}),
     "columns": ("columns", {"nargs": "+"}),
@@ -194,6 +204,11 @@ _ARGUMENTS = {
     "requests": ("requests", {}),
     "release_name": ("release_name", {}),
     "salt_file": ("--salt-file", {"type": Path, "required": True, "help": "a file that holds the secret salt"}),
+    "shift_dates": ("--shift-dates", {"action": "store_true", "help": "move each patient's dates by secret weeks"}),
+    "notices": ("notices", {}),
+    "model": ("model", {"choices": MODEL_NAMES}),
+    "cutoff": ("cutoff", {"type": date.fromisoformat}),
+    "since": ("since", {"type": date.fromisoformat}),
     "query_name": ("query_name", {"choices": named_queries(), "metavar": "NAME"}),
     "data_dir": ("data_dir", {}),
     "output": ("--output", {"help": "a new folder for the result; without it, the first rows are shown"}),

@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from wardlake.schema import PLACEHOLDER_BIRTH_DATE
 
 _EPOCH = datetime(1970, 1, 1)
-_YEAR = r"((?!0000)\d{4})"
+_YEAR = r"(?!0000)\d{4}"
 _ISO_DATE = rf"\A{_YEAR}-\d\d-\d\d\z"
-_COMPACT_DATE = rf"\A{_YEAR}(\d\d)(\d\d)\z"
-_COMPACT_TIME = rf"\A{_YEAR}(\d\d)(\d\d)([01]\d|2[0-3])([0-5]\d)([0-5]\d)\z"
+_COMPACT_DATE = rf"\A{_YEAR}\d{{4}}\z"
+_COMPACT_TIME = rf"\A{_YEAR}\d{{4}}(?:[01]\d|2[0-3])[0-5]\d[0-5]\d\z"
 
 
 def utc_now() -> datetime:
@@ -43,16 +43,19 @@ def parse_iso_date(text: Column) -> Column:
     return F.when(text.rlike(_ISO_DATE), text.try_cast("date"))
 
 
+def _with_dashes(compact: Column) -> Column:
+    return F.concat_ws("-", compact.substr(1, 4), compact.substr(5, 2), compact.substr(7, 2))
+
+
 def parse_compact_date(text: Column) -> Column:
     """A real yyyyMMdd date, else null."""
-    iso = F.regexp_replace(text, _COMPACT_DATE, "$1-$2-$3")
-    return F.when(text.rlike(_COMPACT_DATE), iso.try_cast("date"))
+    return F.when(text.rlike(_COMPACT_DATE), _with_dashes(text).try_cast("date"))
 
 
 def parse_compact_time(text: Column) -> Column:
     """A real yyyyMMddHHmmss time, else null."""
-    iso = F.regexp_replace(text, _COMPACT_TIME, "$1-$2-$3 $4:$5:$6")
-    return F.when(text.rlike(_COMPACT_TIME), iso.try_cast("timestamp_ntz"))
+    clock = F.concat_ws(":", text.substr(9, 2), text.substr(11, 2), text.substr(13, 2))
+    return F.when(text.rlike(_COMPACT_TIME), F.concat_ws(" ", _with_dashes(text), clock).try_cast("timestamp_ntz"))
 
 
 def month_start(day: Column | str) -> Column:
@@ -74,9 +77,7 @@ def month_from_number(number: Column) -> Column:
     return F.add_months(F.date_from_unix_date(F.lit(0)), number)
 
 
-def length_of_stay(
-    admitted: Column | str = "admission_date", discharged: Column | str = "discharge_date"
-) -> Column:
+def length_of_stay(admitted: Column | str = "admission_date", discharged: Column | str = "discharge_date") -> Column:
     """Nights in hospital: null while the stay is open, negative if its dates are reversed."""
     return F.datediff(discharged, admitted)
 

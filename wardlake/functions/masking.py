@@ -30,6 +30,27 @@ class Hash:
         return F.sha2(text if self.salt is None else F.concat(F.lit(self.salt), text), 256)
 
 
+@dataclass(frozen=True)
+class ShiftDates:
+    """A date moved back by 1 to ``max_weeks`` weeks, the same number for all rows that agree in ``per``.
+
+    Lengths of stay, gaps between stays and weekdays survive, but the true dates cannot be worked
+    out without the ``salt``. A row with nothing in ``per`` loses its date.
+    """
+
+    per: str = "patient_id"
+    max_weeks: int = 52
+    salt: str | Column | None = field(default=None, repr=False)
+
+    def __call__(self, value: Column) -> Column:
+        if self.salt is None:
+            raise ValueError("dates can only be shifted with a salt")
+        # The label keeps this digest apart from the pseudonym that is released beside it.
+        digest = F.sha2(F.concat(F.lit("shift:"), F.lit(self.salt), F.col(self.per)), 256)
+        weeks = F.conv(digest.substr(1, 7), 16, 10).cast("int") % self.max_weeks + 1
+        return F.date_sub(value, weeks * 7)
+
+
 @dataclass(frozen=True)
 class Redact:
     """One fixed text for every row, so that not even the presence of a value shows."""

@@ -19,21 +19,17 @@ def contact_clusters(records: DataFrame, scratch: Scratch) -> DataFrame:
     """Group the ids connected, directly or through others, by a birth date with an email or a phone.
 
     Ids that share such details are each linked to the least of them, which connects them just as
-    well as linking every pair would.
+    well as linking every pair would. The saved details are removed as soon as the links are drawn.
     """
-    written = identified(records).select("patient_id", "date_of_birth", "email", "contact_number").distinct()
-    details = scratch.save(
-        written.select(
-            pseudonym().alias("node"),
-            known_birth_date().alias("born"),
-            F.array(comparable_email(), comparable_phone()).alias("contacts"),
-        )
-    )
-    contacts = details.where(F.col("born").isNotNull()).select("node", "born", F.explode("contacts").alias("contact"))
-    shared = with_group_totals(
-        contacts.where(F.col("contact").isNotNull()), ["born", "contact"], F.min("node").alias("hub"), spread_by="node"
-    )
-    components = connected_components(details.select("node").distinct(), shared.select("node", "hub"), scratch)
+    known = identified(records).withColumnRenamed("patient_id", "node")
+    written = known.select("node", known_birth_date().alias("born"), "email", "contact_number")
+    contact = F.explode(F.array_compact(F.array(comparable_email(), comparable_phone()))).alias("contact")
+    ends = F.min("node").alias("hub"), F.max("node").alias("last")
+    with Scratch(records.sparkSession) as private:
+        contacts = private.save(written.where(F.col("born").isNotNull()).distinct().select("node", "born", contact))
+        grouped = with_group_totals(contacts, ["born", "contact"], *ends, spread_by="node")
+        links = grouped.where(F.col("hub") != F.col("last")).select("node", "hub")
+        components = connected_components(known.select("node").distinct(), links, scratch, shown_as=pseudonym)
     return components.toDF("patient_id", "cluster_id", "cluster_size")
 
 
@@ -50,15 +46,17 @@ def near_matches(records: DataFrame, scratch: Scratch, max_distance: int = 2) ->
         )
         .where(F.col("born").isNotNull() & (F.col("first_name") != "") & (F.col("surname") != ""))
     )
-    # Most ids are alone in their block, and need no spelling variants.
+    # Most blocks hold a single id or a single surname, and need no spelling variants.
+    totals = F.count("*").alias("ids"), (F.min("surname") != F.max("surname")).alias("varies")
     candidates = scratch.save(
-        with_group_totals(people, block, F.count("*").alias("ids"), spread_by="patient_id")
+        with_group_totals(people, block, *totals, spread_by="patient_id")
         .where(F.col("ids") > 1)
-        .select(pseudonym().alias("one"), *block, "surname")
+        .select(pseudonym().alias("one"), *block, "surname", "varies")
     )
     partners = candidates.withColumnsRenamed({"one": "partner", "surname": "other"})
     same = candidates.select(*block, "surname", F.col("surname").alias("other"), F.lit(0).alias("distance"))
-    spellings = scratch.save(similar_spellings(candidates, block, "surname", max_distance).union(same.distinct()))
+    close = similar_spellings(candidates.where("varies"), block, "surname", max_distance)
+    spellings = scratch.save(close.union(same.distinct()))
     return (
         candidates.join(spellings, [*block, "surname"])
         .join(partners, [*block, "other"])

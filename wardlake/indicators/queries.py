@@ -3,10 +3,12 @@
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from wardlake.functions.masking import pseudonym
 from wardlake.indicators import admissions, beds, outcomes, patients, readmissions, returns, rollups
 from wardlake.operators.stays import unmasked_stays
-from wardlake.sources.datasets import read_bronze, read_dataset, read_stays
+from wardlake.sources.datasets import read_bronze, read_dataset, read_stays, read_unmasked_stays
 from wardlake.storage.lake import Lake
 
 PERIOD_START = date(2022, 1, 1)
@@ -35,9 +37,7 @@ def admission_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
     return admissions.spikes(read_stays(spark, data_dir))
 
 
-def top_readmission_departments(
-    spark: SparkSession, data_dir: str, count: int = 20, min_stays: int = 10
-) -> DataFrame:
+def top_readmission_departments(spark: SparkSession, data_dir: str, count: int = 20, min_stays: int = 10) -> DataFrame:
     """The hospital departments with the highest flagged readmission rates."""
     rates = readmissions.readmission_rates(read_stays(spark, data_dir))
     return readmissions.highest_rates(rates, count, min_stays)
@@ -53,6 +53,11 @@ def readmission_case_mix_adjusted(spark: SparkSession, data_dir: str) -> DataFra
     return readmissions.case_mix_adjusted(read_stays(spark, data_dir))
 
 
+def readmission_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each hospital department's rate differs from its peers' by more than chance."""
+    return readmissions.control_limits(read_stays(spark, data_dir))
+
+
 def doctor_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each attending doctor's readmission rate beside that of their department's other doctors."""
     return readmissions.doctor_comparison(read_stays(spark, data_dir))
@@ -60,22 +65,29 @@ def doctor_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def readmission_30d(spark: SparkSession, data_dir: str) -> DataFrame:
     """30-day readmission rates per hospital department, from dates and not from the sender's flag."""
-    return returns.return_rates(read_stays(spark, data_dir))
+    return returns.return_rates(read_unmasked_stays(spark, data_dir))
+
+
+def unplanned_readmissions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """30-day readmissions per hospital and payer, with elective stays and transfers counted apart."""
+    increment = read_dataset(spark, data_dir, "patient_increment")
+    records = read_bronze(spark, data_dir).withColumn("is_stored", F.lit(True))
+    return returns.unplanned_return_rates(unmasked_stays(records.unionByName(increment, allowMissingColumns=True)))
 
 
 def readmission_flag_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each hospital's readmission flags agree with the returns found from dates."""
-    return returns.flag_agreement(read_stays(spark, data_dir))
+    return returns.flag_agreement(read_unmasked_stays(spark, data_dir))
 
 
 def readmission_flows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hospitals to which each hospital's discharged patients return within 30 days."""
-    return returns.return_flows(read_stays(spark, data_dir))
+    return returns.return_flows(read_unmasked_stays(spark, data_dir))
 
 
 def time_to_readmission_curve(spark: SparkSession, data_dir: str, study_end: date = PERIOD_END) -> DataFrame:
     """Per department, the share of patients not yet readmitted on each of 90 days after discharge."""
-    return returns.survival_curve(read_stays(spark, data_dir), study_end)
+    return returns.survival_curve(read_unmasked_stays(spark, data_dir), study_end)
 
 
 def recovery_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,7 +102,7 @@ def top_diagnoses(spark: SparkSession, data_dir: str, count: int = 50) -> DataFr
 
 def outcomes_by_age_and_gender(spark: SparkSession, data_dir: str) -> DataFrame:
     """Readmission rates by department, age band and gender, with small groups suppressed."""
-    return outcomes.demographic_outcomes(unmasked_stays(read_bronze(spark, data_dir)))
+    return outcomes.demographic_outcomes(read_unmasked_stays(spark, data_dir))
 
 
 def daily_census(
@@ -112,17 +124,17 @@ def approx_stay_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def patient_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """One masked row per patient, with their use of the network's hospitals."""
-    return patients.summarize_patients(read_stays(spark, data_dir))
+    return patients.summarize_patients(read_unmasked_stays(spark, data_dir)).withColumn("patient_id", pseudonym())
 
 
 def care_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each patient's overlapping and back-to-back stays, joined into episodes of care."""
-    return patients.episodes_of_care(read_stays(spark, data_dir))
+    return patients.episodes_of_care(read_unmasked_stays(spark, data_dir)).withColumn("patient_id", pseudonym())
 
 
 def kpi_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main indicators at every level from hospital department to the whole network."""
-    return rollups.network_rollup(read_stays(spark, data_dir), read_dataset(spark, data_dir, "hospitals"))
+    return rollups.network_rollup(read_unmasked_stays(spark, data_dir), read_dataset(spark, data_dir, "hospitals"))
 
 
 def approx_distinct_rollup(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,6 +11,9 @@ from wardlake.operators.joins import join_null_safe
 from wardlake.operators.ranking import top_rows
 from wardlake.schema import HOSPITAL_DEPARTMENT
 
+# With fewer expected cases of either outcome, the normal approximation is too rough to judge by.
+_MIN_EXPECTED = 5
+
 
 def with_rate_and_risk(counts: DataFrame, readmitted: str, stays: str) -> DataFrame:
     """Add ``readmission_rate_pct`` and ``risk_category``. The tier follows the rate as published."""
@@ -72,6 +75,35 @@ def case_mix_adjusted(stays: DataFrame) -> DataFrame:
     )
 
 
+def control_limits(stays: DataFrame, deviations: float = 3) -> DataFrame:
+    """Which hospital departments differ from the same department network-wide by more than chance.
+
+    A risk tier makes a ward with two stays look as telling as one with thousands. Here the limits
+    narrow as the stays grow, as in a funnel plot. A department's window holds one row per hospital.
+    """
+    department = Window.partitionBy("department")
+    size, share, z_score = F.col("stays"), F.col("share"), F.col("z_score")
+    standing = (
+        F.when(size * F.least(share, 1 - share) < _MIN_EXPECTED, "too_few")
+        .when(z_score > deviations, "above")
+        .when(z_score < -deviations, "below")
+        .otherwise("within")
+    )
+    return (
+        tally(stays, *HOSPITAL_DEPARTMENT)
+        .withColumn("share", F.sum("flagged").over(department) / F.sum(size).over(department))
+        .withColumn("z_score", F.try_divide(F.col("flagged") - size * share, F.sqrt(size * share * (1 - share))))
+        .select(
+            *HOSPITAL_DEPARTMENT,
+            size,
+            unrounded_pct(F.col("flagged"), size).alias("readmission_rate_pct"),
+            (share * 100).alias("network_rate_pct"),
+            z_score,
+            standing.alias("standing"),
+        )
+    )
+
+
 def doctor_comparison(stays: DataFrame) -> DataFrame:
     """Each doctor's rate beside the pooled rate of the department's other doctors, with their rank.
 

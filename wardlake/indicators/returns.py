@@ -5,7 +5,8 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wardlake.functions.metrics import unrounded_pct
+from wardlake.functions.metrics import rate_pct, unrounded_pct
+from wardlake.functions.text import is_missing, lower_trim
 from wardlake.indicators.readmissions import with_rate_and_risk
 from wardlake.operators.series import fill_gaps
 from wardlake.operators.stays import is_flagged, patient_timeline
@@ -13,6 +14,9 @@ from wardlake.schema import HOSPITAL_DEPARTMENT
 
 RETURN_DAYS = 30
 
+# Admission types that are arranged in advance, and so say nothing about the care before them.
+PLANNED_ADMISSIONS = ("elective", "transfer")
+
 
 def mark_returns(stays: DataFrame, within_days: int = RETURN_DAYS) -> DataFrame:
     """Relate each stay to the patient's previous one.
@@ -39,6 +43,25 @@ def return_rates(stays: DataFrame, within_days: int = RETURN_DAYS) -> DataFrame:
     return with_rate_and_risk(counts, "readmissions", "total_stays")
 
 
+def unplanned_return_rates(stays: DataFrame, within_days: int = RETURN_DAYS) -> DataFrame:
+    """Per hospital and payer, the returns that were planned and those that were not.
+
+    Only stays with an admission type are counted, but the stay before a return may be any.
+    """
+    planned, returned = lower_trim("admission_type").isin(*PLANNED_ADMISSIONS), F.col("is_return")
+    return (
+        mark_returns(stays, within_days)
+        .where(~is_missing("admission_type"))
+        .groupBy("hospital_id", "payer")
+        .agg(
+            F.count("*").alias("stays"),
+            F.count_if(returned & planned).alias("planned_returns"),
+            F.count_if(returned & ~planned).alias("unplanned_returns"),
+        )
+        .withColumn("unplanned_rate_pct", rate_pct(F.col("unplanned_returns"), F.col("stays")))
+    )
+
+
 def flag_agreement(stays: DataFrame, within_days: int = RETURN_DAYS) -> DataFrame:
     """Each hospital's flags against its returns; ``missed_pct`` is the share of returns not flagged."""
     flagged, returned = is_flagged(), F.col("is_return")

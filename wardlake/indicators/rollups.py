@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardlake.functions.dates import month_start
@@ -32,31 +32,40 @@ SKETCH_LEVELS: Levels = {
 SKETCH_PRECISION = 14
 
 
-def _roll_up(
-    rows: DataFrame, dimensions: Sequence[str], levels: Levels, aggregates: Sequence[Column], per: Sequence[str] = ()
-) -> DataFrame:
+def _roll_up(rows: DataFrame, dimensions: Sequence[str], levels: Levels, aggregates: Sequence[Column]) -> DataFrame:
     """Aggregate at every level in one pass. ``rollup_level`` tells a total from a group of real nulls."""
 
     def grouping_id(kept: Sequence[str]) -> int:
         return sum(2**bit for bit, name in enumerate(reversed(dimensions)) if name not in kept)
 
     level_names = (F.when(F.grouping_id() == grouping_id(kept), level) for level, kept in levels.items())
-    grouped = rows.groupingSets([[*per, *kept] for kept in levels.values()], *per, *dimensions)
+    grouped = rows.groupingSets([list(kept) for kept in levels.values()], *dimensions)
     return grouped.agg(F.coalesce(*level_names).alias("rollup_level"), *aggregates)
 
 
+def _stands_for_patient(kept: Sequence[str]) -> Column:
+    """True for exactly one of a patient's stays in each group of the dimensions ``kept``."""
+    order = [*kept, *(name for name in NETWORK_DIMENSIONS if name not in kept)]
+    group = F.struct("patient_id", *kept)
+    return ~group.eqNullSafe(F.lag(group).over(Window.partitionBy("patient_id").orderBy(*order)))
+
+
 def network_rollup(stays: DataFrame, hospitals: DataFrame) -> DataFrame:
     """Stays, exact distinct patients, flagged share and mean stay, from department up to network.
 
-    Each level is first tallied per patient, which spreads even the network total over all tasks.
+    One shuffle by patient marks, for each level, the stays that stand for their patient. Marks add
+    up like any other count, so the levels are rolled up from one row per hospital department.
     """
-    located = stays.join(hospitals.select("hospital_id", "region"), "hospital_id", "left")
-    per_patient = _roll_up(located, NETWORK_DIMENSIONS, NETWORK_LEVELS, tally_aggregates(located), per=["patient_id"])
-    return tally(per_patient, "rollup_level", *NETWORK_DIMENSIONS, also=(F.count("*").alias("patients"),)).select(
+    marks = {f"patients_{level}": _stands_for_patient(kept) for level, kept in NETWORK_LEVELS.items()}
+    marked = stays.join(hospitals.select("hospital_id", "region"), "hospital_id", "left").withColumns(marks)
+    finest = tally(marked, *NETWORK_DIMENSIONS, also=tuple(F.count_if(mark).alias(mark) for mark in marks))
+    totals = [*tally_aggregates(finest), *(F.sum(mark).alias(mark) for mark in marks)]
+    own_level = (F.when(F.col("rollup_level") == level, F.col(f"patients_{level}")) for level in NETWORK_LEVELS)
+    return _roll_up(finest, NETWORK_DIMENSIONS, NETWORK_LEVELS, totals).select(
         "rollup_level",
         *NETWORK_DIMENSIONS,
         "stays",
-        "patients",
+        F.coalesce(*own_level).alias("patients"),
         rate_pct(F.col("flagged"), F.col("stays")).alias("readmission_rate_pct"),
         mean_length_of_stay().alias("avg_length_of_stay"),
     )

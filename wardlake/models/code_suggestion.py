@@ -11,6 +11,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wardlake.errors import EmptySourceError
 from wardlake.functions.text import CATEGORY_LENGTH, diagnosis_category
 from wardlake.models.store import ModelStore, Score
 from wardlake.schema import STAY_KEY
@@ -73,15 +74,18 @@ def train_and_test(stays: DataFrame, store: ModelStore, cutoff: date, scratch: S
     coded = stays.select(*STAY_KEY, *_EVIDENCE, coded_category().alias("actual_category"))
     described = scratch.save(coded.where(F.col("diagnosis_desc").isNotNull()))
     actual, is_earlier = F.col("actual_category"), F.col("admission_date") < cutoff
-    cases = (
+    cases = scratch.save(
         described.where(is_earlier & actual.isNotNull())
         .groupBy(*_EVIDENCE, actual.alias("category"))
         .agg(F.count("*").alias("cases"))
     )
+    commonest = _commonest_category(cases).first()["category"]
+    if commonest is None:
+        raise EmptySourceError("there are no coded stays to train on")
     suggested = suggest(described.where(~is_earlier), store.save_table(MODEL_NAME, learn_clues(cases)), scratch)
 
     by_wording = scratch.save(_commonest_category(cases, "diagnosis_desc"))
-    baseline = F.coalesce("category", F.lit(_commonest_category(cases).first()["category"]))
+    baseline = F.coalesce("category", F.lit(commonest))
     compared = suggested.where(actual.isNotNull()).join(by_wording, "diagnosis_desc", "left")
     accuracies = (F.avg(actual.eqNullSafe(guess).cast("int")) for guess in (F.col("suggested_category"), baseline))
     store.report(Score(MODEL_NAME, "accuracy", *compared.agg(*accuracies, F.count("*")).first()))

@@ -13,6 +13,7 @@ from wardlake.functions.masking import pseudonym
 from wardlake.functions.text import diagnosis_category
 from wardlake.indicators.returns import mark_returns
 from wardlake.operators.stays import is_flagged, patient_timeline
+from wardlake.storage.scratch import Scratch
 
 # Known on the day of admission, from the stay itself and the patient's earlier stays.
 ADMISSION_FEATURES = ("category", "department", "decades_from_50", "age_known", "earlier_stays", "is_return", "flagged")
@@ -58,6 +59,14 @@ def fit_linear(training: DataFrame, features: Sequence[str], learner: Estimator,
     return Pipeline(stages=[hasher, learner]).fit(training)
 
 
-def with_category_baseline(rows: DataFrame, per_category: DataFrame, overall: float) -> DataFrame:
-    """Add ``baseline``: the training figure of the stay's category, or ``overall`` if there is none."""
-    return rows.join(per_category, "category_as_written", "left").fillna({"baseline": overall})
+def with_category_baseline(rows: DataFrame, training: DataFrame, figure: Column, scratch: Scratch) -> DataFrame:
+    """Add ``baseline``: the aggregate ``figure`` of the training stays in the row's category, or else of all.
+
+    The figures are saved, so that Spark knows their size and need not shuffle the rows by category.
+    """
+    category = F.col("category_as_written")
+    is_overall = (F.grouping(category) == 1).alias("is_overall")
+    figures = scratch.save(training.rollup(category).agg(figure.alias("baseline"), is_overall))
+    overall = figures.where("is_overall").select("baseline").scalar()
+    matched = rows.join(figures.drop("is_overall"), "category_as_written", "left")
+    return matched.withColumn("baseline", F.coalesce("baseline", overall))

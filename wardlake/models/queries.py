@@ -7,8 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from wardlake.models import code_suggestion, forecast, readmission_risk, segments, stay_length
 from wardlake.models.features import stay_features
 from wardlake.models.store import ModelStore
-from wardlake.operators.stays import unmasked_stays
-from wardlake.sources.datasets import read_bronze, read_stays
+from wardlake.sources.datasets import read_stays, read_unmasked_stays
 from wardlake.storage.lake import Lake
 from wardlake.storage.scratch import Scratch
 
@@ -52,4 +51,4 @@ def _store(spark: SparkSession) -> ModelStore:
 
 def _features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Saved once, because training, baseline, scoring and prediction all read them."""
-    return Scratch(spark).save(stay_features(unmasked_stays(read_bronze(spark, data_dir))))
+    return Scratch(spark).save(stay_features(read_unmasked_stays(spark, data_dir)))

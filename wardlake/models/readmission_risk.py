@@ -13,6 +13,7 @@ from wardlake.indicators.returns import RETURN_DAYS
 from wardlake.models.features import ADMISSION_FEATURES, fit_linear, with_category_baseline
 from wardlake.models.store import ModelStore, Score
 from wardlake.schema import STAY_KEY
+from wardlake.storage.scratch import Scratch
 
 MODEL_NAME = "readmission_risk"
 
@@ -45,9 +46,9 @@ def train_and_test(
     model = store.save_fitted(MODEL_NAME, fitted)
 
     scored = predict_risk(model, stays.where(discharged_on.between(test_from, test_to)))
-    share = F.avg("label").alias("baseline")
-    per_category = training.groupBy("category_as_written").agg(share)
-    store.report(_area_under_curve(with_category_baseline(scored, per_category, training.agg(share).first()[0])))
+    with Scratch(store.spark) as scratch:
+        compared = with_category_baseline(scored, training, F.avg("label"), scratch)
+        store.report(_area_under_curve(scratch.save(compared.select("readmitted", "label", "risk", "baseline"))))
     return scored.select(*STAY_KEY, "readmitted", "risk")
 
 

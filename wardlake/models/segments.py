@@ -39,14 +39,17 @@ def segment_patients(stays: DataFrame, store: ModelStore, scratch: Scratch, segm
 
 
 def _fit(points: DataFrame, coordinates: list[str], segments: int) -> PipelineModel:
-    """k-means now and then leaves a cluster empty; it is then started again from other centres."""
+    """k-means now and then leaves a cluster empty; it is then started again from other centres.
+
+    The row solver is chosen because the block solver fails on fewer points than clusters.
+    """
     wanted = min(segments, points.count())
     if not wanted:
         raise EmptySourceError("there are no patients to segment")
     assembler = VectorAssembler(inputCols=coordinates, outputCol="features")
+    learner = KMeans(k=segments, weightCol="patients", maxIter=100, solver="row")
     for attempt in range(_ATTEMPTS):
-        learner = KMeans(k=segments, weightCol="patients", seed=attempt, initSteps=2 + attempt, maxIter=100)
-        fitted = learner.fit(assembler.transform(points))
+        fitted = learner.setParams(seed=attempt, initSteps=2 + attempt).fit(assembler.transform(points))
         if sum(size > 0 for size in fitted.summary.clusterSizes) == wanted:
             return PipelineModel([assembler, fitted])
     raise RuntimeError(f"k-means did not fill {wanted} segments in {_ATTEMPTS} attempts")

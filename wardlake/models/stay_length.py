@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from wardlake.models.features import ADMISSION_FEATURES, fit_linear, with_category_baseline
 from wardlake.models.store import ModelStore, Score
 from wardlake.schema import STAY_KEY
+from wardlake.storage.scratch import Scratch
 
 MODEL_NAME = "length_of_stay"
 
@@ -36,10 +37,9 @@ def train_and_test(features: DataFrame, store: ModelStore, cutoff: date) -> Data
     model = store.save_fitted(MODEL_NAME, fitted)
 
     predicted = predict_days(model, features.where(F.col("admission_date") >= cutoff))
-    # An exact median keeps one counter per distinct length, of which there are 366 at most.
-    median = F.median(days).alias("baseline")
-    per_category = training.groupBy("category_as_written").agg(median)
-    compared = with_category_baseline(predicted.where(plausible), per_category, training.agg(median).first()[0])
     errors = (F.avg(F.abs(F.col(name) - days)) for name in ("predicted_days", "baseline"))
-    store.report(Score(MODEL_NAME, "mean_absolute_error", *compared.agg(*errors, F.count("*")).first()))
+    with Scratch(store.spark) as scratch:
+        # An exact median keeps one counter per distinct length, of which there are 366 at most.
+        compared = with_category_baseline(predicted.where(plausible), training, F.median(days), scratch)
+        store.report(Score(MODEL_NAME, "mean_absolute_error", *compared.agg(*errors, F.count("*")).first()))
     return predicted.select(*STAY_KEY, days.alias("actual_days"), "predicted_days")

@@ -7,13 +7,16 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardlake.functions.dates import run_stamp
+from wardlake.functions.dates import run_stamp, utc_now
 from wardlake.operators.literals import one_row
+from wardlake.storage import files
 from wardlake.storage.lake import Lake
 from wardlake.storage.table import Table
 
 log = logging.getLogger(__name__)
 
+_COMPLETE_NOTE = "complete"
+
 
 @dataclass(frozen=True)
 class Score:
@@ -28,7 +31,7 @@ class Score:
 
 @dataclass(frozen=True)
 class ModelStore:
-    """The ``models`` area of a lake. Training replaces a model; scores accumulate in ``models.scores``."""
+    """The ``models`` area of a lake. Scores accumulate in ``models.scores``."""
 
     lake: Lake
 
@@ -45,12 +48,21 @@ class ModelStore:
         return self.table(name).read()
 
     def save_fitted(self, name: str, model: PipelineModel) -> PipelineModel:
-        """Store an MLlib model and read it back, so that what is tested is what was stored."""
-        model.write().overwrite().save(self.lake.folder("models", name))
-        return self.load_fitted(name)
+        """Store an MLlib model as a new version, beside the earlier ones, and read it back.
+
+        The copy read back is rid of the training summary, which cannot be sent to tasks.
+        """
+        folder = self.lake.folder("models", name, f"{utc_now():%Y%m%dT%H%M%S%f}")
+        model.save(folder)
+        files.write_note(self.spark, f"{folder}/{_COMPLETE_NOTE}")
+        return PipelineModel.load(folder)
 
     def load_fitted(self, name: str) -> PipelineModel:
-        return PipelineModel.load(self.lake.folder("models", name))
+        """The latest version that was stored in full."""
+        for folder in reversed(files.children(self.spark, self.lake.folder("models", name))):
+            if files.exists(self.spark, f"{folder}/{_COMPLETE_NOTE}"):
+                return PipelineModel.load(folder)
+        raise FileNotFoundError(f"no model named {name} has been trained in {self.lake.root}")
 
     def report(self, score: Score) -> None:
         log.info("%s", score)

@@ -3,9 +3,10 @@
 Each pass is saved to shared storage, so plans stay short and a lost executor costs one pass at most.
 """
 
+from collections.abc import Callable
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardlake.operators.joins import with_group_totals
@@ -46,12 +47,16 @@ def follow_pointers(pointers: DataFrame, scratch: Scratch) -> DataFrame:
     )
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, scratch: Scratch) -> DataFrame:
+def connected_components(
+    nodes: DataFrame, edges: DataFrame, scratch: Scratch, shown_as: Callable[[str], Column] = F.col
+) -> DataFrame:
     """Label each ``node`` with the least node of its ``component``, and the component's ``size``.
 
     ``edges`` has two columns of nodes, in either order. The edges are rewired by alternating
     large-star and small-star steps (Kiveris et al., Connected Components in MapReduce and Beyond,
     2014) until each component is a star around its least node. Unlinked nodes take no part.
+
+    With ``shown_as``, such as a hash, the result holds and compares nodes in that form.
     """
     one, other = edges.columns
     stars = scratch.save(_distinct_edges(edges.select(F.greatest(one, other), F.least(one, other))))
@@ -59,9 +64,10 @@ def connected_components(nodes: DataFrame, edges: DataFrame, scratch: Scratch) -
         stars = scratch.save(_small_star(_large_star(stars)))
 
     members = stars.union(stars.select("low", "low").distinct()).toDF("node", "component")
-    sized = with_group_totals(members, ["component"], F.count("*").alias("size"), spread_by="node")
-    return nodes.join(sized, "node", "left").withColumns(
-        {"component": F.coalesce("component", "node"), "size": F.coalesce("size", F.lit(1))}
+    node = shown_as("node")
+    totals = F.min(node).alias("least"), F.count("*").alias("size")
+    return nodes.join(with_group_totals(members, ["component"], *totals, spread_by="node"), "node", "left").select(
+        node.alias("node"), F.coalesce("least", node).alias("component"), F.coalesce("size", F.lit(1)).alias("size")
     )
 
 

@@ -10,6 +10,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from wardlake.errors import MissingColumnsError
 from wardlake.functions.dates import length_of_stay, run_stamp
 from wardlake.functions.masking import Hash, MaskDigits, Nullify, Policy, Redact, mask
 from wardlake.functions.text import canonical_flag, upper_trim
@@ -68,15 +69,24 @@ def normalize(records: DataFrame) -> DataFrame:
     return records.withColumns(normalized_values())
 
 
+def record_identity(records: DataFrame) -> list[str]:
+    """The columns in which only copies of a record agree: its id, or its place in a file."""
+    identity = _present(records, TIE_BREAKERS)
+    if not identity:
+        raise MissingColumnsError(f"records cannot be told apart without one of: {', '.join(TIE_BREAKERS)}")
+    return identity
+
+
 def recency(records: DataFrame) -> list[Column]:
     """What decides between the records of one stay; the greatest wins.
 
     The later load wins. Within a load it is the higher record id or, for records read from files,
     CSV over HL7, then the later file, then the later line. Records with none of these columns are
     told apart by a hash of what silver keeps of them, so the winner never depends on row order.
+    Last, a record marked ``is_stored`` wins over its own replay.
     """
     ties = [F.col(name) == "csv" if name == "feed" else F.col(name) for name in _present(records, TIE_BREAKERS)]
-    return [F.col("ingestion_timestamp"), *(ties or [_content_hash()])]
+    return [F.col("ingestion_timestamp"), *(ties or [_content_hash()]), *map(F.col, _present(records, ("is_stored",)))]
 
 
 def latest_state(records: DataFrame, state: Column, among: Column | None = None) -> Column:

@@ -34,8 +34,8 @@ TREND_KEY = (*HOSPITAL_DEPARTMENT, "admission_year", "admission_month")
 class Indicator:
     """A gold table: how it is computed from stays, and how it is laid out for dashboard filters.
 
-    One filter column picks the folder and the others order the rows, so that file statistics let
-    a reader skip the rest.
+    One filter column picks the folder and the others order the rows, so that Parquet's statistics
+    let a reader skip the rest.
     """
 
     name: str

@@ -30,8 +30,7 @@ from wardlake.schema import (
 from wardlake.sources.archive import land_files, restore_landing
 from wardlake.sources.csv_feed import CsvFeed
 from wardlake.sources.datasets import lake_for, read_bronze, read_dataset, register_dataset
-from wardlake.sources.hl7_feed import MESSAGE_COLUMNS, Hl7Feed
-from wardlake.sources.landing import whole_pieces
+from wardlake.sources.hl7_feed import MESSAGE_COLUMNS, Hl7Feed, archived_pieces
 from wardlake.storage.lake import Lake
 from wardlake.storage.scratch import Scratch
 
@@ -188,7 +187,7 @@ def hl7_apply_visit_events(spark: SparkSession, data_dir: str, cutoff: datetime
     lake = lake_for(spark, data_dir, "hl7_files")
     visits = lake.table("silver", "visits", lake.by_month("sent_at"))
     for delivery in _deliveries(read_dataset(spark, data_dir, "hl7_files"), cutoff):
-        apply_visit_events(visits, Hl7Feed().parse(whole_pieces(delivery)))
+        apply_visit_events(visits, Hl7Feed().parse(archived_pieces(delivery)))
     return visits.read().select(*VISIT_COLUMNS)
 
 

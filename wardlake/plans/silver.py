@@ -11,7 +11,7 @@ from wardlake.functions.masking import Policy
 from wardlake.operators.guards import require_columns
 from wardlake.operators.stays import SILVER_POLICY, clean, recency
 from wardlake.schema import HOSPITAL_DEPARTMENT, SOURCE_COLUMNS, STAY_KEY
-from wardlake.storage.changes import stored_rows_for, upsert
+from wardlake.storage.changes import replace_rows, stored_rows_for
 from wardlake.storage.lake import BY_DEPARTMENT
 from wardlake.storage.partitioning import Partitioning
 from wardlake.storage.scratch import Scratch
@@ -67,7 +67,7 @@ class StayChanges:
 
     @property
     def replaced(self) -> DataFrame:
-        return self.rows.where(F.col("action") == UPDATED).select("replaced.*")
+        return self.rows.where(F.col("action") == UPDATED).select(*STAY_KEY, "replaced.*")
 
     def applied_to(self, stored: DataFrame) -> DataFrame:
         """``stored`` as it will be after the merge, so that dependent tables can be updated first."""
@@ -83,7 +83,7 @@ def find_changes(table: Table, incoming: DataFrame, scratch: Scratch) -> StayCha
         rivals = stored_rows_for(table, candidates.select(*STAY_KEY)).withColumn("is_stored", F.lit(True))
         candidates = candidates.unionByName(rivals, allowMissingColumns=True)
 
-    best_first = Window.partitionBy(*STAY_KEY).orderBy(*map(F.desc, [*recency(candidates), "is_stored"]))
+    best_first = Window.partitionBy(*STAY_KEY).orderBy(*map(F.desc, recency(candidates)))
     runner_up = F.lead(F.struct(*HOSPITAL_DEPARTMENT, "readmission_flag")).over(best_first)
     winners = scratch.save(
         candidates.withColumns({"place": F.row_number().over(best_first), "replaced": runner_up})
@@ -98,7 +98,7 @@ def find_changes(table: Table, incoming: DataFrame, scratch: Scratch) -> StayCha
 def apply_changes(table: Table, changes: StayChanges) -> None:
     """Store the changed stays. One that moved to another department leaves its old partition."""
     if changes or not table.exists():
-        upsert(table, changes.stays, STAY_KEY)
+        replace_rows(table, changes.stays.select(*STAY_KEY), changes.stays, matched=changes.replaced)
     log.info("%s: %d stays inserted, %d updated", table.name, changes.inserted, changes.updated)
 
 

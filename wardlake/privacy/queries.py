@@ -1,13 +1,13 @@
 """Privacy jobs over a folder of datasets."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlake.operators.joins import join_null_safe
-from wardlake.operators.stays import clean, unmasked_stays
-from wardlake.privacy import free_text, leaks, release, removal
+from wardlake.operators.stays import clean
+from wardlake.privacy import anonymity, free_text, leaks, release, removal
 from wardlake.schema import SOURCE_COLUMNS
-from wardlake.sources.datasets import lake_for, read_bronze, read_dataset, read_stays
+from wardlake.sources.datasets import lake_for, read_bronze, read_dataset, read_stays, read_unmasked_stays
 from wardlake.storage.lake import Lake
 from wardlake.storage.scratch import Scratch
 
@@ -20,26 +20,43 @@ def mask_by_policy(spark: SparkSession, data_dir: str, salt: str = "study-a:") -
     return released.read()
 
 
+def date_shifted_release(spark: SparkSession, data_dir: str, salt: str = "study-a:") -> DataFrame:
+    """Mask bronze for release with each patient's dates moved by a secret number of weeks.
+
+    Record ids are left out: they are given in order of loading, and so would betray the true dates.
+    """
+    released = Lake.temporary(spark).table("release", "shifted_encounters")
+    records = read_bronze(spark, data_dir).select(*SOURCE_COLUMNS)
+    release.publish_release(records, released, release.DATE_SHIFTING_POLICY, salt)
+    return released.read()
+
+
 def reidentification_risk(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
     """How many masked stays could still be singled out by hospital, department, gender and month."""
-    return release.disclosure_risk(read_stays(spark, data_dir), k)
+    return anonymity.disclosure_risk(read_unmasked_stays(spark, data_dir), k)
+
+
+def k_anonymous_release(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
+    """Every stay, described just coarsely enough that at least k patients look alike."""
+    hospitals = read_dataset(spark, data_dir, "hospitals")
+    return anonymity.generalize(read_stays(spark, data_dir), hospitals, Scratch(spark), k)
 
 
 def pii_leak_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the stays whose silver row still exposes the patient, and count them per hospital."""
     exposed = Lake.temporary(spark).table("privacy", "exposed_stays")
-    return leaks.scan_for_leaks(unmasked_stays(read_bronze(spark, data_dir)), exposed)
+    return leaks.scan_for_leaks(read_unmasked_stays(spark, data_dir), exposed)
 
 
 def redact_diagnosis_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Remove the patient's own name, phone and email from each stay's diagnosis notes."""
-    return leaks.redact_own_details(unmasked_stays(read_bronze(spark, data_dir)))
+    return leaks.redact_own_details(read_unmasked_stays(spark, data_dir))
 
 
 def deidentify_free_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every bronze row's notes with any person, contact detail or date masked, and what was found."""
 
-    def tags(*kinds: str):
+    def tags(*kinds: str) -> Column:
         return F.zeroifnull(F.regexp_count("diagnosis_desc", F.lit("|".join(rf"\Q{kind}\E" for kind in kinds))))
 
     return free_text.deidentify(read_bronze(spark, data_dir), Scratch(spark)).select(

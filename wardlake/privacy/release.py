@@ -1,14 +1,14 @@
-"""Masking records for release outside the organisation, and the risk that remains."""
+"""Masking records for release outside the organisation."""
 
+from collections.abc import Sequence
 from dataclasses import replace
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardlake.functions.dates import month_start
-from wardlake.functions.masking import Hash, MaskDigits, Nullify, Policy, Redact, mask
-from wardlake.storage.table import Table
+from wardlake.functions.masking import Hash, MaskDigits, Nullify, Policy, Redact, ShiftDates, mask
+from wardlake.storage.table import Table, as_computed
 
 # Stricter than silver's policy: it also covers the doctor, the free text and digits of any script.
 RELEASE_POLICY: Policy = {
@@ -22,6 +22,9 @@ RELEASE_POLICY: Policy = {
     "attending_doctor": Hash(),
 }
 
+# For recipients who may not learn the true dates either.
+DATE_SHIFTING_POLICY: Policy = {**RELEASE_POLICY, "admission_date": ShiftDates(), "discharge_date": ShiftDates()}
+
 
 def _secret(spark: SparkSession, value: str) -> Column:
     """``value`` as data. A literal would be printed in query plans, and so in Spark's event log."""
@@ -29,39 +32,23 @@ def _secret(spark: SparkSession, value: str) -> Column:
 
 
 def mask_with_salt(rows: DataFrame, policy: Policy, salt: str) -> DataFrame:
-    """Apply ``policy`` with ``salt`` in every pseudonym, so that two releases cannot be joined."""
+    """Apply ``policy`` with ``salt`` in every pseudonym and date shift, so that two releases cannot be joined."""
     if not salt:
         raise ValueError("a release needs a salt")
     hidden = _secret(rows.sparkSession, salt)
-    salted = {name: replace(treat, salt=hidden) for name, treat in policy.items() if isinstance(treat, Hash)}
+    salted = {name: replace(treat, salt=hidden) for name, treat in policy.items() if hasattr(treat, "salt")}
     return mask(rows, {**policy, **salted})
 
 
 def publish_release(rows: DataFrame, release: Table, policy: Policy, salt: str) -> int:
-    """Overwrite ``release``, schema included, with the masked rows. Returns their number."""
-    return release.overwrite(mask_with_salt(rows, policy, salt))
-
-
-def disclosure_risk(stays: DataFrame, k: int = 5) -> DataFrame:
-    """Per hospital, the stays that fall short of k-anonymity.
+    """Overwrite ``release``, schema included, with the masked rows. Returns their number.
 
-    A class is the stays alike in what an acquaintance could know: hospital, department, gender and
-    month of admission. Its size is its number of different patients.
+    If the policy shifts dates, the rows are also mixed, because bronze's order follows the true ones.
     """
-    size = F.col("patients")
+    hides_dates = any(isinstance(treat, ShiftDates) for treat in policy.values())
+    return release.overwrite(mask_with_salt(rows, policy, salt), _mixed if hides_dates else as_computed)
 
-    def stays_where(condition: Column) -> Column:
-        return F.sum(F.when(condition, F.col("stays")).otherwise(0))
 
-    return (
-        stays.groupBy("hospital_id", "department", "gender", month_start("admission_date"))
-        .agg(F.count("*").alias("stays"), F.count_distinct("patient_id").alias("patients"))
-        .groupBy("hospital_id")
-        .agg(
-            F.sum("stays").alias("stays"),
-            F.count("*").alias("classes"),
-            F.min(size).alias("smallest_class"),
-            stays_where(size == 1).alias("unique_stays"),
-            stays_where(size < k).alias("stays_below_k"),
-        )
-    )
+def _mixed(rows: DataFrame, folders: Sequence[str]) -> DataFrame:
+    place = F.xxhash64(*rows.columns)
+    return rows.repartition(place).sortWithinPartitions(*folders, place)

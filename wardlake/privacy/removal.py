@@ -5,6 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wardlake.audit.rollback import withdrawn_records
 from wardlake.functions.dates import run_stamp
 from wardlake.functions.masking import Policy
 from wardlake.functions.text import null_if_empty, upper_trim
@@ -25,7 +26,8 @@ def erase_patients(
     """Delete every record of the requested patients, whatever the case and padding of their ids.
 
     Silver knows each spelling of an id under another pseudonym, and only bronze can tell which
-    spellings exist. So bronze is changed last, and a run that stops can simply be repeated.
+    spellings exist. So bronze is changed last, and a run that stops can simply be repeated. Records
+    that a rollback moved to ``<bronze>_withdrawn`` are deleted as well.
 
     The log gets the rows found per ``request_id``, and no patient id. Where several requests name
     one patient, the rows count for the lowest, so that the log adds up to what was removed.
@@ -54,3 +56,8 @@ def erase_patients(
         )
         delete_rows(silver, pseudonyms.select("patient_id"))
         delete_rows(bronze, spellings.select("patient_id"))
+
+        withdrawn = withdrawn_records(bronze)
+        if withdrawn.exists():
+            found = withdrawn.read().select("patient_id", patient).join(listed, "patient", "semi")
+            delete_rows(withdrawn, scratch.save(found.select("patient_id").distinct()))

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from wardlake.functions.text import is_missing, null_if_empty, upper_trim
 from wardlake.operators.ranking import first_per_key
 from wardlake.schema import STAY_KEY
+from wardlake.storage.scratch import Scratch
 
 
 def loose_spelling(code: Column) -> Column:
@@ -44,10 +45,16 @@ def _timeline(code_list: DataFrame) -> DataFrame:
     )
 
 
-def look_up_codes(stays: DataFrame, code_list: DataFrame, spelling: Callable[[Column], Column]) -> DataFrame:
-    """Add ``code_listed`` and, if the code was in force at admission, ``standard_code`` and ``standard_desc``."""
+def look_up_codes(
+    stays: DataFrame, code_list: DataFrame, spelling: Callable[[Column], Column], scratch: Scratch
+) -> DataFrame:
+    """Add ``code_listed`` and, if the code was in force at admission, ``standard_code`` and ``standard_desc``.
+
+    The timeline is saved so that Spark knows its size. Left to guess, it would shuffle all stays by
+    their code, and so send the commonest diagnosis to a single task.
+    """
     code, admitted = F.col("diagnosis_code"), F.col("admission_date")
-    timeline = _timeline(code_list.withColumn("spelling", spelling(code)))
+    timeline = scratch.save(_timeline(code_list.withColumn("spelling", spelling(code))))
     in_span = (
         (spelling(code) == F.col("spelling"))
         & (F.col("span_start").isNull() | (admitted >= F.col("span_start")))
@@ -58,17 +65,17 @@ def look_up_codes(stays: DataFrame, code_list: DataFrame, spelling: Callable[[Co
     )
 
 
-def standard_diagnoses(stays: DataFrame, code_list: DataFrame) -> DataFrame:
+def standard_diagnoses(stays: DataFrame, code_list: DataFrame, scratch: Scratch) -> DataFrame:
     """Each stay's official code and wording, matched whatever the case and dots of its own code."""
-    found = look_up_codes(stays, code_list, loose_spelling)
+    found = look_up_codes(stays, code_list, loose_spelling, scratch)
     return found.select(*STAY_KEY, "diagnosis_code", "standard_code", "standard_desc")
 
 
-def check_against_lists(stays: DataFrame, hospitals: DataFrame, code_list: DataFrame) -> DataFrame:
+def check_against_lists(stays: DataFrame, hospitals: DataFrame, code_list: DataFrame, scratch: Scratch) -> DataFrame:
     """Per hospital: whether it is listed, and its stays by the standing of their exact code."""
     missing, listed, valid = is_missing("diagnosis_code"), F.col("code_listed"), F.col("standard_code").isNotNull()
     counts = (
-        look_up_codes(stays, code_list, null_if_empty)
+        look_up_codes(stays, code_list, null_if_empty, scratch)
         .groupBy("hospital_id")
         .agg(
             F.count("*").alias("stays"),

@@ -1,9 +1,9 @@
 """What keeping one record per stay hides, and the double bookings that it leaves."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wardlake.operators.stays import drop_incomplete, latest_state, patient_timeline, recency
+from wardlake.operators.stays import drop_incomplete, latest_state, patient_timeline, recency, record_identity
 from wardlake.schema import SOURCE_COLUMNS, STAY_KEY
 from wardlake.storage.scratch import Scratch
 
@@ -17,8 +17,8 @@ def column_conflicts(bronze: DataFrame) -> DataFrame:
     and never a set of its values.
     """
 
-    def varies(name: str):
-        return F.min(name) != F.max(name)
+    def varies(value: Column | str) -> Column:
+        return F.min(value) != F.max(value)
 
     winner_lacks = latest_state(bronze, F.struct(*(F.col(name).isNull().alias(name) for name in COMPARED_COLUMNS)))
     findings = [
@@ -34,7 +34,7 @@ def column_conflicts(bronze: DataFrame) -> DataFrame:
         drop_incomplete(bronze)
         .groupBy(*STAY_KEY)
         .agg(
-            varies("record_id").alias("duplicated"),
+            varies(F.struct(*record_identity(bronze))).alias("duplicated"),
             *(varies(name).alias(f"varies_{name}") for name in COMPARED_COLUMNS),
             *((winner_lacks[name] & F.max(name).isNotNull()).alias(f"lost_{name}") for name in COMPARED_COLUMNS),
         )

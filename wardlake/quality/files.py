@@ -1,13 +1,12 @@
 """Checks on landed files, made before anything is loaded from them."""
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardlake.errors import MissingColumnsError
 from wardlake.sources.csv_feed import CsvFeed
 from wardlake.sources.hl7_feed import (
+    Hl7Feed,
     has_segment,
     message_texts,
     raw_field,
@@ -15,7 +14,7 @@ from wardlake.sources.hl7_feed import (
     segment_text,
     split_messages,
 )
-from wardlake.sources.landing import FileBatch, LandingFolder
+from wardlake.sources.landing import LandingFolder
 from wardlake.storage.scratch import Scratch
 from wardlake.storage.table import Table
 
@@ -25,9 +24,17 @@ def check_csv_files(landing: LandingFolder, report: Table, strict: bool = False)
 
     With ``strict``, fail once the report is written if any file lacks a required column.
     """
+    feed = CsvFeed()
     with Scratch(landing.spark) as scratch:
-        verdicts = [scratch.save(_csv_verdicts(batch, scratch)) for batch in landing.batches(landing.listing())]
-        report.overwrite(reduce(DataFrame.union, verdicts or [_csv_verdicts(FileBatch(landing, []), scratch)]))
+        verdicts = feed.inspect(landing.pieces(feed.text_format, scratch)).select(
+            "file_id",
+            "file_name",
+            "status",
+            "missing_required",
+            F.col("records").alias("data_lines"),
+            (F.col("records") - F.col("declared_rows")).alias("row_difference"),
+        )
+        report.overwrite(verdicts)
     lacking = report.read().where(F.col("missing_required") != "")
     if strict and (first := lacking.orderBy("file_id").first()):
         raise MissingColumnsError(
@@ -36,16 +43,10 @@ def check_csv_files(landing: LandingFolder, report: Table, strict: bool = False)
         )
 
 
-def _csv_verdicts(batch: FileBatch, scratch: Scratch) -> DataFrame:
-    feed = CsvFeed()
-    return feed.inspect(batch.pieces(feed.text_format, scratch)).select(
-        "file_id",
-        "file_name",
-        "status",
-        "missing_required",
-        F.col("records").alias("data_lines"),
-        (F.col("records") - F.col("declared_rows")).alias("row_difference"),
-    )
+def check_hl7_files(landing: LandingFolder, report: Table) -> None:
+    """Write one verdict per HL7 file; see ``check_hl7_batches``."""
+    with Scratch(landing.spark) as scratch:
+        report.overwrite(check_hl7_batches(landing.pieces(Hl7Feed.text_format, scratch)))
 
 
 def check_hl7_batches(pieces: DataFrame) -> DataFrame:

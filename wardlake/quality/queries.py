@@ -1,14 +1,18 @@
 """Data-quality reports over a folder of datasets."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlake.plans.bronze import ingest_csv
-from wardlake.quality import codes, duplicates, files, profile, rules
+from wardlake.quality import codes, duplicates, files, open_stays, profile, rules, senders
 from wardlake.sources.archive import restore_landing
+from wardlake.sources.csv_feed import CsvFeed
 from wardlake.sources.datasets import read_bronze, read_dataset, read_stays
-from wardlake.sources.landing import whole_pieces
-from wardlake.storage.lake import BY_HOSPITAL, Lake
+from wardlake.sources.feed import read_feed
+from wardlake.sources.hl7_feed import Hl7Feed, archived_pieces
+from wardlake.storage.lake import Lake
 from wardlake.storage.scratch import Scratch
 
 
@@ -31,7 +35,7 @@ def csv_line_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hl7_batch_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check each HL7 file against its batch trailer, and count incomplete and re-sent messages."""
-    return files.check_hl7_batches(whole_pieces(read_dataset(spark, data_dir, "hl7_files")))
+    return files.check_hl7_batches(archived_pieces(read_dataset(spark, data_dir, "hl7_files")))
 
 
 def dq_rule_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,7 +48,7 @@ def dq_rule_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def dq_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split bronze into accepted and quarantined rows, and list the rules that each of those fails."""
     lake = Lake.temporary(spark)
-    accepted, quarantine = lake.table("bronze", "accepted", BY_HOSPITAL), lake.table("bronze", "quarantined")
+    accepted, quarantine = lake.table("bronze", "accepted"), lake.table("bronze", "quarantined")
     rules.split_by_rules(read_bronze(spark, data_dir), rules.encounter_rules(), accepted, quarantine)
     return quarantine.read().select("record_id", "hospital_id", "source_file", "failed_rules")
 
@@ -52,12 +56,13 @@ def dq_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 def reference_data_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check stays against the hospital list and the diagnosis codes in force at admission."""
     hospitals, code_list = (read_dataset(spark, data_dir, name) for name in ("hospitals", "diagnosis_codes"))
-    return codes.check_against_lists(read_stays(spark, data_dir), hospitals, code_list)
+    return codes.check_against_lists(read_stays(spark, data_dir), hospitals, code_list, Scratch(spark))
 
 
 def standardize_diagnoses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each stay the official code and wording, so that spellings stop splitting outcome groups."""
-    return codes.standard_diagnoses(read_stays(spark, data_dir), read_dataset(spark, data_dir, "diagnosis_codes"))
+    code_list = read_dataset(spark, data_dir, "diagnosis_codes")
+    return codes.standard_diagnoses(read_stays(spark, data_dir), code_list, Scratch(spark))
 
 
 def profile_columns(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,3 +88,26 @@ def cross_hospital_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 def overlapping_stays(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs of stays that put one patient in hospital twice at the same time."""
     return duplicates.overlaps(read_stays(spark, data_dir), Scratch(spark))
+
+
+def stale_open_stays(spark: SparkSession, data_dir: str, today: date = date(2025, 1, 1)) -> DataFrame:
+    """Open stays whose discharge must have been lost, as a worklist for the hospitals."""
+    return open_stays.missing_discharges(read_stays(spark, data_dir), today)
+
+
+def feed_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each hospital's CSV and HL7 feeds report the same stays with the same values."""
+    lake = Lake.temporary(spark)
+    from_csv = read_feed(spark, restore_landing(lake, data_dir, "csv_files").path, CsvFeed())
+    from_hl7 = read_feed(spark, restore_landing(lake, data_dir, "hl7_files").path, Hl7Feed())
+    return senders.compare_feeds(from_csv.unionByName(from_hl7, allowMissingColumns=True))
+
+
+def feed_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much each hospital's mix of coded values moved in each month, with an alert if it jumped."""
+    return senders.value_drift(read_bronze(spark, data_dir), Scratch(spark))
+
+
+def stray_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Spellings of hospitals, departments and codes that split gold groups, beside the usual ones."""
+    return senders.spelling_variants(read_stays(spark, data_dir), Scratch(spark))

@@ -11,7 +11,7 @@ from wardlake.functions.dates import run_stamp
 from wardlake.functions.metrics import unrounded_pct
 from wardlake.functions.text import NO_FLAGS, YES_FLAGS, is_missing, names_where, upper_trim
 from wardlake.operators.guards import require_balance
-from wardlake.storage.table import Table
+from wardlake.storage.table import Table, as_computed, balanced
 
 # Each rule's name, and the condition under which a row fails it. A null condition is no failure.
 Rules = Mapping[str, Column]
@@ -63,8 +63,9 @@ def split_by_rules(rows: DataFrame, rules: Rules, accepted: Table, quarantine: T
     """
     judged = rows.withColumn("failed_rules", names_where({name: rules[name] for name in sorted(rules)}))
     passes = F.col("failed_rules") == ""
+    arrange = balanced if accepted.partitioning.folders else as_computed
     report = SplitReport(
-        accepted=accepted.overwrite(judged.where(passes).drop("failed_rules")),
+        accepted=accepted.overwrite(judged.where(passes).drop("failed_rules"), arrange),
         quarantined=quarantine.overwrite(judged.where(~passes)),
     )
     require_balance(rows.count(), **vars(report))

@@ -1,5 +1,6 @@
 """Restoring a landing folder from an archive that keeps each delivered file as a table row."""
 
+import re
 import uuid
 
 from pyarrow.fs import FileSystem
@@ -26,7 +27,8 @@ def land_files(archived: DataFrame, folder: str) -> LandingFolder:
         for name, kind in RECEIPT_TYPES.items()
     ]
     named.select(receipt).write.parquet(f"{folder}/{RECEIPTS_FOLDER}", mode="append")
-    uri = files.as_uri(spark, folder)
+    # Arrow knows S3 under its plain scheme only.
+    uri = re.sub("^s3[an]:", "s3:", files.as_uri(spark, folder))
 
     def write_files(batches):
         file_system, root = FileSystem.from_uri(uri)

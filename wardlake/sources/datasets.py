@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlake.functions.dates import moment
-from wardlake.operators.stays import clean
+from wardlake.operators.stays import clean, unmasked_stays
 from wardlake.storage import files
 from wardlake.storage.catalog import CatalogEntry
 from wardlake.storage.lake import Lake
@@ -33,6 +33,14 @@ def read_stays(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean(read_bronze(spark, data_dir))
 
 
+def read_unmasked_stays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stays before masking, for reports that need personal details or that group stays by patient.
+
+    A plain id is a fraction of the size of its pseudonym, so those reports hash last, if at all.
+    """
+    return unmasked_stays(read_bronze(spark, data_dir))
+
+
 def lake_for(spark: SparkSession, data_dir: str, name: str = "patient_raw") -> Lake:
     """A temporary lake for a job that changes tables in place, laid out for the size of a dataset."""
     return Lake.temporary(spark, files.stored_bytes(spark, dataset_path(data_dir, name)) >= MONTH_FOLDER_BYTES)

@@ -2,11 +2,12 @@
 
 from typing import Protocol
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlake.schema import DATA_SOURCE
-from wardlake.sources.landing import TextFormat
+from wardlake.sources.landing import LandingFolder, TextFormat
+from wardlake.storage.scratch import Scratch
 
 # Together these say exactly where in which file a bronze row came from.
 ORIGIN_COLUMNS = ("source_file", "source_file_id", "source_position")
@@ -25,6 +26,11 @@ class Feed(Protocol):
         """Bronze rows of the accepted files; with ``reason`` and ``raw_line`` if it spots bad ones."""
 
 
+def read_feed(spark: SparkSession, folder: str, feed: Feed) -> DataFrame:
+    """The rows that a landing folder would add to bronze, without loading them."""
+    return feed.parse(LandingFolder(spark, folder).pieces(feed.text_format, Scratch(spark)))
+
+
 def lineage(feed: str, position: str) -> list[Column]:
     """The columns that bronze adds to a parsed record."""
     return [

@@ -6,10 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardlake.functions.dates import parse_compact_date, parse_compact_time
-from wardlake.functions.text import null_if_empty
 from wardlake.schema import DATE_COLUMNS, SOURCE_COLUMNS
 from wardlake.sources.feed import lineage
-from wardlake.sources.landing import FILE_COLUMNS, TextFormat
+from wardlake.sources.landing import FILE_COLUMNS, TextFormat, whole_pieces
 
 # Where each column stands in a message: segment, field and component, numbered as in the standard.
 FIELD_MAP = {
@@ -38,11 +37,27 @@ MESSAGE_COLUMNS = ("control_id", "event_type", "sent_at", "visit_number")
 # The letter of each escape sequence, and the delimiter that it stands for.
 ESCAPES = {"F": "|", "S": "^", "T": "&", "R": "~", "E": "\\"}
 
-ADMIT, TRANSFER, DISCHARGE, CANCEL = "A01", "A02", "A03", "A11"
+ADMIT, DISCHARGE, CANCEL = "A01", "A03", "A11"
 
 _MESSAGE_START = r"\nMSH\|"
 
 
+def archived_pieces(files: DataFrame, whole_file_bytes: int = 8 * 2**20) -> DataFrame:
+    """Pieces from a table or stream that holds each file's text in ``content``.
+
+    An ordinary file is parsed where it is read. A large one is dealt out message by message, so
+    that no single task has to parse it; its envelope becomes a piece without messages.
+    """
+    is_large = F.coalesce(F.octet_length("content") > whole_file_bytes, F.lit(False))
+    parts = F.posexplode(F.split(segment_text(), r"\n(?=MSH\|)")).alias("index", "part")
+    spread = files.where(is_large).select(*FILE_COLUMNS, parts).repartition("file_id", "index")
+    return (
+        whole_pieces(files.where(~is_large))
+        .select(*FILE_COLUMNS, "content", "records_before")
+        .union(spread.select(*FILE_COLUMNS, "part", F.col("index") - 1))
+    )
+
+
 def segment_text() -> Column:
     """A piece's content with a line feed before every segment, whichever line end the sender uses."""
     return F.concat(F.lit("\n"), F.replace("content", F.lit("\r"), F.lit("\n")))
@@ -84,14 +99,15 @@ def _component(segment: str, number: int, component: int) -> Column:
 
 
 def _decoded(value: Column) -> Column:
-    """Undo escapes in one left-to-right pass, so that a decoded backslash starts no new sequence.
+    """The value without its escapes, or null if it is empty.
 
-    The pass marks each sequence with a line feed, which no value can contain.
+    One left-to-right pass marks each sequence with a line feed, which no value can contain, so a
+    decoded backslash starts no new sequence.
     """
     decoded = F.regexp_replace(value, rf"\\([{''.join(ESCAPES)}])\\", "\n$1")
     for letter, delimiter in ESCAPES.items():
         decoded = F.replace(decoded, F.lit(f"\n{letter}"), F.lit(delimiter))
-    return F.when(value.contains("\\"), decoded).otherwise(value)
+    return F.when(value.contains("\\"), decoded).when(value != "", value)
 
 
 @dataclass(frozen=True)
@@ -117,9 +133,11 @@ class Hl7Feed:
         )
 
     def parse(self, pieces: DataFrame) -> DataFrame:
-        """One bronze row per message. Empty and absent values and impossible dates become null."""
+        """One bronze row per message. Empty and absent values and impossible dates become null.
+
+        A query that uses only some of the columns splits only the segments that hold them.
+        """
         segments = {name: segment_fields(name) for name, _, _ in FIELD_MAP.values()}
-        raw = F.array(*(_component(*place) for place in FIELD_MAP.values()))
         typed = {
             **{name: parse_compact_date(F.substring(name, 1, 8)) for name in DATE_COLUMNS},
             "sent_at": parse_compact_time(F.col("sent_at")),
@@ -128,8 +146,8 @@ class Hl7Feed:
         return (
             split_messages(pieces)
             .withColumns(segments)
-            .withColumn("values", F.transform(raw, _decoded))
-            .withColumns({name: null_if_empty(F.col("values")[at]) for at, name in enumerate(FIELD_MAP)})
+            .withColumns({name: _component(*place) for name, place in FIELD_MAP.items()})
+            .withColumns({name: _decoded(F.col(name)) for name in FIELD_MAP})
             .withColumns(typed)
             .select(*SOURCE_COLUMNS, *lineage("hl7", "message_no"), *MESSAGE_COLUMNS)
         )

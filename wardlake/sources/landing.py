@@ -8,6 +8,7 @@ those show only through their receipts.
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import reduce
 from itertools import islice
 
 import pyarrow as pa
@@ -16,6 +17,7 @@ from pyspark.sql import functions as F
 
 from wardlake.functions.dates import from_epoch_micros
 from wardlake.operators.ranking import latest_per_key
+from wardlake.session import defaults
 from wardlake.storage import files
 from wardlake.storage.scratch import Scratch
 
@@ -30,6 +32,7 @@ RECEIPT_TYPES = {
 FILE_COLUMNS = ("file_id", "file_name", "landed_at")
 
 _LISTING_TYPES = {**RECEIPT_TYPES, "file_bytes": "bigint"}
+_LOOKUPS_PER_TASK = 100
 
 
 @dataclass(frozen=True)
@@ -82,6 +85,11 @@ class LandingFolder:
         while batch := list(islice(entries, self.files_per_batch)):
             yield FileBatch(self, batch)
 
+    def pieces(self, text_format: TextFormat, scratch: Scratch) -> DataFrame:
+        """The text of all files, for jobs that look at the folder as a whole; see ``FileBatch.pieces``."""
+        batches = list(self.batches(self.listing())) or [FileBatch(self, [])]
+        return reduce(DataFrame.unionByName, (batch.pieces(text_format, scratch) for batch in batches))
+
     def _receipts(self) -> DataFrame:
         folder = f"{self.path}/{RECEIPTS_FOLDER}"
         if not files.exists(self.spark, folder):
@@ -126,7 +134,11 @@ class FileBatch:
         return texts.join(F.broadcast(listing), "stored_name").unionByName(without_text, allowMissingColumns=True)
 
     def _read(self, paths: Sequence[str], *columns: Column, **options) -> DataFrame:
-        scan = self.folder.spark.read.text([files.literally(path) for path in paths], **options)
+        spark = self.folder.spark
+        # Spark would start one task per path just to look up the files' sizes.
+        tasks = len(paths) // _LOOKUPS_PER_TASK + 1
+        with defaults(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(tasks)}):
+            scan = spark.read.text([files.literally(path) for path in paths], **options)
         return scan.select(F.col("_metadata.file_name").alias("stored_name"), *columns)
 
 
@@ -177,7 +189,7 @@ def _cut(lines: DataFrame, record_start: str, piece_lines: int) -> DataFrame:
             F.min(F.when(opens, F.col("sequence"))).alias("first_opening"),
             F.min_by("line", "sequence").alias("first_line"),
         )
-        .withColumn("first_line", F.first("first_line").over(in_file))
+        .withColumn("first_line", F.regexp_replace(F.first("first_line").over(in_file), r"\r\z", ""))
         .withColumn("own_piece", F.zeroifnull(F.sum("records").over(earlier)))
         .withColumn("open_piece", F.max(F.when(F.col("records") > 0, F.col("own_piece"))).over(earlier))
     )

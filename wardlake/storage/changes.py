@@ -30,13 +30,17 @@ def delete_rows(table: Table, keys: DataFrame) -> None:
     table.replace_partitions(_without(table.read(partitions), keys), partitions)
 
 
-def replace_rows(table: Table, keys: DataFrame, replacements: DataFrame) -> None:
-    """Delete the rows that match ``keys`` and insert ``replacements``, as a single change."""
+def replace_rows(table: Table, keys: DataFrame, replacements: DataFrame, matched: DataFrame | None = None) -> None:
+    """Delete the rows that match ``keys`` and insert ``replacements``, as a single change.
+
+    A caller that already has the partition columns of the ``matched`` rows saves the search for them.
+    """
     if not table.exists():
         table.append(replacements)
         return
-    affected = stored_rows_for(table, keys).unionByName(replacements, allowMissingColumns=True)
-    partitions = table.partitioning.partitions_of(affected)
+    if matched is None:
+        matched = stored_rows_for(table, keys)
+    partitions = table.partitioning.partitions_of(replacements.unionByName(matched, allowMissingColumns=True))
     kept = _without(table.read(partitions), keys)
     table.replace_partitions(kept.unionByName(replacements, allowMissingColumns=True), partitions)
 

@@ -12,7 +12,7 @@ from wardlake.operators.guards import require_columns
 from wardlake.operators.zorder import rank_boundaries, with_z_value
 from wardlake.storage.files import LISTING_SCHEMA
 from wardlake.storage.partitioning import Partition, partition_key, partition_key_column
-from wardlake.storage.table import Arrangement, Table
+from wardlake.storage.table import Arrangement, Table, balanced
 
 log = logging.getLogger(__name__)
 
@@ -20,25 +20,22 @@ TARGET_FILE_BYTES = 128 * 2**20
 
 
 def sorted_on(*columns: str) -> Arrangement:
-    """Within each partition, files that hold consecutive ranges of ``columns``."""
+    """Evenly sized files in the order of ``columns``, so that a filter reads only the pages it needs."""
 
     def arrange(rows: DataFrame, folders: Sequence[str]) -> DataFrame:
-        return rows.repartitionByRange(*folders, *columns).sortWithinPartitions(*folders, *columns)
+        return balanced(rows, folders).sortWithinPartitions(*folders, *columns)
 
     return arrange
 
 
-def clustered_on(like: DataFrame, columns: Sequence[str], files: int | None = None) -> Arrangement:
-    """Files that each cover a narrow range of all ``columns``, for rows distributed ``like`` these.
-
-    Without ``files``, Spark picks their number from the size of the rows.
-    """
+def clustered_on(like: DataFrame, columns: Sequence[str], files: int) -> Arrangement:
+    """Files that each cover a narrow range of all ``columns``, for rows distributed ``like`` these."""
     boundaries = rank_boundaries(like, columns)
 
     def arrange(rows: DataFrame, folders: Sequence[str]) -> DataFrame:
         # The hash lets one very common combination of values spread over several files.
         keyed = with_z_value(rows.withColumn("_spread", F.xxhash64(*rows.columns)), boundaries, "_z")
-        ranged = keyed.repartitionByRange(*([files] if files else []), *folders, "_z", "_spread")
+        ranged = keyed.repartitionByRange(files, *folders, "_z", "_spread")
         return ranged.sortWithinPartitions(*folders, "_z").drop("_z", "_spread")
 
     return arrange

@@ -5,6 +5,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wardlake.session import SKEW_SETTINGS, defaults
 from wardlake.storage import files
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -38,7 +39,8 @@ class OwnFolder:
         result, so that it broadcasts it only if it really is small.
         """
         path = f"{self.path}/{name or uuid.uuid4().hex}"
-        rows.write.parquet(path)
+        with defaults(rows.sparkSession, SKEW_SETTINGS):
+            rows.write.parquet(path)
         return self.spark.read.schema(rows.schema).parquet(path)
 
     def remove(self) -> None:

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from wardlake.errors import TableConflictError
+from wardlake.session import SKEW_SETTINGS, defaults
 from wardlake.storage import files
 from wardlake.storage.catalog import CatalogEntry
 from wardlake.storage.partitioning import Partition, Partitioning, from_stored
@@ -28,6 +29,10 @@ log = logging.getLogger(__name__)
 # Decides which rows share a file. It is given the rows and the names of the partition columns.
 Arrangement = Callable[[DataFrame, Sequence[str]], DataFrame]
 
+# Opening a file costs the same however few rows go into it, so small folders are written side by
+# side. Spark would otherwise judge by their bytes alone, and give them all to one task.
+_FOLDER_WRITE_SETTINGS = {**SKEW_SETTINGS, "spark.sql.adaptive.coalescePartitions.minPartitionSize": "16KB"}
+
 _SAVED_ROWS = "rows"
 _READY_NOTE = "change.json"
 _APPLIED_NOTE = "applied"
@@ -38,6 +43,11 @@ def balanced(rows: DataFrame, folders: Sequence[str]) -> DataFrame:
     return rows.hint("rebalance", *folders)
 
 
+def as_computed(rows: DataFrame, folders: Sequence[str]) -> DataFrame:
+    """One file per task and no shuffle, for an unpartitioned table whose rows are already evenly spread."""
+    return rows
+
+
 def read_table(spark: SparkSession, name: str) -> DataFrame:
     """Read any registered table by name, with its partition values exactly as they were written."""
     return from_stored(spark.table(name))
@@ -193,12 +203,13 @@ class Table:
         folders = self.partitioning.folders
         stored = self.partitioning.to_stored(rows)
         seen = Observation()
-        (
-            arrange(stored, folders)
-            .observe(seen, F.count("*").alias("rows"), F.collect_set(F.array(*folders)).alias("partitions"))
-            .write.option("partitionOverwriteMode", "dynamic")
-            .parquet(self.path, mode=mode, partitionBy=list(folders))
-        )
+        with defaults(stored.sparkSession, _FOLDER_WRITE_SETTINGS if folders else SKEW_SETTINGS):
+            (
+                arrange(stored, folders)
+                .observe(seen, F.count("*").alias("rows"), F.collect_set(F.array(*folders)).alias("partitions"))
+                .write.option("partitionOverwriteMode", "dynamic")
+                .parquet(self.path, mode=mode, partitionBy=list(folders))
+            )
         outcome = seen.get
 
         entry = self._entry

@@ -15,8 +15,7 @@ from wardlake.schema import ARCHIVED_FILE_SCHEMA, BRONZE_COLUMNS, RECORD_SCHEMA,
 from wardlake.sources.archive import land_files
 from wardlake.sources.csv_feed import CsvFeed
 from wardlake.sources.datasets import in_arrival_order, lake_for, read_dataset
-from wardlake.sources.hl7_feed import Hl7Feed
-from wardlake.sources.landing import whole_pieces
+from wardlake.sources.hl7_feed import Hl7Feed, archived_pieces
 from wardlake.storage.lake import Lake
 from wardlake.storage.scratch import Scratch
 from wardlake.streaming import jobs, layers, monitors, readmissions
@@ -86,7 +85,7 @@ def stream_quality_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_admit_discharge_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pair the admit and discharge messages of the HL7 feed, showing visits that lack one of them."""
     job = jobs.visit_matching(lake_for(spark, data_dir, "hl7_files"))
-    return replay(job, data_dir, "hl7_files", lambda files: Hl7Feed().parse(whole_pieces(files)))
+    return replay(job, data_dir, "hl7_files", lambda files: Hl7Feed().parse(archived_pieces(files)))
 
 
 def stream_feed_outages(

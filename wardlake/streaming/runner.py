@@ -5,14 +5,14 @@ late. State therefore grows with the data; it is kept in RocksDB or in tables, n
 Spark may hand a batch over again after a stop, so every sink gives the same result when repeated.
 """
 
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from wardlake.session import defaults
 from wardlake.storage.changes import upsert
 from wardlake.storage.partitioning import from_stored
 from wardlake.storage.scratch import Scratch
@@ -70,23 +70,11 @@ def start(rows: DataFrame, handle: Callable[[MicroBatch], None], schedule: Sched
 
     trigger = {"processingTime": schedule.every} if schedule.every else {"availableNow": True}
     writer = rows.writeStream.outputMode("update").foreachBatch(process).trigger(**trigger)
-    with _state_defaults(spark):
+    # A stream copies the session's settings when it starts, so these need not outlast that.
+    with defaults(spark, _STATE_SETTINGS):
         return writer.option("checkpointLocation", schedule.checkpoint).start()
 
 
 def start_upserts(rows: DataFrame, table: Table, key: Sequence[str], schedule: Schedule) -> StreamingQuery:
     """Keep ``table`` equal to a streaming aggregate, by storing the groups that each batch changes."""
     return start(rows, lambda batch: upsert(table, batch.scratch.save(batch.rows), key), schedule)
-
-
-@contextmanager
-def _state_defaults(spark: SparkSession) -> Iterator[None]:
-    """A stream copies the session's settings when it starts, so these need not outlast that."""
-    unset = [name for name in _STATE_SETTINGS if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, _STATE_SETTINGS[name])
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)
