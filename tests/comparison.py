@@ -13,7 +13,7 @@ SIGNIFICANT_DIGITS = 11
 
 def connect(data_dir: Path | str) -> duckdb.DuckDBPyConnection:
     """An in-process database with one view per dataset of ``data_dir``."""
-    database = duckdb.connect()
+    database = duckdb.connect(config={"memory_limit": "6GB", "temp_directory": ""})
     for path in Path(data_dir).glob("*.parquet"):
         database.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(path.stem)
     return database

@@ -100,6 +100,24 @@ def test_a_load_that_stored_half_its_rows_is_completed_without_doubling(spark, l
     assert [path.name for path in landing.iterdir()] == ["a.csv"]
 
 
+def test_files_of_the_same_name_in_different_subfolders_are_each_loaded_once(lake, landing):
+    for folder in ("north wing", "day=1"):
+        (landing / folder).mkdir()
+        deliver(landing / folder, "a.csv", csv_text(record(folder)))
+    load_csv(lake, landing)
+    assert load_csv(lake, landing, require_rows=False) == LoadReport()
+    assert rows_of(lake.bronze.read(), "patient_id", "source_file") == [
+        ("day=1", "day=1/a.csv"),
+        ("north wing", "north wing/a.csv"),
+    ]
+
+
+def test_bronze_reads_as_empty_before_the_first_file_lands(spark, lake, landing):
+    loader = BronzeLoader(LandingFolder(spark, str(landing)), CsvFeed(), lake.bronze)
+    assert loader.run() == LoadReport()
+    assert rows_of(loader.stored_rows(), *SOURCE_COLUMNS) == []
+
+
 def test_a_backlog_is_loaded_in_bounded_batches(spark, lake, landing):
     for number in range(3):
         deliver(landing, f"{number}.csv", csv_text(record(f"P{number}")))

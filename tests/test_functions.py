@@ -45,6 +45,13 @@ def test_a_moment_does_not_shift_with_the_session_zone(spark):
     assert tuple(abroad.range(1).select(dates.moment(plain), dates.moment(zoned)).first()) == (plain, plain)
 
 
+def test_time_between_moments_ignores_the_sessions_summer_time(spark):
+    abroad = spark.newSession()
+    abroad.conf.set("spark.sql.session.timeZone", "America/New_York")
+    skipped, later = dates.moment(datetime(2024, 3, 10, 2, 30)), dates.moment(datetime(2024, 3, 10, 3, 30, 0, 1))
+    assert abroad.range(1).select(dates.micros_between(skipped, later)).first()[0] == 3_600_000_001
+
+
 def test_a_year_of_age_completes_on_the_birthday(spark):
     ages = {"2021-02-28": 0, "2021-03-01": 1, "2024-02-29": 4, "2020-02-29": 0, "2020-02-28": None}
     assert_maps(spark, lambda day: dates.age_in_years(F.lit(date(2020, 2, 29)), day), ages, "date")

@@ -1,4 +1,4 @@
-"""Learned linkage, on a made-up population in which it is known who is who."""
+"""Matching and learned linkage, on a made-up population in which it is known who is who."""
 
 from collections import Counter
 from datetime import date, timedelta
@@ -8,10 +8,12 @@ from string import ascii_lowercase
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from tests.builders import MERGE_TYPES, RECORD_TYPES, arrow_table, bronze, record, sha
 from wardlake.identity.linkage import DETAILS, id_profiles, pairs_per_pattern
 from wardlake.identity.match_model import MatchModel, all_patterns, fit_match_model
+from wardlake.identity.matching import near_matches
 from wardlake.identity.queries import learned_patient_linkage
 
 
@@ -40,9 +42,21 @@ def population() -> tuple[list[dict], set[frozenset[str]]]:
                 slips = [{"last_name": f"{surname}e"}, {"contact_number": "n/a"}, {"first_name": first_name.upper()}]
                 records.append(record(f"{patient}b", **details | random.choice(slips)))
                 duplicates.add(frozenset((patient, f"{patient}b")))
+    # One desk gives everyone the same birth date and phone.
+    usual = {"date_of_birth": "1970-01-01", "contact_number": "555-010-9999", "email": None}
+    for number in range(700):
+        names = {"first_name": random.choice(first_names), "last_name": random.choice(surnames)}
+        records.append(record(f"D{number}", **names, **usual))
     return records, duplicates
 
 
+def test_the_pairs_of_many_identical_ids_are_complete_and_come_from_several_tasks(spark, scratch):
+    records = [*(record(f"P{number}") for number in range(1000)), record("Q1", last_name="Dow")]
+    pairs = near_matches(bronze(spark, *records), scratch)
+    assert pairs.count() == pairs.distinct().count() == 1001 * 1000 // 2
+    assert max(row["count"] for row in pairs.groupBy(F.spark_partition_id()).count().collect()) < 250_000
+
+
 def test_pairs_are_counted_as_by_comparing_all_with_all(spark, odd_records, scratch):
     apart = [{**each, "patient_id": f"P{number}"} for number, each in enumerate(odd_records[:150])]
     profiles = scratch.save(id_profiles(bronze(spark, *apart)))
@@ -53,10 +67,11 @@ def test_pairs_are_counted_as_by_comparing_all_with_all(spark, odd_records, scra
     assert pairs_per_pattern(profiles) == {pattern: expected[pattern] for pattern in all_patterns(DETAILS)}
 
 
-def test_duplicates_without_a_notice_are_found_and_households_kept_apart(spark, tmp_path):
+def test_duplicates_without_a_notice_are_found_and_other_people_kept_apart(spark, tmp_path):
     records, duplicates = population()
     noticed = sorted(map(sorted, duplicates))[::2]
-    notices = [(number, *pair, "H1", "2024-01-01") for number, pair in enumerate([*noticed, (None, "P0"), ("P0", "P0")])]
+    pairs = [*noticed, (None, "P0"), ("P0", "P0")]
+    notices = [(number, *pair, "H1", "2024-01-01") for number, pair in enumerate(pairs)]
     unknown = dict.fromkeys(("first_name", "last_name", "date_of_birth", "contact_number", "email"))
     odd = [record(None), record(" "), record("UNKNOWN"), record("X1", **unknown), record("X2", **unknown), records[0]]
     pq.write_table(arrow_table(RECORD_TYPES, records + odd), tmp_path / "patient_raw.parquet")

@@ -141,12 +141,12 @@ def test_suggested_categories_are_as_accurate_as_a_lookup_of_the_wording(spark,
 
 
 def test_the_forecast_is_as_close_as_last_years_weekly_mean(spark, history):
-    origin = date(2024, 9, 30)
-    weeks = Counter((stay["hospital_id"], (stay["admission_date"] - origin).days // 7) for stay in history.stays.values())
+    origin, stays = date(2024, 9, 30), history.stays.values()
+    weeks = Counter((stay["hospital_id"], (stay["admission_date"] - origin).days // 7) for stay in stays)
     hospitals = {hospital for hospital, week in weeks if week < 0}
     rows = queries.admission_forecast(spark, history.folder).collect()
     assert Counter(row[:3] for row in rows) == Counter(
-        (hospital, origin + timedelta(weeks=week), weeks[hospital, week]) for hospital in hospitals for week in range(12)
+        (hospital, origin + timedelta(7 * week), weeks[hospital, week]) for hospital in hospitals for week in range(12)
     )
     assert all(0 <= row.forecast < math.inf for row in rows)
 

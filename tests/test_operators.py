@@ -89,7 +89,7 @@ def test_components_span_long_paths_and_large_stars(spark, scratch):
     assert rows_of(found) == [(node, min(group), len(group)) for node, group in groups.items()]
 
 
-def test_every_close_spelling_is_found_at_any_length(spark):
+def test_every_close_spelling_is_found_at_any_length(spark, scratch):
     random = Random(3)
 
     def mistyped(word: str) -> str:
@@ -105,5 +105,5 @@ def test_every_close_spelling_is_found_at_any_length(spark):
         for (block, one), (other_block, other) in combinations(sorted(spellings), 2)
         if block == other_block and (distance := edit_distance(one, other)) <= 2
     ]
-    found = similar_spellings(frame(spark, "block int, name string", spellings), ["block"], "name", 2)
+    found = similar_spellings(frame(spark, "block int, name string", spellings), ["block"], "name", 2, scratch)
     assert rows_of(found) == expected

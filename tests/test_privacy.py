@@ -63,6 +63,8 @@ def test_contacts_and_dates_are_masked_by_their_shape_but_measurements_are_not(s
         "mail o'neil+x@example.org; see https://example.org/a?b": "mail [EMAIL]; see [LINK]",
         "seen 2024-01-05, 5/1/24, 3rd of March 2023 and May 4, 2022": "seen [DATE], [DATE], [DATE] and [DATE]",
         "ask Dr. Ida van Dam or his wife, Uma; file P0000012345": "ask Dr. [NAME] or his wife, [NAME]; file [ID]",
+        "write to jo.doe7 at example.org; O'Hara asks": "write to [EMAIL]; [NAME] asks",
+        "37.9 at 6.30, given i.v. at 8 O'CLOCK": "37.9 at 6.30, given i.v. at 8 O'CLOCK",
         clinical: clinical,
         "": "",
         None: None,

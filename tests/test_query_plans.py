@@ -85,5 +85,6 @@ def test_a_jobs_own_settings_yield_to_the_users_and_do_not_outlast_it(spark):
     session = spark.newSession()
     session.conf.set("wardlake.chosen", "by the user")
     with defaults(session, {"wardlake.chosen": "by the job", "wardlake.unset": "by the job"}):
-        assert (session.conf.get("wardlake.chosen"), session.conf.get("wardlake.unset")) == ("by the user", "by the job")
+        assert session.conf.get("wardlake.chosen") == "by the user"
+        assert session.conf.get("wardlake.unset") == "by the job"
     assert (session.conf.get("wardlake.chosen"), session.conf.get("wardlake.unset", None)) == ("by the user", None)

@@ -66,6 +66,8 @@ def test_a_table_may_be_empty(spark, lake):
     for name, partitioning in (("flat", Partitioning()), ("split", BY_WARD)):
         table = lake.table("area", name, partitioning)
         assert table.overwrite(frame(spark, SCHEMA, [])) == 0
+        layout.compact(table)
+        layout.cluster(table, ["number"])
         assert contents(table) == []
 
 

@@ -30,8 +30,13 @@ def run_stamp(run_time: datetime | None = None) -> Column:
     return moment(run_time or utc_now())
 
 
+def micros_between(start: Column, end: Column) -> Column:
+    """Unlike ``timestamp_diff``, this does not move a time that the session's zone skips in spring."""
+    return ((end - start).cast("decimal(19,6)") * 1_000_000).cast("bigint")
+
+
 def epoch_micros(time: Column) -> Column:
-    return F.timestamp_diff("MICROSECOND", moment(_EPOCH), time)
+    return micros_between(moment(_EPOCH), time)
 
 
 def from_epoch_micros(micros: Column | str) -> Column:

@@ -19,11 +19,16 @@ from wardlake.models.store import ModelStore, Score
 from wardlake.operators.graph import connected_components
 from wardlake.operators.joins import with_group_totals
 from wardlake.operators.literals import one_row
+from wardlake.quality.profile import frequent_values
 from wardlake.storage.scratch import Scratch
 
 DETAILS = ("first_name", "surname", "surname_sound", "birth_date", "phone", "email")
 _WRITTEN_DETAILS = ("first_name", "last_name", "date_of_birth", "contact_number", "email")
 
+# Details that few people share, and the fewest ids at which a common value is taken for a desk's default.
+_DISTINCTIVE_DETAILS = ("birth_date", "phone", "email")
+_PLACEHOLDER_IDS = 50
+
 # The rule that desks commonly apply by hand, against which the model is measured.
 BASELINE_DETAILS = ("first_name", "surname", "birth_date")
 
@@ -52,6 +57,17 @@ def id_profiles(records: DataFrame) -> DataFrame:
     return per_id.withColumn("patient_id", pseudonym())
 
 
+def without_placeholders(profiles: DataFrame) -> DataFrame:
+    """Treat a birth date, phone or email as unknown if implausibly many ids have it.
+
+    It would link strangers, and teach the model that the detail means little. Only values that fill
+    a fixed share of their column qualify, so there are a few hundred at most.
+    """
+    common = frequent_values(profiles, _DISTINCTIVE_DETAILS).where(F.col("estimated_rows") >= _PLACEHOLDER_IDS)
+    placeholders = common.groupBy("column_name").agg(F.collect_list(F.col("frequent_value").cast("bigint"))).collect()
+    return profiles.withColumns({name: F.when(~F.col(name).isin(values), F.col(name)) for name, values in placeholders})
+
+
 def pairs_per_pattern(profiles: DataFrame, within: str | None = None) -> dict[Pattern, int]:
     """How many pairs of ids agree in exactly each pattern; with ``within``, of pairs alike in that column.
 
@@ -89,9 +105,8 @@ def link_ids(profiles: DataFrame, model: MatchModel, scratch: Scratch, threshold
     ``matched_id`` and ``match_probability`` give the strongest of the links that were drawn for the
     id, so that a desk can check it. Both are null for an id that matches no other.
     """
-    rules = model.linking_rules(threshold)
-    if not rules:
-        raise ValueError(f"no agreement in details reaches a match probability of {threshold}")
+    # If not even full agreement reaches the threshold, its links are all dropped again below.
+    rules = model.linking_rules(threshold) or [Pattern(DETAILS)]
     keys = F.posexplode(F.array(*(F.array(*sorted(rule)) for rule in rules))).alias("pattern_no", "key")
     grouped = profiles.select("*", keys).where(F.forall("key", lambda detail: detail.isNotNull()))
     hub = F.min(F.struct("patient_id", *DETAILS)).alias("hub")
@@ -100,7 +115,7 @@ def link_ids(profiles: DataFrame, model: MatchModel, scratch: Scratch, threshold
     links = scratch.save(
         with_group_totals(grouped, ["pattern_no", "key"], hub, spread_by="patient_id")
         .select("patient_id", F.col("hub.patient_id").alias("matched_id"), probability.alias("match_probability"))
-        .where(F.col("patient_id") != F.col("matched_id"))
+        .where((F.col("patient_id") != F.col("matched_id")) & (F.col("match_probability") >= threshold))
     )
     strongest = (
         links.union(links.select("matched_id", "patient_id", "match_probability"))
@@ -134,7 +149,7 @@ def link_patients(
     records: DataFrame, survivors: DataFrame, store: ModelStore, scratch: Scratch, threshold: float = 0.5
 ) -> DataFrame:
     """Train on most resolved merges, link all ids, and store the weights and the recall on the rest."""
-    profiles = scratch.save(id_profiles(records))
+    profiles = without_placeholders(scratch.save(id_profiles(records)))
     training, held_out = hold_out(survivors)
     model = learn_matching(profiles, training)
     store.save_table("patient_linkage", one_row(store.spark, intercept=model.intercept, **model.weights))

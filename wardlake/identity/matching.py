@@ -14,6 +14,12 @@ from wardlake.operators.similarity import similar_spellings
 from wardlake.operators.stays import recency
 from wardlake.storage.scratch import Scratch
 
+# The details in which near matches agree exactly.
+_BLOCK = ("born", "first_name")
+
+# Ids with the very same details are paired with their partners in shares of about this many.
+_IDS_PER_SHARE = 100
+
 
 def contact_clusters(records: DataFrame, scratch: Scratch) -> DataFrame:
     """Group the ids connected, directly or through others, by a birth date with an email or a phone.
@@ -34,8 +40,10 @@ def contact_clusters(records: DataFrame, scratch: Scratch) -> DataFrame:
 
 
 def near_matches(records: DataFrame, scratch: Scratch, max_distance: int = 2) -> DataFrame:
-    """Pairs of ids whose latest records have the same birth date and first name, and close surnames."""
-    block = ["born", "first_name"]
+    """Pairs of ids whose latest records have the same birth date and first name, and close surnames.
+
+    Spellings are compared, not ids, and only pairs that belong in the result are formed.
+    """
     people = scratch.save(
         latest_per_key(identified(records), ["patient_id"], recency(records))
         .select(
@@ -49,17 +57,28 @@ def near_matches(records: DataFrame, scratch: Scratch, max_distance: int = 2) ->
     # Most blocks hold a single id or a single surname, and need no spelling variants.
     totals = F.count("*").alias("ids"), (F.min("surname") != F.max("surname")).alias("varies")
     candidates = scratch.save(
-        with_group_totals(people, block, *totals, spread_by="patient_id")
+        with_group_totals(people, _BLOCK, *totals, spread_by="patient_id")
         .where(F.col("ids") > 1)
-        .select(pseudonym().alias("one"), *block, "surname", "varies")
+        .select(pseudonym().alias("one"), *_BLOCK, "surname", "varies")
     )
-    partners = candidates.withColumnsRenamed({"one": "partner", "surname": "other"})
-    same = candidates.select(*block, "surname", F.col("surname").alias("other"), F.lit(0).alias("distance"))
-    close = similar_spellings(candidates.where("varies"), block, "surname", max_distance)
-    spellings = scratch.save(close.union(same.distinct()))
+    same = candidates.select(*_BLOCK, "surname", F.col("surname").alias("other"), F.lit(0).alias("distance"))
+    close = similar_spellings(candidates.where("varies"), _BLOCK, "surname", max_distance, scratch)
+    return _pair_ids(candidates.drop("varies"), scratch.save(close.union(same.distinct())), scratch)
+
+
+def _pair_ids(ids: DataFrame, spellings: DataFrame, scratch: Scratch) -> DataFrame:
+    """The pairs of ids behind each pair of spellings. Many ids of one spelling are dealt out to many tasks."""
+    alike = [*_BLOCK, "surname"]
+    share = [*alike, "share"]
+    sized = with_group_totals(ids, alike, F.ceil(F.count("*") / _IDS_PER_SHARE).alias("shares"), spread_by="one")
+    numbered = sized.select("one", *alike, F.pmod(F.hash("one"), F.col("shares")).alias("share"))
+    # The number of tasks is fixed, because Spark would choose it by the few rows that go into the join.
+    tasks = int(ids.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    dealt = scratch.save(numbered).repartition(tasks, *share)
+    others = ids.withColumnsRenamed({"one": "partner", "surname": "other"})
+    partners = dealt.select(share).distinct().join(spellings, alike).join(others, [*_BLOCK, "other"])
     return (
-        candidates.join(spellings, [*block, "surname"])
-        .join(partners, [*block, "other"])
+        dealt.join(partners.repartition(tasks, *share), share)
         .where((F.col("distance") > 0) | (F.col("one") < F.col("partner")))
         .select(F.least("one", "partner"), F.greatest("one", "partner"), "distance")
         .toDF("patient_a", "patient_b", "distance")

@@ -1,3 +1,4 @@
+-- Every id is handed on from neighbour to neighbour for as long as it is the lesser one.
 WITH RECURSIVE details AS (
     SELECT DISTINCT
         sha256(patient_id) AS id,
@@ -8,16 +9,16 @@ WITH RECURSIVE details AS (
     FROM patient_raw
     WHERE trim(patient_id, ' ') <> '' AND patient_id <> 'UNKNOWN'
 ),
-links AS (
-    SELECT one.id AS one_id, other.id AS other_id FROM details AS one JOIN details AS other USING (born, mail)
-    UNION
-    SELECT one.id, other.id FROM details AS one JOIN details AS other USING (born, phone)
+spokes AS (
+    SELECT id, min(id) OVER (PARTITION BY born, contact) AS hub
+    FROM (SELECT id, born, unnest([mail, phone]) AS contact FROM details)
+    WHERE born IS NOT NULL AND contact IS NOT NULL
 ),
+links AS (SELECT id, hub AS neighbour FROM spokes UNION SELECT hub, id FROM spokes),
 reachable AS (
     SELECT id, id AS member FROM details
     UNION
-    SELECT id, other_id FROM reachable JOIN links ON one_id = member
+    SELECT neighbour, member FROM reachable JOIN links USING (id) WHERE member < neighbour
 )
-SELECT id AS patient_id, min(member) AS cluster_id, count(*) AS cluster_size
-FROM reachable
-GROUP BY ALL
+SELECT *, count(*) OVER (PARTITION BY cluster_id) AS cluster_size
+FROM (SELECT id AS patient_id, min(member) AS cluster_id FROM reachable GROUP BY ALL)

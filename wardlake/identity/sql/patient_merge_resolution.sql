@@ -1,6 +1,8 @@
 -- Walks every chain one pointer at a time, until it ends or meets an id for the second time.
 WITH RECURSIVE pointers AS (
-    SELECT sha256(prior_patient_id) AS retired, sha256(arg_max(surviving_patient_id, (merged_at, merge_id))) AS successor
+    SELECT
+        sha256(prior_patient_id) AS retired,
+        sha256(arg_max(surviving_patient_id, (merged_at, merge_id))) AS successor
     FROM patient_merges
     WHERE prior_patient_id <> surviving_patient_id AND 'UNKNOWN' NOT IN (prior_patient_id, surviving_patient_id)
     GROUP BY ALL

@@ -6,11 +6,13 @@ cut into one more part than there may be edits: a close text holds one of the pa
 nearly the same place (Li et al., Pass-Join, 2011).
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wardlake.storage.scratch import Scratch
+
 _LONGEST_SHORT_TEXT = 24
 
 
@@ -33,7 +35,7 @@ def _part_keys(text: Column, edits: int, reach: int) -> Column:
     Without any reach, they are the text's own parts.
     """
 
-    def for_each(first: int, last: int, keys) -> Column:
+    def for_each(first: int, last: int, keys: Callable[[Column], Column]) -> Column:
         return F.flatten(F.transform(F.sequence(F.lit(first), F.lit(last)), keys))
 
     def keys_at(length: Column, part: Column) -> Column:
@@ -44,29 +46,39 @@ def _part_keys(text: Column, edits: int, reach: int) -> Column:
     return for_each(0, reach, lambda extra: for_each(0, edits, lambda part: keys_at(F.length(text) + extra, part)))
 
 
-def similar_spellings(rows: DataFrame, block: Sequence[str], text: str, max_distance: int) -> DataFrame:
+def _keyed(spellings: DataFrame, text: Column, edits: int) -> DataFrame:
+    """One row per spelling and ``key``, saying whether the key is ``offered`` to others or ``sought`` in them."""
+    length = F.length(text)
+
+    def with_keys(applies: Column, keys: Column, offered: bool, sought: bool) -> DataFrame:
+        roles = F.lit(offered).alias("offered"), F.lit(sought).alias("sought")
+        return spellings.select("*", F.explode(F.when(applies, keys)).alias("key"), *roles)
+
+    variants = F.transform(deletion_variants(text, edits), lambda variant: F.xxhash64(variant))
+    own_parts, likely_parts = _part_keys(text, edits, reach=0), _part_keys(text, edits, reach=edits)
+    return (
+        with_keys(length <= _LONGEST_SHORT_TEXT, variants, offered=True, sought=True)
+        .union(with_keys(length > _LONGEST_SHORT_TEXT, own_parts, offered=True, sought=False))
+        .union(with_keys(length + edits > _LONGEST_SHORT_TEXT, likely_parts, offered=False, sought=True))
+    )
+
+
+def similar_spellings(
+    rows: DataFrame, block: Sequence[str], text: str, max_distance: int, scratch: Scratch
+) -> DataFrame:
     """Within each block, every pair of different spellings at most ``max_distance`` edits apart.
 
     Returns the block, ``text``, the greater spelling as ``other`` and their ``distance``. A large
-    block is spread over its keys, so no task receives it whole.
+    block is spread over its keys, so no task receives it whole. The keys are saved, or Spark would
+    take them to be as few as the spellings and might broadcast them.
     """
     own, other, length = F.col(text), F.col("other"), F.length(text)
-    is_short, no_keys = length <= _LONGEST_SHORT_TEXT, F.array().cast("array<bigint>")
-    variants = F.transform(deletion_variants(own, max_distance), lambda variant: F.xxhash64(variant))
-    may_match_long = length + max_distance > _LONGEST_SHORT_TEXT
-    offered = F.when(is_short, variants).otherwise(_part_keys(own, max_distance, reach=0))
-    sought = F.array_union(
-        F.when(is_short, variants).otherwise(no_keys),
-        F.when(may_match_long, _part_keys(own, max_distance, reach=max_distance)).otherwise(no_keys),
-    )
-
-    spellings = rows.select(*block, text).distinct()
-    seekers = spellings.withColumn("key", F.explode(sought))
-    offers = spellings.withColumn("key", F.explode(offered)).withColumnRenamed(text, "other")
+    keyed = scratch.save(_keyed(rows.select(*block, text).distinct(), own, max_distance))
+    seekers, offers = keyed.where("sought"), keyed.where("offered").withColumnRenamed(text, "other")
     # Each pair is taken from its shorter text, which is the one that seeks the parts of a long one.
     is_first = (length < F.length(other)) | ((length == F.length(other)) & (own < other))
     return (
-        seekers.join(offers, [*block, "key"])
+        seekers.join(offers, ["key", *block])
         .where(is_first)
         .select(
             *block,

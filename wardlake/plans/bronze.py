@@ -87,6 +87,14 @@ class BronzeLoader:
             raise EmptySourceError(f"no rows to load from {self.landing.path}: {report}")
         return report
 
+    def stored_rows(self) -> DataFrame:
+        """All of bronze; before the first row is loaded, just the columns that the feed will fill."""
+        if self.bronze.exists():
+            return self.bronze.read()
+        with Scratch(self.bronze.spark) as scratch:
+            nothing = FileBatch(self.landing, []).pieces(self.feed.text_format, scratch)
+        return self.feed.parse(nothing).drop("reason", "raw_line")
+
     def pending_batches(self, listing: DataFrame | None = None) -> Iterator[FileBatch]:
         """The files still to load. Those that an earlier run started on are marked ``interrupted``.
 

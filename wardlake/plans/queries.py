@@ -82,7 +82,7 @@ def bronze_ingest_restart(spark: SparkSession, data_dir: str, cutoff: datetime =
     loader.run()
     loader.run()
     return (
-        lake.bronze.read()
+        loader.stored_rows()
         .groupBy("source_file", "hospital_id")
         .agg(F.count("*").alias("row_count"), F.max("ingestion_timestamp").alias("ingestion_timestamp"))
     )
@@ -96,9 +96,10 @@ def silver_patient_clean(spark: SparkSession, data_dir: str) -> DataFrame:
 def silver_from_both_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build one silver table from the CSV and HL7 feeds; a stay reported by both counts once."""
     lake = Lake.temporary(spark)
-    for archive, feed in (("csv_files", CsvFeed()), ("hl7_files", Hl7Feed())):
-        BronzeLoader(restore_landing(lake, data_dir, archive), feed, lake.bronze).run()
-    build_silver(spark, lake.bronze.name, lake.silver.path, lake.silver.name)
+    bronze = lake.bronze
+    BronzeLoader(restore_landing(lake, data_dir, "csv_files"), CsvFeed(), bronze).run()
+    BronzeLoader(restore_landing(lake, data_dir, "hl7_files"), Hl7Feed(), bronze).run(require_rows=not bronze.exists())
+    build_silver(spark, bronze.name, lake.silver.path, lake.silver.name)
     return lake.silver.read().select(*STAY_COLUMNS, "feed")
 
 

@@ -44,6 +44,7 @@ _YEAR = r"(?:19|20)\d\d\b"
 # pressure or a pain score, are neither a date nor a phone number.
 SHAPES = (
     (r"(?U)(?<![\w.%+'-])[\w.%+'-]++@[\w-]++(?:\.[\w-]++)++", EMAIL),
+    (r"(?U)(?<![\w.%+'-])\p{L}[\w'-]*+(?:\.[\w'-]++)++ \(?at\)? \p{L}[\w-]++(?:\.\p{L}{2,}+)++", EMAIL),
     (r"(?i)\b(?:https?://|www\.)[^\s;,]++", LINK),
     (r"(?U)(?<![\d./-])(?:\d{4}([-/.])\d\d?\1\d\d?|\d\d?([-/.])\d\d?\2(?:\d{4}|\d\d))(?![-/.]?\d)", DATE),
     (rf"\b{_DAY}(?: of | |-){_MONTH}(?:\.?,?[ -]{_YEAR})?|\b{_MONTH}\.? (?:{_DAY}(?:,? {_YEAR})?|{_YEAR})", DATE),
@@ -55,6 +56,7 @@ SHAPES = (
     ),
     (rf"\b((?i:(?:{'|'.join(TITLES)})\.?|(?:{'|'.join(RELATIVES)}),?)) {_PERSON}", f"$1 {NAME}"),
     (rf"\b((?i:the)) {_PERSON}(?= (?i:family)\b)", f"$1 {NAME}"),
+    (rf"\b[OD]['’]{_CAPITALISED}(?<!(?i:clock))", NAME),
 )
 
 _OWN_DETAIL_TAGS = {"email": EMAIL, "contact_number": PHONE, "last_name": NAME, "first_name": NAME}

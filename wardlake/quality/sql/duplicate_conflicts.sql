@@ -12,6 +12,7 @@ SELECT
     count(*) FILTER (is_duplicate) AS duplicate_stays,
     count(*) FILTER (is_duplicate AND spellings > 1) AS conflicting_stays,
     count(*) FILTER (is_duplicate AND spellings > 0 AND winning_value IS NULL) AS lost_values
-FROM per_stay
+FROM (SELECT unnest({{standard_header}}) AS column_name)
+LEFT JOIN per_stay USING (column_name)
 WHERE column_name NOT IN ('patient_id', 'admission_date')
 GROUP BY ALL

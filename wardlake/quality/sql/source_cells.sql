@@ -2,7 +2,8 @@
 FROM (
     SELECT
         record_id, ingestion_timestamp,
-        if(patient_id IS NULL OR admission_date IS NULL OR department IS NULL, NULL, (patient_id, admission_date)) AS stay,
+        if(patient_id IS NULL OR admission_date IS NULL OR department IS NULL, NULL, (patient_id, admission_date))
+            AS stay,
         CAST(COLUMNS(* EXCLUDE (record_id, ingestion_timestamp, source_file, layer, data_source)) AS VARCHAR)
     FROM patient_raw
 )

@@ -28,6 +28,11 @@ def get_session(
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def file_lookup_settings(spark: SparkSession) -> dict[str, str]:
+    """For reading many files by name. Spark would start one task per file just to look up its size."""
+    return {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(spark.sparkContext.defaultParallelism)}
+
+
 @contextmanager
 def defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply runtime settings for the length of a block, except those that the user has chosen."""

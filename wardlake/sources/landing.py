@@ -1,9 +1,9 @@
-"""The folder into which hospitals deliver files.
+"""The folder into which hospitals deliver files, with or without subfolders.
 
-The transfer service may leave receipts in ``_delivery/receipts``: Parquet rows that give each
-stored file its id, original name, arrival time and the sender's row count. A file without a
-receipt is known by its own name and modification time. Spark does not list files of zero bytes, so
-those show only through their receipts.
+A file's ``stored_name`` is its path within the folder. The transfer service may leave receipts in
+``_delivery/receipts``: Parquet rows that give each stored file its id, original name, arrival time
+and the sender's row count. A file without a receipt is known by its stored name and modification
+time. Spark does not list files of zero bytes, so those show only through their receipts.
 """
 
 from collections.abc import Iterator, Sequence
@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from wardlake.functions.dates import from_epoch_micros
 from wardlake.operators.ranking import latest_per_key
-from wardlake.session import defaults
+from wardlake.session import defaults, file_lookup_settings
 from wardlake.storage import files
 from wardlake.storage.scratch import Scratch
 
@@ -32,7 +32,6 @@ RECEIPT_TYPES = {
 FILE_COLUMNS = ("file_id", "file_name", "landed_at")
 
 _LISTING_TYPES = {**RECEIPT_TYPES, "file_bytes": "bigint"}
-_LOOKUPS_PER_TASK = 100
 
 
 @dataclass(frozen=True)
@@ -67,13 +66,15 @@ class LandingFolder:
 
     def listing(self) -> DataFrame:
         """One row per file, with its place, its size and its receipt. No file is opened."""
-        found = self.spark.read.format("binaryFile").schema(files.LISTING_SCHEMA).load(self.path)
-        return _described(_stored_files(found).join(self._receipts(), "stored_name", "full"))
+        reader = self.spark.read.format("binaryFile").schema(files.LISTING_SCHEMA)
+        found = self._stored_files(reader.load(self.path, recursiveFileLookup=True))
+        return _described(found.join(self._receipts(), "stored_name", "full"))
 
     def arrivals(self) -> DataFrame:
         """A stream of the files as they land, however old they are. ``listing_of`` completes a batch."""
         reader = self.spark.readStream.format("binaryFile").schema(files.LISTING_SCHEMA)
-        return _stored_files(reader.load(self.path, maxFilesPerTrigger=self.files_per_batch, maxFileAge="36500d"))
+        options = {"recursiveFileLookup": True, "maxFilesPerTrigger": self.files_per_batch, "maxFileAge": "36500d"}
+        return self._stored_files(reader.load(self.path, **options))
 
     def listing_of(self, arrived: DataFrame) -> DataFrame:
         """The rows of ``listing`` for one batch of ``arrivals``."""
@@ -81,7 +82,7 @@ class LandingFolder:
 
     def batches(self, listing: DataFrame) -> Iterator["FileBatch"]:
         """The listed files, in batches of bounded size however many there are."""
-        entries = listing.toLocalIterator()
+        entries = listing.hint("rebalance").toLocalIterator()
         while batch := list(islice(entries, self.files_per_batch)):
             yield FileBatch(self, batch)
 
@@ -90,6 +91,15 @@ class LandingFolder:
         batches = list(self.batches(self.listing())) or [FileBatch(self, [])]
         return reduce(DataFrame.unionByName, (batch.pieces(text_format, scratch) for batch in batches))
 
+    def stored_name(self) -> Column:
+        """In a scan of any of the folder's files, the percent-encoded path of the file within the folder."""
+        depth = sum(map(bool, files.as_uri(self.spark, self.path).split("/")))
+        return F.regexp_replace("_metadata.file_path", rf"\A(?:[^/]+/+){{{depth}}}", "").alias("stored_name")
+
+    def _stored_files(self, found: DataFrame) -> DataFrame:
+        modified = F.unix_micros("modificationTime").alias("modified_micros")
+        return found.select(self.stored_name(), "path", F.col("length").alias("file_bytes"), modified)
+
     def _receipts(self) -> DataFrame:
         folder = f"{self.path}/{RECEIPTS_FOLDER}"
         if not files.exists(self.spark, folder):
@@ -135,11 +145,9 @@ class FileBatch:
 
     def _read(self, paths: Sequence[str], *columns: Column, **options) -> DataFrame:
         spark = self.folder.spark
-        # Spark would start one task per path just to look up the files' sizes.
-        tasks = len(paths) // _LOOKUPS_PER_TASK + 1
-        with defaults(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(tasks)}):
+        with defaults(spark, file_lookup_settings(spark)):
             scan = spark.read.text([files.literally(path) for path in paths], **options)
-        return scan.select(F.col("_metadata.file_name").alias("stored_name"), *columns)
+        return scan.select(self.folder.stored_name(), *columns)
 
 
 def _schema(types: dict[str, str]) -> str:
@@ -150,15 +158,6 @@ def _local_rows(spark: SparkSession, rows: Sequence[Row], types: dict[str, str])
     return spark.createDataFrame(pa.table({name: [row[name] for row in rows] for name in types}), _schema(types))
 
 
-def _stored_files(found: DataFrame) -> DataFrame:
-    return found.select(
-        F.col("_metadata.file_name").alias("stored_name"),
-        "path",
-        F.col("length").alias("file_bytes"),
-        F.unix_micros("modificationTime").alias("modified_micros"),
-    )
-
-
 def _described(found: DataFrame) -> DataFrame:
     """Fill in from the file system what no receipt says. Spark lists names percent-encoded."""
     own_name = F.url_decode(F.replace("stored_name", F.lit("+"), F.lit("%2B")))

@@ -7,10 +7,11 @@ null. Every function here can be repeated without changing the outcome.
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from wardlake.operators.joins import join_null_safe
 from wardlake.storage.scratch import Scratch
-from wardlake.storage.table import Table
+from wardlake.storage.table import Table, as_computed
 
 
 def stored_rows_for(table: Table, keys: DataFrame) -> DataFrame:
@@ -19,9 +20,9 @@ def stored_rows_for(table: Table, keys: DataFrame) -> DataFrame:
 
 
 def delete_where(table: Table, condition: Column) -> None:
-    """Delete the stored rows for which ``condition`` is true."""
+    """Delete the stored rows for which ``condition`` is true. The others stay grouped as they are read."""
     partitions = table.partitioning.partitions_of(table.read().where(condition))
-    table.replace_partitions(table.read(partitions).where(~condition.eqNullSafe(True)), partitions)
+    table.replace_partitions(table.read(partitions).where(~condition.eqNullSafe(True)), partitions, as_computed)
 
 
 def delete_rows(table: Table, keys: DataFrame) -> None:
@@ -61,12 +62,13 @@ def synchronize(
     if not table.exists():
         table.append(wanted.withColumns(dict(stamp)))
         return
+    stored, surplus = stored_rows_for(table, scope).select(*wanted.columns), F.col("_surplus")
+    both = stored.withColumn("_surplus", F.lit(1)).union(wanted.withColumn("_surplus", F.lit(-1)))
     with Scratch(table.spark) as scratch:
-        wanted = scratch.save(wanted)
-        stored = stored_rows_for(table, scope).select(*wanted.columns)
-        changed = scratch.save(join_null_safe(wanted, stored, wanted.columns, "anti"))
-        unwanted = scratch.save(join_null_safe(stored.select(*key), wanted.select(*key), key, "anti"))
-        replace_rows(table, unwanted.union(changed.select(*key)), changed.withColumns(dict(stamp)))
+        balance = both.groupBy(*wanted.columns).agg(F.sum(surplus).alias("_surplus"))
+        differences = scratch.save(balance.where(surplus != 0))
+        outdated, new = (differences.where(side).drop("_surplus") for side in (surplus > 0, surplus < 0))
+        replace_rows(table, outdated.select(*key), new.withColumns(dict(stamp)), matched=outdated)
 
 
 def _without(rows: DataFrame, keys: DataFrame) -> DataFrame:

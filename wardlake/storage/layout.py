@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from wardlake.operators.guards import require_columns
 from wardlake.operators.zorder import rank_boundaries, with_z_value
-from wardlake.storage.files import LISTING_SCHEMA
+from wardlake.storage.files import LISTING_SCHEMA, holds_data
 from wardlake.storage.partitioning import Partition, partition_key, partition_key_column
 from wardlake.storage.table import Arrangement, Table, balanced
 
@@ -45,7 +45,10 @@ def file_statistics(table: Table) -> DataFrame:
     """``files`` and ``bytes`` per partition, under its folder labels, from the listing alone."""
     folders = table.partitioning.folders
     schema = ", ".join([LISTING_SCHEMA, *(f"`{name}` string" for name in folders)])
-    listing = table.spark.read.format("binaryFile").schema(schema).load(table.path)
+    if holds_data(table.spark, table.path):
+        listing = table.spark.read.format("binaryFile").schema(schema).load(table.path)
+    else:
+        listing = table.spark.createDataFrame([], schema)
     return listing.groupBy(*folders).agg(F.count("*").alias("files"), F.zeroifnull(F.sum("length")).alias("bytes"))
 
 

@@ -10,6 +10,9 @@ from wardlake.storage import files
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# Small row groups let several tasks share a file that one task wrote.
+_ROW_GROUP_BYTES = 8 * 2**20
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the cluster names for checkpoints; only a local session may leave it unset."""
@@ -40,7 +43,7 @@ class OwnFolder:
         """
         path = f"{self.path}/{name or uuid.uuid4().hex}"
         with defaults(rows.sparkSession, SKEW_SETTINGS):
-            rows.write.parquet(path)
+            rows.write.option("parquet.block.size", _ROW_GROUP_BYTES).parquet(path)
         return self.spark.read.schema(rows.schema).parquet(path)
 
     def remove(self) -> None:

@@ -2,14 +2,16 @@
 
 from datetime import timedelta
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from wardlake.functions.dates import epoch_micros, run_stamp
+from wardlake.functions.dates import epoch_micros, micros_between, run_stamp
 from wardlake.functions.masking import pseudonym
 from wardlake.operators.stays import drop_incomplete, is_complete
 from wardlake.plans.visits import VISIT_KEY, visit_messages
+from wardlake.schema import STAY_KEY
 from wardlake.sources.hl7_feed import ADMIT, DISCHARGE
 from wardlake.storage.changes import stored_rows_for, synchronize, upsert
 from wardlake.storage.partitioning import Partitioning
@@ -24,9 +26,24 @@ OUTAGE_LENGTH = timedelta(hours=84)
 BY_LOAD_MONTH = Partitioning(month_of="ingestion_timestamp")
 
 
+def _thinned(rows: DataFrame) -> DataFrame:
+    """``rows`` without the copies inside each Arrow batch.
+
+    Unlike an aggregate, a stream's ``dropDuplicates`` does nothing before its shuffle, and would
+    send every copy of a hot row to the same task.
+    """
+
+    def distinct(batches):
+        for batch in batches:
+            yield from pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([]).to_batches()
+
+    return rows.mapInArrow(distinct, rows.schema)
+
+
 def start_daily_admissions(records: DataFrame, counts: Table, schedule: Schedule) -> StreamingQuery:
     """Count the network's admissions per day, each stay once. The state holds pseudonyms only."""
-    stays = drop_incomplete(records).select(F.unhex(pseudonym()).alias("patient"), "admission_date")
+    reports = _thinned(drop_incomplete(records).select(*STAY_KEY))
+    stays = reports.select(F.unhex(pseudonym()).alias("patient"), "admission_date")
     daily = stays.dropDuplicates().groupBy("admission_date").agg(F.count("*").alias("admissions"))
     return start_upserts(daily, counts, ["admission_date"], schedule)
 
@@ -67,7 +84,7 @@ def start_visit_matching(messages: DataFrame, visits: Table, schedule: Schedule)
             F.min(F.when(event == ADMIT, F.col("sent_at"))).alias("admitted_at"),
             F.min(F.when(event == DISCHARGE, F.col("sent_at"))).alias("discharged_at"),
         )
-        .withColumns({"status": status, "stay_seconds": F.timestamp_diff("SECOND", admitted, discharged)})
+        .withColumns({"status": status, "stay_seconds": (discharged - admitted).cast("bigint")})
     )
     return start_upserts(paired, visits, VISIT_KEY, schedule)
 
@@ -89,7 +106,7 @@ def silences(deliveries: DataFrame, longer_than: timedelta) -> DataFrame:
             F.max(loaded).alias("latest"),
         )
         .withColumn("last_seen", F.lag("latest").over(in_time))
-        .where(F.timestamp_diff("MICROSECOND", "last_seen", "resumed_at") > limit)
+        .where(micros_between(F.col("last_seen"), F.col("resumed_at")) > limit)
         .select(*OUTAGE_COLUMNS)
     )
 

@@ -16,6 +16,7 @@ from wardlake.sources.archive import land_files
 from wardlake.sources.csv_feed import CsvFeed
 from wardlake.sources.datasets import in_arrival_order, lake_for, read_dataset
 from wardlake.sources.hl7_feed import Hl7Feed, archived_pieces
+from wardlake.sources.landing import LandingFolder
 from wardlake.storage.lake import Lake
 from wardlake.storage.scratch import Scratch
 from wardlake.streaming import jobs, layers, monitors, readmissions
@@ -51,10 +52,11 @@ def stream_bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load CSV files into bronze as they land, each exactly once, across restarts."""
     lake = Lake.temporary(spark)
     schedule = Schedule(lake.folder("checkpoints", "bronze_ingest"))
+    loader = BronzeLoader(LandingFolder(spark, lake.folder("landing")), CsvFeed(), lake.bronze)
     for delivery in in_arrival_order(read_dataset(spark, data_dir, "csv_files"), "landed_at", DELIVERIES):
-        loader = BronzeLoader(land_files(delivery, lake.folder("landing")), CsvFeed(), lake.bronze)
+        land_files(delivery, loader.landing.path)
         layers.start_bronze_ingest(loader, schedule).awaitTermination()
-    return lake.bronze.read().select(*BRONZE_COLUMNS)
+    return loader.stored_rows().select(*BRONZE_COLUMNS)
 
 
 def stream_silver_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
