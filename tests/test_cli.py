@@ -49,6 +49,16 @@ def test_every_report_runs_on_tables_loaded_from_files(filled):
     assert rows_of(filled.table("reports", "return_rates").read(), "total_stays", "readmissions") == [(4, 1)]
 
 
+def test_a_correction_reaches_gold_without_a_rebuild(lake, landing):
+    deliver(landing, "first.csv", csv_text(record("P1"), record("P2")))
+    run(lake, "daily", landing, "--month-folders")
+    deliver(landing, "second.csv", csv_text(record("P1", department="ICU")))
+    run(lake, "ingest", landing, "--month-folders")
+    run(lake, "merge", "2000-01-01", "--refresh-trends", "--month-folders")
+    trends = lake.spark.table(f"{lake.database('gold')}.admission_trends")
+    assert rows_of(trends, "department", "total_admissions") == [("ER", 1), ("ICU", 1)]
+
+
 def test_a_release_takes_its_salt_from_a_file(filled, tmp_path):
     (tmp_path / "salt").write_text("pepper\n")
     run(filled, "release", "study", "--salt-file", tmp_path / "salt", "--shift-dates")

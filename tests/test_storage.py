@@ -80,6 +80,13 @@ def test_writes_that_do_not_fit_the_table_are_refused(spark, table, tmp_path):
         Table(spark, table.name, table.path).overwrite(frame(spark, SCHEMA, []))
 
 
+def test_an_unregistered_folder_with_another_layout_is_left_alone(spark, table):
+    before = data_files(table)
+    with pytest.raises(TableConflictError, match="partitioned by"):
+        Table(spark, f"{table.name}_flat", table.path).overwrite(frame(spark, SCHEMA, []))
+    assert data_files(table) == before
+
+
 @pytest.mark.parametrize("partitioning", [Partitioning(), BY_WARD], ids=["flat", "partitioned"])
 def test_a_failed_overwrite_leaves_the_earlier_rows(spark, lake, partitioning):
     table = lake.table("area", "rows", partitioning)

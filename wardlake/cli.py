@@ -8,10 +8,11 @@ from datetime import date, datetime
 from pathlib import Path
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 from wardlake.audit.rollback import roll_back
 from wardlake.audit.steps import build_audited_silver
-from wardlake.functions.dates import utc_now
+from wardlake.functions.dates import moment, utc_now
 from wardlake.identity.linkage import link_patients
 from wardlake.identity.merges import write_survivors
 from wardlake.models.jobs import MODEL_NAMES, score_discharges, train_model
@@ -85,9 +86,9 @@ def gold(lake: Lake, run_time: datetime | None) -> None:
     publish_gold(lake.spark, lake.silver.name, lake.folder("gold"), run_time, lake.database("gold"))
 
 
-def merge(lake: Lake, batch: str, refresh_trends: bool, run_time: datetime | None) -> None:
-    """Merge a Parquet batch of bronze records into silver, without a rebuild."""
-    records = lake.spark.read.parquet(batch)
+def merge(lake: Lake, loaded_since: datetime, refresh_trends: bool, run_time: datetime | None) -> None:
+    """Merge the bronze records that arrived since a moment into silver, without a rebuild."""
+    records = lake.bronze.read().where(F.col("ingestion_timestamp") >= moment(loaded_since))
     if refresh_trends:
         merge_and_refresh_trends(lake.silver, ADMISSION_TRENDS.table_in(lake), records, run_time)
     else:
@@ -191,7 +192,7 @@ _ARGUMENTS = {
     "feed": ("--feed", {"choices": FEEDS, "default": "csv"}),
     "quarantine": ("--quarantine", {"action": "store_true", "help": "set malformed lines aside"}),
     "every": ("--every", {"metavar": "INTERVAL", "help": "keep running, such as every '5 minutes'"}),
-    "batch": ("batch", {}),
+    "loaded_since": ("loaded_since", {"type": datetime.fromisoformat, "help": "in UTC; too early does no harm"}),
     "refresh_trends": ("--refresh-trends", {"action": "store_true", "help": "also update the admission trends"}),
     "hospital_id": ("hospital_id", {}),
     "report_name": ("report_name", {"choices": REPORTS, "metavar": "NAME", "help": "one of: %(choices)s"}),

@@ -48,18 +48,22 @@ def children(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().toString() for entry in file_system.listStatus(location))
 
 
-def holds_data(spark: SparkSession, folder: str) -> bool:
-    """Whether Spark would find any file under ``folder``. The search stops at the first."""
+def any_data_file(spark: SparkSession, folder: str) -> list[str] | None:
+    """The path, in parts from ``folder`` down, of the first file found that Spark would read there."""
     file_system, location = locate(spark, folder)
     if not file_system.exists(location):
-        return False
+        return None
     root = location.toString()
     found = file_system.listFiles(location, True)
     while found.hasNext():
-        parts = found.next().getPath().toString().removeprefix(root).split("/")
+        parts = found.next().getPath().toString().removeprefix(f"{root}/").split("/")
         if not any(part.startswith(("_", ".")) for part in parts):
-            return True
-    return False
+            return parts
+    return None
+
+
+def holds_data(spark: SparkSession, folder: str) -> bool:
+    return any_data_file(spark, folder) is not None
 
 
 def write_note(spark: SparkSession, path: str, text: str = "") -> None:

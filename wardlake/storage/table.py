@@ -142,7 +142,10 @@ class Table:
         entry = self._entry
         if entry.exists():
             entry.verify()
-        elif files.holds_data(self.spark, self.path):
+        elif stored_file := files.any_data_file(self.spark, self.path):
+            levels, expected = [part.partition("=")[0] for part in stored_file[:-1]], list(self.partitioning.folders)
+            if levels != expected:
+                raise TableConflictError(f"{self.path} is partitioned by {levels}, not {expected}")
             entry.create(self._fields_in_folder())
             entry.discover_partitions()
         for folder in self._interrupted():
