@@ -2,6 +2,9 @@
 
 Texts are split into pieces by a pattern, and each piece is encoded through its prefix table. Only
 the rank file is broadcast, and nothing is shuffled.
+
+What counts as a letter follows the installed ``regex`` package. A character so new to Unicode that
+only one of the two libraries knows it may be split differently; it still decodes exactly.
 """
 
 import os

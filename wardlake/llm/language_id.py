@@ -135,7 +135,8 @@ def _grams(words: pa.Array, lengths) -> tuple[pa.Array, np.ndarray]:
     owners = np.repeat(np.arange(len(words)), pc.utf8_length(words).to_numpy() + 2)
     hashes, hash_owners = [], []
     for length in lengths:
-        starts = np.flatnonzero(owners[: max(len(owners) - length + 1, 0)] == owners[length - 1 :])
+        within_word = owners[: max(len(owners) - length + 1, 0)] == owners[length - 1 :]
+        starts = np.flatnonzero(within_word if length > 1 else letters != ord(" "))
         mixed = np.zeros(len(starts), np.uint64)
         for offset in range(length):
             mixed = (mixed + letters[starts + offset]) * _MIXER
