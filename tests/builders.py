@@ -7,6 +7,7 @@ from itertools import count
 from pathlib import Path
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
 from wardlake.schema import CRITICAL_COLUMNS, DATE_COLUMNS, SOURCE_COLUMNS
@@ -156,6 +157,11 @@ def in_order(rows: Iterable[tuple]) -> list[tuple]:
     return sorted(rows, key=lambda row: [(value is None, value) for value in row])
 
 
+def stored_text(folder: str) -> str:
+    """Every value of every Parquet file under a folder, whether or not it belongs to a table."""
+    return " ".join(str(pq.ParquetFile(path).read().to_pylist()) for path in Path(folder).rglob("*.parquet"))
+
+
 def data_files(table: Table) -> set[str]:
     """The table's Parquet files, relative to its folder."""
     return {str(path.relative_to(table.path)) for path in Path(table.path).rglob("*.parquet")}

@@ -1,15 +1,27 @@
 """Loading landed files. The malformed files here are made up for the tests."""
 
 import csv
+import gzip
 import io
-from dataclasses import replace
+import os
 from random import Random
 
 import pytest
 from pyspark.sql import functions as F
 
-from tests.builders import HEADER, csv_line, csv_text, data_files, deliver, frame, hl7_message, record, rows_of
-from wardlake.errors import EmptySourceError, MissingColumnsError
+from tests.builders import (
+    FILE_TYPES,
+    HEADER,
+    csv_line,
+    csv_text,
+    data_files,
+    deliver,
+    frame,
+    hl7_message,
+    record,
+    rows_of,
+)
+from wardlake.errors import EmptySourceError, MissingColumnsError, ReconciliationError
 from wardlake.plans.bronze import BronzeLoader, LoadReport, ingest_csv, ingest_hl7
 from wardlake.quality.files import check_csv_files, check_hl7_batches
 from wardlake.schema import SOURCE_COLUMNS
@@ -23,9 +35,8 @@ def load_csv(lake, landing, **options) -> LoadReport:
     return ingest_csv(lake.spark, str(landing), lake.bronze.path, lake.bronze.name, **options)
 
 
-def parsed(folder: LandingFolder, feed, scratch) -> list[tuple]:
-    (batch,) = folder.batches(folder.listing())
-    return rows_of(feed.parse(batch.pieces(feed.text_format, scratch)))
+def parsed(folder: LandingFolder, feed, scratch, *columns) -> list[tuple]:
+    return rows_of(feed.parse(folder.pieces(feed.text_format, scratch)), *columns)
 
 
 def test_fields_split_as_the_csv_module_writes_them(spark):
@@ -42,7 +53,7 @@ def test_each_file_is_judged_by_its_own_header(lake, landing):
     deliver(landing, "renamed.csv", csv_text(record("P3")).replace("department", "ward", 1))
     deliver(landing, "reordered.csv", csv_text(record("P4"), columns=SOURCE_COLUMNS[::-1]))
 
-    assert load_csv(lake, landing) == LoadReport(files_loaded=1, files_refused=2, rows_loaded=2)
+    assert load_csv(lake, landing) == LoadReport(files_loaded=1, files_refused=2, rows_loaded=2, rows_refused=2)
     assert rows_of(lake.bronze.read(), "patient_id", "admission_date", "source_file", "layer", "data_source") == [
         (" P2", "2024-01-05", "good [1] 50%.csv", "bronze", "EHR_SYSTEM"),
         ("P1", "2024-01-05", "good [1] 50%.csv", "bronze", "EHR_SYSTEM"),
@@ -88,11 +99,14 @@ def test_a_load_that_stored_half_its_rows_is_completed_without_doubling(spark, l
     twice = record("P1")
     deliver(landing, "a.csv", csv_text(twice, twice, record("P2", hospital_id="H2")))
     loader = BronzeLoader(LandingFolder(spark, str(landing)), CsvFeed(), lake.bronze)
-    loader.write_rows(next(loader.pending_batches()), scratch)
+    loader.write_rows(scratch)
     changes.delete_where(lake.bronze, F.col("source_position") > 2)
+    delivered_again = os.path.getmtime(landing / "a.csv") + 3600
+    os.utime(landing / "a.csv", (delivered_again, delivered_again))
 
     assert loader.run().rows_loaded == 2
     assert rows_of(lake.bronze.read(), "patient_id") == [("P1",), ("P1",), ("P2",)]
+    assert len(set(rows_of(lake.bronze.read(), "ingestion_timestamp"))) == 1
 
     stored = data_files(lake.bronze), data_files(loader.load_log)
     assert loader.run() == LoadReport()
@@ -100,12 +114,25 @@ def test_a_load_that_stored_half_its_rows_is_completed_without_doubling(spark, l
     assert [path.name for path in landing.iterdir()] == ["a.csv"]
 
 
-def test_files_of_the_same_name_in_different_subfolders_are_each_loaded_once(lake, landing):
+def test_a_resumed_load_fails_if_the_file_no_longer_holds_what_was_stored(spark, lake, landing, scratch):
+    deliver(landing, "a.csv", csv_text(record("P1"), record("P2")))
+    loader = BronzeLoader(LandingFolder(spark, str(landing)), CsvFeed(), lake.bronze)
+    loader.write_rows(scratch)
+    deliver(landing, "a.csv", csv_text(record("P1")))
+    with pytest.raises(ReconciliationError, match="1 rows were read, but 2 loaded"):
+        loader.run()
+
+
+def test_files_in_subfolders_are_each_loaded_once_and_hidden_ones_reported(lake, landing):
     for folder in ("north wing", "day=1"):
         (landing / folder).mkdir()
         deliver(landing / folder, "a.csv", csv_text(record(folder)))
+    for name in ("_b c.csv", "north wing/_d.csv", "_SUCCESS", ".in transit"):
+        deliver(landing, name, csv_text(record()))
     load_csv(lake, landing)
     assert load_csv(lake, landing, require_rows=False) == LoadReport()
+    refused = lake.bronze.companion("loads").read().where("state = 'refused'")
+    assert rows_of(refused, "file_name", "status") == [("_b c.csv", "hidden_name"), ("north wing/_d.csv", "hidden_name")]
     assert rows_of(lake.bronze.read(), "patient_id", "source_file") == [
         ("day=1", "day=1/a.csv"),
         ("north wing", "north wing/a.csv"),
@@ -118,34 +145,52 @@ def test_bronze_reads_as_empty_before_the_first_file_lands(spark, lake, landing)
     assert rows_of(loader.stored_rows(), *SOURCE_COLUMNS) == []
 
 
-def test_a_backlog_is_loaded_in_bounded_batches(spark, lake, landing):
-    for number in range(3):
-        deliver(landing, f"{number}.csv", csv_text(record(f"P{number}")))
-    loader = BronzeLoader(LandingFolder(spark, str(landing), files_per_batch=2), CsvFeed(), lake.bronze)
-    assert [len(batch.entries) for batch in loader.pending_batches()] == [2, 1]
-    assert loader.run() == LoadReport(files_loaded=3, rows_loaded=3)
+def test_a_load_does_not_open_the_files_of_earlier_days(lake, landing):
+    deliver(landing, "new.csv", csv_text(record("P1")))
+    (landing / "old.csv.gz").write_bytes(gzip.compress(csv_text(record("P2")).encode()))
+    assert load_csv(lake, landing).rows_loaded == 2
 
+    deliver(landing, "old.csv.gz", "no longer readable")
+    os.utime(landing / "old.csv.gz", (10**9, 10**9))
+    deliver(landing, "newer.csv", csv_text(record("P3")))
+    assert load_csv(lake, landing) == LoadReport(files_loaded=1, rows_loaded=1)
 
-@pytest.mark.parametrize("feed", [CsvFeed(), Hl7Feed()], ids=lambda feed: feed.name)
-def test_a_large_file_read_by_many_tasks_gives_the_same_rows(spark, landing, scratch, feed):
-    records = [record(f"P{number}") for number in range(300)]
-    segments = ["FHS|x", *(segment for each in records for segment in hl7_message(each)), "BTS|300"]
-    lines = "﻿" + csv_text(*records, line_end="\r\n").replace("\r\nP7", "\r\n\r\nP7")
-    deliver(landing, "large", "\r".join(segments) if feed.name == "hl7" else lines)
 
+@pytest.fixture(params=["one split", "many splits"])
+def folder(request, spark, landing) -> LandingFolder:
+    if request.param == "one split":
+        return LandingFolder(spark, str(landing))
     in_splits = spark.newSession()
-    in_splits.conf.set("spark.sql.files.maxPartitionBytes", "5000")
-    whole = LandingFolder(spark, str(landing))
-    expected = parsed(whole, feed, scratch)
-    assert len(expected) == 300
-    assert parsed(replace(whole, spark=in_splits, whole_file_bytes=1000, piece_lines=7), feed, scratch) == expected
-
-
-def test_a_large_archived_file_dealt_out_by_message_gives_the_same_rows(spark, odd_data):
-    files = spark.read.parquet(f"{odd_data}/hl7_files.parquet")
-    whole, dealt_out = archived_pieces(files), archived_pieces(files, whole_file_bytes=3)
-    for read in (Hl7Feed().parse, check_hl7_batches):
-        assert rows_of(read(dealt_out)) == rows_of(read(whole))
+    in_splits.conf.set("spark.sql.files.maxPartitionBytes", "2000")
+    return LandingFolder(in_splits, str(landing), piece_lines=3)
+
+
+def test_csv_lines_keep_their_number_and_their_ending_however_the_file_is_split(folder, landing, scratch):
+    text = csv_text(*(record(f"P{number}") for number in range(40)), line_end="\r\n").replace("\nP7", "\n\r\nP7")
+    files = {"whole": (text, "N"), "unended": (text[:-2], "N"), "cut": (text[:-1], "N\r")}
+    files |= {f"marked {name}": ("\ufeff" + content, flag) for name, (content, flag) in files.items()}
+    for name, (content, _) in files.items():
+        deliver(landing, name, content)
+    assert parsed(folder, CsvFeed(), scratch, "source_file", "source_position", "patient_id", "readmission_flag") == [
+        (name, number + 2 + (number >= 7), f"P{number}", last_flag if number == 39 else "N")
+        for name, (_, last_flag) in sorted(files.items())
+        for number in range(40)
+    ]
+
+
+def test_hl7_messages_stay_whole_however_the_file_is_split_or_kept(spark, folder, landing, scratch):
+    messages = [hl7_message(record(f"P{number}", diagnosis_code=f"D{number}")) for number in range(30)]
+    segments = [each for *first, last in messages for each in (*first, *["NTE|MSH|"] * 7, last)]
+    files = {"marked": "\ufeff" + "\r".join(segments), "wrapped": "\r\n".join([*["FHS|x"] * 5, *segments, "BTS|30", ""])}
+    for name, content in files.items():
+        deliver(landing, name, content)
+    columns = ["source_file", "source_position", "patient_id", "diagnosis_code"]
+    expected = [(name, number + 1, f"P{number}", f"D{number}") for name in files for number in range(30)]
+    archive = frame(spark, FILE_TYPES, [(len(name), name, "2024-01-01", content) for name, content in files.items()])
+    for pieces in (folder.pieces(Hl7Feed.text_format, scratch), archived_pieces(archive)):
+        assert rows_of(Hl7Feed().parse(pieces), *columns) == expected
+        checked = rows_of(check_hl7_batches(pieces), "file_name", "messages", "declared")
+        assert checked == [("marked", 30, None), ("wrapped", 30, 30)]
 
 
 def test_hl7_messages_become_typed_rows(spark, lake, landing):

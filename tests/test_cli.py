@@ -1,11 +1,13 @@
 """The command line, on a lake that it builds itself from landed files. The salt is made up for the test."""
 
+import os
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from tests.builders import csv_text, deliver, hl7_message, record, rows_of, sha
 from wardlake.cli import COMMANDS, main
+from wardlake.functions.masking import MASK_TEXT
 from wardlake.registry import named_queries
 from wardlake.reports import REPORTS
 from wardlake.schema import OPTIONAL_COLUMNS, SOURCE_COLUMNS
@@ -49,21 +51,38 @@ def test_every_report_runs_on_tables_loaded_from_files(filled):
     assert rows_of(filled.table("reports", "return_rates").read(), "total_stays", "readmissions") == [(4, 1)]
 
 
-def test_a_correction_reaches_gold_without_a_rebuild(lake, landing):
+def test_a_late_file_reaches_gold_without_a_rebuild_and_under_a_rotated_salt(lake, landing, tmp_path):
+    settings, salt = ("--month-folders", "--redacted"), tmp_path / "salt"
+    salt.write_text("pepper\n")
     deliver(landing, "first.csv", csv_text(record("P1"), record("P2")))
-    run(lake, "daily", landing, "--month-folders")
-    deliver(landing, "second.csv", csv_text(record("P1", department="ICU")))
-    run(lake, "ingest", landing, "--month-folders")
-    run(lake, "merge", "2000-01-01", "--refresh-trends", "--month-folders")
-    trends = lake.spark.table(f"{lake.database('gold')}.admission_trends")
+    os.utime(landing / "first.csv", (10**9, 10**9))
+    run(lake, "daily", landing, "--run-time", "2024-03-01", *settings)
+    run(lake, "rotate", "--salt-file", salt, *settings)
+
+    deliver(landing, "second.csv", csv_text(record("P1", department="ICU", diagnosis_desc="Jane fell")))
+    os.utime(landing / "second.csv", (10**9, 10**9 + 60))
+    run(lake, "ingest", landing, *settings)
+    run(lake, "merge", "2024-03-02", "--refresh-gold", "--pseudonym-salt-file", salt, *settings)
+    trends, outcomes = (lake.spark.table(f"{lake.database('gold')}.{name}") for name in ("admission_trends", "treatment_outcomes"))
     assert rows_of(trends, "department", "total_admissions") == [("ER", 1), ("ICU", 1)]
+    assert rows_of(outcomes, "department", "diagnosis_desc") == [("ER", "Pneumonia"), ("ICU", f"{MASK_TEXT} fell")]
+    assert rows_of(lake.spark.table(lake.silver.name), "department", "patient_id") == [
+        ("ER", sha("pepperP2")),
+        ("ICU", sha("pepperP1")),
+    ]
+
 
+def test_a_release_with_shifted_dates_joins_no_other_made_with_the_same_salt_file(filled, tmp_path):
+    def released(name: str, *options: str) -> dict[str, str]:
+        run(filled, "release", name, "--salt-file", tmp_path / "salt", *options)
+        stays = filled.table("release", name).read().where("patient_id IS NOT NULL")
+        return dict(rows_of(stays, "patient_id", "admission_date"))
 
-def test_a_release_takes_its_salt_from_a_file(filled, tmp_path):
     (tmp_path / "salt").write_text("pepper\n")
-    run(filled, "release", "study", "--salt-file", tmp_path / "salt", "--shift-dates")
-    released = dict(rows_of(filled.table("release", "study").read(), "patient_id", "admission_date"))
-    assert released[sha("pepperP2")] < "2024-01-05"
+    true, shifted, again = released("true"), released("study", "--shift-dates"), released("next", "--shift-dates")
+    assert true[sha("pepperP2")] == "2024-01-05"
+    assert min(shifted.values()) < "2024-01-05"
+    assert len({*true, *shifted, *again}) == 3 * len(true)
 
 
 def test_a_named_query_writes_its_result(spark, small_data, tmp_path):

@@ -1,5 +1,6 @@
 """Matching and learned linkage, on a made-up population in which it is known who is who."""
 
+import math
 from collections import Counter
 from datetime import date, timedelta
 from itertools import combinations
@@ -11,13 +12,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.builders import MERGE_TYPES, RECORD_TYPES, arrow_table, bronze, record, sha
-from wardlake.identity.linkage import DETAILS, id_profiles, pairs_per_pattern
-from wardlake.identity.match_model import MatchModel, all_patterns, fit_match_model
+from wardlake.identity.linkage import id_profiles, with_profiles
+from wardlake.identity.match_model import DETAILS, OUTCOMES, MatchModel, holders
 from wardlake.identity.matching import near_matches
 from wardlake.identity.queries import learned_patient_linkage
 
 
-def population() -> tuple[list[dict], set[frozenset[str]]]:
+def population(strangers: int) -> tuple[list[dict], set[frozenset[str]]]:
     """Households that share a surname and a phone. Some members were registered twice, carelessly."""
     random = Random(6)
 
@@ -47,6 +48,10 @@ def population() -> tuple[list[dict], set[frozenset[str]]]:
     for number in range(700):
         names = {"first_name": random.choice(first_names), "last_name": random.choice(surnames)}
         records.append(record(f"D{number}", **names, **usual))
+    for number in range(strangers):
+        born = date(1940, 1, 1) + timedelta(random.randrange(25_000))
+        names = {"first_name": random.choice(first_names[:5]), "last_name": word()}
+        records.append(record(f"S{number}", **names, date_of_birth=born, contact_number=None, email=None))
     return records, duplicates
 
 
@@ -57,18 +62,20 @@ def test_the_pairs_of_many_identical_ids_are_complete_and_come_from_several_task
     assert max(row["count"] for row in pairs.groupBy(F.spark_partition_id()).count().collect()) < 250_000
 
 
-def test_pairs_are_counted_as_by_comparing_all_with_all(spark, odd_records, scratch):
+def test_the_holders_of_each_value_are_counted_exactly(spark, odd_records, scratch):
     apart = [{**each, "patient_id": f"P{number}"} for number, each in enumerate(odd_records[:150])]
-    profiles = scratch.save(id_profiles(bronze(spark, *apart)))
-    expected = Counter(
-        frozenset(name for name in DETAILS if one[name] is not None and one[name] == other[name])
-        for one, other in combinations(profiles.collect(), 2)
-    )
-    assert pairs_per_pattern(profiles) == {pattern: expected[pattern] for pattern in all_patterns(DETAILS)}
+    profiles = id_profiles(bronze(spark, *apart), scratch)
+    rows = profiles.collect()
+    for name in DETAILS:
+        counts = Counter(row[name] for row in rows if row[name] is not None)
+        assert all(row[holders(name)] == counts.get(row[name]) for row in rows)
+    with pytest.raises(ValueError, match="nothing to learn"):
+        MatchModel.fit(profiles, with_profiles(profiles.select("patient_id", F.lit("nobody")), profiles))
 
 
-def test_duplicates_without_a_notice_are_found_and_other_people_kept_apart(spark, tmp_path):
-    records, duplicates = population()
+@pytest.mark.parametrize("strangers", [0, 22_000])
+def test_duplicates_without_a_notice_are_found_and_other_people_kept_apart(spark, tmp_path, strangers):
+    records, duplicates = population(strangers)
     noticed = sorted(map(sorted, duplicates))[::2]
     pairs = [*noticed, (None, "P0"), ("P0", "P0")]
     notices = [(number, *pair, "H1", "2024-01-01") for number, pair in enumerate(pairs)]
@@ -91,11 +98,21 @@ def test_duplicates_without_a_notice_are_found_and_other_people_kept_apart(spark
     assert len(linked & duplicates) >= 0.98 * len(linked)
 
 
-def test_linking_rules_are_the_smallest_sufficient_sets_of_details():
-    model = MatchModel(-5, {"email": 6, "surname": 3, "birth_date": 3, "phone": 1})
-    assert model.linking_rules(0.5) == [{"email"}, {"surname", "birth_date"}]
-
-
-def test_nothing_is_learned_without_a_confirmed_pair():
-    with pytest.raises(ValueError, match="nothing to learn"):
-        fit_match_model(["email"], {frozenset(): 10}, {frozenset(): 0})
+def test_agreement_counts_by_how_rare_the_value_is_and_close_surnames_count(spark):
+    def probability(ids: int, mine: dict, theirs: dict) -> float:
+        def profile(details: dict):
+            values = {name: details.get(name, (None, None)) for name in DETAILS}
+            texts = (F.lit(value).cast("string").alias(name) for name, (value, _) in values.items())
+            return F.struct(*texts, *(F.lit(count).cast("int").alias(holders(name)) for name, (_, count) in values.items()))
+
+        shares = dict.fromkeys(DETAILS, dict(zip(OUTCOMES, (0.85, 0.1, 0.05))))
+        model = MatchModel(math.log(0.1 / ids), shares, dict.fromkeys(DETAILS, ids), dict.fromkeys(DETAILS, 1.5))
+        pair = spark.range(1).select(profile(mine).alias("one"), profile(mine | theirs).alias("other"))
+        return pair.select(model.probability(F.col("one"), F.col("other"))).first()[0]
+
+    name = {"first_name": ("ida", 50)}
+    for ids in (10_000, 20_000, 10**9):
+        assert probability(ids, name | {"phone": ("5550100101", 60)}, {}) < 0.1
+        assert probability(ids, name | {"phone": ("5550100101", 2)}, {}) > 0.9
+    born = name | {"birth_date": ("1980-01-02", 5), "surname": ("quill", 2)}
+    assert probability(10_000, born, {"surname": ("quil", 1)}) > 0.5 > probability(10_000, born, {"surname": ("roe", 1)})

@@ -155,7 +155,7 @@ def test_a_refresh_changes_only_the_departments_that_the_batch_touches(spark, la
     other_hospital = {name for name in data_files(trends) if "H2" in name}
     batch = bronze(spark, record("P1", department="ICU", ingestion_timestamp=LATER))
 
-    gold.merge_and_refresh_trends(lake.silver, trends, batch)
+    gold.merge_and_refresh(lake, batch, indicators=[gold.ADMISSION_TRENDS])
     assert [(*row[:5], row[7]) for row in published(lake, gold.ADMISSION_TRENDS)] == [
         ("H1", "ER", 2024, 2, 1, None),
         ("H1", "ICU", 2024, 1, 1, None),
@@ -163,7 +163,7 @@ def test_a_refresh_changes_only_the_departments_that_the_batch_touches(spark, la
     ]
     refreshed = data_files(trends)
     assert other_hospital <= refreshed
-    gold.merge_and_refresh_trends(lake.silver, trends, batch)
+    gold.merge_and_refresh(lake, batch, indicators=[gold.ADMISSION_TRENDS])
     assert data_files(trends) == refreshed
 
 

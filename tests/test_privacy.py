@@ -1,21 +1,44 @@
 """Releases, free text and erasure. All people, contact details and salts are made up for the tests."""
 
+from collections import Counter
 from datetime import datetime
 
 import pytest
 import regex
 from pyspark.sql import functions as F
 
-from tests.builders import Stopped, bronze, data_files, frame, in_order, record, rows_of, sha, stays_of, stop
+from tests.builders import (
+    Stopped,
+    bronze,
+    csv_text,
+    data_files,
+    deliver,
+    frame,
+    in_order,
+    record,
+    rows_of,
+    sha,
+    stays_of,
+    stop,
+    stored_text,
+)
+from wardlake.audit.retention import archive_history
 from wardlake.audit.rollback import roll_back, withdrawn_records
+from wardlake.errors import ReconciliationError
 from wardlake.functions.masking import MASK_TEXT
 from wardlake.operators.stays import clean, unmasked_stays
+from wardlake.plans.bronze import ingest_csv
+from wardlake.plans.gold import merge_and_refresh
+from wardlake.plans.queries import publish_redacted_layers
+from wardlake.plans.star import load_star
 from wardlake.privacy import removal
-from wardlake.privacy.anonymity import generalize
+from wardlake.privacy.anonymity import GENERALIZATIONS, generalize
 from wardlake.privacy.free_text import deidentify, mask_shapes
 from wardlake.privacy.leaks import OWN_DETAILS, redact_own_details, scan_for_leaks
 from wardlake.privacy.queries import deidentify_free_text, redact_diagnosis_text
 from wardlake.privacy.release import DATE_SHIFTING_POLICY, RELEASE_POLICY, mask_with_salt
+from wardlake.privacy.rotation import rotate
+from wardlake.storage import files
 
 
 def redacted(stay: dict, text: str | None) -> str | None:
@@ -65,6 +88,11 @@ def test_contacts_and_dates_are_masked_by_their_shape_but_measurements_are_not(s
         "ask Dr. Ida van Dam or his wife, Uma; file P0000012345": "ask Dr. [NAME] or his wife, [NAME]; file [ID]",
         "write to jo.doe7 at example.org; O'Hara asks": "write to [EMAIL]; [NAME] asks",
         "37.9 at 6.30, given i.v. at 8 O'CLOCK": "37.9 at 6.30, given i.v. at 8 O'CLOCK",
+        "seen with Bartholomew Okonkwo today": "seen with [NAME] today",
+        "next of kin: Priya Raman; dr. okonkwo agreed": "next of kin: [NAME]; dr. [NAME] agreed",
+        "lives at 12 Elm Street, Springfield 62704; call 06 12 34 56 78": "lives at [ADDRESS]; call [PHONE]",
+        "admitted 5 may 2024; op on 20240105; last seen 03/2024": "admitted [DATE]; op on [DATE]; last seen [DATE]",
+        "Acute Kidney Injury; Viral Pneumonia; COPD STAGE II": "Acute Kidney Injury; Viral Pneumonia; COPD STAGE II",
         clinical: clinical,
         "": "",
         None: None,
@@ -78,6 +106,8 @@ def test_other_patients_names_are_masked_but_not_their_everyday_use(spark, scrat
     expected = {
         "visited by ZOE quill": "visited by [NAME] [NAME]",
         "shares a room with Long": "shares a room with [NAME]",
+        "Long visited today": "[NAME] visited today",
+        **{f"Quill {rest}": f"[NAME] {rest}" for rest in ("visited today", "asked for results", "will collect him")},
         "stable; " * 3000 + "jane called": "stable; " * 3000 + "[NAME] called",
         **{note: note for note in ("Long bone fracture", "long wait", "a long night", "too long")},
     }
@@ -119,18 +149,23 @@ def test_shifted_dates_keep_each_patients_intervals_and_weekdays(spark):
 
 
 def test_a_stay_is_described_only_as_finely_as_enough_patients_share(spark, scratch):
-    records = [
-        *(record("P1"), record("P2")),
-        *(record("P3", "2024-02-01"), record("P4", "2024-03-01")),
-        *(record("P5", day, department="ICU") for day in ("2024-01-01", "2024-01-09")),
-    ]
-    hospitals = frame(spark, "hospital_id string, region string", [("H1", "North")])
-    released = generalize(clean(bronze(spark, *records)), hospitals, scratch, k=2)
-    assert rows_of(released, "generalization", "admission_month", "hospital_id", "department") == [
-        *[(0, 1, "H1", "ER")] * 2,
-        *[(1, None, "H1", "ER")] * 2,
-        *[(4, None, None, None)] * 2,
+    def released(*records: dict) -> list[tuple]:
+        hospitals = frame(spark, "hospital_id string, region string", [("H1", "North")])
+        marked = (each | {"diagnosis_code": each["patient_id"]} for each in records)
+        stays = generalize(clean(bronze(spark, *marked)), hospitals, scratch, k=2)
+        classes = stays.groupBy("generalization", *GENERALIZATIONS[0]).agg(F.collect_list("diagnosis_category").alias("ids"))
+        return rows_of(classes, "generalization", "admission_month", "hospital_id", "department", F.sort_array("ids"))
+
+    common = [record("P1"), record("P2"), record("P3", "2024-02-01"), record("P4", "2024-03-01")]
+    rare = [record("P5", day, department="ICU") for day in ("2024-01-01", "2024-01-09")]
+    assert released(*common, *rare, record("P6", department="EYE")) == [
+        (0, 1, "H1", "ER", ["P1", "P2"]),
+        (1, None, "H1", "ER", ["P3", "P4"]),
+        (4, None, None, None, ["P5", "P5", "P6"]),
     ]
+    assert released(*common, *rare) == [(0, 1, "H1", "ER", ["P1", "P2"]), (4, None, None, None, ["P3", "P4", "P5", "P5"])]
+    with pytest.raises(ValueError, match="too few patients"):
+        released(*rare)
 
 
 def test_erasure_reaches_every_spelling_and_table_even_after_a_stop(spark, lake, scratch, monkeypatch):
@@ -142,7 +177,7 @@ def test_erasure_reaches_every_spelling_and_table_even_after_a_stop(spark, lake,
 
     def erase(log_name: str) -> list[tuple]:
         log = lake.table("privacy", log_name)
-        removal.erase_patients(requests, lake.bronze, lake.silver, log)
+        removal.erase_patients(requests, lake, log)
         return rows_of(log.read().drop("run_time"))
 
     with monkeypatch.context() as patch, pytest.raises(Stopped):
@@ -156,3 +191,57 @@ def test_erasure_reaches_every_spelling_and_table_even_after_a_stop(spark, lake,
     stored = data_files(lake.bronze), data_files(lake.silver)
     assert erase("second") == [(1, 0, 0), (2, 0, 0), (3, 0, 0)]
     assert (data_files(lake.bronze), data_files(lake.silver)) == stored
+
+
+def test_no_file_of_the_lake_holds_anything_of_an_erased_patient(spark, lake, landing, odd_data):
+    erased = record("P77", diagnosis_desc="Jane has a fever")
+    other = record("P2", first_name="Otto", last_name="Roe", email=None)
+    deliver(landing, "a.csv", csv_text(erased, erased, other) + 'Jane,"p77 ",Doe\nP2,Otto\n')
+    ingest_csv(spark, str(landing), lake.bronze.path, lake.bronze.name, quarantine=True)
+    merge_and_refresh(lake, lake.bronze.read())
+    lists = (spark.read.parquet(f"{odd_data}/{name}.parquet") for name in ("hospitals", "diagnosis_codes"))
+    load_star(lake, lake.silver.read(), *lists)
+    assert archive_history(lake.bronze, datetime(2200, 1, 1)) == 1
+
+    requests = frame(spark, "request_id bigint, patient_id string", [(1, "P77")])
+    removal.erase_patients(requests, lake, lake.table("privacy", "log"))
+    left = stored_text(lake.root)
+    assert not any(trace in left for trace in ("P77", "p77", sha("P77"), "Jane", "Doe"))
+    assert all(trace in left for trace in ("P2,Otto", sha("P2"), "Pneumonia"))
+
+
+def test_a_rotation_checks_everything_first_and_can_be_finished_after_a_stop(spark, lake, monkeypatch):
+    stays, links = lake.table("area", "stays"), lake.table("area", "links")
+    stays.append(frame(spark, "id string", [(sha("P1"),), (None,), (sha(""),)]))
+    links.append(frame(spark, "id string, other string", [(sha("P1"), sha("P2"))]))
+    tables, stored = {stays: ["id"], links: ["id", "other"]}, (data_files(stays), data_files(links))
+    raw_ids = frame(spark, "id string", [("P1",), ("P1",), ("",), (None,), ("P2",)])
+    with pytest.raises(ReconciliationError, match="1 pseudonyms"):
+        rotate(tables, raw_ids.where("id != 'P2'"), "", "pepper")
+    assert (data_files(stays), data_files(links)) == stored
+
+    with monkeypatch.context() as patch, pytest.raises(Stopped):
+        patch.setattr(files, "move_data", stop)
+        rotate(tables, raw_ids, "", "pepper")
+    rotate(tables, raw_ids, "", "pepper")
+    assert rows_of(stays.read()) == in_order([(sha("pepperP1"),), (None,), (sha("pepper"),)])
+    assert rows_of(links.read(), "id", "other") == [(sha("pepperP1"), sha("pepperP2"))]
+    assert sha("P1") not in stored_text(lake.root)
+
+    stored = data_files(stays), data_files(links)
+    rotate(tables, raw_ids, "", "pepper")
+    assert (data_files(stays), data_files(links)) == stored
+
+
+def test_redacted_layers_hide_own_details_emails_and_doctors_and_still_add_up(spark, odd_data, odd_records):
+    def expected(stay: dict) -> tuple:
+        note = redacted(stay, stay["diagnosis_desc"])
+        return sha(stay["patient_id"]), stay["admission_date"], note and regex.sub(r"[^\s;,]*@[^\s;,]*", MASK_TEXT, note)
+
+    rows = publish_redacted_layers(spark, odd_data).collect()
+    found = in_order((row.patient_id, row.admission_date, row.diagnosis_desc) for row in rows)
+    assert found == in_order(map(expected, stays_of(odd_records)))
+    cases = Counter((row.diagnosis_code, row.diagnosis_desc, row.department) for row in rows)
+    for row in rows:
+        assert row.attending_doctor == MASK_TEXT and not regex.search(r"\d", row.contact_number or "")
+        assert row.total_cases == cases[row.diagnosis_code, row.diagnosis_desc, row.department]

@@ -67,8 +67,8 @@ def test_no_indicator_runs_python_or_compares_all_with_all(spark, small_data, pl
 
 def test_a_filter_on_the_partition_column_skips_the_other_folders(spark, lake, plan_of):
     lake.bronze.append(bronze(spark, record(), record(hospital_id="H2")))
-    plan = plan_of(lake.bronze.read().where("hospital_id = 'H2'"))
-    assert re.search(r"PartitionFilters: \[[^]]*hospital_id#\d+ = H2", plan)
+    for rows in (lake.bronze.read(), spark.sql(f"SELECT * FROM {lake.bronze.name}")):
+        assert re.search(r"PartitionFilters: \[[^]]*hospital_id#\d+ = H2", plan_of(rows.where("hospital_id = 'H2'")))
 
 
 def test_a_hot_group_is_joined_to_its_totals_by_all_tasks(spark):

@@ -9,8 +9,9 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tests.builders import Stopped, data_files, frame, in_order, rows_of, stop
-from wardlake.errors import TableConflictError
-from wardlake.storage import changes, layout
+from wardlake.errors import TableConflictError, UnfinishedChangeError
+from wardlake.storage import changes, files, layout
+from wardlake.storage.catalog import STORED_SUFFIX, CatalogEntry
 from wardlake.storage.partitioning import Partitioning
 from wardlake.storage.queries import layout_compact
 from wardlake.storage.scratch import CHECKPOINT_SETTING, Scratch, shared_folder
@@ -39,8 +40,10 @@ def test_awkward_partition_values_come_back_exactly(spark, lake):
     table, rows = lake.table("area", "rows", BY_WARD), list(enumerate(AWKWARD_VALUES))
     assert table.append(frame(spark, SCHEMA, rows)) == len(rows)
     assert contents(table) == rows
+    assert rows_of(spark.sql(f"SELECT * FROM {table.name}")) == rows
 
-    spark.sql(f"DROP TABLE {table.name}")
+    spark.sql(f"DROP VIEW {table.name}")
+    spark.sql(f"DROP TABLE {table.name}{STORED_SUFFIX}")
     table.register()
     table.register()
     assert rows_of(read_table(spark, table.name), "number", "ward") == rows
@@ -97,14 +100,33 @@ def test_a_failed_overwrite_leaves_the_earlier_rows(spark, lake, partitioning):
     assert contents(table) == [(1, "a")]
 
 
-def test_a_change_that_stops_while_swapping_is_finished_by_the_next_job(table, monkeypatch):
+@pytest.mark.parametrize("step", [(CatalogEntry, "empty_partitions"), (files, "move_data"), (Table, "_announce")])
+def test_a_change_that_stops_at_any_step_is_finished_by_the_next_writer_and_by_no_reader(spark, table, monkeypatch, step):
     with monkeypatch.context() as patch, pytest.raises(Stopped):
-        patch.setattr(Table, "_write", stop)
+        patch.setattr(*step, stop)
+        changes.upsert(table, frame(spark, SCHEMA, [(1, "b")]), ["number"])
+    left = data_files(table)
+    for read in (table.read, lambda: read_table(spark, table.name)):
+        with pytest.raises(UnfinishedChangeError):
+            read()
+    assert data_files(table) == left
+
+    table.append(frame(spark, SCHEMA, [(5, "a")]))
+    assert contents(table) == [(1, "b"), (2, "a"), (3, "b"), (4, None), (5, "a")]
+    assert not list(Path(f"{table.path}.pending").rglob("*.parquet"))
+
+
+def test_changed_rows_are_written_once_and_new_ones_rewrite_no_file(spark, table, monkeypatch):
+    before = data_files(table)
+    changes.upsert(table, frame(spark, SCHEMA, [(5, "a"), (6, "c")]), ["number"])
+    assert before < data_files(table)
+
+    with monkeypatch.context() as patch, pytest.raises(Stopped):
+        patch.setattr(Table, "_finish_change", stop)
         changes.delete_where(table, F.col("number") == 1)
-    # The worst moment to stop: the old files are gone and the new ones not yet in place.
-    for path in Path(table.path, "ward=a").glob("*.parquet"):
-        path.unlink()
-    assert contents(table) == [(2, "a"), (3, "b"), (4, None)]
+    staged = {f"ward=a/{path.name}" for path in Path(table.staging.rows).rglob("*.parquet")}
+    table.recover()
+    assert {name for name in data_files(table) if name.startswith("ward=a/")} == staged != set()
 
 
 def test_an_upsert_moves_rows_and_rewrites_only_their_partitions(spark, table):
@@ -141,6 +163,11 @@ def test_compaction_spreads_a_large_partition_over_files_near_the_target(spark,
     assert len(data_files(table)) == 3
     assert table.read().count() == 12_000
 
+    table.append(frame(spark, SCHEMA, [(1, "a")]))
+    nearly_full = data_files(table)
+    layout.compact(table, target_file_bytes=stored_bytes // 3 + 1000)
+    assert data_files(table) == nearly_full
+
 
 def test_the_compaction_report_equals_the_input(spark, odd_data):
     report = layout_compact(spark, odd_data).collect()

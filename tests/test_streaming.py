@@ -5,15 +5,17 @@ from datetime import date
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.builders import bronze, csv_text, deliver, record, rows_of, sha, stop
+from tests.builders import RECORD_TYPES, bronze, csv_text, deliver, frame, record, rows_of, sha, stop
+from wardlake.errors import RewrittenSourceError
 from wardlake.plans.bronze import BronzeLoader
 from wardlake.sources.csv_feed import CsvFeed
 from wardlake.sources.landing import LandingFolder
+from wardlake.storage import layout
 from wardlake.storage.table import Table
-from wardlake.streaming import jobs, readmissions, runner
+from wardlake.streaming import jobs, layers, monitors, readmissions, runner
 from wardlake.streaming.layers import start_bronze_ingest
 from wardlake.streaming.monitors import OUTAGE_COLUMNS
-from wardlake.streaming.runner import Schedule, read_table_stream
+from wardlake.streaming.runner import Schedule
 
 LATER = "2024-03-02"
 
@@ -22,50 +24,106 @@ def catch_up(lake, job: jobs.StreamJob, *records: dict) -> Table:
     """Append records to bronze, and run the job from its checkpoint until it has seen them."""
     if records:
         lake.bronze.append(bronze(lake.spark, *records))
-    job.start(read_table_stream(lake.bronze), Schedule(lake.folder("checkpoint"))).awaitTermination()
+    job.follow(lake.bronze, Schedule(lake.folder("checkpoint"))).awaitTermination()
     return job.table
 
 
+def stop_after_writing(lake, job: jobs.StreamJob, monkeypatch, module, writer: str, *records: dict) -> None:
+    """Let the job store a batch and die before Spark notes that it did."""
+    write = getattr(module, writer)
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.setattr(module, writer, lambda *given: stop(write(*given)))
+        catch_up(lake, job, *records)
+
+
+def test_no_job_is_handed_a_plain_personal_detail(spark, lake):
+    records = bronze(spark, record("P12345")).selectExpr("*", "'V' visit_number", "'A01' event_type", "now() sent_at")
+    for job in jobs.STREAM_JOBS:
+        (prepared,) = job(lake).prepare(records).collect()
+        assert not any(detail in str(prepared) for detail in ("P12345", "Jane", "Doe", "555-010", "jane@", "1980, 1"))
+
+
+def test_silver_ignores_an_older_record_in_a_later_batch_even_if_that_is_repeated(lake, monkeypatch):
+    job = jobs.silver_upsert(lake)
+    catch_up(lake, job, record("P1", department="ICU", ingestion_timestamp=LATER))
+    stop_after_writing(lake, job, monkeypatch, layers, "apply_changes", record("P1"), record("P2"))
+    stays = rows_of(catch_up(lake, job).read(), "department", "patient_id")
+    assert stays == [("ER", sha("P2")), ("ICU", sha("P1"))]
+
+
+def test_the_monitor_counts_a_late_row_once_and_refuses_a_compacted_source(lake, monkeypatch):
+    def first_window() -> list[tuple]:
+        return rows_of(job.table.read().where("window_start = '2024-02-28'"), "records", "incomplete")
+
+    job = jobs.quality_monitor(lake)
+    catch_up(lake, job, record(ingestion_timestamp=LATER))
+    stop_after_writing(lake, job, monkeypatch, runner, "upsert", record(None))
+    catch_up(lake, job)
+    assert first_window() == [(2, 1)]
+
+    layout.compact(lake.bronze)
+    with pytest.raises(RewrittenSourceError):
+        catch_up(lake, job)
+    job.follow(lake.bronze, Schedule(lake.folder("new checkpoint"))).awaitTermination()
+    assert first_window() == [(2, 1)]
+
+
+def test_a_discharge_that_arrives_first_is_matched_after_a_stop(spark, lake, monkeypatch):
+    def send(event: str, day: str) -> None:
+        types = RECORD_TYPES | {"visit_number": "string", "event_type": "string", "sent_at": "timestamp_ntz"}
+        lake.bronze.append(frame(spark, types, [record(visit_number="V1", event_type=event, sent_at=day)]))
+
+    job = jobs.visit_matching(lake)
+    send("A03", "2024-01-06")
+    catch_up(lake, job)
+    send("A01", "2024-01-05")
+    stop_after_writing(lake, job, monkeypatch, runner, "upsert")
+    assert rows_of(catch_up(lake, job).read(), "status", "stay_seconds") == [("matched", 86_400)]
+
+
 def test_rates_take_back_a_corrected_stay_once_even_if_its_batch_is_repeated(lake, monkeypatch):
     job = jobs.readmission_rates(lake)
     catch_up(lake, job, record("P1", department="ICU", readmission_flag="Y"), record("P2"))
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
         patch.setattr(readmissions, "apply_changes", stop)
         catch_up(lake, job, record("P1", readmission_flag="Y", ingestion_timestamp=LATER))
-    rates = catch_up(lake, job).read()
+    rates = catch_up(lake, job, record("P2", readmission_flag="Y", ingestion_timestamp="2024-02-01")).read()
     assert rows_of(rates, "department", "total_patients", "readmitted_patients", "risk_category") == [
         ("ER", 2, 1, "HIGH")
     ]
 
 
-def test_an_alert_is_raised_by_a_late_stay_and_withdrawn_by_a_correction(lake):
+def test_an_alert_is_raised_by_a_late_stay_and_withdrawn_by_a_correction(lake, monkeypatch):
     def alerts(*records: dict) -> list[tuple]:
         return rows_of(catch_up(lake, job, *records).read(), *readmissions.ALERT_COLUMNS)
 
     job = jobs.readmission_alerts(lake)
     assert alerts(record("P1", "2024-02-09")) == []
-    assert alerts(record("P1", discharge_date="2024-01-10", hospital_id=None)) == [
-        (sha("P1"), "2024-02-09", "H1", None, 30)
-    ]
+    late = record("P1", discharge_date="2024-01-10", hospital_id=None)
+    stop_after_writing(lake, job, monkeypatch, readmissions, "synchronize", late)
+    assert alerts() == [(sha("P1"), "2024-02-09", "H1", None, 30)]
     assert alerts(record("P1", discharge_date="2024-01-09", ingestion_timestamp=LATER)) == []
 
 
-def test_a_late_row_splits_an_outage(lake):
-    def outages(*days: int) -> list[tuple]:
-        loads = (record(ingestion_timestamp=date(2024, 3, day).isoformat()) for day in days)
-        found = catch_up(lake, job, *loads).read().select(*OUTAGE_COLUMNS).collect()
+def test_a_late_row_splits_an_outage_even_if_its_batch_is_repeated(lake, monkeypatch):
+    def loads(*days: int) -> list[dict]:
+        return [record(ingestion_timestamp=date(2024, 3, day).isoformat()) for day in days]
+
+    def outages(*records: dict) -> list[tuple]:
+        found = catch_up(lake, job, *records).read().select(*OUTAGE_COLUMNS).collect()
         return sorted((row.last_seen.day, row.resumed_at.day, row.backlog_rows) for row in found)
 
     job = jobs.feed_outages(lake)
-    assert outages(1, 11, 11, 16) == [(1, 11, 2), (11, 16, 1)]
-    assert outages(6, 11, 13) == [(1, 6, 1), (6, 11, 3)]
+    assert outages(*loads(1, 11, 11, 16)) == [(1, 11, 2), (11, 16, 1)]
+    stop_after_writing(lake, job, monkeypatch, monitors, "upsert", *loads(6, 11, 13))
+    assert outages() == [(1, 6, 1), (6, 11, 3)]
 
 
 def test_a_stay_counts_once_across_restarts_and_a_lost_batch(lake, monkeypatch):
     job = jobs.daily_admissions(lake)
     catch_up(lake, job, record("P1"), record("P1"), record(None))
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
-        patch.setattr(runner, "upsert", stop)
+        patch.setattr(monitors, "upsert", stop)
         catch_up(lake, job, record("P1", hospital_id="H2"), record("p1", ingestion_timestamp="2020-01-01"))
     assert rows_of(catch_up(lake, job).read()) == [("2024-01-05", 2)]
 

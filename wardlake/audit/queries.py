@@ -3,11 +3,12 @@
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from wardlake.audit import history, loads, rollback, sampling, steps
+from wardlake.audit import history, loads, retention, rollback, sampling, steps
 from wardlake.operators.stays import clean
 from wardlake.schema import STAY_COLUMNS
-from wardlake.sources.datasets import lake_for, read_bronze, read_stays
+from wardlake.sources.datasets import read_bronze, read_stays
 from wardlake.storage.lake import Lake
 from wardlake.storage.scratch import Scratch
 from wardlake.storage.table import as_computed
@@ -63,14 +64,29 @@ def rollback_bad_loads(
     data_dir: str,
     start: datetime = datetime(2024, 3, 1),
     end: datetime = datetime(2024, 4, 1),
+    month_folders: bool = False,
 ) -> DataFrame:
     """Withdraw a range of loads from stored bronze and silver, and list the stays that changed."""
-    lake = lake_for(spark, data_dir)
+    lake = Lake.temporary(spark, month_folders)
     lake.bronze.append(read_bronze(spark, data_dir))
     lake.silver.overwrite(clean(lake.bronze.read()))
     return rollback.roll_back(lake.bronze, lake.silver, start, end, Scratch(spark))
 
 
+def bronze_archive_history(spark: SparkSession, data_dir: str, horizon: datetime = datetime(2024, 1, 1)) -> DataFrame:
+    """Move old superseded and incomplete records from bronze to an archive, and say where each record lies."""
+    bronze = Lake.temporary(spark).bronze
+    bronze.append(read_bronze(spark, data_dir))
+    retention.archive_history(bronze, horizon)
+    kept = bronze.read().withColumn("stored_in", F.lit("bronze"))
+    moved = retention.archived_records(bronze).read().withColumn("stored_in", F.lit("archive"))
+    return (
+        kept.unionByName(moved, allowMissingColumns=True)
+        .groupBy("record_id", "hospital_id", "ingestion_timestamp", "stored_in", "reason")
+        .agg(F.count("*").alias("copies"))
+    )
+
+
 def audit_sample(spark: SparkSession, data_dir: str, draw_name: str = "review-1") -> DataFrame:
     """A repeatable sample of each hospital's flagged and unflagged stays, for chart review."""
     return sampling.draw_sample(read_stays(spark, data_dir), draw_name)

@@ -27,6 +27,8 @@ def roll_back(
     to its best remaining record, or deleted if it has none. Bronze is changed last, so a rollback
     that stops can simply be run again. Returns what happened to each such stay.
     """
+    for table in (bronze, silver, withdrawn_records(bronze)):
+        table.recover()
     loaded = F.col("ingestion_timestamp")
     is_bad = (loaded >= moment(start)) & (loaded < moment(end))
     _keep_for_audit(bronze.read().where(is_bad), withdrawn_records(bronze))

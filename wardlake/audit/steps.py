@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardlake.functions.dates import moment, utc_now
-from wardlake.operators.stays import clean, is_complete, normalized_values
+from wardlake.functions.masking import Policy
+from wardlake.operators.stays import SILVER_POLICY, clean, is_complete, normalized_values
 from wardlake.storage.table import Table
 
 
@@ -42,10 +43,15 @@ def step_counts(bronze: DataFrame, silver_rows: int) -> DataFrame:
 
 
 def build_audited_silver(
-    bronze: DataFrame, silver: Table, audit_log: Table, run_id: str | None = None, run_time: datetime | None = None
+    bronze: DataFrame,
+    silver: Table,
+    audit_log: Table,
+    run_id: str | None = None,
+    run_time: datetime | None = None,
+    policy: Policy = SILVER_POLICY,
 ) -> str:
     """Overwrite silver and append the run's step counts to ``audit_log``. Returns the run id."""
     run_id, run_time = run_id or uuid.uuid4().hex, run_time or utc_now()
-    written = silver.overwrite(clean(bronze, run_time=run_time))
+    written = silver.overwrite(clean(bronze, policy, run_time))
     audit_log.append(step_counts(bronze, written).withColumns({"run_id": F.lit(run_id), "run_time": moment(run_time)}))
     return run_id

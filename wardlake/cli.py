@@ -10,6 +10,7 @@ from pathlib import Path
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
+from wardlake.audit.retention import archive_history
 from wardlake.audit.rollback import roll_back
 from wardlake.audit.steps import build_audited_silver
 from wardlake.functions.dates import moment, utc_now
@@ -17,10 +18,14 @@ from wardlake.identity.linkage import link_patients
 from wardlake.identity.merges import write_survivors
 from wardlake.models.jobs import MODEL_NAMES, score_discharges, train_model
 from wardlake.models.store import ModelStore
-from wardlake.plans.bronze import BronzeLoader
+from wardlake.plans.audited import run_audited
+from wardlake.plans.bronze import BronzeLoader, loaded_files, malformed_lines, rows_from
 from wardlake.plans.daily import run_daily
-from wardlake.plans.gold import ADMISSION_TRENDS, backfill_hospital, merge_and_refresh_trends, publish_gold
+from wardlake.plans.gold import ADMISSION_TRENDS, backfill_hospital, merge_and_refresh, publish_gold
 from wardlake.plans.silver import merge_batch
+from wardlake.plans.star import dimension_table, load_star
+from wardlake.privacy import rotation
+from wardlake.privacy.leaks import silver_policy
 from wardlake.privacy.release import DATE_SHIFTING_POLICY, RELEASE_POLICY, publish_release
 from wardlake.privacy.removal import erase_patients
 from wardlake.quality.files import check_csv_files, check_hl7_files
@@ -37,7 +42,7 @@ from wardlake.storage.lake import Lake
 from wardlake.storage.scratch import Scratch
 from wardlake.streaming.jobs import STREAM_JOBS
 from wardlake.streaming.layers import start_bronze_ingest
-from wardlake.streaming.runner import Schedule, read_table_stream
+from wardlake.streaming.runner import Schedule
 
 log = logging.getLogger(__name__)
 
@@ -47,7 +52,12 @@ STREAMS = {job.__name__: job for job in STREAM_JOBS}
 
 def daily(lake: Lake, landing: str, run_time: datetime | None) -> None:
     """Load new CSV files, then rebuild silver and gold. Repeat the run time to resume a stopped run."""
-    run_daily(lake.spark, landing, lake.root, run_time or utc_now(), lake.prefix, month_folders=lake.month_folders)
+    run_daily(lake.spark, landing, lake.root, run_time or utc_now(), **_settings_of(lake))
+
+
+def daily_audited(lake: Lake, csv_landing: str, hl7_landing: str, run_time: datetime | None) -> None:
+    """Load both feeds, set bad rows aside, merge silver and refresh gold, logging each step in audit.daily_steps."""
+    run_audited(lake.spark, csv_landing, hl7_landing, lake.root, run_time or utc_now(), **_settings_of(lake))
 
 
 def check_csv(lake: Lake, landing: str, strict: bool) -> None:
@@ -62,7 +72,7 @@ def check_hl7(lake: Lake, landing: str) -> None:
 
 def ingest(lake: Lake, landing: str, feed: str, quarantine: bool, every: str | None) -> None:
     """Append the files that are not yet in bronze, once or continuously."""
-    set_aside = lake.bronze.companion("quarantine") if quarantine else None
+    set_aside = malformed_lines(lake.bronze) if quarantine else None
     loader = BronzeLoader(LandingFolder(lake.spark, landing), FEEDS[feed], lake.bronze, set_aside)
     if every:
         start_bronze_ingest(loader, Schedule(lake.folder("checkpoints", f"ingest_{feed}"), every)).awaitTermination()
@@ -77,7 +87,8 @@ def check_rows(lake: Lake) -> None:
 
 def silver(lake: Lake, run_time: datetime | None) -> None:
     """Rebuild silver from bronze, and log each step's counts in audit.silver_steps."""
-    build_audited_silver(lake.bronze.read(), lake.silver, lake.table("audit", "silver_steps"), run_time=run_time)
+    steps = lake.table("audit", "silver_steps")
+    build_audited_silver(lake.bronze.read(), lake.silver, steps, run_time=run_time, policy=silver_policy(lake))
 
 
 def gold(lake: Lake, run_time: datetime | None) -> None:
@@ -86,14 +97,20 @@ def gold(lake: Lake, run_time: datetime | None) -> None:
     publish_gold(lake.spark, lake.silver.name, lake.folder("gold"), run_time, lake.database("gold"))
 
 
-def merge(lake: Lake, loaded_since: datetime, refresh_trends: bool, run_time: datetime | None) -> None:
-    """Merge the bronze records that arrived since a moment into silver, without a rebuild."""
-    records = lake.bronze.read().where(F.col("ingestion_timestamp") >= moment(loaded_since))
-    if refresh_trends:
-        merge_and_refresh_trends(lake.silver, ADMISSION_TRENDS.table_in(lake), records, run_time)
+def star(lake: Lake) -> None:
+    """Bring the fact table of stays and its four dimensions up to date with silver."""
+    lists = (lake.table("lists", name).read() for name in ("hospitals", "diagnosis_codes"))
+    load_star(lake, lake.silver.read(), *lists)
+
+
+def merge(lake: Lake, loaded_since: datetime, refresh_gold: bool, run_time: datetime | None) -> None:
+    """Merge the files loaded since a moment into silver, however long ago they arrived, without a rebuild."""
+    records = rows_from(lake.bronze, loaded_files(lake.bronze).where(F.col("run_time") >= moment(loaded_since)))
+    if refresh_gold:
+        merge_and_refresh(lake, records, run_time)
     else:
         with Scratch(lake.spark) as scratch:
-            merge_batch(lake.silver, records, scratch, run_time)
+            merge_batch(lake.silver, records, scratch, run_time, silver_policy(lake))
 
 
 def backfill(lake: Lake, hospital_id: str, run_time: datetime | None) -> None:
@@ -106,10 +123,10 @@ def report(lake: Lake, report_name: str, as_of: datetime | None) -> None:
     log.info("%s: %d rows", report_name, publish_report(lake, report_name, as_of or utc_now()))
 
 
-def stream(lake: Lake, job: str, every: str | None) -> None:
+def stream(lake: Lake, job: str, every: str | None, checkpoint: str | None) -> None:
     """Bring a table up to date with the rows appended to bronze since the job last ran."""
-    schedule = Schedule(lake.folder("checkpoints", job), every)
-    STREAMS[job](lake).start(read_table_stream(lake.bronze), schedule).awaitTermination()
+    schedule = Schedule(lake.folder("checkpoints", checkpoint or job), every)
+    STREAMS[job](lake).follow(lake.bronze, schedule).awaitTermination()
 
 
 def compact(lake: Lake, layer: str) -> None:
@@ -125,12 +142,25 @@ def cluster(lake: Lake, layer: str, columns: Sequence[str]) -> None:
 def rollback(lake: Lake, start: datetime, end: datetime) -> None:
     """Withdraw the loads from start up to, but not including, end, and repair silver."""
     with Scratch(lake.spark) as scratch:
-        log.info("%d stays reverted or deleted", roll_back(lake.bronze, lake.silver, start, end, scratch).count())
+        repaired = roll_back(lake.bronze, lake.silver, start, end, scratch, silver_policy(lake))
+        log.info("%d stays reverted or deleted", repaired.count())
+
+
+def archive(lake: Lake, horizon: datetime) -> None:
+    """Move the superseded and incomplete records loaded up to the horizon out of bronze."""
+    log.info("%d rows archived", archive_history(lake.bronze, horizon))
 
 
 def erase(lake: Lake, requests: str) -> None:
-    """Delete the patients of a Parquet table of removal requests from bronze and silver."""
-    erase_patients(lake.spark.read.parquet(requests), lake.bronze, lake.silver, lake.table("privacy", "removal_log"))
+    """Delete the patients of a Parquet table of removal requests from bronze, silver and gold."""
+    removal_log = lake.table("privacy", "removal_log")
+    erase_patients(lake.spark.read.parquet(requests), lake, removal_log, policy=silver_policy(lake))
+
+
+def rotate(lake: Lake, salt_file: Path) -> None:
+    """Move silver and the patient dimension to a new salt, which is then the lake's --pseudonym-salt-file."""
+    tables = {table: ["patient_id"] for table in (lake.silver, dimension_table(lake, "patient")) if table.exists()}
+    rotation.rotate(tables, lake.bronze.read().select("patient_id"), lake.salt, salt_file.read_text().strip())
 
 
 def release(lake: Lake, release_name: str, salt_file: Path, shift_dates: bool) -> None:
@@ -177,15 +207,27 @@ def queries() -> None:
 
 
 COMMANDS = (
-    *(daily, check_csv, check_hl7, ingest, check_rows, silver, gold, merge, backfill, report, stream),
-    *(compact, cluster, rollback, erase, release, link, train, score, query, queries),
+    *(daily, daily_audited, check_csv, check_hl7, ingest, check_rows, silver, gold, star, merge, backfill, report),
+    *(stream, compact, cluster, rollback, archive, erase, rotate, release, link, train, score, query, queries),
 )
 
+# What describes a lake beside its root. Every command on that lake must be given the same.
+_LAKE_SETTINGS = ("prefix", "month_folders", "redacted", "salt")
+
 # How each parameter of a command is given on the command line.
 _ARGUMENTS = {
     "lake": ("--lake", {"required": True, "metavar": "ROOT", "help": "the folder that holds all tables"}),
     "prefix": ("--prefix", {"default": "", "help": "put before the name of every database"}),
     "month_folders": ("--month-folders", {"action": "store_true", "help": "the layout for large lakes"}),
+    "redacted": ("--redacted", {"action": "store_true", "help": "hide doctors, and patients' details in notes"}),
+    "salt": (
+        "--pseudonym-salt-file",
+        {"dest": "salt", "type": lambda path: path and Path(path).read_text().strip(), "default": "", "metavar": "FILE"},
+    ),
+    "csv_landing": ("csv_landing", {}),
+    "hl7_landing": ("hl7_landing", {}),
+    "horizon": ("horizon", {"type": datetime.fromisoformat}),
+    "checkpoint": ("--checkpoint", {"metavar": "NAME", "help": "a new name makes the job go over bronze afresh"}),
     "landing": ("landing", {"help": "the folder into which hospitals deliver files"}),
     "run_time": ("--run-time", {"type": datetime.fromisoformat, "help": "in ISO 8601; now by default"}),
     "strict": ("--strict", {"action": "store_true", "help": "fail if a file lacks a required column"}),
@@ -193,7 +235,7 @@ _ARGUMENTS = {
     "quarantine": ("--quarantine", {"action": "store_true", "help": "set malformed lines aside"}),
     "every": ("--every", {"metavar": "INTERVAL", "help": "keep running, such as every '5 minutes'"}),
     "loaded_since": ("loaded_since", {"type": datetime.fromisoformat, "help": "in UTC; too early does no harm"}),
-    "refresh_trends": ("--refresh-trends", {"action": "store_true", "help": "also update the admission trends"}),
+    "refresh_gold": ("--refresh-gold", {"action": "store_true", "help": "also update the three gold tables"}),
     "hospital_id": ("hospital_id", {}),
     "report_name": ("report_name", {"choices": REPORTS, "metavar": "NAME", "help": "one of: %(choices)s"}),
     "as_of": ("--as-of", {"type": datetime.fromisoformat, "help": "the moment to take for the present"}),
@@ -216,6 +258,10 @@ _ARGUMENTS = {
 }
 
 
+def _settings_of(lake: Lake) -> dict:
+    return {name: getattr(lake, name) for name in _LAKE_SETTINGS}
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="wardlake", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
@@ -224,7 +270,7 @@ def _parser() -> argparse.ArgumentParser:
         options = commands.add_parser(title, help=command.__doc__, description=command.__doc__)
         options.set_defaults(command=command)
         names = [name for name in inspect.signature(command).parameters if name != "spark"]
-        for name in [*names, "prefix", "month_folders"] if "lake" in names else names:
+        for name in [*names, *_LAKE_SETTINGS] if "lake" in names else names:
             flag, settings = _ARGUMENTS[name]
             options.add_argument(flag, **settings)
     return parser
@@ -236,7 +282,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("wardlake").setLevel(logging.INFO)
     if "lake" in given:
-        given["lake"] = Lake(get_session(), given["lake"], given.pop("prefix"), given.pop("month_folders"))
+        given["lake"] = Lake(get_session(), given["lake"], *map(given.pop, _LAKE_SETTINGS))
     elif "data_dir" in given:
         given["spark"] = get_session()
     command(**given)

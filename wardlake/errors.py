@@ -15,3 +15,11 @@ class TableConflictError(ValueError):
 
 class ReconciliationError(RuntimeError):
     """The rows written do not add up to the rows read."""
+
+
+class UnfinishedChangeError(RuntimeError):
+    """A table cannot be read because a job is replacing its files, or stopped while doing so."""
+
+
+class RewrittenSourceError(RuntimeError):
+    """A stream would receive rows a second time, because the table that it follows was rewritten."""

@@ -1,8 +1,7 @@
 """Linking patient ids across hospitals by a match probability learned from merge notices.
 
-No candidate pairs are generated, and so none are capped. Training needs only how many pairs agree
-in each set of details, which follows from group sizes. And since agreeing in more never lowers the
-probability, ids match exactly if they share the values of one of a few sets of details: a grouping.
+Ids that share a key, such as a phone and a first name, are each compared with the least of them. No
+group is expanded into all its pairs, and so none is capped.
 """
 
 from functools import reduce
@@ -14,109 +13,86 @@ from wardlake.functions.dates import known_birth_date
 from wardlake.functions.masking import pseudonym
 from wardlake.functions.text import null_if_empty, plain_letters
 from wardlake.identity.details import comparable_email, comparable_phone, identified
-from wardlake.identity.match_model import MatchModel, Pattern, exactly, fit_match_model
+from wardlake.identity.match_model import DETAILS, MatchModel, holders
 from wardlake.models.store import ModelStore, Score
 from wardlake.operators.graph import connected_components
-from wardlake.operators.joins import with_group_totals
+from wardlake.operators.joins import look_up, with_group_totals
 from wardlake.operators.literals import one_row
-from wardlake.quality.profile import frequent_values
+from wardlake.operators.similarity import deletion_variants
 from wardlake.storage.scratch import Scratch
 
-DETAILS = ("first_name", "surname", "surname_sound", "birth_date", "phone", "email")
 _WRITTEN_DETAILS = ("first_name", "last_name", "date_of_birth", "contact_number", "email")
 
-# Details that few people share, and the fewest ids at which a common value is taken for a desk's default.
-_DISTINCTIVE_DETAILS = ("birth_date", "phone", "email")
-_PLACEHOLDER_IDS = 50
+# Ids are compared if they agree in one of these, or in birth date and first name with close surnames.
+_KEYS = (
+    *(("email", "first_name"), ("email", "birth_date"), ("phone", "first_name"), ("phone", "birth_date")),
+    *(("birth_date", "surname"), ("birth_date", "first_name")),
+)
+_SURNAME_LETTERS = 24
 
 # The rule that desks commonly apply by hand, against which the model is measured.
 BASELINE_DETAILS = ("first_name", "surname", "birth_date")
 
 
-def id_profiles(records: DataFrame) -> DataFrame:
-    """Per pseudonym, a hash of the latest known value of each detail; null if none is known."""
-    surname = null_if_empty(plain_letters("last_name"))
+def id_profiles(records: DataFrame, scratch: Scratch) -> DataFrame:
+    """Per pseudonym, the latest known value of each detail, and how many ids hold that value."""
     values = {
         "first_name": null_if_empty(plain_letters("first_name")),
-        "surname": surname,
-        "surname_sound": F.soundex(surname),
-        "birth_date": known_birth_date(),
+        "surname": null_if_empty(plain_letters("last_name")),
+        "birth_date": known_birth_date().cast("string"),
         "phone": comparable_phone(),
         "email": comparable_email(),
     }
     loaded = F.col("ingestion_timestamp")
 
     def latest(name: str) -> Column:
-        known = F.when(F.col(name).isNotNull(), F.struct(loaded, F.xxhash64(F.lit(name), name).alias("hash")))
-        return F.max(known)["hash"].alias(name)
+        return F.max(F.when(F.col(name).isNotNull(), F.struct(loaded, name)))[name].alias(name)
 
     # Most records repeat their patient's details, which then need cleaning only once.
     last_loaded = F.max(loaded).alias("ingestion_timestamp")
     written = identified(records).groupBy("patient_id", *_WRITTEN_DETAILS).agg(last_loaded)
-    per_id = written.withColumns(values).groupBy("patient_id").agg(*map(latest, DETAILS))
-    return per_id.withColumn("patient_id", pseudonym())
+    per_id = scratch.save(written.withColumns(values).groupBy("patient_id").agg(*map(latest, DETAILS)))
 
+    cells = per_id.select("patient_id", F.posexplode(F.array(*DETAILS)).alias("detail", "value")).dropna()
+    counted = with_group_totals(cells, ["detail", "value"], F.count("*").alias("ids"), spread_by="patient_id")
+    counts = (F.max(F.when(F.col("detail") == at, F.col("ids"))).alias(holders(name)) for at, name in enumerate(DETAILS))
+    profiles = per_id.join(counted.groupBy("patient_id").agg(*counts), "patient_id", "left")
+    return scratch.save(profiles.withColumn("patient_id", pseudonym()))
 
-def without_placeholders(profiles: DataFrame) -> DataFrame:
-    """Treat a birth date, phone or email as unknown if implausibly many ids have it.
 
-    It would link strangers, and teach the model that the detail means little. Only values that fill
-    a fixed share of their column qualify, so there are a few hundred at most.
-    """
-    common = frequent_values(profiles, _DISTINCTIVE_DETAILS).where(F.col("estimated_rows") >= _PLACEHOLDER_IDS)
-    placeholders = common.groupBy("column_name").agg(F.collect_list(F.col("frequent_value").cast("bigint"))).collect()
-    return profiles.withColumns({name: F.when(~F.col(name).isin(values), F.col(name)) for name, values in placeholders})
+def with_profiles(pairs: DataFrame, profiles: DataFrame) -> DataFrame:
+    """For two columns of ids, the profiles ``one`` and ``other`` of those pairs that have both."""
+    ends = pairs.toDF("patient_id", "matched_id").where(F.col("patient_id") != F.col("matched_id"))
+    described = profiles.select("patient_id", F.struct("*"))
+    halves = ends.join(described.toDF("patient_id", "one"), "patient_id")
+    both = look_up(halves, described.toDF("matched_id", "other"), "matched_id", spread_by=["patient_id"])
+    return both.where(F.col("other").isNotNull())
 
 
-def pairs_per_pattern(profiles: DataFrame, within: str | None = None) -> dict[Pattern, int]:
-    """How many pairs of ids agree in exactly each pattern; with ``within``, of pairs alike in that column.
+def likely_links(profiles: DataFrame, model: MatchModel, scratch: Scratch, threshold: float = 0.5) -> DataFrame:
+    """``patient_id``, ``matched_id`` and ``match_probability`` of the compared pairs that reach the threshold."""
 
-    An id's key for a pattern is the exclusive or of its details' hashes, and so null if it lacks one.
-    """
-    keys = {Pattern(): F.xxhash64(within) if within else F.lit(0).cast("bigint")}
-    for detail in DETAILS:
-        hashed = F.col(detail)
-        keys |= {pattern | {detail}: key.bitwiseXOR(hashed) for pattern, key in keys.items()}
-    size = F.col("count").cast("decimal(14,0)")
-    totals = (
-        profiles.select(F.posexplode(F.array(*keys.values())).alias("pattern_no", "key"))
-        .where(F.col("key").isNotNull())
-        .groupBy("pattern_no", "key")
-        .count()
-        .where(size > 1)
-        .groupBy("pattern_no")
-        .agg(F.sum(size * (size - 1)))
-    )
-    ordered_pairs = dict(totals.collect())
-    return exactly({pattern: int(ordered_pairs.get(number, 0)) // 2 for number, pattern in enumerate(keys)})
+    def key_if_shared(details: tuple[str, ...], *more: Column) -> Column:
+        return F.when(F.least(*(F.zeroifnull(holders(name)) for name in details)) > 1, F.xxhash64(*details, *more))
 
+    spellings = F.array_append(deletion_variants(F.left("surname", F.lit(_SURNAME_LETTERS)), 1), F.soundex("surname"))
+    by_spelling = F.transform(spellings, lambda spelling: key_if_shared(("birth_date", "first_name"), spelling))
+    keys = F.array_compact(F.concat(F.array(*map(key_if_shared, _KEYS)), F.coalesce(by_spelling, F.array())))
+    keyed = scratch.save(profiles.select("patient_id", F.explode(keys).alias("key")))
+    hubs = with_group_totals(keyed, ["key"], F.min("patient_id").alias("hub"), spread_by="patient_id")
+    candidates = scratch.save(hubs.where(F.col("patient_id") != F.col("hub")).select("patient_id", "hub").distinct())
 
-def learn_matching(profiles: DataFrame, survivors: DataFrame) -> MatchModel:
-    """Fit the model, taking ids with the same survivor as confirmed to be one person."""
-    merged = survivors.select("patient_id", "survivor_id")
-    members = merged.union(merged.select("survivor_id", "survivor_id")).distinct()
-    confirmed = pairs_per_pattern(profiles.join(members, "patient_id"), within="survivor_id")
-    return fit_match_model(DETAILS, pairs_per_pattern(profiles), confirmed)
+    probability = model.probability(F.col("one"), F.col("other")).alias("match_probability")
+    scored = scratch.save(with_profiles(candidates, profiles).select("patient_id", "matched_id", probability))
+    return scored.where(F.col("match_probability") >= threshold)
 
 
-def link_ids(profiles: DataFrame, model: MatchModel, scratch: Scratch, threshold: float = 0.5) -> DataFrame:
-    """One row per id, with the ``person_id`` that all ids connected by likely matches share.
+def people_of(profiles: DataFrame, links: DataFrame, scratch: Scratch) -> DataFrame:
+    """One row per id, with the ``person_id`` that all ids connected by links share.
 
     ``matched_id`` and ``match_probability`` give the strongest of the links that were drawn for the
     id, so that a desk can check it. Both are null for an id that matches no other.
     """
-    # If not even full agreement reaches the threshold, its links are all dropped again below.
-    rules = model.linking_rules(threshold) or [Pattern(DETAILS)]
-    keys = F.posexplode(F.array(*(F.array(*sorted(rule)) for rule in rules))).alias("pattern_no", "key")
-    grouped = profiles.select("*", keys).where(F.forall("key", lambda detail: detail.isNotNull()))
-    hub = F.min(F.struct("patient_id", *DETAILS)).alias("hub")
-    agreement = (F.when(F.col(name) == F.col("hub")[name], model.weights[name]).otherwise(0.0) for name in DETAILS)
-    probability = 1 / (1 + F.exp(-sum(agreement, F.lit(model.intercept))))
-    links = scratch.save(
-        with_group_totals(grouped, ["pattern_no", "key"], hub, spread_by="patient_id")
-        .select("patient_id", F.col("hub.patient_id").alias("matched_id"), probability.alias("match_probability"))
-        .where((F.col("patient_id") != F.col("matched_id")) & (F.col("match_probability") >= threshold))
-    )
     strongest = (
         links.union(links.select("matched_id", "patient_id", "match_probability"))
         .groupBy("patient_id")
@@ -131,28 +107,45 @@ def link_ids(profiles: DataFrame, model: MatchModel, scratch: Scratch, threshold
 def hold_out(survivors: DataFrame, share: float = 0.2) -> tuple[DataFrame, DataFrame]:
     """Split resolved merges into a training and a held-out part, keeping each person in one of them."""
     is_held_out = F.abs(F.hash("survivor_id") / 2**31) < share
-    return survivors.where(~is_held_out), survivors.where(is_held_out)
+    merges = survivors.select("patient_id", "survivor_id")
+    return merges.where(~is_held_out), merges.where(is_held_out)
 
 
-def recall_of_merges(linked: DataFrame, profiles: DataFrame, survivors: DataFrame) -> Score:
+def recall_of_merges(linked: DataFrame, profiles: DataFrame, merges: DataFrame) -> Score:
     """The share of known merges that the linkage found, beside that of equal names and birth date."""
-    details = F.struct("person_id", *DETAILS).alias("retired")
-    described = linked.join(profiles, "patient_id").select("patient_id", details)
-    same = {name: F.col("retired")[name] == F.col("surviving")[name] for name in ("person_id", *BASELINE_DETAILS)}
+    pairs = with_profiles(merges, profiles.join(linked.select("patient_id", "person_id"), "patient_id"))
+    same = {name: F.col("one")[name] == F.col("other")[name] for name in ("person_id", *BASELINE_DETAILS)}
     by_hand = reduce(lambda one, other: one & other, (same[name] for name in BASELINE_DETAILS))
     shares = (F.avg(F.when(found, 1).otherwise(0)) for found in (same["person_id"], by_hand))
-    merges = survivors.join(described, "patient_id").join(described.toDF("survivor_id", "surviving"), "survivor_id")
-    return Score("patient_linkage", "recall", *merges.agg(*shares, F.count("*")).first())
+    return Score("patient_linkage", "recall", *pairs.agg(*shares, F.count("*")).first())
+
+
+def false_link_scores(links: DataFrame, profiles: DataFrame) -> list[Score]:
+    """Two signs of wrong links, which no notice reports: the share that the model expects, and that born apart."""
+    expected, count = links.agg(F.avg(1 - F.col("match_probability")), F.count("*")).first()
+    born_apart = F.when(F.col("one.birth_date") != F.col("other.birth_date"), 1).otherwise(0)
+    (conflicting,) = with_profiles(links.drop("match_probability"), profiles).agg(F.avg(born_apart)).first()
+    return [
+        Score("patient_linkage", "expected_false_links", expected, None, count),
+        Score("patient_linkage", "links_with_other_birth_date", conflicting, None, count),
+    ]
 
 
 def link_patients(
     records: DataFrame, survivors: DataFrame, store: ModelStore, scratch: Scratch, threshold: float = 0.5
 ) -> DataFrame:
-    """Train on most resolved merges, link all ids, and store the weights and the recall on the rest."""
-    profiles = without_placeholders(scratch.save(id_profiles(records)))
+    """Train on most resolved merges, link all ids, and store the model and its scores.
+
+    The saved personal details are removed as soon as the ids are linked.
+    """
     training, held_out = hold_out(survivors)
-    model = learn_matching(profiles, training)
-    store.save_table("patient_linkage", one_row(store.spark, intercept=model.intercept, **model.weights))
-    linked = scratch.save(link_ids(profiles, model, scratch, threshold))
-    store.report(recall_of_merges(linked, profiles, held_out))
+    with Scratch(records.sparkSession) as private:
+        profiles = id_profiles(records, private)
+        model = MatchModel.fit(profiles, with_profiles(training, profiles))
+        shares = {f"{detail}_{each}": share for detail in DETAILS for each, share in model.shares[detail].items()}
+        store.save_table("patient_linkage", one_row(store.spark, prior_log_odds=model.prior_log_odds, **shares))
+        links = likely_links(profiles, model, private, threshold)
+        linked = scratch.save(people_of(profiles, links, private))
+        for score in (recall_of_merges(linked, profiles, held_out), *false_link_scores(links, profiles)):
+            store.report(score)
     return linked

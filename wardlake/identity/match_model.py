@@ -1,76 +1,96 @@
-"""How likely two ids are one person, given the details in which they agree.
+"""How likely two ids are one person, from how their details compare (Fellegi and Sunter, 1969).
 
-A *pattern* is the set of details in which a pair of ids agrees. The model is fitted to the number
-of pairs per pattern, a few dozen numbers whatever the size of the data.
+Agreeing in a value counts for as much as that value is rare, and the odds that two ids drawn at
+random are one person fall as the population grows. Evidence that links a pair in a town therefore
+does not link strangers in a country, and no size or count switches any rule on or off.
 """
 
-from collections.abc import Mapping, Sequence
+import math
+from collections.abc import Mapping
 from dataclasses import dataclass
-from itertools import chain, combinations
 
-import numpy as np
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-Pattern = frozenset[str]
+NAMES = ("first_name", "surname")
+DISTINCTIVE_DETAILS = ("birth_date", "phone", "email")
+DETAILS = (*NAMES, *DISTINCTIVE_DETAILS)
 
-_FIT_STEPS = 20_000
-_RIDGE = 1e-3
-# Unconfirmed pairs imagined in every pattern, so that a rare one cannot set the confirmation rate.
-_PRIOR_PAIRS = 5
+# Members of a household share all of these at once, so only the strongest agreement among them counts.
+HOUSEHOLD_DETAILS = ("surname", "phone", "email")
 
+SAME, CLOSE, DIFFERENT = OUTCOMES = ("same", "close", "different")
 
-def all_patterns(details: Sequence[str]) -> list[Pattern]:
-    sizes = range(len(details) + 1)
-    return [frozenset(chosen) for chosen in chain.from_iterable(combinations(details, size) for size in sizes)]
+# A distinctive value that this many times more ids hold than is usual is as likely a desk's default as real.
+_DEFAULT_VALUE_FACTOR = 10
 
 
-def exactly(at_least: Mapping[Pattern, int]) -> dict[Pattern, int]:
-    """From the pairs that agree in at least each pattern to those that agree in nothing more."""
-    return {
-        pattern: sum((-1) ** len(wider - pattern) * pairs for wider, pairs in at_least.items() if wider >= pattern)
-        for pattern in at_least
-    }
+def holders(detail: str) -> str:
+    """The column of a profile that says how many ids have its value of ``detail``."""
+    return f"{detail}_holders"
 
 
-@dataclass(frozen=True)
-class MatchModel:
-    """Log-odds of a match: ``intercept`` plus the weight, never negative, of each agreeing detail."""
-
-    intercept: float
-    weights: Mapping[str, float]
-
-    def probability(self, pattern: Pattern) -> float:
-        return float(_logistic(self.intercept + sum(self.weights[detail] for detail in pattern)))
+def outcome(one: Column, other: Column, detail: str) -> Column:
+    """How two profiles compare in a detail; null unless both have it. Only names can be close."""
+    mine, theirs = one[detail], other[detail]
+    compared = F.when(mine == theirs, SAME)
+    if detail in NAMES:
+        compared = compared.when((F.levenshtein(mine, theirs, 2) >= 0) | (F.soundex(mine) == F.soundex(theirs)), CLOSE)
+    return compared.when(mine != theirs, DIFFERENT)
 
-    def linking_rules(self, threshold: float) -> list[Pattern]:
-        """The smallest patterns that reach ``threshold``. A pair does so if it agrees in one of them."""
-        enough = [each for each in all_patterns(list(self.weights)) if each and self.probability(each) >= threshold]
-        return [pattern for pattern in enough if not any(other < pattern for other in enough)]
 
+@dataclass(frozen=True)
+class MatchModel:
+    """``shares`` holds, per detail, how often the ids of one person have each outcome.
 
-def fit_match_model(
-    details: Sequence[str], pairs: Mapping[Pattern, int], confirmed: Mapping[Pattern, int]
-) -> MatchModel:
-    """Fit to the number of ``pairs`` with each exact pattern, and how many of those are ``confirmed``.
-
-    Desks confirm only some duplicates, so an unconfirmed pair is not a known non-match. The best
-    confirmed pattern shows what share they catch, and all rates are scaled by it (Elkan and Noto,
-    Learning Classifiers from Only Positive and Unlabeled Data, 2008). Pairs are far from
-    independent, as n ids alike make about n squared of them, so a pattern weighs by their logarithm.
+    ``known`` is the number of ids that have a detail, and ``usual_holders`` how many share a value of it.
     """
-    seen = [pattern for pattern, count in pairs.items() if count > 0]
-    total, known = (np.array([counts[pattern] for pattern in seen], float) for counts in (pairs, confirmed))
-    if not known.any():
-        raise ValueError("no merge notice joins two known patient ids, so there is nothing to learn from")
-    target = np.minimum(1.0, known / total / np.max(known / (total + _PRIOR_PAIRS)))
-    importance = np.log1p(total) / np.log1p(total).sum()
-    design = np.array([[1.0, *(detail in pattern for detail in details)] for pattern in seen])
-
-    fitted = np.zeros(1 + len(details))
-    for _ in range(_FIT_STEPS):
-        fitted -= design.T @ (importance * (_logistic(design @ fitted) - target))
-        fitted[1:] = np.maximum(0.0, fitted[1:] * (1 - _RIDGE))
-    return MatchModel(float(fitted[0]), dict(zip(details, fitted[1:].tolist())))
-
-
-def _logistic(log_odds):
-    return 1 / (1 + np.exp(-log_odds))
+
+    prior_log_odds: float
+    shares: Mapping[str, Mapping[str, float]]
+    known: Mapping[str, int]
+    usual_holders: Mapping[str, float]
+
+    @classmethod
+    def fit(cls, profiles: DataFrame, confirmed: DataFrame) -> "MatchModel":
+        """From all profiles, and the pairs of ``one`` and ``other`` that desks confirmed to be one person."""
+        cases = [(detail, each) for detail in DETAILS for each in OUTCOMES]
+        counted = (F.count_if(outcome(F.col("one"), F.col("other"), detail) == each) for detail, each in cases)
+        pairs, *counts = confirmed.agg(F.count("*"), *counted).first()
+        if not pairs:
+            raise ValueError("no merge notice joins two known patient ids, so there is nothing to learn from")
+        seen = {case: count + 1 for case, count in zip(cases, counts)}
+        totals = {detail: sum(seen[detail, each] for each in OUTCOMES) for detail in DETAILS}
+
+        sizes = (F.struct(F.count(detail), F.sum(1 / F.col(holders(detail)))) for detail in DETAILS)
+        ids, *per_detail = profiles.agg(F.count("*"), *sizes).first()
+        return cls(
+            prior_log_odds=math.log(2 * pairs / ids**2),
+            shares={detail: {each: seen[detail, each] / totals[detail] for each in OUTCOMES} for detail in DETAILS},
+            known={detail: max(known, 1) for detail, (known, _) in zip(DETAILS, per_detail)},
+            usual_holders={detail: known / values if values else 1.0 for detail, (known, values) in zip(DETAILS, per_detail)},
+        )
+
+    def probability(self, one: Column, other: Column) -> Column:
+        """That two profiles are one person. Names alone, or with a default value, prove nothing."""
+        weights = {detail: self._weight(one, other, detail) for detail in DETAILS}
+        shared = [weights.pop(detail) for detail in HOUSEHOLD_DETAILS]
+        household = sum((F.least(weight, F.lit(0.0)) for weight in shared), F.greatest(*shared, F.lit(0.0)))
+        log_odds = sum(weights.values(), household) + self.prior_log_odds
+        doubt = math.prod(1 - self._trust(one, other, detail) for detail in DISTINCTIVE_DETAILS)
+        return (1 - doubt) / (1 + F.exp(-log_odds))
+
+    def _weight(self, one: Column, other: Column, detail: str) -> Column:
+        """The log of how much likelier the outcome is for one person than for two strangers."""
+        found, shares = outcome(one, other, detail), self.shares[detail]
+        mine, theirs = one[holders(detail)], other[holders(detail)]
+        return (
+            F.when(found == SAME, F.log(shares[SAME] * self.known[detail] / F.greatest(mine - 1, F.lit(1))))
+            .when(found == CLOSE, F.log(shares[CLOSE] * self.known[detail] / (mine + theirs)))
+            .when(found == DIFFERENT, math.log(shares[DIFFERENT]))
+            .otherwise(0.0)
+        )
+
+    def _trust(self, one: Column, other: Column, detail: str) -> Column:
+        excess = one[holders(detail)] / (_DEFAULT_VALUE_FACTOR * self.usual_holders[detail])
+        return F.when(one[detail] == other[detail], 1 / (1 + excess * excess)).otherwise(0.0)

@@ -42,8 +42,14 @@ def contact_clusters(records: DataFrame, scratch: Scratch) -> DataFrame:
 def near_matches(records: DataFrame, scratch: Scratch, max_distance: int = 2) -> DataFrame:
     """Pairs of ids whose latest records have the same birth date and first name, and close surnames.
 
-    Spellings are compared, not ids, and only pairs that belong in the result are formed.
+    Spellings are compared, not ids, and only pairs that belong in the result are formed. The saved
+    names and birth dates are removed as soon as the pairs are known.
     """
+    with Scratch(records.sparkSession) as private:
+        return scratch.save(_near_matches(records, private, max_distance))
+
+
+def _near_matches(records: DataFrame, scratch: Scratch, max_distance: int) -> DataFrame:
     people = scratch.save(
         latest_per_key(identified(records), ["patient_id"], recency(records))
         .select(

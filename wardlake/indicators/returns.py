@@ -46,15 +46,17 @@ def return_rates(stays: DataFrame, within_days: int = RETURN_DAYS) -> DataFrame:
 def unplanned_return_rates(stays: DataFrame, within_days: int = RETURN_DAYS) -> DataFrame:
     """Per hospital and payer, the returns that were planned and those that were not.
 
-    Only stays with an admission type are counted, but the stay before a return may be any.
+    The rate covers the ``stays`` that have an admission type; the others are counted as
+    ``untyped_stays``. The stay before a return may be any.
     """
-    planned, returned = lower_trim("admission_type").isin(*PLANNED_ADMISSIONS), F.col("is_return")
+    planned, typed = lower_trim("admission_type").isin(*PLANNED_ADMISSIONS), ~is_missing("admission_type")
+    returned = F.col("is_return") & typed
     return (
         mark_returns(stays, within_days)
-        .where(~is_missing("admission_type"))
         .groupBy("hospital_id", "payer")
         .agg(
-            F.count("*").alias("stays"),
+            F.count_if(typed).alias("stays"),
+            F.count_if(~typed).alias("untyped_stays"),
             F.count_if(returned & planned).alias("planned_returns"),
             F.count_if(returned & ~planned).alias("unplanned_returns"),
         )

@@ -30,3 +30,10 @@ def with_group_totals(rows: DataFrame, keys: Sequence[str], *totals: Column, spr
         .withColumn("_salt", F.explode("_salt"))
     )
     return join_null_safe(salted, per_salt, [*keys, "_salt"]).drop("_salt")
+
+
+def look_up(rows: DataFrame, lookup: DataFrame, key: str, spread_by: Sequence[str]) -> DataFrame:
+    """A left join to a table with one row per ``key``, in which the rows of a hot key meet it in many tasks."""
+    salted = rows.withColumn("_salt", F.pmod(F.hash(*spread_by), F.lit(SALTS)))
+    per_salt = lookup.join(salted.select(key, "_salt").distinct(), key)
+    return join_null_safe(salted, per_salt, [key, "_salt"], "left").drop("_salt")

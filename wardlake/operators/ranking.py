@@ -1,10 +1,12 @@
-"""The first rows of each group, or of a whole table."""
+"""Numbering rows, and taking the first of each group or of a whole table."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from wardlake.storage.scratch import Scratch
+
 
 def first_per_key(
     rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], count: int, rank: str
@@ -28,3 +30,12 @@ def top_rows(rows: DataFrame, order: Sequence[Column], count: int) -> DataFrame:
     """The first ``count`` rows overall, led by ``rank_no``. Only those rows meet in one task."""
     leaders = rows.orderBy(*order).limit(count)
     return leaders.select(F.row_number().over(Window.orderBy(*order)).alias("rank_no"), "*")
+
+
+def numbered(rows: DataFrame, name: str, first: int, scratch: Scratch) -> DataFrame:
+    """Give the rows consecutive numbers from ``first``, in no particular order. Only task sizes meet in one task."""
+    placed = scratch.save(rows.withColumns({"_task": F.spark_partition_id(), "_id": F.monotonically_increasing_id()}))
+    tasks = placed.groupBy("_task").agg(F.count("*").alias("size"), F.min("_id").alias("start"))
+    before = F.sum("size").over(Window.orderBy("_task")) - F.col("size")
+    shifts = tasks.select("_task", (first + before - F.col("start")).alias("_shift"))
+    return placed.join(F.broadcast(shifts), "_task").select((F.col("_id") + F.col("_shift")).alias(name), *rows.columns)

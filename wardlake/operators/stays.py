@@ -105,7 +105,7 @@ def keep_latest(records: DataFrame) -> DataFrame:
 
 def unmasked_stays(bronze: DataFrame) -> DataFrame:
     """Normalised stays that still show personal data, for jobs that must look at it."""
-    return normalize(keep_latest(drop_incomplete(bronze))).withColumn("length_of_stay_days", length_of_stay())
+    return _normalized_with_length(keep_latest(drop_incomplete(bronze)))
 
 
 def clean(bronze: DataFrame, policy: Policy = SILVER_POLICY, run_time: datetime | None = None) -> DataFrame:
@@ -115,13 +115,22 @@ def clean(bronze: DataFrame, policy: Policy = SILVER_POLICY, run_time: datetime
     of the redacted columns. Only known columns pass: a field that a sender adds one day cannot
     reach silver unmasked.
     """
+    return _in_silver_form(unmasked_stays(bronze), policy, run_time)
+
+
+def masked_records(bronze: DataFrame, policy: Policy = SILVER_POLICY) -> DataFrame:
+    """Every complete record as silver would show it. This works row by row, and so on a stream as well."""
+    return _in_silver_form(_normalized_with_length(drop_incomplete(bronze)), policy, None)
+
+
+def _normalized_with_length(records: DataFrame) -> DataFrame:
+    return normalize(records).withColumn("length_of_stay_days", length_of_stay())
+
+
+def _in_silver_form(records: DataFrame, policy: Policy, run_time: datetime | None) -> DataFrame:
     labels = {"layer": F.lit("silver"), "pii_masked": F.lit(True), "transformed_timestamp": run_stamp(run_time)}
-    carried = _present(bronze, (*OPTIONAL_COLUMNS, *TIE_BREAKERS))
-    return (
-        mask(unmasked_stays(bronze), policy)
-        .withColumns(labels)
-        .select(*SILVER_COLUMNS, "transformed_timestamp", *carried)
-    )
+    carried = _present(records, (*OPTIONAL_COLUMNS, *TIE_BREAKERS))
+    return mask(records, policy).withColumns(labels).select(*SILVER_COLUMNS, "transformed_timestamp", *carried)
 
 
 def _present(records: DataFrame, names: tuple[str, ...]) -> list[str]:

@@ -2,12 +2,12 @@
 
 Bronze only ever grows, and loaded files stay in the landing folder. A log table beside bronze,
 ``<table>_loads``, says which files were started, loaded or refused, and why. A file that was
-started but never confirmed may be partly in bronze; the next run adds just the lines it lacks.
+started but never confirmed may be partly in bronze. The next run adds just the lines it lacks,
+under the arrival time of the first attempt, even if the file was delivered again meanwhile.
 """
 
 import logging
-from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,17 +19,20 @@ from wardlake.operators.guards import require_balance
 from wardlake.sources.csv_feed import CsvFeed
 from wardlake.sources.feed import ORIGIN_COLUMNS, Feed
 from wardlake.sources.hl7_feed import Hl7Feed
-from wardlake.sources.landing import FileBatch, LandingFolder
+from wardlake.sources.landing import LandingFolder
 from wardlake.storage.lake import BY_HOSPITAL
 from wardlake.storage.scratch import Scratch
-from wardlake.storage.table import Table
+from wardlake.storage.table import Table, as_computed
 
 log = logging.getLogger(__name__)
 
 STARTED, LOADED, REFUSED = "started", "loaded", "refused"
 
+# Names a file in the rows that were loaded from it.
+FILE_KEY = ("feed", "source_file")
+
 _DELIVERY_KEY = ("file_name", "file_bytes", "landed_at", "feed")
-_QUARANTINE_COLUMNS = (*ORIGIN_COLUMNS, "reason", "raw_line", "ingestion_timestamp")
+_QUARANTINE_COLUMNS = ("feed", *ORIGIN_COLUMNS, "reason", "raw_line", "ingestion_timestamp")
 
 
 @dataclass(frozen=True)
@@ -40,16 +43,14 @@ class LoadReport:
     files_refused: int = 0
     rows_loaded: int = 0
     rows_quarantined: int = 0
-
-    def __add__(self, other: "LoadReport") -> "LoadReport":
-        return LoadReport(**{name: count + getattr(other, name) for name, count in vars(self).items()})
+    rows_refused: int = 0
 
 
 @dataclass(frozen=True)
 class WrittenBatch:
     """A batch whose rows are in bronze, with the log entries that will confirm it."""
 
-    log_entries: DataFrame
+    log_entries: DataFrame | None
     report: LoadReport
 
 
@@ -69,17 +70,15 @@ class BronzeLoader:
 
     @property
     def load_log(self) -> Table:
-        return self.bronze.companion("loads")
+        return load_log(self.bronze)
 
     def run(self, require_rows: bool = False, listing: DataFrame | None = None) -> LoadReport:
         """Load the files of the folder, or of ``listing``, that are not yet in bronze.
 
         With nothing new, nothing is written.
         """
-        report = LoadReport()
-        for batch in self.pending_batches(listing):
-            with Scratch(self.bronze.spark) as scratch:
-                report += self.confirm(self.write_rows(batch, scratch))
+        with Scratch(self.bronze.spark) as scratch:
+            report = self.confirm(self.write_rows(scratch, listing))
         log.info("%s: %s", self.bronze.name, report)
         if report.files_refused:
             log.warning("%d files were refused; see %s", report.files_refused, self.load_log.name)
@@ -91,61 +90,67 @@ class BronzeLoader:
         """All of bronze; before the first row is loaded, just the columns that the feed will fill."""
         if self.bronze.exists():
             return self.bronze.read()
-        with Scratch(self.bronze.spark) as scratch:
-            nothing = FileBatch(self.landing, []).pieces(self.feed.text_format, scratch)
+        nothing = self.landing.pieces(self.feed.text_format, Scratch(self.bronze.spark), minutes=())
         return self.feed.parse(nothing).drop("reason", "raw_line")
 
-    def pending_batches(self, listing: DataFrame | None = None) -> Iterator[FileBatch]:
-        """The files still to load. Those that an earlier run started on are marked ``interrupted``.
-
-        A refused file is looked at again only if it was delivered anew or another feed reads it.
-        """
-        pending = (self.landing.listing() if listing is None else listing).withColumn("feed", F.lit(self.feed.name))
-        interrupted = F.lit(False)
-        if self.load_log.exists():
-            entries, state = self.load_log.read(), F.col("state")
-            started = entries.where(state == STARTED).select("file_name", "state").distinct()
-            pending = (
-                pending.join(entries.where(state == LOADED), "file_name", "anti")
-                .join(entries.where(state == REFUSED), list(_DELIVERY_KEY), "anti")
-                .join(started, "file_name", "left")
-            )
-            interrupted = state.isNotNull()
-        return self.landing.batches(pending.withColumn("interrupted", interrupted))
-
-    def write_rows(self, batch: FileBatch, scratch: Scratch) -> WrittenBatch:
-        """Check the batch's files, log the accepted ones as started, and append their rows."""
-        pieces = batch.pieces(self.feed.text_format, scratch)
-        entries = scratch.save(self._log_entries(pieces))
+    def write_rows(self, scratch: Scratch, listing: DataFrame | None = None) -> WrittenBatch:
+        """Read the files still to load, log the accepted ones as started, and append their rows."""
+        pending, (count, interrupted, minutes) = scratch.save_with_totals(
+            self._pending(listing), F.count("*"), F.bool_or("interrupted"), F.collect_set("modified_minute")
+        )
+        if not count:
+            return WrittenBatch(None, LoadReport())
+        pieces = self.landing.pieces(self.feed.text_format, scratch, pending.drop("feed", "interrupted"), minutes)
         accepted = F.col("state") == LOADED
-        files_loaded, files_refused, records = entries.agg(
-            F.count_if(accepted), F.count_if(~accepted), F.sum(F.when(accepted, F.col("records")))
-        ).first()
+        totals = F.count(F.when(accepted, 1)), F.sum(F.when(accepted, F.col("records")).otherwise(0)), F.sum("records")
+        entries, (files_loaded, records, read) = scratch.save_with_totals(self._log_entries(pieces), *totals)
+        report = LoadReport(files_loaded, files_refused=count - files_loaded, rows_refused=read - records)
         if not records:
-            return WrittenBatch(entries, LoadReport(files_loaded, files_refused))
+            return WrittenBatch(entries, report)
 
-        self.load_log.append(entries.where(accepted).withColumn("state", F.lit(STARTED)))
-        resumed = entries if any(file.interrupted for file in batch.entries) else None
-        rows = self.feed.parse(pieces)
-        quarantined = 0
+        self.load_log.append(entries.where(accepted).withColumn("state", F.lit(STARTED)), as_computed)
+        resumed = entries.where(accepted) if interrupted else None
+        rows, (set_aside_earlier, quarantined) = self.feed.parse(pieces), (0, 0)
         if self.quarantine is not None and "reason" in rows.columns:
+            rows = scratch.save(rows)
             malformed = rows.where(F.col("reason").isNotNull()).select(*_QUARANTINE_COLUMNS)
-            quarantined = _append_missing(self.quarantine, malformed, resumed)
+            set_aside_earlier, quarantined = _append_missing(self.quarantine, malformed, resumed)
             rows = rows.where(F.col("reason").isNull())
-        loaded = _append_missing(self.bronze, rows.drop("reason", "raw_line"), resumed)
-        if resumed is None:
-            require_balance(records, loaded=loaded, quarantined=quarantined)
-        return WrittenBatch(entries, LoadReport(files_loaded, files_refused, loaded, quarantined))
+        loaded_earlier, loaded = _append_missing(self.bronze, rows.drop("reason", "raw_line"), resumed)
+        require_balance(records, loaded=loaded_earlier + loaded, quarantined=set_aside_earlier + quarantined)
+        return WrittenBatch(entries, replace(report, rows_loaded=loaded, rows_quarantined=quarantined))
 
     def confirm(self, written: WrittenBatch) -> LoadReport:
         """Log the batch's files as loaded or refused, so that no later run reads them."""
-        self.load_log.append(written.log_entries)
+        if written.log_entries is not None:
+            self.load_log.append(written.log_entries, as_computed)
         return written.report
 
+    def _pending(self, listing: DataFrame | None) -> DataFrame:
+        """The files still to load. Those that an earlier run started on are marked ``interrupted``.
+
+        A refused file is looked at again only if it was delivered anew or another feed reads it.
+        """
+        listed = (self.landing.listing() if listing is None else listing).withColumn("feed", F.lit(self.feed.name))
+        if not self.load_log.exists():
+            return listed.withColumn("interrupted", F.lit(False))
+        entries, state = self.load_log.read().where(F.col("file_format") == self.feed.file_format), F.col("state")
+        attempts = entries.where(state == STARTED).groupBy("file_name").agg(F.min(F.struct("landed_at", "file_id")))
+        as_first_seen = {name: F.coalesce(F.col("attempt")[name], name) for name in ("landed_at", "file_id")}
+        return (
+            listed.join(entries.where(state == LOADED), "file_name", "anti")
+            .join(entries.where(state == REFUSED), list(_DELIVERY_KEY), "anti")
+            .join(attempts.toDF("file_name", "attempt"), "file_name", "left")
+            .withColumns({**as_first_seen, "interrupted": F.col("attempt").isNotNull()})
+            .drop("attempt")
+        )
+
     def _log_entries(self, pieces: DataFrame) -> DataFrame:
         verdicts = self.feed.inspect(pieces).withColumn("feed", F.lit(self.feed.name))
         return verdicts.select(
             *_DELIVERY_KEY,
+            "file_id",
+            F.lit(self.feed.file_format).alias("file_format"),
             F.when(F.col("accepted"), LOADED).otherwise(REFUSED).alias("state"),
             "status",
             "missing_required",
@@ -154,14 +159,38 @@ class BronzeLoader:
         )
 
 
-def _append_missing(table: Table, rows: DataFrame, resumed_files: DataFrame | None) -> int:
-    """Append ``rows``, without those that an interrupted load of ``resumed_files`` already stored."""
-    if resumed_files is not None and table.exists():
-        table.register()
-        earliest = resumed_files.agg(F.min("landed_at")).first()[0]
-        stored = table.read().where(F.col("ingestion_timestamp") >= moment(earliest))
-        rows = rows.join(stored, list(ORIGIN_COLUMNS), "anti").select(*rows.columns)
-    return table.append(rows)
+def load_log(bronze: Table) -> Table:
+    return bronze.companion("loads")
+
+
+def malformed_lines(bronze: Table) -> Table:
+    return bronze.companion("quarantine")
+
+
+def loaded_files(bronze: Table) -> DataFrame:
+    """The log entries of the files that are in bronze, each with the ``run_time`` of its load."""
+    return load_log(bronze).read().where(F.col("state") == LOADED)
+
+
+def rows_from(table: Table, log_entries: DataFrame) -> DataFrame:
+    """The stored rows that came from the files of some log entries. Older data files are skipped."""
+    earliest = log_entries.agg(F.min("landed_at")).first()[0] or datetime.max
+    recent = table.read().where(F.col("ingestion_timestamp") >= moment(earliest))
+    names = log_entries.select("file_format", "file_name").toDF(*FILE_KEY)
+    return recent.join(names, list(FILE_KEY), "semi").select(*recent.columns)
+
+
+def _append_missing(table: Table, rows: DataFrame, resumed_files: DataFrame | None) -> tuple[int, int]:
+    """Append the ``rows`` that an interrupted load of ``resumed_files`` did not store.
+
+    Returns how many rows of those files were there already, and how many were added.
+    """
+    table.recover()
+    if resumed_files is None or not table.exists():
+        return 0, table.append(rows)
+    table.register()
+    stored = rows_from(table, resumed_files)
+    return stored.count(), table.append(rows.join(stored, list(ORIGIN_COLUMNS), "anti").select(*rows.columns))
 
 
 def ingest_csv(
@@ -180,7 +209,7 @@ def ingest_csv(
     ``require_rows`` is off.
     """
     bronze = Table(spark, table_name, table_path, BY_HOSPITAL)
-    set_aside = bronze.companion("quarantine") if quarantine else None
+    set_aside = malformed_lines(bronze) if quarantine else None
     loader = BronzeLoader(LandingFolder(spark, landing_folder), CsvFeed(match_by_name), bronze, set_aside)
     return loader.run(require_rows)
 

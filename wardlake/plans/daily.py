@@ -16,6 +16,7 @@ from wardlake.operators.literals import one_row
 from wardlake.plans.bronze import BronzeLoader
 from wardlake.plans.gold import publish_gold
 from wardlake.plans.silver import build_silver
+from wardlake.privacy.leaks import silver_policy
 from wardlake.sources.csv_feed import CsvFeed
 from wardlake.sources.landing import LandingFolder
 from wardlake.storage.lake import Lake
@@ -37,13 +38,14 @@ def run_daily(
     run_time: datetime,
     prefix: str = "",
     stop_after: str = STAGES[-1],
-    month_folders: bool = False,
+    **settings,
 ) -> dict[str, int]:
     """Run the unfinished stages up to ``stop_after``. Returns the rows written to each table.
 
-    A day without new files is not an error, unless bronze has never received a row.
+    A day without new files is not an error, unless bronze has never received a row. Any further
+    ``settings`` are those of a ``Lake``.
     """
-    lake = Lake(spark, storage_root, prefix, month_folders)
+    lake = Lake(spark, storage_root, prefix, **settings)
     bronze, silver = lake.bronze, lake.silver
 
     def load_bronze() -> dict[str, int]:
@@ -52,7 +54,8 @@ def run_daily(
 
     def rebuild_silver() -> dict[str, int]:
         bronze.register()
-        report = build_silver(spark, bronze.name, silver.path, silver.name, run_time, partitioning=silver.partitioning)
+        policy = silver_policy(lake)
+        report = build_silver(spark, bronze.name, silver.path, silver.name, run_time, policy, silver.partitioning)
         return {"silver": report.silver_rows}
 
     def rebuild_gold() -> dict[str, int]:

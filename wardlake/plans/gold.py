@@ -17,6 +17,7 @@ from wardlake.operators.joins import join_null_safe
 from wardlake.operators.literals import one_row
 from wardlake.operators.stays import clean
 from wardlake.plans.silver import apply_changes, find_changes
+from wardlake.privacy.leaks import silver_policy
 from wardlake.schema import HOSPITAL_DEPARTMENT
 from wardlake.storage.changes import replace_rows, synchronize
 from wardlake.storage.lake import BY_DEPARTMENT, BY_HOSPITAL, UNPARTITIONED, Lake
@@ -35,12 +36,13 @@ class Indicator:
     """A gold table: how it is computed from stays, and how it is laid out for dashboard filters.
 
     One filter column picks the folder and the others order the rows, so that Parquet's statistics
-    let a reader skip the rest.
+    let a reader skip the rest. A row depends only on the stays that agree with it in ``scope``.
     """
 
     name: str
     compute: Callable[[DataFrame], DataFrame]
     key: tuple[str, ...]
+    scope: tuple[str, ...]
     partitioning: Partitioning
     sorted_by: tuple[str, ...]
     stays_column: str
@@ -58,6 +60,7 @@ ADMISSION_TRENDS = Indicator(
     name="admission_trends",
     compute=monthly_admission_trends,
     key=TREND_KEY,
+    scope=HOSPITAL_DEPARTMENT,
     partitioning=BY_HOSPITAL,
     sorted_by=("department",),
     stays_column="total_admissions",
@@ -66,6 +69,7 @@ READMISSION_RATES = Indicator(
     name="readmission_rates",
     compute=readmission_rates,
     key=HOSPITAL_DEPARTMENT,
+    scope=HOSPITAL_DEPARTMENT,
     partitioning=UNPARTITIONED,
     sorted_by=HOSPITAL_DEPARTMENT,
     stays_column="total_patients",
@@ -75,6 +79,7 @@ TREATMENT_OUTCOMES = Indicator(
     name="treatment_outcomes",
     compute=treatment_outcomes,
     key=DIAGNOSIS_GROUP,
+    scope=DIAGNOSIS_GROUP,
     partitioning=BY_DEPARTMENT,
     sorted_by=("diagnosis_code", "diagnosis_desc"),
     stays_column="total_cases",
@@ -114,24 +119,62 @@ def publish_gold(
     return counts
 
 
-def merge_and_refresh_trends(
-    silver: Table, trends: Table, batch: DataFrame, run_time: datetime | None = None
-) -> None:
-    """Merge a bronze batch into silver and recompute only the hospital departments that it touches.
+def refresh_gold(
+    lake: Lake,
+    stays: DataFrame,
+    changed: DataFrame,
+    run_time: datetime | None = None,
+    indicators: Sequence[Indicator] = INDICATORS,
+) -> int:
+    """Recompute from ``stays`` the gold rows that the ``changed`` ones count or counted in. Returns how many.
+
+    Rows that come out as before keep their time stamp, and emptied ones are deleted. A table that
+    was never published is built in full. All are derived from one scan of the departments concerned.
+    """
+    stamp, recomputed = gold_stamp(run_time), 0
+    published = [indicator for indicator in indicators if indicator.table_in(lake).exists()]
+    with Scratch(lake.spark) as scratch:
+        groups = scratch.save(changed.select(*HOSPITAL_DEPARTMENT, "diagnosis_code", "diagnosis_desc").distinct())
+        if len(published) == len(indicators):
+            stays = stays.join(groups.select("department").distinct(), "department", "semi")
+        tallies = scratch.save(condense_by_month(stays))
+        for indicator in indicators:
+            table = indicator.table_in(lake)
+            if indicator in published:
+                scope = groups.select(*indicator.scope).distinct()
+                wanted = indicator.compute(join_null_safe(tallies, scope, indicator.scope, "semi"))
+                wanted, (count,) = scratch.save_with_totals(wanted, F.count("*"))
+                synchronize(table, scope, wanted, indicator.key, stamp, sorted_on(*indicator.sorted_by))
+            else:
+                count = table.overwrite(indicator.compute(tallies).withColumns(stamp), sorted_on(*indicator.sorted_by))
+            recomputed += count
+    return recomputed
+
+
+@dataclass(frozen=True)
+class MergeReport:
+    stays_changed: int
+    gold_rows: int
+
+
+def merge_and_refresh(
+    lake: Lake, batch: DataFrame, run_time: datetime | None = None, indicators: Sequence[Indicator] = INDICATORS
+) -> MergeReport:
+    """Merge a bronze batch into silver and bring gold up to date; the result equals a rebuild of both.
 
-    A corrected stay touches the department it leaves as well as the one it joins. Gold is written
+    A corrected stay touches the groups it leaves as well as those it joins. Gold is written
     first: if the job stops in between, the rerun still finds the same changes pending in silver.
     """
-    with Scratch(silver.spark) as scratch:
-        changes = find_changes(silver, clean(batch, run_time=run_time), scratch)
-        if not changes:
-            return
-        joined, left = (rows.select(*HOSPITAL_DEPARTMENT) for rows in (changes.stays, changes.replaced))
-        touched = scratch.save(joined.union(left).distinct())
-        stays = changes.applied_to(silver.read_near(touched))
-        wanted = monthly_admission_trends(join_null_safe(stays, touched, HOSPITAL_DEPARTMENT, "semi"))
-        synchronize(trends, touched, wanted, TREND_KEY, gold_stamp(run_time))
+    silver = lake.silver
+    with Scratch(lake.spark) as scratch:
+        changes = find_changes(silver, clean(batch, silver_policy(lake), run_time), scratch)
+        if not changes and silver.exists() and all(indicator.table_in(lake).exists() for indicator in indicators):
+            return MergeReport(0, 0)
+        stays = changes.applied_to(silver.read()) if silver.exists() else changes.stays
+        changed = changes.stays.unionByName(changes.replaced, allowMissingColumns=True)
+        gold_rows = refresh_gold(lake, stays, changed, run_time, indicators)
         apply_changes(silver, changes)
+    return MergeReport(changes.inserted + changes.updated, gold_rows)
 
 
 def backfill_hospital(

@@ -3,7 +3,8 @@
 Every query returns what its job stored. Production runs call the jobs with their own paths.
 """
 
-from contextlib import suppress
+from contextlib import nullcontext, suppress
+from dataclasses import replace
 from datetime import datetime, timedelta
 from functools import reduce
 
@@ -12,12 +13,15 @@ from pyspark.sql import functions as F
 
 from wardlake.errors import EmptySourceError
 from wardlake.functions.dates import moment, utc_now
+from wardlake.operators.joins import look_up
 from wardlake.operators.stays import clean
-from wardlake.plans import gold
+from wardlake.plans import gold, star
+from wardlake.plans.audited import rejected_records, run_audited
 from wardlake.plans.bronze import BronzeLoader, ingest_csv, ingest_hl7
 from wardlake.plans.daily import run_daily
 from wardlake.plans.silver import build_silver, merge_batch
 from wardlake.plans.visits import VISIT_COLUMNS, apply_visit_events
+from wardlake.privacy.leaks import silver_policy
 from wardlake.schema import (
     BRONZE_COLUMNS,
     LINEAGE_COLUMNS,
@@ -29,7 +33,7 @@ from wardlake.schema import (
 )
 from wardlake.sources.archive import land_files, restore_landing
 from wardlake.sources.csv_feed import CsvFeed
-from wardlake.sources.datasets import lake_for, read_bronze, read_dataset, register_dataset
+from wardlake.sources.datasets import read_bronze, read_dataset, register_dataset
 from wardlake.sources.hl7_feed import MESSAGE_COLUMNS, Hl7Feed, archived_pieces
 from wardlake.storage.lake import Lake
 from wardlake.storage.scratch import Scratch
@@ -39,7 +43,11 @@ SECOND_DELIVERY = datetime(2024, 10, 1)
 # How each gold table's measures are named when the three are shown as one report.
 _REPORT_NAMES = {
     "admission_trends": {"avg_length_of_stay": "avg_days", "mom_growth_pct": "pct"},
-    "readmission_rates": {"readmission_rate_pct": "pct", "risk_category": "category"},
+    "readmission_rates": {
+        "readmitted_patients": "readmissions",
+        "readmission_rate_pct": "pct",
+        "risk_category": "category",
+    },
     "treatment_outcomes": {"avg_los_days": "avg_days", "outcome_score": "pct", "outcome_category": "category"},
 }
 
@@ -76,8 +84,7 @@ def bronze_ingest_restart(spark: SparkSession, data_dir: str, cutoff: datetime =
 
     land_files(second, loader.landing.path)
     with Scratch(spark) as scratch:
-        for unconfirmed in loader.pending_batches():
-            loader.write_rows(unconfirmed, scratch)
+        loader.write_rows(scratch)
     # The next run recovers, and the one after it finds nothing to do.
     loader.run()
     loader.run()
@@ -103,9 +110,9 @@ def silver_from_both_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
     return lake.silver.read().select(*STAY_COLUMNS, "feed")
 
 
-def silver_upsert_increment(spark: SparkSession, data_dir: str) -> DataFrame:
+def silver_upsert_increment(spark: SparkSession, data_dir: str, month_folders: bool = False) -> DataFrame:
     """Merge the next bronze batch into silver, and say for each stay what the merge did to it."""
-    silver = _with_silver(lake_for(spark, data_dir), data_dir).silver
+    silver = _with_silver(Lake.temporary(spark, month_folders), data_dir).silver
     changes = merge_batch(silver, read_dataset(spark, data_dir, "patient_increment"), Scratch(spark))
     merged = silver.read().join(changes.rows.select(*STAY_KEY, "action"), list(STAY_KEY), "left")
     return merged.select(*STAY_COLUMNS, F.coalesce("action", F.lit("unchanged")).alias("action"))
@@ -131,14 +138,46 @@ def gold_publish_all(spark: SparkSession, data_dir: str) -> DataFrame:
     return _gold_totals(_with_gold(Lake.temporary(spark), data_dir, *gold.INDICATORS))
 
 
-def gold_refresh_increment(spark: SparkSession, data_dir: str) -> DataFrame:
+def gold_refresh_increment(spark: SparkSession, data_dir: str, month_folders: bool = False) -> DataFrame:
     """Bring the published admission trends up to date with the next batch, without a rebuild."""
-    lake = _with_gold(lake_for(spark, data_dir), data_dir, gold.ADMISSION_TRENDS)
+    lake = _with_gold(Lake.temporary(spark, month_folders), data_dir, gold.ADMISSION_TRENDS)
     batch = read_dataset(spark, data_dir, "patient_increment")
-    gold.merge_and_refresh_trends(lake.silver, gold.ADMISSION_TRENDS.table_in(lake), batch)
+    gold.merge_and_refresh(lake, batch, indicators=[gold.ADMISSION_TRENDS])
     return _published(lake, gold.ADMISSION_TRENDS)
 
 
+def gold_refresh_all(spark: SparkSession, data_dir: str, month_folders: bool = False) -> DataFrame:
+    """Bring all three gold tables up to date with the next batch, without a rebuild."""
+    lake = _with_gold(Lake.temporary(spark, month_folders), data_dir, *gold.INDICATORS)
+    gold.merge_and_refresh(lake, read_dataset(spark, data_dir, "patient_increment"))
+    return _gold_report(lake, "readmissions", "unique_diagnoses", "prev_month_admissions")
+
+
+def publish_redacted_layers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish silver and gold with notes redacted and the doctor hidden, and show each stay's outcome group."""
+    lake = _with_gold(replace(Lake.temporary(spark), redacted=True), data_dir, *gold.INDICATORS)
+    group = F.struct(*gold.TREATMENT_OUTCOMES.key).alias("group")
+    outcomes = _published(lake, gold.TREATMENT_OUTCOMES).select(group, "total_cases", "outcome_score")
+    return look_up(lake.silver.read().select("*", group), outcomes, "group", spread_by=STAY_KEY).select(
+        *STAY_KEY,
+        *("first_name", "last_name", "date_of_birth", "contact_number", "email", "attending_doctor"),
+        *("hospital_id", "department", "diagnosis_code", "diagnosis_desc", "readmission_flag"),
+        *("total_cases", "outcome_score"),
+    )
+
+
+def gold_star_schema(spark: SparkSession, data_dir: str, month_folders: bool = False) -> DataFrame:
+    """Publish stays as facts and dimensions, load the next batch, and show each fact with its members."""
+    lake = _with_silver(Lake.temporary(spark, month_folders), data_dir)
+    lists = [read_dataset(spark, data_dir, name) for name in ("hospitals", "diagnosis_codes")]
+    star.load_star(lake, lake.silver.read(), *lists)
+    with Scratch(spark) as scratch:
+        changes = merge_batch(lake.silver, read_dataset(spark, data_dir, "patient_increment"), scratch)
+        star.load_star(lake, changes.stays, *lists)
+    members = ("hospital_id", "hospital_name", "region", "department", "diagnosis_code", "description")
+    return star.read_star(lake).select(*star.KEYS, "patient_id", *star.MEASURES, *members)
+
+
 def gold_backfill_hospital(
     spark: SparkSession, data_dir: str, hospital_id: str = "H007", published_at: datetime = datetime(2024, 7, 1)
 ) -> DataFrame:
@@ -156,14 +195,24 @@ def daily_run_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the daily workflow from landed CSV files, and show the three gold tables as one report."""
     lake = Lake.temporary(spark)
     run_daily(spark, restore_landing(lake, data_dir, "csv_files").path, lake.root, utc_now(), lake.prefix)
-    tables = [
-        _published(lake, indicator)
-        .withColumnsRenamed({indicator.stays_column: "stays", **_REPORT_NAMES[indicator.name]})
-        .withColumn("table_name", F.lit(indicator.name))
-        for indicator in gold.INDICATORS
+    return _gold_report(lake)
+
+
+def daily_run_audited(spark: SparkSession, data_dir: str, cutoff: datetime = SECOND_DELIVERY) -> DataFrame:
+    """Run the audited workflow over both feeds on two days, and show gold beside each layer's row counts."""
+    lake, archives = Lake.temporary(spark), ("csv_files", "hl7_files")
+    deliveries = zip(*(_deliveries(read_dataset(spark, data_dir, name), cutoff) for name in archives))
+    for day, delivered in enumerate(deliveries):
+        folders = [land_files(files, lake.folder("landing", name)).path for name, files in zip(archives, delivered)]
+        # If nothing usable landed before the cutoff, the second run is simply the first to load.
+        with suppress(EmptySourceError) if day == 0 else nullcontext():
+            run_audited(spark, *folders, lake.root, cutoff + timedelta(days=day), lake.prefix)
+    layers = {"bronze": lake.bronze, "quarantine": rejected_records(lake), "silver": lake.silver}
+    counts = [
+        table.read().groupBy("hospital_id").agg(F.lit(name).alias("table_name"), F.count("*").alias("stays"))
+        for name, table in layers.items()
     ]
-    groups = (*gold.TREND_KEY, "diagnosis_code", "diagnosis_desc")
-    return _stacked(tables).select("table_name", *groups, "stays", "avg_days", "pct", "category")
+    return _stacked([_gold_report(lake), *counts])
 
 
 def daily_run_resume(spark: SparkSession, data_dir: str, cutoff: datetime = SECOND_DELIVERY) -> DataFrame:
@@ -183,9 +232,11 @@ def daily_run_resume(spark: SparkSession, data_dir: str, cutoff: datetime = SECO
     return _stacked([*layers, _gold_totals(lake)]).select("table_name", "row_count", "stays")
 
 
-def hl7_apply_visit_events(spark: SparkSession, data_dir: str, cutoff: datetime = SECOND_DELIVERY) -> DataFrame:
+def hl7_apply_visit_events(
+    spark: SparkSession, data_dir: str, cutoff: datetime = SECOND_DELIVERY, month_folders: bool = False
+) -> DataFrame:
     """Keep each visit's current state from two successive batches of HL7 messages."""
-    lake = lake_for(spark, data_dir, "hl7_files")
+    lake = Lake.temporary(spark, month_folders)
     visits = lake.table("silver", "visits", lake.by_month("sent_at"))
     for delivery in _deliveries(read_dataset(spark, data_dir, "hl7_files"), cutoff):
         apply_visit_events(visits, Hl7Feed().parse(archived_pieces(delivery)))
@@ -199,7 +250,7 @@ def _deliveries(files: DataFrame, cutoff: datetime) -> tuple[DataFrame, DataFram
 
 def _with_silver(lake: Lake, data_dir: str) -> Lake:
     bronze_name, silver = register_dataset(lake, data_dir, "patient_raw"), lake.silver
-    build_silver(lake.spark, bronze_name, silver.path, silver.name, partitioning=silver.partitioning)
+    build_silver(lake.spark, bronze_name, silver.path, silver.name, None, silver_policy(lake), silver.partitioning)
     return lake
 
 
@@ -218,6 +269,17 @@ def _published(lake: Lake, indicator: gold.Indicator) -> DataFrame:
     return stored.select(*indicator.key, *stored.drop(*indicator.key, "gold_timestamp").columns)
 
 
+def _gold_report(lake: Lake, *more_measures: str) -> DataFrame:
+    tables = [
+        _published(lake, indicator)
+        .withColumnsRenamed({indicator.stays_column: "stays", **_REPORT_NAMES[indicator.name]})
+        .withColumn("table_name", F.lit(indicator.name))
+        for indicator in gold.INDICATORS
+    ]
+    groups = (*gold.TREND_KEY, "diagnosis_code", "diagnosis_desc")
+    return _stacked(tables).select("table_name", *groups, "stays", "avg_days", "pct", "category", *more_measures)
+
+
 def _totals(name: str, rows: DataFrame, **sums: Column) -> DataFrame:
     named = (total.alias(column) for column, total in sums.items())
     return rows.agg(F.lit(name).alias("table_name"), F.count("*").alias("row_count"), *named)

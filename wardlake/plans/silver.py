@@ -21,6 +21,8 @@ log = logging.getLogger(__name__)
 
 INSERTED, UPDATED = "inserted", "updated"
 
+_COUNTED_BY = (*HOSPITAL_DEPARTMENT, "diagnosis_code", "diagnosis_desc", "readmission_flag")
+
 
 @dataclass(frozen=True)
 class SilverReport:
@@ -51,7 +53,7 @@ class StayChanges:
     """What a batch changes in a table of stays.
 
     ``rows`` are the incoming stays that win, with their ``action`` and, in the struct ``replaced``,
-    the hospital, department and flag under which the stay was counted before.
+    the hospital, department, diagnosis and flag under which the stay was counted before.
     """
 
     rows: DataFrame
@@ -77,6 +79,7 @@ class StayChanges:
 
 def find_changes(table: Table, incoming: DataFrame, scratch: Scratch) -> StayChanges:
     """Compare cleaned stays with the stored ones. Stale and replayed records change nothing."""
+    table.recover()
     candidates = incoming.withColumn("is_stored", F.lit(False))
     if table.exists():
         candidates = scratch.save(candidates)
@@ -84,7 +87,7 @@ def find_changes(table: Table, incoming: DataFrame, scratch: Scratch) -> StayCha
         candidates = candidates.unionByName(rivals, allowMissingColumns=True)
 
     best_first = Window.partitionBy(*STAY_KEY).orderBy(*map(F.desc, recency(candidates)))
-    runner_up = F.lead(F.struct(*HOSPITAL_DEPARTMENT, "readmission_flag")).over(best_first)
+    runner_up = F.lead(F.struct(*(name for name in _COUNTED_BY if name in incoming.columns))).over(best_first)
     winners = scratch.save(
         candidates.withColumns({"place": F.row_number().over(best_first), "replaced": runner_up})
         .where((F.col("place") == 1) & ~F.col("is_stored"))
@@ -98,7 +101,7 @@ def find_changes(table: Table, incoming: DataFrame, scratch: Scratch) -> StayCha
 def apply_changes(table: Table, changes: StayChanges) -> None:
     """Store the changed stays. One that moved to another department leaves its old partition."""
     if changes or not table.exists():
-        replace_rows(table, changes.stays.select(*STAY_KEY), changes.stays, matched=changes.replaced)
+        replace_rows(table, changes.replaced.select(*STAY_KEY), changes.stays, matched=changes.replaced)
     log.info("%s: %d stays inserted, %d updated", table.name, changes.inserted, changes.updated)
 
 

@@ -39,6 +39,7 @@ def visit_messages(messages: DataFrame) -> DataFrame:
 def apply_visit_events(visits: Table, messages: DataFrame) -> None:
     """Apply a batch of parsed messages as inserts, updates and deletes. Repeating it is harmless."""
     cancellations = visits.companion("cancellations")
+    visits.recover()
     order = ["sent_at", *_TIE_BREAKERS]
     is_cancel = F.col("event_type").eqNullSafe(CANCEL)
     incoming = (

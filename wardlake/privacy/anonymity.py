@@ -49,8 +49,9 @@ def generalize(stays: DataFrame, hospitals: DataFrame, scratch: Scratch, k: int
     """Every stay without its id, described so that at least ``k`` patients share the description.
 
     A stay keeps the finest of the ``GENERALIZATIONS`` that allows this, numbered from 0 in
-    ``generalization``. The few that fit none show no description at all, so no stay is lost. Only
-    the rare classes are joined back, and only their stays go on to the next pass.
+    ``generalization``. The few that fit none show no description at all, so no stay is lost. If they
+    are too few to hide each other, the smallest of the coarsest classes joins them whole, which harms
+    no other class. Only the rare classes are joined back, and only their stays go on to the next pass.
     """
     finest = GENERALIZATIONS[0]
     derived = {
@@ -67,7 +68,21 @@ def generalize(stays: DataFrame, hospitals: DataFrame, scratch: Scratch, k: int
         rare = scratch.save(sizes.where(F.col("patients") < k).select(*shown))
         placed.append(join_null_safe(remaining, rare, shown, "anti").select(*shown, *STUDIED_COLUMNS))
         remaining = scratch.save(join_null_safe(remaining, rare, shown, "semi"))
-    placed.append(remaining.select(*STUDIED_COLUMNS))
+    leftover = remaining.select(*STUDIED_COLUMNS)
+    if 0 < remaining.select("patient_id").distinct().count() < k:
+        leftover = leftover.union(_give_up_one_class(placed, scratch))
+    placed.append(leftover)
 
     numbered = (rows.withColumn("generalization", F.lit(number)) for number, rows in enumerate(placed))
     return reduce(lambda finer, coarser: finer.unionByName(coarser, allowMissingColumns=True), numbered)
+
+
+def _give_up_one_class(placed: list[DataFrame], scratch: Scratch) -> DataFrame:
+    """Take the class with the fewest stays out of the last filled level of ``placed``, and return its stays."""
+    for level, shown in reversed(list(enumerate(GENERALIZATIONS))):
+        rows = placed[level]
+        smallest = scratch.save(rows.groupBy(*shown).count().orderBy("count", *shown).limit(1))
+        if not smallest.isEmpty():
+            placed[level] = join_null_safe(rows, smallest, shown, "anti")
+            return join_null_safe(rows, smallest, shown, "semi").select(*STUDIED_COLUMNS)
+    raise ValueError("there are too few patients for any class to be released")

@@ -2,10 +2,10 @@
 
 Three kinds of evidence are used, in this order:
 
-1. shape: emails, links, phone numbers, record numbers and dates, and capitalised words next to a
-   title or a word for a relative;
-2. the network's own directory: any word that is part of some patient's or doctor's name, unless
-   the notes show it to be an everyday word as well;
+1. shape: emails, links, addresses, phone numbers, record numbers and dates, runs of capitalised
+   words, and words next to a title or a word for a relative;
+2. the network's own directory: any word that is part of some patient's or doctor's name. Only a
+   fixed list of everyday words is spared, in lower case, so more data never means less masking;
 3. the row's own name, phone and email, however they are written.
 """
 
@@ -13,26 +13,50 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardlake.functions.text import plain_letters
+from wardlake.operators.joins import look_up
 from wardlake.privacy.leaks import replace_mentions
+from wardlake.schema import STAY_KEY
 from wardlake.storage.scratch import Scratch
 
-NAME, PHONE, EMAIL, LINK, NUMBER, DATE = TAGS = ("[NAME]", "[PHONE]", "[EMAIL]", "[LINK]", "[ID]", "[DATE]")
+TAGS = ("[NAME]", "[PHONE]", "[EMAIL]", "[LINK]", "[ADDRESS]", "[ID]", "[DATE]")
+NAME, PHONE, EMAIL, LINK, ADDRESS, NUMBER, DATE = TAGS
 
 # Words after which a capitalised word is taken for a person's name.
 TITLES = ("dr", "doctor", "prof", "mr", "mrs", "ms", "miss", "mx", "nurse")
 RELATIVES = (
     *("wife", "husband", "partner", "spouse", "mother", "father", "daughter", "son"),
     *("sister", "brother", "aunt", "uncle", "niece", "nephew", "friend", "neighbour", "neighbor", "carer"),
+    *("kin", "guardian"),
 )
 
-# A word is everyday wording if at least this many different notes, and most that use it, do so
-# in lower case or as their first word.
-EVERYDAY_NOTES = 3
+# Names that are also everyday words, and clinical terms in which they are no name even at the start of a note.
+EVERYDAY_WORDS = (
+    *("bell", "black", "blood", "brown", "day", "early", "fair", "good", "gray", "green", "grey", "hand", "head"),
+    *("hope", "june", "light", "little", "long", "low", "march", "mark", "may", "noon", "rash", "read", "rose"),
+    *("sharp", "short", "small", "strong", "walker", "ward", "weeks", "well", "white", "will", "young"),
+)
+CLINICAL_TERMS = (
+    *("long bone", "long qt", "long term", "low back", "low grade", "short term", "small bowel", "small cell"),
+    *("white blood", "white cell", "white matter"),
+)
+
+# Words that a sender may capitalise in a diagnosis, and endings of medical terms. They start or continue no name.
+CLINICAL_WORDS = (
+    *("acute", "atrial", "cell", "chronic", "diabetes", "diffuse", "disease", "disorder", "failure", "focal"),
+    *("fracture", "heart", "infarction", "infection", "injury", "kidney", "latent", "left", "mild", "pain"),
+    *("patient", "primary", "recurrent", "right", "secondary", "severe", "side", "syndrome", "the", "type", "with"),
+)
+CLINICAL_ENDINGS = ("algia", "cinoma", "ectomy", "emia", "itis", "lation", "osis", "pathy", "phoma", "rexia", "umonia")
+
+STREET_WORDS = ("street", "st", "road", "rd", "avenue", "ave", "lane", "drive", "boulevard", "court", "place", "way")
 
 _WORD = r"[\p{L}\p{M}]++"
 _WORD_EDGE = r"(?<=[\p{L}\p{M}])(?![\p{L}\p{M}])|(?<![\p{L}\p{M}])(?=[\p{L}\p{M}])"
 _CAPITALISED = r"\p{Lu}[\p{L}\p{M}'’-]*+"
-_PERSON = rf"{_CAPITALISED}(?:\.? (?:(?:van|von|de|der|den|da|di|le|la) ){{0,2}}{_CAPITALISED}){{0,2}}"
+_PARTICLES = r"(?:(?:van|von|de|der|den|da|di|le|la) ){0,2}"
+_PERSON = rf"{_CAPITALISED}(?:\.? {_PARTICLES}{_CAPITALISED}){{0,2}}"
+_NO_NAME = rf"(?i:{'|'.join((*CLINICAL_WORDS, *TITLES))}|\p{{L}}+(?:{'|'.join(CLINICAL_ENDINGS)}))\b"
+_NAME_PART = rf"(?=\p{{Lu}}[\p{{Ll}}'’])(?!{_NO_NAME}){_CAPITALISED}"
 _MONTH = (
     r"(?i:jan(?:uary)?|feb(?:ruary)?|mar(?:ch)?|apr(?:il)?|(?-i:May|MAY)|june?|july?|aug(?:ust)?"
     r"|sep(?:t(?:ember)?)?|oct(?:ober)?|nov(?:ember)?|dec(?:ember)?)\b"
@@ -48,14 +72,24 @@ SHAPES = (
     (r"(?i)\b(?:https?://|www\.)[^\s;,]++", LINK),
     (r"(?U)(?<![\d./-])(?:\d{4}([-/.])\d\d?\1\d\d?|\d\d?([-/.])\d\d?\2(?:\d{4}|\d\d))(?![-/.]?\d)", DATE),
     (rf"\b{_DAY}(?: of | |-){_MONTH}(?:\.?,?[ -]{_YEAR})?|\b{_MONTH}\.? (?:{_DAY}(?:,? {_YEAR})?|{_YEAR})", DATE),
+    (rf"\b{_DAY}(?: of | |-)may,?[ -]{_YEAR}|\bmay (?:{_DAY},? )?{_YEAR}", DATE),
+    (r"\b(?:19|20)\d\d(?:0[1-9]|1[0-2])(?:0[1-9]|[12]\d|3[01])(?:\d{4}|\d{6})?\b", DATE),
+    (rf"(?<![\w./-])(?:(?:0?[1-9]|1[0-2])[/-]{_YEAR}|{_YEAR}-(?:0[1-9]|1[0-2])\b)(?![-/.]?\d)", DATE),
+    (
+        rf"\b\d{{1,5}}\p{{L}}? (?:{_CAPITALISED} ){{1,3}}(?i:{'|'.join(STREET_WORDS)})\b"
+        rf"(?:\.?,(?: {_CAPITALISED}){{1,3}}){{0,2}}(?:,? \d{{5}}(?:-\d{{4}})?\b)?",
+        ADDRESS,
+    ),
     (r"\b\p{L}{1,3}\d{6,}+\b|\b\d{3}-\d\d-\d{4}\b", NUMBER),
     (
         r"(?U)(?<![\w+])(?:\+\d(?:[ ().-]{0,2}\d){7,14}|(?:\(\d{2,5}\) ?|\d{2,5}[ .-])\d{3,4}[ .-]?\d{3,4}"
-        r"|\d{3}-\d{4}(?! ?(?:m?[gl]|units?)\b)|\d{9,}+)(?: ?(?i:ext\.?|x) ?\d{1,5})?(?!\d)",
+        r"|0\d(?:[ .-]\d\d){4}|\d{3}-\d{4}(?! ?(?:m?[gl]|units?)\b)|\d{9,}+)(?: ?(?i:ext\.?|x) ?\d{1,5})?(?!\d)",
         PHONE,
     ),
-    (rf"\b((?i:(?:{'|'.join(TITLES)})\.?|(?:{'|'.join(RELATIVES)}),?)) {_PERSON}", f"$1 {NAME}"),
+    (rf"\b((?i:(?:{'|'.join(TITLES)})\.?|(?:{'|'.join(RELATIVES)})[,:]?)) {_PERSON}", f"$1 {NAME}"),
+    (r"\b((?i:(?:dr|mrs|prof)\.?|m[rsx]\.)) \p{Ll}[\p{L}\p{M}'’-]*+", f"$1 {NAME}"),
     (rf"\b((?i:the)) {_PERSON}(?= (?i:family)\b)", f"$1 {NAME}"),
+    (rf"(?<![\p{{L}}\p{{M}}'’-]){_NAME_PART}(?: (?:\p{{Lu}}\.? )?{_PARTICLES}{_NAME_PART}){{1,5}}+", NAME),
     (rf"\b[OD]['’]{_CAPITALISED}(?<!(?i:clock))", NAME),
 )
 
@@ -80,29 +114,14 @@ def name_directory(records: DataFrame) -> DataFrame:
     return plain.where((F.length(word) > 1) & ~word.isin(not_names))
 
 
-def _names_in_notes(notes: DataFrame, directory: DataFrame, scratch: Scratch) -> DataFrame:
-    """Per ``note_id``, the directory words to mask in it, as they are written there.
-
-    An everyday word that is also a name, such as Long or May, is masked only where it is
-    capitalised inside a note.
-    """
-    words = F.posexplode(F.regexp_extract_all("masked", F.lit(_WORD), 0)).alias("position", "written")
-    written = F.col("written")
-    hits = scratch.save(
-        notes.select("note_id", words)
-        .select("note_id", written, ((F.col("position") == 0) | (written == F.lower(written))).alias("unmarked"))
-        .withColumn("word", plain_letters(written))
-        .join(directory, "word", "semi")
-        .distinct()
-    )
-    unmarked_uses = F.count_if("unmarked")
-    everyday = scratch.save(
-        hits.groupBy("word")
-        .agg(((unmarked_uses >= EVERYDAY_NOTES) & (unmarked_uses * 2 > F.count("*"))).alias("unmarked"))
-        .where("unmarked")
-    )
-    names = hits.join(everyday, ["word", "unmarked"], "anti")
-    return names.groupBy("note_id").agg(F.collect_set(written).alias("names"))
+def _names_in_notes(notes: DataFrame, directory: DataFrame) -> DataFrame:
+    """Per ``note_id``, the directory words to mask in it, as they are written there."""
+    without_terms = F.regexp_replace("masked", rf"(?i)\b(?:{'|'.join(CLINICAL_TERMS)})\b", "")
+    written = F.explode(F.array_distinct(F.regexp_extract_all(without_terms, F.lit(_WORD), 0))).alias("written")
+    words = notes.select("note_id", written).where(~F.col("written").isin(*EVERYDAY_WORDS))
+    listed = directory.withColumn("is_name", F.lit(True))
+    hits = look_up(words.withColumn("word", plain_letters("written")), listed, "word", spread_by=["note_id"])
+    return hits.groupBy("note_id").agg(F.collect_set(F.when(F.col("is_name"), F.col("written"))).alias("names"))
 
 
 def deidentify(records: DataFrame, scratch: Scratch, column: str = "diagnosis_desc") -> DataFrame:
@@ -118,14 +137,14 @@ def deidentify(records: DataFrame, scratch: Scratch, column: str = "diagnosis_de
         .distinct()
         .select(text, F.sha2(text, 256).alias("note_id"), mask_shapes(text).alias("masked"))
     )
-    names = _names_in_notes(notes, scratch.save(name_directory(records)), scratch)
+    names = _names_in_notes(notes, scratch.save(name_directory(records))).where(F.size("names") > 0)
     tagged = F.transform(
         F.split("masked", _WORD_EDGE), lambda part: F.when(F.array_contains("names", part), NAME).otherwise(part)
     )
     safe = F.when(F.col("names").isNull(), F.col("masked")).otherwise(F.array_join(tagged, "")).alias("safe")
     rewritten = scratch.save(notes.join(names, "note_id", "left").select(text, safe).where(F.col("safe") != text))
 
-    result = records.join(rewritten, column, "left").withColumn("safe", F.coalesce("safe", text))
+    result = look_up(records, rewritten, column, spread_by=STAY_KEY).withColumn("safe", F.coalesce("safe", text))
     for detail, tag in _OWN_DETAIL_TAGS.items():
         result = result.withColumn("safe", replace_mentions(F.col("safe"), F.col(detail), tag))
     masked = ~F.col("safe").eqNullSafe(text)

@@ -3,8 +3,11 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardlake.functions.masking import MASK_TEXT, pseudonym
+from wardlake.functions.masking import MASK_TEXT, Hash, MaskDigits, Policy, Redact, pseudonym
 from wardlake.operators.joins import join_null_safe
+from wardlake.operators.stays import SILVER_POLICY
+from wardlake.privacy.release import secret
+from wardlake.storage.lake import Lake
 from wardlake.storage.table import Table
 
 # Longer details first: an email address may contain the name, which would otherwise break it up.
@@ -14,6 +17,7 @@ FINDINGS = ("name_leaks", "phone_leaks", "email_leaks", "unmasked_digits")
 # Java looks behind by whole code points only if the pattern itself holds a letter beyond U+FFFF.
 _NO_LETTER_BEFORE = "(?<![\\p{L}\U00010400])"
 _NO_LETTER_AFTER = r"(?!\p{L})"
+_WORD_WITH_AT_SIGN = r"(?<![^\s;,])[^\s;,@]*+@[^\s;,]*+"
 
 
 def _as_whole_word(value: Column) -> Column:
@@ -42,6 +46,27 @@ def replace_mentions(text: Column, value: Column, replacement: str) -> Column:
     return F.when(_may_contain(text, value), replaced).otherwise(text)
 
 
+def redacted_note(note: Column) -> Column:
+    """A treatment for notes: the row's own details and anybody's email address are masked."""
+    without_own = F.aggregate(F.array(*OWN_DETAILS), note, lambda text, own: replace_mentions(text, own, MASK_TEXT))
+    return F.regexp_replace(without_own, _WORD_WITH_AT_SIGN, MASK_TEXT)
+
+
+# Leaves neither the patient nor the doctor readable beyond bronze.
+REDACTING_POLICY: Policy = {
+    **SILVER_POLICY,
+    "contact_number": MaskDigits(any_script=True),
+    "diagnosis_desc": redacted_note,
+    "attending_doctor": Redact(),
+}
+
+
+def silver_policy(lake: Lake) -> Policy:
+    """How a lake with these settings masks its silver table."""
+    policy = REDACTING_POLICY if lake.redacted else SILVER_POLICY
+    return {**policy, "patient_id": Hash(secret(lake.spark, lake.salt))} if lake.salt else policy
+
+
 def find_leaks(unmasked_stays: DataFrame) -> DataFrame:
     """Per stay, under its pseudonym, which kinds of leak it has; the leaked values are left out."""
     leaks = {name: mentions(F.col("diagnosis_desc"), F.col(name)) for name in OWN_DETAILS}

@@ -3,11 +3,12 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wardlake.identity.merges import write_survivors
 from wardlake.operators.joins import join_null_safe
 from wardlake.operators.stays import clean
-from wardlake.privacy import anonymity, free_text, leaks, release, removal
-from wardlake.schema import SOURCE_COLUMNS
-from wardlake.sources.datasets import lake_for, read_bronze, read_dataset, read_stays, read_unmasked_stays
+from wardlake.privacy import anonymity, free_text, leaks, release, removal, rotation
+from wardlake.schema import SOURCE_COLUMNS, STAY_COLUMNS
+from wardlake.sources.datasets import read_bronze, read_dataset, read_stays, read_unmasked_stays
 from wardlake.storage.lake import Lake
 from wardlake.storage.scratch import Scratch
 
@@ -64,15 +65,15 @@ def deidentify_free_text(spark: SparkSession, data_dir: str) -> DataFrame:
         "diagnosis_desc",
         "masked",
         tags(free_text.NAME).alias("names"),
-        tags(free_text.PHONE, free_text.EMAIL, free_text.LINK).alias("contacts"),
+        tags(free_text.PHONE, free_text.EMAIL, free_text.LINK, free_text.ADDRESS).alias("contacts"),
         tags(free_text.NUMBER).alias("identifiers"),
         tags(free_text.DATE).alias("dates"),
     )
 
 
-def remove_patients(spark: SparkSession, data_dir: str) -> DataFrame:
+def remove_patients(spark: SparkSession, data_dir: str, month_folders: bool = False) -> DataFrame:
     """Delete the patients who asked for it from stored bronze and silver, and prove it by counts."""
-    lake = lake_for(spark, data_dir)
+    lake = Lake.temporary(spark, month_folders)
     lake.bronze.append(read_bronze(spark, data_dir))
     lake.silver.overwrite(clean(lake.bronze.read()))
 
@@ -83,8 +84,24 @@ def remove_patients(spark: SparkSession, data_dir: str) -> DataFrame:
 
     before = Scratch(spark).save(stored_rows("rows_before"))
     requests = read_dataset(spark, data_dir, "removal_requests")
-    removal.erase_patients(requests, lake.bronze, lake.silver, lake.table("privacy", "removal_log"))
+    removal.erase_patients(requests, lake, lake.table("privacy", "removal_log"))
     rows_after = F.zeroifnull("rows_after")
     return join_null_safe(before, stored_rows("rows_after"), ["layer", "hospital_id"], "left").select(
         *before.columns, (F.col("rows_before") - rows_after).alias("rows_removed"), rows_after.alias("rows_after")
     )
+
+
+def rotate_pseudonyms(spark: SparkSession, data_dir: str, new_salt: str = "key-2:") -> DataFrame:
+    """Move stored silver and the id cross-reference to pseudonyms under a new salt, and show both."""
+    lake, notices = Lake.temporary(spark), read_dataset(spark, data_dir, "patient_merges")
+    survivors = lake.table("identity", "survivors")
+    lake.silver.overwrite(read_stays(spark, data_dir))
+    write_survivors(notices, survivors)
+
+    merged_ids = notices.select(F.explode(F.array("prior_patient_id", "surviving_patient_id")))
+    raw_ids = read_bronze(spark, data_dir).select("patient_id").union(merged_ids)
+    rotation.rotate({lake.silver: ["patient_id"], survivors: ["patient_id", "survivor_id"]}, raw_ids, "", new_salt)
+
+    stays = lake.silver.read().select(F.lit("silver").alias("table_name"), *STAY_COLUMNS)
+    cross_reference = survivors.read().withColumn("table_name", F.lit("cross_reference"))
+    return stays.drop("length_of_stay_days", "ingestion_timestamp").unionByName(cross_reference, allowMissingColumns=True)

@@ -1,5 +1,6 @@
 """Masking records for release outside the organisation."""
 
+import hmac
 from collections.abc import Sequence
 from dataclasses import replace
 
@@ -26,16 +27,22 @@ RELEASE_POLICY: Policy = {
 DATE_SHIFTING_POLICY: Policy = {**RELEASE_POLICY, "admission_date": ShiftDates(), "discharge_date": ShiftDates()}
 
 
-def _secret(spark: SparkSession, value: str) -> Column:
+def secret(spark: SparkSession, value: str) -> Column:
     """``value`` as data. A literal would be printed in query plans, and so in Spark's event log."""
     return spark.createDataFrame(pa.table({"value": [value]})).scalar()
 
 
-def mask_with_salt(rows: DataFrame, policy: Policy, salt: str) -> DataFrame:
-    """Apply ``policy`` with ``salt`` in every pseudonym and date shift, so that two releases cannot be joined."""
+def mask_with_salt(rows: DataFrame, policy: Policy, salt: str, release_name: str = "") -> DataFrame:
+    """Apply ``policy`` with ``salt`` in every pseudonym and date shift, so that two releases cannot be joined.
+
+    A release with shifted dates would give them away if it joined any other. It therefore gets a
+    salt of its own, derived from its name, even where one salt is used for several releases.
+    """
     if not salt:
         raise ValueError("a release needs a salt")
-    hidden = _secret(rows.sparkSession, salt)
+    if _shifts_dates(policy):
+        salt = hmac.new(salt.encode(), f"shifted:{release_name}".encode(), "sha256").hexdigest()
+    hidden = secret(rows.sparkSession, salt)
     salted = {name: replace(treat, salt=hidden) for name, treat in policy.items() if hasattr(treat, "salt")}
     return mask(rows, {**policy, **salted})
 
@@ -45,8 +52,12 @@ def publish_release(rows: DataFrame, release: Table, policy: Policy, salt: str)
 
     If the policy shifts dates, the rows are also mixed, because bronze's order follows the true ones.
     """
-    hides_dates = any(isinstance(treat, ShiftDates) for treat in policy.values())
-    return release.overwrite(mask_with_salt(rows, policy, salt), _mixed if hides_dates else as_computed)
+    masked = mask_with_salt(rows, policy, salt, release.name.rpartition(".")[2])
+    return release.overwrite(masked, _mixed if _shifts_dates(policy) else as_computed)
+
+
+def _shifts_dates(policy: Policy) -> bool:
+    return any(isinstance(treat, ShiftDates) for treat in policy.values())
 
 
 def _mixed(rows: DataFrame, folders: Sequence[str]) -> DataFrame:

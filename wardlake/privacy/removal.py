@@ -1,37 +1,43 @@
-"""Deleting the patients who asked for it from stored bronze and silver."""
+"""Deleting the patients who asked for it from all three layers of a lake."""
 
 from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wardlake.audit.retention import archived_records
 from wardlake.audit.rollback import withdrawn_records
 from wardlake.functions.dates import run_stamp
 from wardlake.functions.masking import Policy
 from wardlake.functions.text import null_if_empty, upper_trim
 from wardlake.operators.stays import SILVER_POLICY
+from wardlake.plans.audited import rejected_records
+from wardlake.plans.bronze import malformed_lines
+from wardlake.plans.gold import INDICATORS, refresh_gold
+from wardlake.plans.star import dimension_table, fact_table
+from wardlake.sources.feed import ORIGIN_COLUMNS
 from wardlake.storage.changes import delete_rows
+from wardlake.storage.lake import Lake
 from wardlake.storage.scratch import Scratch
 from wardlake.storage.table import Table
 
 
 def erase_patients(
-    requests: DataFrame,
-    bronze: Table,
-    silver: Table,
-    removal_log: Table,
-    run_time: datetime | None = None,
-    policy: Policy = SILVER_POLICY,
+    requests: DataFrame, lake: Lake, removal_log: Table, run_time: datetime | None = None, policy: Policy = SILVER_POLICY
 ) -> None:
     """Delete every record of the requested patients, whatever the case and padding of their ids.
 
-    Silver knows each spelling of an id under another pseudonym, and only bronze can tell which
-    spellings exist. So bronze is changed last, and a run that stops can simply be repeated. Records
-    that a rollback moved to ``<bronze>_withdrawn`` are deleted as well.
+    That covers bronze, the records and lines set aside beside it, silver, the star schema, and the
+    gold rows that counted them or quote their notes. Each layer is found from the one below, and
+    only bronze can tell which spellings of an id exist. So the layers are changed from the top
+    down, and a run that stops can simply be repeated.
 
     The log gets the rows found per ``request_id``, and no patient id. Where several requests name
     one patient, the rows count for the lowest, so that the log adds up to what was removed.
     """
+    bronze, silver = lake.bronze, lake.silver
+    for table in (bronze, silver):
+        table.recover()
     patient = null_if_empty(upper_trim("patient_id")).alias("patient")
     with Scratch(bronze.spark) as scratch:
         listed = scratch.save(requests.groupBy(patient).agg(F.min("request_id").alias("request_id")))
@@ -54,10 +60,32 @@ def erase_patients(
             .agg(*(F.zeroifnull(F.sum(name)).alias(name) for name in ("bronze_rows", "silver_rows")))
             .withColumn("run_time", run_stamp(run_time))
         )
+        _erase_from_gold(lake, pseudonyms.select("patient_id"), run_time, scratch)
         delete_rows(silver, pseudonyms.select("patient_id"))
         delete_rows(bronze, spellings.select("patient_id"))
 
-        withdrawn = withdrawn_records(bronze)
-        if withdrawn.exists():
-            found = withdrawn.read().select("patient_id", patient).join(listed, "patient", "semi")
-            delete_rows(withdrawn, scratch.save(found.select("patient_id").distinct()))
+        for table in _ready(withdrawn_records(bronze), archived_records(bronze), rejected_records(lake)):
+            found = table.read().select("patient_id", patient).distinct().join(listed, "patient", "semi")
+            delete_rows(table, scratch.save(found.select("patient_id")))
+        for table in _ready(malformed_lines(bronze)):
+            # In a malformed line, the id may stand in any field.
+            fields = table.read().select(*ORIGIN_COLUMNS, F.explode(F.split("raw_line", '[,"]')).alias("patient_id"))
+            found = fields.select(*ORIGIN_COLUMNS, patient).join(listed, "patient", "semi")
+            delete_rows(table, scratch.save(found.select(*ORIGIN_COLUMNS)))
+
+
+def _erase_from_gold(lake: Lake, pseudonyms: DataFrame, run_time: datetime | None, scratch: Scratch) -> None:
+    if published := [indicator for indicator in INDICATORS if indicator.table_in(lake).exists()]:
+        staying, leaving = (lake.silver.read().join(pseudonyms, "patient_id", how) for how in ("anti", "semi"))
+        refresh_gold(lake, staying, leaving, run_time, published)
+    for patients in _ready(dimension_table(lake, "patient")):
+        keys = scratch.save(patients.read().join(pseudonyms, "patient_id", "semi").select("patient_key"))
+        for table in _ready(fact_table(lake), patients):
+            delete_rows(table, keys)
+
+
+def _ready(*tables: Table) -> list[Table]:
+    """Those of the tables that exist, with any interrupted change finished."""
+    for table in tables:
+        table.recover()
+    return [table for table in tables if table.exists()]

@@ -32,6 +32,11 @@ def encounter_rules() -> dict[str, Column]:
     }
 
 
+def with_failed_rules(rows: DataFrame, rules: Rules) -> DataFrame:
+    """Add ``failed_rules``: the failed rules' names in alphabetical order, or the empty text."""
+    return rows.withColumn("failed_rules", names_where({name: rules[name] for name in sorted(rules)}))
+
+
 def rule_report(rows: DataFrame, rules: Rules, by: str = "hospital_id") -> DataFrame:
     """For each group and rule, the rows checked and failed. All rules are counted in one pass."""
     failures = (F.count_if(fails).alias(name) for name, fails in rules.items())
@@ -58,10 +63,10 @@ class SplitReport:
 def split_by_rules(rows: DataFrame, rules: Rules, accepted: Table, quarantine: Table) -> SplitReport:
     """Overwrite two tables, with the rows that pass every rule and with those that do not.
 
-    Quarantined rows stay whole and gain ``failed_rules``, the failed rules' names in alphabetical
-    order. The job fails if the two tables do not add up to the input.
+    Quarantined rows stay whole and gain ``failed_rules``. The job fails if the two tables do not
+    add up to the input.
     """
-    judged = rows.withColumn("failed_rules", names_where({name: rules[name] for name in sorted(rules)}))
+    judged = with_failed_rules(rows, rules)
     passes = F.col("failed_rules") == ""
     arrange = balanced if accepted.partitioning.folders else as_computed
     report = SplitReport(

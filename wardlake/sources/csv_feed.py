@@ -16,13 +16,12 @@ from wardlake.functions.dates import parse_iso_date
 from wardlake.functions.text import lower_trim, names_where, null_if_empty
 from wardlake.schema import ENCOUNTER_SCHEMA, EXTENDED_ENCOUNTER_SCHEMA, REQUIRED_COLUMNS, SOURCE_COLUMNS
 from wardlake.sources.feed import lineage
-from wardlake.sources.landing import FILE_COLUMNS, TextFormat
+from wardlake.sources.landing import FILE_COLUMNS, HIDDEN_STATUS, TextFormat
 
 # A quote that is never closed runs to the end of its line, so it cannot swallow later records.
 _QUOTED = r'"((?:[^"]++|"")*+)"?+'
 _FIELD_AFTER_COMMA = rf",((?:{_QUOTED})?+[^,]*+)"
 _LEADING_QUOTED = rf"\A{_QUOTED}"
-_BYTE_ORDER_MARK = r"\A\uFEFF"
 
 
 def split_fields(line: Column) -> Column:
@@ -38,8 +37,7 @@ def split_fields(line: Column) -> Column:
 
 
 def _header_names() -> Column:
-    header = F.regexp_replace(F.coalesce("first_line", F.lit("")), _BYTE_ORDER_MARK, "")
-    return F.transform(split_fields(header), lambda name: lower_trim(name))
+    return F.transform(split_fields(F.coalesce("first_line", F.lit(""))), lambda name: lower_trim(name))
 
 
 def _lines() -> Column:
@@ -67,6 +65,7 @@ class CsvFeed:
     """
 
     match_by_name: bool = False
+    file_format = "csv"
     text_format = TextFormat(line_end="\n", record_start="")
 
     @property
@@ -80,7 +79,8 @@ class CsvFeed:
     def inspect(self, pieces: DataFrame) -> DataFrame:
         """Judge each file by its header and count its data lines."""
         status = (
-            F.when(~F.col("has_text"), "empty")
+            F.when(F.col("hidden"), HIDDEN_STATUS)
+            .when(F.col("file_bytes") == 0, "empty")
             .when(_missing_required() != "", "missing_required")
             .when(~_has_standard_header(), "drifted")
             .when(F.col("records") == 0, "no_rows")
@@ -91,10 +91,10 @@ class CsvFeed:
             pieces.select(
                 *file,
                 "first_line",
-                F.coalesce(F.col("content") != "", F.lit(False)).alias("has_text"),
+                "hidden",
                 F.zeroifnull(F.array_size(F.filter(_lines(), _is_data_line))).alias("records"),
             )
-            .groupBy(*file, "first_line", "has_text")
+            .groupBy(*file, "first_line", "hidden")
             .agg(F.sum("records").alias("records"))
             .withColumn("names", _header_names())
             .select(
@@ -133,7 +133,7 @@ class CsvFeed:
             .withColumns({f"{name}_parsed": parse_iso_date(F.col(name)) for name in dates})
             .select(
                 *(value.alias(name) for name, value in typed.items()),
-                *lineage("csv", "line_no"),
+                *lineage(self.file_format, "line_no"),
                 reason.alias("reason"),
                 "raw_line",
             )

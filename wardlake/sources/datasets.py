@@ -7,13 +7,9 @@ from pyspark.sql import functions as F
 
 from wardlake.functions.dates import moment
 from wardlake.operators.stays import clean, unmasked_stays
-from wardlake.storage import files
 from wardlake.storage.catalog import CatalogEntry
 from wardlake.storage.lake import Lake
 
-# From this size on, a few years of data give each month folder at least one full-sized file.
-MONTH_FOLDER_BYTES = 8 * 2**30
-
 
 def dataset_path(data_dir: str, name: str) -> str:
     return f"{str(data_dir).rstrip('/')}/{name}.parquet"
@@ -41,11 +37,6 @@ def read_unmasked_stays(spark: SparkSession, data_dir: str) -> DataFrame:
     return unmasked_stays(read_bronze(spark, data_dir))
 
 
-def lake_for(spark: SparkSession, data_dir: str, name: str = "patient_raw") -> Lake:
-    """A temporary lake for a job that changes tables in place, laid out for the size of a dataset."""
-    return Lake.temporary(spark, files.stored_bytes(spark, dataset_path(data_dir, name)) >= MONTH_FOLDER_BYTES)
-
-
 def register_dataset(lake: Lake, data_dir: str, name: str) -> str:
     """Make a dataset readable by name in the lake's catalog, without copying it. Returns the name."""
     path = dataset_path(data_dir, name)

@@ -14,9 +14,10 @@ ORIGIN_COLUMNS = ("source_file", "source_file_id", "source_position")
 
 
 class Feed(Protocol):
-    """A parser of the pieces that ``FileBatch.pieces`` returns."""
+    """A parser of the pieces that ``LandingFolder.pieces`` returns. Several may read one ``file_format``."""
 
     name: str
+    file_format: str
     text_format: TextFormat
 
     def inspect(self, pieces: DataFrame) -> DataFrame:

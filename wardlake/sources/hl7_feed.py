@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from wardlake.functions.dates import parse_compact_date, parse_compact_time
 from wardlake.schema import DATE_COLUMNS, SOURCE_COLUMNS
 from wardlake.sources.feed import lineage
-from wardlake.sources.landing import FILE_COLUMNS, TextFormat, whole_pieces
+from wardlake.sources.landing import FILE_COLUMNS, HIDDEN_STATUS, TextFormat
 
 # Where each column stands in a message: segment, field and component, numbered as in the standard.
 FIELD_MAP = {
@@ -42,20 +42,16 @@ ADMIT, DISCHARGE, CANCEL = "A01", "A03", "A11"
 _MESSAGE_START = r"\nMSH\|"
 
 
-def archived_pieces(files: DataFrame, whole_file_bytes: int = 8 * 2**20) -> DataFrame:
+def archived_pieces(files: DataFrame) -> DataFrame:
     """Pieces from a table or stream that holds each file's text in ``content``.
 
-    An ordinary file is parsed where it is read. A large one is dealt out message by message, so
-    that no single task has to parse it; its envelope becomes a piece without messages.
+    Files are dealt out message by message, so that no single task has to parse a large one. A
+    file's envelope becomes a piece without messages. A byte-order mark is no part of the text.
     """
-    is_large = F.coalesce(F.octet_length("content") > whole_file_bytes, F.lit(False))
-    parts = F.posexplode(F.split(segment_text(), r"\n(?=MSH\|)")).alias("index", "part")
-    spread = files.where(is_large).select(*FILE_COLUMNS, parts).repartition("file_id", "index")
-    return (
-        whole_pieces(files.where(~is_large))
-        .select(*FILE_COLUMNS, "content", "records_before")
-        .union(spread.select(*FILE_COLUMNS, "part", F.col("index") - 1))
-    )
+    unmarked = F.when(F.col("content").startswith("\ufeff"), F.substr("content", F.lit(2))).otherwise(F.col("content"))
+    parts = F.posexplode_outer(F.split(segment_text(), r"\n(?=MSH\|)")).alias("index", "content")
+    spread = files.withColumn("content", unmarked).select(*FILE_COLUMNS, parts).repartition("file_id", "index")
+    return spread.select(*FILE_COLUMNS, "content", (F.col("index") - 1).cast("bigint").alias("records_before"))
 
 
 def segment_text() -> Column:
@@ -114,22 +110,17 @@ def _decoded(value: Column) -> Column:
 class Hl7Feed:
     """Accepts every file that holds a message. File and batch envelopes are skipped."""
 
-    name = "hl7"
+    name = file_format = "hl7"
     text_format = TextFormat(line_end=None, record_start="MSH|")
 
     def inspect(self, pieces: DataFrame) -> DataFrame:
         """Count each file's messages."""
         messages = F.zeroifnull(F.regexp_count(segment_text(), F.lit(_MESSAGE_START)))
+        status = F.when(F.col("hidden"), HIDDEN_STATUS).when(F.col("records") > 0, "ok").otherwise("empty")
         return (
-            pieces.groupBy(*FILE_COLUMNS, "file_bytes")
+            pieces.groupBy(*FILE_COLUMNS, "file_bytes", "hidden")
             .agg(F.sum(messages).alias("records"))
-            .withColumns(
-                {
-                    "accepted": F.col("records") > 0,
-                    "status": F.when(F.col("records") > 0, "ok").otherwise("empty"),
-                    "missing_required": F.lit(""),
-                }
-            )
+            .withColumns({"accepted": F.col("records") > 0, "status": status, "missing_required": F.lit("")})
         )
 
     def parse(self, pieces: DataFrame) -> DataFrame:
@@ -149,5 +140,5 @@ class Hl7Feed:
             .withColumns({name: _component(*place) for name, place in FIELD_MAP.items()})
             .withColumns({name: _decoded(F.col(name)) for name in FIELD_MAP})
             .withColumns(typed)
-            .select(*SOURCE_COLUMNS, *lineage("hl7", "message_no"), *MESSAGE_COLUMNS)
+            .select(*SOURCE_COLUMNS, *lineage(self.file_format, "message_no"), *MESSAGE_COLUMNS)
         )

@@ -3,21 +3,21 @@
 A file's ``stored_name`` is its path within the folder. The transfer service may leave receipts in
 ``_delivery/receipts``: Parquet rows that give each stored file its id, original name, arrival time
 and the sender's row count. A file without a receipt is known by its stored name and modification
-time. Spark does not list files of zero bytes, so those show only through their receipts.
+time. Spark does not list files of zero bytes, so those show only through their receipts. Names with
+a leading dot are deliveries in progress. Those with a leading underscore, which Spark cannot read,
+are listed as ``hidden``.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Collection
 from dataclasses import dataclass
-from functools import reduce
-from itertools import islice
+from urllib.parse import quote
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wardlake.functions.dates import from_epoch_micros
 from wardlake.operators.ranking import latest_per_key
-from wardlake.session import defaults, file_lookup_settings
 from wardlake.storage import files
 from wardlake.storage.scratch import Scratch
 
@@ -30,8 +30,10 @@ RECEIPT_TYPES = {
     "declared_rows": "int",
 }
 FILE_COLUMNS = ("file_id", "file_name", "landed_at")
+HIDDEN_STATUS = "hidden_name"
 
-_LISTING_TYPES = {**RECEIPT_TYPES, "file_bytes": "bigint"}
+_SERVICE_NAMES = ("_delivery", "_SUCCESS", "_temporary")
+_BYTE_ORDER_MARK_BYTES = 3
 
 
 @dataclass(frozen=True)
@@ -45,161 +47,163 @@ class TextFormat:
     record_start: str
 
 
-def whole_pieces(texts: DataFrame) -> DataFrame:
-    """Treat rows that hold a whole file in ``content`` as pieces; see ``FileBatch.pieces``."""
-    first_line = F.regexp_extract("content", r"(?s)\A(.*?)(?:\r?\n|\z)", 1)
-    return texts.withColumns({"first_line": first_line, "records_before": F.lit(0).cast("bigint")})
-
-
 @dataclass(frozen=True)
 class LandingFolder:
     """A landing folder. Its files are never moved or changed.
 
-    A file above ``whole_file_bytes`` is read by many tasks, in pieces of about ``piece_lines`` lines.
+    Files of every size are read alike: line by line, by as many tasks as their size calls for.
     """
 
     spark: SparkSession
     path: str
-    files_per_batch: int = 20_000
-    whole_file_bytes: int = 32 * 2**20
     piece_lines: int = 10_000
+    files_per_trigger: int = 20_000
 
     def listing(self) -> DataFrame:
-        """One row per file, with its place, its size and its receipt. No file is opened."""
+        """One row per file, with its size, its ``modified_minute`` and its receipt. No file is opened."""
         reader = self.spark.read.format("binaryFile").schema(files.LISTING_SCHEMA)
-        found = self._stored_files(reader.load(self.path, recursiveFileLookup=True))
-        return _described(found.join(self._receipts(), "stored_name", "full"))
+        return self._described(self._stored_files(reader.load(self.path, recursiveFileLookup=True)), "full")
 
     def arrivals(self) -> DataFrame:
         """A stream of the files as they land, however old they are. ``listing_of`` completes a batch."""
         reader = self.spark.readStream.format("binaryFile").schema(files.LISTING_SCHEMA)
-        options = {"recursiveFileLookup": True, "maxFilesPerTrigger": self.files_per_batch, "maxFileAge": "36500d"}
+        options = {"recursiveFileLookup": True, "maxFilesPerTrigger": self.files_per_trigger, "maxFileAge": "36500d"}
         return self._stored_files(reader.load(self.path, **options))
 
     def listing_of(self, arrived: DataFrame) -> DataFrame:
         """The rows of ``listing`` for one batch of ``arrivals``."""
-        return _described(arrived.join(self._receipts(), "stored_name", "left"))
+        return self._described(arrived, "left")
 
-    def batches(self, listing: DataFrame) -> Iterator["FileBatch"]:
-        """The listed files, in batches of bounded size however many there are."""
-        entries = listing.hint("rebalance").toLocalIterator()
-        while batch := list(islice(entries, self.files_per_batch)):
-            yield FileBatch(self, batch)
+    def pieces(
+        self,
+        text_format: TextFormat,
+        scratch: Scratch,
+        listing: DataFrame | None = None,
+        minutes: Collection[int] | None = None,
+    ) -> DataFrame:
+        """The text of all files, or of those in ``listing``, read once and saved in pieces of whole records.
+
+        A piece has its file's listing, the text in ``content``, the file's ``first_line`` and the
+        number of the file's records that come before it. A byte-order mark is no part of the text.
+        A file without text is one piece with null content.
 
-    def pieces(self, text_format: TextFormat, scratch: Scratch) -> DataFrame:
-        """The text of all files, for jobs that look at the folder as a whole; see ``FileBatch.pieces``."""
-        batches = list(self.batches(self.listing())) or [FileBatch(self, [])]
-        return reduce(DataFrame.unionByName, (batch.pieces(text_format, scratch) for batch in batches))
+        Given the ``minutes`` in which the listed files were modified, no file of another minute is
+        opened. That spares a load the folder's history without naming any file in its plan.
+        """
+        scan = self.spark.read.text(self.path, lineSep=text_format.line_end, recursiveFileLookup=True)
+        if minutes is not None:
+            minute = "unix_seconds(_metadata.file_modification_time) div 60"
+            scan = scan.where(f"{minute} IN ({', '.join(map(str, minutes))})" if minutes else "false")
+        lines = scan.select(
+            self._stored_name(),
+            F.col("_metadata.file_block_start").alias("split_start"),
+            F.monotonically_increasing_id().alias("sequence"),
+            F.col("value").alias("line"),
+        )
+        chunks = scratch.save(_chunks(lines, text_format.record_start, self.piece_lines))
+        listed = self.listing() if listing is None else listing
+        places = scratch.save(listed.join(_places(chunks), "stored_name", "left"))
+        with_text = chunks.select("stored_name", "chunk", "body").join(places, ["stored_name", "chunk"])
+        without_text = places.where(F.col("chunk").isNull())
+        return with_text.unionByName(without_text, allowMissingColumns=True).select(
+            *listed.columns, *_piece_text(text_format), F.zeroifnull("records_before").alias("records_before")
+        )
 
-    def stored_name(self) -> Column:
+    def _stored_name(self) -> Column:
         """In a scan of any of the folder's files, the percent-encoded path of the file within the folder."""
         depth = sum(map(bool, files.as_uri(self.spark, self.path).split("/")))
         return F.regexp_replace("_metadata.file_path", rf"\A(?:[^/]+/+){{{depth}}}", "").alias("stored_name")
 
     def _stored_files(self, found: DataFrame) -> DataFrame:
         modified = F.unix_micros("modificationTime").alias("modified_micros")
-        return found.select(self.stored_name(), "path", F.col("length").alias("file_bytes"), modified)
+        return found.select(self._stored_name(), F.col("length").alias("file_bytes"), modified)
+
+    def _described(self, found: DataFrame, how: str) -> DataFrame:
+        """Add hidden files and receipts, and fill in from the file system what no receipt says."""
+        found = found.withColumn("hidden", F.lit(False))
+        hidden = [
+            dict(zip(found.columns, (quote(name), size, 1000 * modified, True)))
+            for name, size, modified in files.underscored_files(self.spark, self.path)
+            if name.rpartition("/")[2] not in _SERVICE_NAMES and "=" not in name.rpartition("/")[2]
+        ]
+        if hidden:
+            found = found.union(self.spark.createDataFrame(pa.Table.from_pylist(hidden)))
 
-    def _receipts(self) -> DataFrame:
         folder = f"{self.path}/{RECEIPTS_FOLDER}"
-        if not files.exists(self.spark, folder):
-            return _local_rows(self.spark, [], RECEIPT_TYPES)
-        receipts = self.spark.read.schema(_schema(RECEIPT_TYPES)).parquet(folder)
-        return latest_per_key(receipts, ["stored_name"], ["landed_at", "file_id"])
-
-
-@dataclass(frozen=True)
-class FileBatch:
-    """Some rows of a folder's listing. The files are opened by path, so the folder is listed only once."""
-
-    folder: LandingFolder
-    entries: Sequence[Row]
-
-    def pieces(self, text_format: TextFormat, scratch: Scratch) -> DataFrame:
-        """The files' text, in pieces that can be parsed one by one.
-
-        A piece has its file's listing, the text in ``content``, the file's ``first_line`` and the
-        number of the file's records that come before it. An ordinary file is a single piece and is
-        read without a shuffle. A large one is cut at record boundaries. An empty or absent file is
-        a piece with null content.
-        """
-        limit = self.folder.whole_file_bytes
-        small = [file.path for file in self.entries if 0 < file.file_bytes <= limit]
-        large = [file.path for file in self.entries if file.file_bytes > limit]
-        texts = whole_pieces(self._read(small, F.col("value").alias("content"), wholetext=True))
-        if large:
-            lines = self._read(
-                large,
-                F.col("_metadata.file_block_start").alias("split_start"),
-                F.monotonically_increasing_id().alias("sequence"),
-                F.col("value").alias("line"),
-                lineSep=text_format.line_end,
-            )
-            # Split boundaries depend on the number of executors, so the numbered lines are saved once.
-            texts = texts.unionByName(_cut(scratch.save(lines), text_format.record_start, self.folder.piece_lines))
-
-        # The batch size bounds the listing, so it can be sent to the tasks that hold the text.
-        listing = _local_rows(self.folder.spark, self.entries, _LISTING_TYPES)
-        without_text = listing.where(F.col("file_bytes") == 0)
-        return texts.join(F.broadcast(listing), "stored_name").unionByName(without_text, allowMissingColumns=True)
-
-    def _read(self, paths: Sequence[str], *columns: Column, **options) -> DataFrame:
-        spark = self.folder.spark
-        with defaults(spark, file_lookup_settings(spark)):
-            scan = spark.read.text([files.literally(path) for path in paths], **options)
-        return scan.select(self.folder.stored_name(), *columns)
-
-
-def _schema(types: dict[str, str]) -> str:
-    return ", ".join(f"{name} {kind}" for name, kind in types.items())
-
-
-def _local_rows(spark: SparkSession, rows: Sequence[Row], types: dict[str, str]) -> DataFrame:
-    return spark.createDataFrame(pa.table({name: [row[name] for row in rows] for name in types}), _schema(types))
-
-
-def _described(found: DataFrame) -> DataFrame:
-    """Fill in from the file system what no receipt says. Spark lists names percent-encoded."""
-    own_name = F.url_decode(F.replace("stored_name", F.lit("+"), F.lit("%2B")))
-    return found.withColumns(
-        {
+        receipts = self.spark.read.schema(", ".join(map(" ".join, RECEIPT_TYPES.items())))
+        receipts = receipts.parquet(*([folder] if files.exists(self.spark, folder) else []))
+        own_name = F.url_decode(F.replace("stored_name", F.lit("+"), F.lit("%2B")))
+        filled = {
             "file_id": F.coalesce("file_id", F.xxhash64("stored_name")),
             "file_name": F.coalesce("file_name", own_name),
             "landed_at": F.coalesce("landed_at", from_epoch_micros("modified_micros")),
             "file_bytes": F.coalesce("file_bytes", F.lit(0)),
+            "hidden": F.coalesce("hidden", F.lit(False)),
+            "modified_minute": F.expr("modified_micros div 60000000"),
         }
-    ).drop("modified_micros")
+        latest = latest_per_key(receipts, ["stored_name"], ["landed_at", "file_id"])
+        return found.join(latest, "stored_name", how).withColumns(filled).drop("modified_micros")
+
+
+def _chunks(lines: DataFrame, record_start: str, chunk_lines: int) -> DataFrame:
+    """Runs of lines. A chunk's ``body`` begins with the first record that opens in it; its ``head`` comes before."""
+    chunk = F.struct("split_start", F.expr(f"sequence div {chunk_lines}")).alias("chunk")
+    ended, opens = F.col("ended"), F.col("opens")
+    head_lines = F.coalesce(F.nullifzero(F.array_position(opens, True)) - 1, F.size(ended)).cast("int")
+    return (
+        lines.groupBy("stored_name", chunk)
+        .agg(F.sort_array(F.collect_list(F.struct("sequence", "line")))["line"].alias("lines"))
+        .withColumn("ended", F.transform("lines", lambda line: F.concat(line, F.lit("\n"))))
+        .withColumn("opens", F.transform("lines", lambda line: line.startswith(record_start)))
+        .select(
+            "stored_name",
+            "chunk",
+            F.size(F.array_remove(opens, False)).alias("records"),
+            F.col("lines")[0].alias("first_line"),
+            F.array_join(F.slice(ended, 1, head_lines), "").alias("head"),
+            F.array_join(F.slice(ended, head_lines + 1, F.size(ended)), "").alias("body"),
+        )
+        .withColumn("bytes", F.octet_length("head") + F.octet_length("body"))
+    )
 
 
-def _cut(lines: DataFrame, record_start: str, piece_lines: int) -> DataFrame:
-    """Group the lines of large files into pieces of whole records.
+def _places(chunks: DataFrame) -> DataFrame:
+    """What each chunk must know of the others in its file. Only counts and heads are gathered per file.
 
-    Lines are counted per chunk, and only those counts are summed along the file. A chunk's piece
-    begins at the first record that opens in it; earlier lines end a record of the piece before.
+    The heads between one body and the next end the last record of the first.
     """
-    chunked = lines.withColumn("chunk", F.struct("split_start", F.expr(f"sequence div {piece_lines}")))
-    opens = F.col("line").startswith(record_start)
     in_file = Window.partitionBy("stored_name").orderBy("chunk")
-    earlier = in_file.rowsBetween(Window.unboundedPreceding, -1)
-    chunks = (
-        chunked.groupBy("stored_name", "chunk")
-        .agg(
-            F.count_if(opens).alias("records"),
-            F.min(F.when(opens, F.col("sequence"))).alias("first_opening"),
-            F.min_by("line", "sequence").alias("first_line"),
+    between_bodies = Window.partitionBy("stored_name", "records_before").orderBy("chunk")
+    everything = Window.unboundedPreceding, Window.unboundedFollowing
+    return (
+        chunks.withColumn("records_before", F.sum("records").over(in_file) - F.col("records"))
+        .withColumn("heads", F.array_join(F.collect_list("head").over(between_bodies.rowsBetween(*everything)), ""))
+        .select(
+            "stored_name",
+            "chunk",
+            "records_before",
+            F.first("first_line").over(in_file).alias("first_line"),
+            F.when(F.row_number().over(in_file) == 1, F.col("heads")).otherwise("").alias("before"),
+            F.when(F.col("records") > 0, F.lead("heads", default="").over(in_file)).otherwise("").alias("after"),
+            F.lead("chunk").over(in_file).isNull().alias("is_last"),
+            F.sum("bytes").over(in_file.rowsBetween(*everything)).alias("text_bytes"),
         )
-        .withColumn("first_line", F.regexp_replace(F.first("first_line").over(in_file), r"\r\z", ""))
-        .withColumn("own_piece", F.zeroifnull(F.sum("records").over(earlier)))
-        .withColumn("open_piece", F.max(F.when(F.col("records") > 0, F.col("own_piece"))).over(earlier))
     )
-    piece = F.when(F.col("sequence") >= F.col("first_opening"), F.col("own_piece"))
-    in_order = F.sort_array(F.collect_list(F.struct("split_start", "sequence", "line")))["line"]
+
+
+def _piece_text(text_format: TextFormat) -> tuple[Column, Column]:
+    """A piece's ``content`` and its file's ``first_line``.
+
+    The reader does not say whether the last line was ended, which decides whether a CR there is
+    text. The file's size does: it is then one byte short of its lines, a byte-order mark apart.
+    """
+    text, first_line = F.concat("before", "body", "after"), F.col("first_line")
+    surplus = F.col("file_bytes") - F.col("text_bytes")
+    is_cut_off = surplus.isin(-1, _BYTE_ORDER_MARK_BYTES - 1) & F.lit(text_format.line_end is not None)
+    is_only_line = F.octet_length(first_line) + 1 == F.col("text_bytes")
     return (
-        chunked.join(chunks, ["stored_name", "chunk"])
-        .withColumn("records_before", F.coalesce(piece, "open_piece", F.lit(0)))
-        .groupBy("stored_name", "records_before")
-        .agg(
-            F.any_value("first_line").alias("first_line"),
-            F.concat(F.array_join(in_order, "\n"), F.lit("\n")).alias("content"),
-        )
+        F.when(F.col("is_last") & is_cut_off, F.left(text, F.length(text) - 1)).otherwise(text).alias("content"),
+        F.when(is_only_line & is_cut_off, first_line)
+        .otherwise(F.regexp_replace(first_line, r"\r\z", ""))
+        .alias("first_line"),
     )

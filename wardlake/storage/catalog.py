@@ -1,4 +1,9 @@
-"""The SQL statements that keep an external Parquet table's catalog entry in step with its folder."""
+"""The SQL statements that keep an external Parquet table's catalog entry in step with its folder.
+
+A partitioned table is registered twice: its files as ``<name>__stored``, and under ``<name>`` a
+view that shows the rows as they were written. Any SQL client thus sees true values and no helper
+columns, and its filters still skip folders.
+"""
 
 import json
 import posixpath
@@ -11,7 +16,9 @@ from pyspark.sql.types import StructField, StructType
 
 from wardlake.errors import TableConflictError
 from wardlake.storage import files
-from wardlake.storage.partitioning import NULL_LABEL, Partition
+from wardlake.storage.partitioning import EXACT_SUFFIX, IRREGULAR_LABEL, MONTH_SUFFIX, NULL_LABEL, Partition
+
+STORED_SUFFIX = "__stored"
 
 
 def _identifier(name: str) -> str:
@@ -33,6 +40,12 @@ def _column_list(fields: Iterable[StructField]) -> str:
     return ", ".join(f"{_identifier(field.name)} {field.dataType.simpleString()}" for field in fields)
 
 
+def registration(spark: SparkSession, name: str) -> dict:
+    """What the catalog knows of the table behind a name, such as its ``location``."""
+    holder = name + STORED_SUFFIX if spark.catalog.tableExists(name + STORED_SUFFIX) else name
+    return json.loads(spark.sql(f"DESCRIBE EXTENDED {_dotted(holder)} AS JSON").first()[0]) | {"holder": holder}
+
+
 @dataclass(frozen=True)
 class CatalogEntry:
     """The registration of the folder ``path``, partitioned by ``folders``, as the table ``name``."""
@@ -42,12 +55,16 @@ class CatalogEntry:
     path: str
     folders: Sequence[str]
 
+    @property
+    def stored_name(self) -> str:
+        return self.name + STORED_SUFFIX if self.folders else self.name
+
     def exists(self) -> bool:
         return self.spark.catalog.tableExists(self.name)
 
     def verify(self) -> None:
         """Refuse a name that is taken by anything but this folder with this partitioning."""
-        details = json.loads(self.spark.sql(f"DESCRIBE EXTENDED {_dotted(self.name)} AS JSON").first()[0])
+        details = registration(self.spark, self.name)
         if details["type"] != "EXTERNAL":
             raise TableConflictError(f"{self.name} is not an external table")
         if files.qualified(self.spark, details["location"]) != files.qualified(self.spark, self.path):
@@ -55,6 +72,8 @@ class CatalogEntry:
         registered = details.get("partition_columns", [])
         if registered != list(self.folders):
             raise TableConflictError(f"{self.name} is partitioned by {registered}, not {list(self.folders)}")
+        if details["holder"] != self.stored_name:
+            raise TableConflictError(f"{self.name} was registered without its view; drop it, which keeps its files")
 
     def create(self, fields: Iterable[StructField], database_folder: str | None = None) -> None:
         """Register the folder, without partitions yet. A new database defaults to the parent folder."""
@@ -65,9 +84,10 @@ class CatalogEntry:
             self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {_dotted(database)} LOCATION {parent}")
         partitioned = f"PARTITIONED BY ({', '.join(map(_identifier, self.folders))})" if self.folders else ""
         self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {_dotted(self.name)} ({_column_list(fields)}) "
+            f"CREATE TABLE IF NOT EXISTS {self._table} ({_column_list(fields)}) "
             f"USING parquet {partitioned} LOCATION {_literal(location)}"
         )
+        self._declare_view()
 
     def declare(self, schema: StructType, drop_other_columns: bool) -> None:
         """Make the table show the columns of ``schema``, registering it if it is absent."""
@@ -78,43 +98,75 @@ class CatalogEntry:
         added = [field for field in schema if field.name not in known]
         if drop_other_columns and known != {field.name: field.dataType.simpleString() for field in schema}:
             # The table is external, so dropping it leaves its files.
-            self.spark.sql(f"DROP TABLE {_dotted(self.name)}")
+            self.spark.sql(f"DROP TABLE {self._table}")
             self.create(schema)
             self.discover_partitions()
         elif added:
-            self.spark.sql(f"ALTER TABLE {_dotted(self.name)} ADD COLUMNS ({_column_list(added)})")
+            self.spark.sql(f"ALTER TABLE {self._table} ADD COLUMNS ({_column_list(added)})")
+            self._declare_view()
 
     def column_types(self) -> dict[str, str]:
-        return dict(self.spark.table(self.name).dtypes)
+        return dict(self.spark.table(self.stored_name).dtypes)
 
     def partitions(self) -> set[Partition]:
+        """The registered partitions. An unpartitioned table is one partition without labels."""
+
         def label(level: str) -> str | None:
             text = unquote(level.partition("=")[2])
             return None if text == NULL_LABEL else text
 
-        listed = self.spark.sql(f"SHOW PARTITIONS {_dotted(self.name)}").collect()
+        if not self.folders:
+            return {()}
+        listed = self.spark.sql(f"SHOW PARTITIONS {self._table}").collect()
         return {tuple(label(level) for level in row.partition.split("/")) for row in listed}
 
     def add_partitions(self, partitions: Collection[Partition]) -> None:
-        if partitions:
-            specs = " ".join(self._spec(partition) for partition in partitions)
-            self.spark.sql(f"ALTER TABLE {_dotted(self.name)} ADD IF NOT EXISTS {specs}")
+        if partitions and self.folders:
+            self.spark.sql(f"ALTER TABLE {self._table} ADD IF NOT EXISTS {' '.join(map(self._spec, partitions))}")
+
+    def drop_partitions(self, partitions: Collection[Partition]) -> None:
+        if partitions and self.folders:
+            self.spark.sql(f"ALTER TABLE {self._table} DROP IF EXISTS {', '.join(map(self._spec, partitions))}")
 
     def discover_partitions(self) -> None:
         """Register every partition folder. Until then a partitioned table reads as empty."""
         if self.folders and files.exists(self.spark, self.path):
-            self.spark.catalog.recoverPartitions(self.name)
+            self.spark.catalog.recoverPartitions(self.stored_name)
         self.refresh()
 
-    def empty_partition(self, partition: Partition) -> None:
-        """Overwrite a partition with no rows, which a dynamic overwrite cannot express."""
+    def empty_partitions(self, partitions: Collection[Partition]) -> None:
+        """Overwrite partitions with no rows, which a dynamic overwrite cannot express."""
+        if not partitions:
+            return
+        if set(partitions) >= self.partitions():
+            # Only a partitioned write of no rows leaves no file behind.
+            nothing = self.spark.sql("SELECT 0 AS value, 0 AS folder WHERE false").write.partitionBy("folder")
+            nothing.option("partitionOverwriteMode", "static").parquet(self.path, mode="overwrite")
+            return
         data_types = (kind for name, kind in self.column_types().items() if name not in self.folders)
         no_rows = f"SELECT {', '.join(f'CAST(NULL AS {kind})' for kind in data_types)} WHERE false"
-        self.spark.sql(f"INSERT OVERWRITE TABLE {_dotted(self.name)} {self._spec(partition)} {no_rows}")
-        self.spark.sql(f"ALTER TABLE {_dotted(self.name)} DROP IF EXISTS {self._spec(partition)}")
+        for partition in partitions:
+            self.spark.sql(f"INSERT OVERWRITE TABLE {self._table} {self._spec(partition)} {no_rows}")
 
     def refresh(self) -> None:
-        self.spark.catalog.refreshTable(self.name)
+        self.spark.catalog.refreshTable(self.stored_name)
+
+    @property
+    def _table(self) -> str:
+        return _dotted(self.stored_name)
+
+    def _declare_view(self) -> None:
+        """State in SQL what ``from_stored`` does."""
+        if not self.folders:
+            return
+        stored, outer = self.column_types(), self.folders[0]
+        shown = [name for name in stored if not name.endswith((EXACT_SUFFIX, MONTH_SUFFIX))]
+        rows = f"SELECT {', '.join(map(_identifier, shown))} FROM {self._table}"
+        if outer + EXACT_SUFFIX in stored:
+            restored = ", ".join(_identifier(name + EXACT_SUFFIX if name == outer else name) for name in shown)
+            irregular = f"({_identifier(outer)} <=> {_literal(IRREGULAR_LABEL)})"
+            rows += f" WHERE NOT {irregular} UNION ALL SELECT {restored} FROM {self._table} WHERE {irregular}"
+        self.spark.sql(f"CREATE OR REPLACE VIEW {_dotted(self.name)} AS {rows}")
 
     def _spec(self, partition: Partition) -> str:
         levels = (f"{_identifier(name)} = {_literal(label)}" for name, label in zip(self.folders, partition))

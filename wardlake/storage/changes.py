@@ -1,4 +1,4 @@
-"""Row-level changes to a stored table. Only the partitions that hold a changed row are rewritten.
+"""Row-level changes to a stored table. Only the partitions that lose a row are rewritten.
 
 The rows and keys passed in are read several times, so callers pass saved DataFrames. Keys may be
 null. Every function here can be repeated without changing the outcome.
@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from wardlake.operators.joins import join_null_safe
 from wardlake.storage.scratch import Scratch
-from wardlake.storage.table import Table, as_computed
+from wardlake.storage.table import Arrangement, Table, as_computed, balanced
 
 
 def stored_rows_for(table: Table, keys: DataFrame) -> DataFrame:
@@ -21,29 +21,38 @@ def stored_rows_for(table: Table, keys: DataFrame) -> DataFrame:
 
 def delete_where(table: Table, condition: Column) -> None:
     """Delete the stored rows for which ``condition`` is true. The others stay grouped as they are read."""
-    partitions = table.partitioning.partitions_of(table.read().where(condition))
-    table.replace_partitions(table.read(partitions).where(~condition.eqNullSafe(True)), partitions, as_computed)
+    table.recover()
+    if partitions := table.partitioning.partitions_of(table.read().where(condition)):
+        table.replace_partitions(table.read(partitions).where(~condition.eqNullSafe(True)), partitions, as_computed)
 
 
 def delete_rows(table: Table, keys: DataFrame) -> None:
     """Delete the stored rows that match ``keys``."""
-    partitions = table.partitioning.partitions_of(stored_rows_for(table, keys))
-    table.replace_partitions(_without(table.read(partitions), keys), partitions)
+    table.recover()
+    if partitions := table.partitioning.partitions_of(stored_rows_for(table, keys)):
+        table.replace_partitions(_without(table.read(partitions), keys), partitions)
 
 
-def replace_rows(table: Table, keys: DataFrame, replacements: DataFrame, matched: DataFrame | None = None) -> None:
+def replace_rows(
+    table: Table,
+    keys: DataFrame,
+    replacements: DataFrame,
+    matched: DataFrame | None = None,
+    arrange: Arrangement = balanced,
+) -> None:
     """Delete the rows that match ``keys`` and insert ``replacements``, as a single change.
 
-    A caller that already has the partition columns of the ``matched`` rows saves the search for them.
+    A partition that only gains rows keeps its files. A caller that already has the partition
+    columns of the ``matched`` rows saves the search for them.
     """
+    table.recover()
     if not table.exists():
-        table.append(replacements)
-        return
-    if matched is None:
-        matched = stored_rows_for(table, keys)
-    partitions = table.partitioning.partitions_of(replacements.unionByName(matched, allowMissingColumns=True))
-    kept = _without(table.read(partitions), keys)
-    table.replace_partitions(kept.unionByName(replacements, allowMissingColumns=True), partitions)
+        table.append(replacements, arrange)
+    elif partitions := table.partitioning.partitions_of(stored_rows_for(table, keys) if matched is None else matched):
+        kept = _without(table.read(partitions), keys)
+        table.replace_partitions(kept.unionByName(replacements, allowMissingColumns=True), partitions, arrange)
+    elif not replacements.isEmpty():
+        table.replace_partitions(replacements, (), arrange)
 
 
 def upsert(table: Table, rows: DataFrame, key: Sequence[str]) -> None:
@@ -52,15 +61,21 @@ def upsert(table: Table, rows: DataFrame, key: Sequence[str]) -> None:
 
 
 def synchronize(
-    table: Table, scope: DataFrame, wanted: DataFrame, key: Sequence[str], stamp: Mapping[str, Column]
+    table: Table,
+    scope: DataFrame,
+    wanted: DataFrame,
+    key: Sequence[str],
+    stamp: Mapping[str, Column],
+    arrange: Arrangement = balanced,
 ) -> None:
     """Make the stored rows that match ``scope`` equal ``wanted``.
 
     New and changed rows are written with the ``stamp`` columns, rows no longer wanted are deleted,
     and rows that are already right keep their earlier stamp.
     """
+    table.recover()
     if not table.exists():
-        table.append(wanted.withColumns(dict(stamp)))
+        table.append(wanted.withColumns(dict(stamp)), arrange)
         return
     stored, surplus = stored_rows_for(table, scope).select(*wanted.columns), F.col("_surplus")
     both = stored.withColumn("_surplus", F.lit(1)).union(wanted.withColumn("_surplus", F.lit(-1)))
@@ -68,7 +83,7 @@ def synchronize(
         balance = both.groupBy(*wanted.columns).agg(F.sum(surplus).alias("_surplus"))
         differences = scratch.save(balance.where(surplus != 0))
         outdated, new = (differences.where(side).drop("_surplus") for side in (surplus > 0, surplus < 0))
-        replace_rows(table, outdated.select(*key), new.withColumns(dict(stamp)), matched=outdated)
+        replace_rows(table, outdated.select(*key), new.withColumns(dict(stamp)), outdated, arrange)
 
 
 def _without(rows: DataFrame, keys: DataFrame) -> DataFrame:

@@ -48,6 +48,22 @@ def children(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().toString() for entry in file_system.listStatus(location))
 
 
+def underscored_files(spark: SparkSession, folder: str) -> list[tuple[str, int, int]]:
+    """What Spark passes over in a folder for its leading underscore: relative path, bytes and time in ms."""
+    file_system, location = locate(spark, folder)
+    root, found, level = location.toString(), [], literally(location.toString())
+
+    def matching(pattern: str):
+        return file_system.globStatus(spark._jvm.org.apache.hadoop.fs.Path(pattern)) or []
+
+    while len(matching(f"{level}/*")):
+        for entry in matching(f"{level}/_*"):
+            name = entry.getPath().toString().removeprefix(f"{root}/")
+            found.append((name, entry.getLen(), entry.getModificationTime()))
+        level += "/[^_.]*"
+    return found
+
+
 def any_data_file(spark: SparkSession, folder: str) -> list[str] | None:
     """The path, in parts from ``folder`` down, of the first file found that Spark would read there."""
     file_system, location = locate(spark, folder)
@@ -66,17 +82,46 @@ def holds_data(spark: SparkSession, folder: str) -> bool:
     return any_data_file(spark, folder) is not None
 
 
-def write_note(spark: SparkSession, path: str, text: str = "") -> None:
-    """Create a small text file that is either there in full or not at all."""
+def rename(spark: SparkSession, path: str, new_path: str) -> None:
+    file_system, location = locate(spark, path)
+    if not file_system.rename(location, locate(spark, new_path)[1]):
+        raise OSError(f"could not rename {path} to {new_path}")
+
+
+def move_data(spark: SparkSession, folder: str, destination: str) -> None:
+    """Move the data files under ``folder`` to the same places under ``destination``, beside any there."""
+    file_system, root = locate(spark, destination)
+    child = spark._jvm.org.apache.hadoop.fs.Path
+
+    def move_children(source, target) -> None:
+        for entry in file_system.listStatus(source):
+            path = entry.getPath()
+            name = path.getName()
+            if name.startswith(("_", ".")):
+                continue
+            place = child(target, name)
+            if file_system.exists(place) and entry.isDirectory():
+                move_children(path, place)
+            elif not file_system.rename(path, place):
+                raise OSError(f"could not move {path} to {place}")
+
+    file_system.mkdirs(root)
+    move_children(locate(spark, folder)[1], root)
+
+
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
     file_system, location = locate(spark, path)
-    draft = location.suffix(".draft")
-    stream = file_system.create(draft)
+    stream = file_system.create(location)
     try:
-        stream.write(text.encode())
+        stream.write(content)
     finally:
         stream.close()
-    if not file_system.rename(draft, location):
-        raise OSError(f"could not create {path}")
+
+
+def write_note(spark: SparkSession, path: str, text: str = "") -> None:
+    """Create a small text file that is either there in full or not at all."""
+    write_bytes(spark, f"{path}.draft", text.encode())
+    rename(spark, f"{path}.draft", path)
 
 
 def read_note(spark: SparkSession, path: str) -> str:

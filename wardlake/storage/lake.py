@@ -1,7 +1,7 @@
 """Where the tables of the three layers lie, and how each is partitioned."""
 
 import uuid
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import SparkSession
 
@@ -19,13 +19,17 @@ class Lake:
     """Tables under one root: ``<root>/<area>/<name>`` is registered as ``<prefix><area>.<name>``.
 
     A large lake should have ``month_folders``: a merge or rollback then reads and rewrites only the
-    months that it touches. In a small one they would only make many tiny files.
+    months that it touches. In a small one they would only make many tiny files. In a
+    ``redacted`` lake, silver and gold also hide the doctor and the patient's details in notes. A
+    secret ``salt`` keeps silver's pseudonyms from being guessed.
     """
 
     spark: SparkSession
     root: str
     prefix: str = ""
     month_folders: bool = False
+    redacted: bool = False
+    salt: str = field(default="", repr=False)
 
     @classmethod
     def temporary(cls, spark: SparkSession, month_folders: bool = False) -> "Lake":

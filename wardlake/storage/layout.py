@@ -5,6 +5,7 @@ import math
 from collections.abc import Sequence
 from itertools import accumulate
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -58,6 +59,7 @@ def cluster(
     """Rewrite a table so that a filter on any one of ``columns`` can skip most of its files."""
     if table.partitioning.column in columns:
         raise ValueError(f"{table.partitioning.column} is a partition column; its folders already separate it")
+    table.recover()
     rows = table.read()
     require_columns(rows, columns, table.name)
     stored_bytes = sum(partition.bytes for partition in file_statistics(table).collect())
@@ -67,14 +69,13 @@ def cluster(
 
 
 def compact(table: Table, target_file_bytes: int = TARGET_FILE_BYTES) -> None:
-    """Merge small files. Partitions that have no more files than their size calls for are left alone."""
+    """Merge small files. A partition is rewritten only if that at least halves its number of files."""
+    table.recover()
     table.register()
-    wanted = {}
-    for *labels, files, stored_bytes in file_statistics(table).collect():
-        needed = max(1, math.ceil(stored_bytes / target_file_bytes))
-        if files > needed:
-            wanted[tuple(labels)] = needed
-    table.replace_partitions(table.read(wanted), wanted, _in_files(wanted))
+    needed = F.greatest(F.ceil(F.col("bytes") / target_file_bytes), F.lit(1))
+    crowded = file_statistics(table).where(F.col("files") >= 2 * needed).select(*table.partitioning.folders, needed)
+    if wanted := {tuple(labels): files for *labels, files in crowded.collect()}:
+        table.replace_partitions(table.read(wanted), wanted, _in_files(wanted))
     log.info("%s: %d partitions compacted", table.name, len(wanted))
 
 
@@ -82,12 +83,13 @@ def _in_files(wanted: dict[Partition, int]) -> Arrangement:
     """Exactly the wanted number of files per partition: one task each, with rows dealt out in turn."""
 
     def arrange(rows: DataFrame, folders: Sequence[str]) -> DataFrame:
-        def per_partition(values: list[int]):
-            keys = [partition_key(partition) for partition in wanted]
-            return F.map_from_arrays(F.lit(keys), F.lit(values))[partition_key_column(folders)]
-
         *first_tasks, tasks = accumulate(wanted.values(), initial=0)
-        turn = F.pmod(F.xxhash64(F.monotonically_increasing_id()), per_partition(list(wanted.values())))
-        return rows.repartitionById(tasks, (per_partition(first_tasks) + turn).cast("int"))
+        plan = pa.table({"_key": [*map(partition_key, wanted)], "_first": first_tasks, "_files": [*wanted.values()]})
+        turn = F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.col("_files"))
+        return (
+            rows.join(F.broadcast(rows.sparkSession.createDataFrame(plan)), partition_key_column(folders) == F.col("_key"))
+            .repartitionById(tasks, (F.col("_first") + turn).cast("int"))
+            .drop(*plan.column_names)
+        )
 
     return arrange

@@ -3,7 +3,7 @@
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from wardlake.session import SKEW_SETTINGS, defaults
 from wardlake.storage import files
@@ -26,13 +26,18 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-class OwnFolder:
-    """A new, uniquely named folder inside ``parent``: the only kind this library ever removes."""
+class Scratch:
+    """A new, uniquely named working folder in the shared one: the only kind this library ever removes.
 
-    def __init__(self, spark: SparkSession, parent: str):
+    It lasts until the application ends, so that DataFrames read from it can be handed to the
+    caller. Used in a ``with`` statement, it goes at the end of the block instead.
+    """
+
+    def __init__(self, spark: SparkSession):
         self.spark = spark
-        self._file_system, self._location = files.locate(spark, f"{parent}/wardlake-{uuid.uuid4().hex}")
+        self._file_system, self._location = files.locate(spark, f"{shared_folder(spark)}/wardlake-{uuid.uuid4().hex}")
         self._file_system.mkdirs(self._location)
+        self._file_system.deleteOnExit(self._location)
         self.path: str = self._location.toString()
 
     def save(self, rows: DataFrame, name: str | None = None) -> DataFrame:
@@ -46,24 +51,16 @@ class OwnFolder:
             rows.write.option("parquet.block.size", _ROW_GROUP_BYTES).parquet(path)
         return self.spark.read.schema(rows.schema).parquet(path)
 
-    def remove(self) -> None:
-        self._file_system.delete(self._location, True)
-
-
-class Scratch(OwnFolder):
-    """A working folder in the shared checkpoint folder.
-
-    It lasts until the application ends, so that DataFrames read from it can be handed to the
-    caller. Used in a ``with`` statement, it goes at the end of the block instead.
-    """
-
-    def __init__(self, spark: SparkSession):
-        super().__init__(spark, shared_folder(spark))
-        self._file_system.deleteOnExit(self._location)
+    def save_with_totals(self, rows: DataFrame, *totals: Column) -> tuple[DataFrame, tuple]:
+        """``save``, and the values of some aggregates of the rows, found while writing them."""
+        seen = Observation()
+        saved = self.save(rows.observe(seen, *(total.alias(str(at)) for at, total in enumerate(totals))))
+        values = seen.get
+        return saved, tuple(values[str(at)] for at in range(len(totals)))
 
     def __enter__(self) -> "Scratch":
         return self
 
     def __exit__(self, *failure) -> None:
-        self.remove()
+        self._file_system.delete(self._location, True)
         self._file_system.cancelDeleteOnExit(self._location)

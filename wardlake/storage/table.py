@@ -4,11 +4,11 @@ Plain Parquet has no transactions, so a table allows one writer at a time. Withi
 
 * a failed write leaves the earlier rows readable, because partitions are swapped only when the
   write commits;
-* a change computed from the table's own rows is saved beside the table first. If the application
-  dies while the partitions are being swapped, the next job on the table finishes the swap.
+* a change computed from the table's own rows is written once, beside the table, and its files are
+  then moved into place. If the application dies meanwhile, the next writer finishes the move;
+* a reader never changes a file, and fails clearly while a change is unfinished.
 """
 
-import json
 import logging
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
@@ -20,9 +20,9 @@ from pyspark.sql.types import StringType, StructField, StructType
 from wardlake.errors import TableConflictError
 from wardlake.session import SKEW_SETTINGS, defaults
 from wardlake.storage import files
-from wardlake.storage.catalog import CatalogEntry
+from wardlake.storage.catalog import CatalogEntry, registration
 from wardlake.storage.partitioning import Partition, Partitioning, from_stored
-from wardlake.storage.scratch import OwnFolder
+from wardlake.storage.staging import APPLIED, CLEARED, STAGED, Staging
 
 log = logging.getLogger(__name__)
 
@@ -33,10 +33,6 @@ Arrangement = Callable[[DataFrame, Sequence[str]], DataFrame]
 # side. Spark would otherwise judge by their bytes alone, and give them all to one task.
 _FOLDER_WRITE_SETTINGS = {**SKEW_SETTINGS, "spark.sql.adaptive.coalescePartitions.minPartitionSize": "16KB"}
 
-_SAVED_ROWS = "rows"
-_READY_NOTE = "change.json"
-_APPLIED_NOTE = "applied"
-
 
 def balanced(rows: DataFrame, folders: Sequence[str]) -> DataFrame:
     """Evenly sized files: small partitions get one each, and a hot one is split over many tasks."""
@@ -49,8 +45,10 @@ def as_computed(rows: DataFrame, folders: Sequence[str]) -> DataFrame:
 
 
 def read_table(spark: SparkSession, name: str) -> DataFrame:
-    """Read any registered table by name, with its partition values exactly as they were written."""
-    return from_stored(spark.table(name))
+    """Read any registered table by name, unless a change of it is unfinished."""
+    if location := registration(spark, name).get("location"):
+        Staging(spark, location).require_finished()
+    return spark.table(name)
 
 
 @dataclass(frozen=True)
@@ -67,7 +65,13 @@ class Table:
         return Table(self.spark, f"{self.name}_{suffix}", f"{self.path.rstrip('/')}_{suffix}", partitioning)
 
     def exists(self) -> bool:
-        return self._entry.exists() or files.holds_data(self.spark, self.path) or bool(self._interrupted())
+        return self._entry.exists() or files.holds_data(self.spark, self.path) or bool(self.staging.unfinished_state())
+
+    def recover(self) -> None:
+        """Finish a change that an earlier writer left. A job calls this before it reads a table to change it."""
+        if state := self.staging.unfinished_state():
+            self._finish_change(state)
+            log.warning("finished an interrupted change of %s", self.name)
 
     def register(self, schema: StructType | None = None) -> None:
         """Register the folder where it lies, with all its partitions. Repeating this is harmless.
@@ -84,74 +88,76 @@ class Table:
 
     def read(self, partitions: Collection[Partition] | None = None) -> DataFrame:
         """All rows, or those of the given partitions."""
-        self._open()
-        stored = self.spark.table(self.name)
-        if partitions is not None:
-            stored = stored.where(self.partitioning.within(partitions))
-        return from_stored(stored)
+        stored = self.read_stored()
+        return from_stored(stored if partitions is None else stored.where(self.partitioning.within(partitions)))
 
     def read_near(self, keys: DataFrame) -> DataFrame:
         """The stored rows that could match ``keys``, skipping the folders that its columns rule out."""
         levels = self.partitioning.decided_by(keys.columns)
         if not levels.folders:
             return self.read()
+        return from_stored(self.read_stored().where(levels.within(levels.partitions_of(keys))))
+
+    def read_stored(self) -> DataFrame:
+        """The rows in the form in which they are written, with their folder labels."""
         self._open()
-        return from_stored(self.spark.table(self.name).where(levels.within(levels.partitions_of(keys))))
+        return self.spark.table(self._entry.stored_name)
 
     def partitions(self) -> set[Partition]:
         """The registered partitions. An unpartitioned table is one partition without labels."""
-        if not self._open():
-            return set()
-        return self._entry.partitions() if self.partitioning.folders else {()}
+        return self._entry.partitions() if self._open() else set()
 
-    def append(self, rows: DataFrame) -> int:
+    def append(self, rows: DataFrame, arrange: Arrangement = balanced) -> int:
         """Add rows without touching stored files. New columns widen the table. Returns the count."""
-        self._require_same_types(rows)
-        return self._write(rows, "append")
+        self._prepare_for(rows)
+        count, schema, filled = self._write_files(rows, arrange, self.path, "append")
+        self._announce(schema, filled)
+        return count
 
     def overwrite(self, rows: DataFrame, arrange: Arrangement = balanced) -> int:
-        """Replace all rows and the schema by ``rows``, which must not be read from this table."""
-        stored = self.partitions()
-        if stored and not self.partitioning.folders:
-            # Spark clears an unpartitioned folder before it writes, so the new rows are secured first.
-            return self._save_then_swap(rows, arrange, replaced=list(stored), new_schema=True)
-        return self._write(rows, "overwrite", arrange, replaced=stored, new_schema=True)
+        """Replace all rows and the schema by ``rows``, which may be computed from the table itself."""
+        self.recover()
+        if not self._open():
+            return self.append(rows, arrange)
+        return self._change(rows, arrange, self._entry.partitions(), new_schema=True)
 
     def replace_partitions(
         self, rows: DataFrame, partitions: Collection[Partition], arrange: Arrangement = balanced
     ) -> int:
-        """Make ``rows`` the whole content of ``partitions``; no other partition's files are touched.
+        """Empty ``partitions`` and add ``rows``, all or nothing; no other partition's files are touched.
 
-        The rows must lie in those partitions and may be computed from the table itself.
+        The rows may lie in any partition, and may be computed from the table itself.
         """
-        if not partitions:
-            return 0
-        self._require_same_types(rows)
-        return self._save_then_swap(rows, arrange, replaced=list(partitions), new_schema=False)
+        self._prepare_for(rows)
+        return self._change(rows, arrange, partitions, new_schema=False)
 
     @property
-    def _entry(self) -> CatalogEntry:
-        return CatalogEntry(self.spark, self.name, self.path, self.partitioning.folders)
+    def staging(self) -> Staging:
+        return Staging(self.spark, self.path)
 
     @property
-    def _pending_folder(self) -> str:
-        return f"{self.path.rstrip('/')}.pending"
+    def _entry(self) -> CatalogEntry:
+        return CatalogEntry(self.spark, self.name, self.path, self.partitioning.folders)
 
     def _open(self) -> bool:
-        """Make the table readable by name and finish any interrupted change; false if there is none."""
+        self.staging.require_finished()
+        return self._ensure_registered()
+
+    def _ensure_registered(self) -> bool:
+        """Make the table readable by name; false if there is none."""
         entry = self._entry
         if entry.exists():
             entry.verify()
-        elif stored_file := files.any_data_file(self.spark, self.path):
-            levels, expected = [part.partition("=")[0] for part in stored_file[:-1]], list(self.partitioning.folders)
-            if levels != expected:
-                raise TableConflictError(f"{self.path} is partitioned by {levels}, not {expected}")
-            entry.create(self._fields_in_folder())
-            entry.discover_partitions()
-        for folder in self._interrupted():
-            self._swap(folder, self.spark.read.parquet(f"{folder}/{_SAVED_ROWS}"), balanced)
-            log.warning("finished an interrupted change of %s; %s is no longer needed", self.name, folder)
-        return entry.exists()
+            return True
+        stored_file = files.any_data_file(self.spark, self.path)
+        if not stored_file:
+            return False
+        levels, expected = [part.partition("=")[0] for part in stored_file[:-1]], list(self.partitioning.folders)
+        if levels != expected:
+            raise TableConflictError(f"{self.path} is partitioned by {levels}, not {expected}")
+        entry.create(self._fields_in_folder())
+        entry.discover_partitions()
+        return True
 
     def _fields_in_folder(self) -> list[StructField]:
         """The columns of all stored files. Partition values stay text, or ``007`` would become 7."""
@@ -162,47 +168,38 @@ class Table:
             *(StructField(name, StringType()) for name in folders),
         ]
 
-    def _require_same_types(self, rows: DataFrame) -> None:
-        stored = self._entry.column_types() if self._open() else {}
+    def _prepare_for(self, rows: DataFrame) -> None:
+        self.recover()
+        stored = self._entry.column_types() if self._ensure_registered() else {}
         for name, kind in rows.dtypes:
             if stored.get(name, kind) != kind:
                 raise TableConflictError(f"{self.name}.{name} is {stored[name]}, not {kind}")
 
-    def _interrupted(self) -> list[str]:
-        return [
-            folder
-            for folder in files.children(self.spark, self._pending_folder)
-            if files.exists(self.spark, f"{folder}/{_READY_NOTE}")
-            and not files.exists(self.spark, f"{folder}/{_APPLIED_NOTE}")
-        ]
-
-    def _save_then_swap(self, rows: DataFrame, arrange: Arrangement, **change) -> int:
-        pending = OwnFolder(self.spark, self._pending_folder)
-        try:
-            saved = pending.save(rows, _SAVED_ROWS)
-        except Exception:
-            pending.remove()
-            raise
-        files.write_note(self.spark, f"{pending.path}/{_READY_NOTE}", json.dumps(change))
-        written = self._swap(pending.path, saved, arrange)
-        pending.remove()
-        return written
-
-    def _swap(self, folder: str, saved: DataFrame, arrange: Arrangement) -> int:
-        change = json.loads(files.read_note(self.spark, f"{folder}/{_READY_NOTE}"))
-        written = self._write(saved, "overwrite", arrange, **change)
-        files.write_note(self.spark, f"{folder}/{_APPLIED_NOTE}")
-        return written
-
-    def _write(
-        self,
-        rows: DataFrame,
-        mode: str,
-        arrange: Arrangement = balanced,
-        replaced: Collection[Sequence[str | None]] = (),
-        new_schema: bool = False,
-    ) -> int:
-        """Write the files, counting rows and partitions on the way, then tell the catalog."""
+    def _change(self, rows: DataFrame, arrange: Arrangement, replaced: Collection[Partition], new_schema: bool) -> int:
+        count, schema, filled = self._write_files(rows, arrange, self.staging.rows, "overwrite")
+        change = {"schema": schema.jsonValue(), "new_schema": new_schema, "filled": [*filled], "replaced": [*replaced]}
+        self.staging.describe(change)
+        self._finish_change(STAGED)
+        return count
+
+    def _finish_change(self, state: str) -> None:
+        """Take a staged change from ``state`` to its end. Each step can be repeated."""
+        staging, change = self.staging, self.staging.description(state)
+        filled, replaced = (set(map(tuple, change[name])) for name in ("filled", "replaced"))
+        is_stored = self._ensure_registered()
+        if state == STAGED:
+            if is_stored and replaced:
+                staging.note_rewrite()
+                self._entry.empty_partitions(replaced)
+            staging.advance(STAGED, CLEARED)
+        files.move_data(self.spark, staging.rows, self.path)
+        self._announce(StructType.fromJson(change["schema"]), filled, replaced - filled, change["new_schema"])
+        staging.advance(CLEARED, APPLIED)
+
+    def _write_files(
+        self, rows: DataFrame, arrange: Arrangement, path: str, mode: str
+    ) -> tuple[int, StructType, set[Partition]]:
+        """Write the rows in their stored form. Returns their number, their schema and their partitions."""
         folders = self.partitioning.folders
         stored = self.partitioning.to_stored(rows)
         seen = Observation()
@@ -210,17 +207,17 @@ class Table:
             (
                 arrange(stored, folders)
                 .observe(seen, F.count("*").alias("rows"), F.collect_set(F.array(*folders)).alias("partitions"))
-                .write.option("partitionOverwriteMode", "dynamic")
-                .parquet(self.path, mode=mode, partitionBy=list(folders))
+                .write.option("partitionOverwriteMode", "static")
+                .parquet(path, mode=mode, partitionBy=list(folders))
             )
         outcome = seen.get
+        return outcome["rows"], stored.schema, set(map(tuple, outcome["partitions"]))
 
+    def _announce(
+        self, schema: StructType, filled: set[Partition], emptied: Collection[Partition] = (), new_schema: bool = False
+    ) -> None:
         entry = self._entry
-        entry.declare(stored.schema, drop_other_columns=new_schema)
-        if folders:
-            filled = set(map(tuple, outcome["partitions"]))
-            entry.add_partitions(filled)
-            for partition in set(map(tuple, replaced)) - filled:
-                entry.empty_partition(partition)
+        entry.declare(schema, drop_other_columns=new_schema)
+        entry.add_partitions(filled)
+        entry.drop_partitions(emptied)
         entry.refresh()
-        return outcome["rows"]

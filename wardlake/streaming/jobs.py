@@ -7,58 +7,76 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from wardlake.operators.stays import masked_records
 from wardlake.plans.gold import READMISSION_RATES
+from wardlake.privacy.leaks import silver_policy
 from wardlake.storage.lake import Lake
+from wardlake.storage.partitioning import from_stored
 from wardlake.storage.table import Table
 from wardlake.streaming import layers, monitors, readmissions
-from wardlake.streaming.runner import Schedule
+from wardlake.streaming.runner import Schedule, read_parquet_stream
 
 
 @dataclass(frozen=True)
 class StreamJob:
+    """``prepare`` masks each record and keeps only what the job needs, before anything is stored or shuffled.
+
+    Most jobs take no harm from a record that arrives twice. One that ``counts_rows`` does.
+    """
+
     table: Table
+    prepare: Callable[[DataFrame], DataFrame]
     starter: Callable[[DataFrame, Table, Schedule], StreamingQuery]
+    counts_rows: bool = False
 
     def with_options(self, **options) -> "StreamJob":
         """The same job with other thresholds; see its ``start_...`` function for the choices."""
         return replace(self, starter=partial(self.starter, **options))
 
-    def start(self, records: DataFrame, schedule: Schedule) -> StreamingQuery:
-        return self.starter(records, self.table, schedule)
+    def start(self, prepared: DataFrame, schedule: Schedule) -> StreamingQuery:
+        return self.starter(prepared, self.table, schedule)
+
+    def follow(self, source: Table, schedule: Schedule) -> StreamingQuery:
+        """Run on the rows appended to a table. Rewriting it, as compaction does, sends those rows again."""
+        source.register()
+        records = from_stored(read_parquet_stream(source.spark, source.path, source.read_stored().schema))
+        return self.start(self.prepare(records), schedule.only_while_appended_to(source) if self.counts_rows else schedule)
 
 
 def silver_upsert(lake: Lake) -> StreamJob:
-    return StreamJob(lake.silver, layers.start_silver_upsert)
+    return StreamJob(lake.silver, partial(masked_records, policy=silver_policy(lake)), layers.start_silver_upsert)
 
 
 def readmission_rates(lake: Lake) -> StreamJob:
-    job = StreamJob(READMISSION_RATES.table_in(lake), readmissions.start_readmission_rates)
+    job = StreamJob(READMISSION_RATES.table_in(lake), readmissions.stay_reports, readmissions.start_readmission_rates)
     return job.with_options(stays_partitioning=lake.by_month("admission_date"))
 
 
 def readmission_alerts(lake: Lake) -> StreamJob:
-    by_month = lake.by_month("admission_date")
-    job = StreamJob(lake.table("monitoring", "readmission_alerts", by_month), readmissions.start_readmission_alerts)
-    return job.with_options(stays_partitioning=by_month)
+    alerts = lake.table("monitoring", "readmission_alerts", lake.by_month("admission_date"))
+    job = StreamJob(alerts, readmissions.stay_reports, readmissions.start_readmission_alerts)
+    return job.with_options(stays_partitioning=alerts.partitioning)
 
 
 def daily_admissions(lake: Lake) -> StreamJob:
-    return StreamJob(lake.table("monitoring", "daily_admissions"), monitors.start_daily_admissions)
+    job = StreamJob(lake.table("monitoring", "daily_admissions"), monitors.stay_keys, monitors.start_daily_admissions)
+    return job.with_options(stays_partitioning=lake.by_month("admission_date"))
 
 
 def quality_monitor(lake: Lake) -> StreamJob:
     windows = lake.table("monitoring", "completeness", lake.by_month("window_start"))
-    return StreamJob(windows, monitors.start_quality_monitor)
+    return StreamJob(windows, monitors.arrivals, monitors.start_quality_monitor, counts_rows=True)
 
 
 def visit_matching(lake: Lake) -> StreamJob:
     """Needs records of the HL7 feed; those of the CSV feed name no visit and are passed over."""
     visits = lake.table("monitoring", "visit_matches", lake.by_month("admitted_at"))
-    return StreamJob(visits, monitors.start_visit_matching)
+    return StreamJob(visits, monitors.visit_events, monitors.start_visit_matching)
 
 
 def feed_outages(lake: Lake) -> StreamJob:
-    job = StreamJob(lake.table("monitoring", "feed_outages"), monitors.start_outage_detection)
+    outages = lake.table("monitoring", "feed_outages")
+    job = StreamJob(outages, monitors.arrivals, monitors.start_outage_detection, counts_rows=True)
     return job.with_options(deliveries_partitioning=lake.by_month("ingestion_timestamp"))
 
 

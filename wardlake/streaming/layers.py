@@ -3,10 +3,12 @@
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from wardlake.functions.dates import run_stamp
+from wardlake.operators.stays import keep_latest
 from wardlake.plans.bronze import BronzeLoader
-from wardlake.plans.silver import merge_batch
+from wardlake.plans.silver import apply_changes, find_changes
 from wardlake.storage.table import Table
-from wardlake.streaming.runner import Schedule, start
+from wardlake.streaming.runner import MicroBatch, Schedule, start
 
 
 def start_bronze_ingest(loader: BronzeLoader, schedule: Schedule) -> StreamingQuery:
@@ -15,6 +17,11 @@ def start_bronze_ingest(loader: BronzeLoader, schedule: Schedule) -> StreamingQu
     return start(landing.arrivals(), lambda batch: loader.run(listing=landing.listing_of(batch.rows)), schedule)
 
 
-def start_silver_upsert(records: DataFrame, silver: Table, schedule: Schedule) -> StreamingQuery:
-    """Merge a stream of bronze records into silver. Nothing unmasked is stored on the way."""
-    return start(records, lambda batch: merge_batch(silver, batch.rows, batch.scratch), schedule)
+def start_silver_upsert(masked: DataFrame, silver: Table, schedule: Schedule) -> StreamingQuery:
+    """Merge a stream of ``masked_records`` into silver."""
+
+    def merge(batch: MicroBatch) -> None:
+        stays = keep_latest(batch.rows).withColumn("transformed_timestamp", run_stamp())
+        apply_changes(silver, find_changes(silver, stays, batch.scratch))
+
+    return start(masked, merge, schedule)

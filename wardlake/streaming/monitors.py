@@ -1,8 +1,7 @@
-"""Live counts and feed monitors, kept in Spark's state store and mirrored into tables."""
+"""Live counts and feed monitors, each started on the few masked columns that it needs."""
 
 from datetime import timedelta
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -11,11 +10,11 @@ from wardlake.functions.dates import epoch_micros, micros_between, run_stamp
 from wardlake.functions.masking import pseudonym
 from wardlake.operators.stays import drop_incomplete, is_complete
 from wardlake.plans.visits import VISIT_KEY, visit_messages
-from wardlake.schema import STAY_KEY
 from wardlake.sources.hl7_feed import ADMIT, DISCHARGE
 from wardlake.storage.changes import stored_rows_for, synchronize, upsert
 from wardlake.storage.partitioning import Partitioning
-from wardlake.storage.table import Table
+from wardlake.storage.table import Table, as_computed, balanced
+from wardlake.streaming.readmissions import BY_ADMISSION_MONTH
 from wardlake.streaming.runner import MicroBatch, Schedule, start, start_upserts
 
 OUTAGE_COLUMNS = ("hospital_id", "last_seen", "resumed_at", "backlog_rows")
@@ -26,36 +25,51 @@ OUTAGE_LENGTH = timedelta(hours=84)
 BY_LOAD_MONTH = Partitioning(month_of="ingestion_timestamp")
 
 
-def _thinned(rows: DataFrame) -> DataFrame:
-    """``rows`` without the copies inside each Arrow batch.
+def stay_keys(records: DataFrame) -> DataFrame:
+    return drop_incomplete(records).select(F.unhex(pseudonym()).alias("patient"), "admission_date")
 
-    Unlike an aggregate, a stream's ``dropDuplicates`` does nothing before its shuffle, and would
-    send every copy of a hot row to the same task.
-    """
 
-    def distinct(batches):
-        for batch in batches:
-            yield from pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([]).to_batches()
+def arrivals(records: DataFrame) -> DataFrame:
+    return records.select("hospital_id", "ingestion_timestamp", is_complete().alias("is_complete"))
+
+
+def visit_events(messages: DataFrame) -> DataFrame:
+    events = visit_messages(messages).where(F.col("event_type").isin(ADMIT, DISCHARGE))
+    return events.select(*VISIT_KEY, "event_type", "sent_at")
+
 
-    return rows.mapInArrow(distinct, rows.schema)
+def start_daily_admissions(
+    keys: DataFrame, counts: Table, schedule: Schedule, stays_partitioning: Partitioning = BY_ADMISSION_MONTH
+) -> StreamingQuery:
+    """Count the network's admissions per day from ``stay_keys``, each stay once.
+
+    The stays seen so far are kept in ``<counts>_stays``. A stream's ``dropDuplicates`` would send
+    every copy of a hot key to one task, whereas a batch's ``distinct`` drops them before its shuffle.
+    New stays are stored last, so a repeated batch recounts the same days.
+    """
+    known = counts.companion("stays", stays_partitioning)
 
+    def update(batch: MicroBatch) -> None:
+        new = stays = batch.scratch.save(batch.rows.distinct())
+        if known.exists():
+            stored = known.read_near(new)
+            new = batch.scratch.save(new.join(stored, new.columns, "anti"))
+            stays = new.unionByName(stored.join(new.select("admission_date").distinct(), "admission_date", "semi"))
+        daily = stays.groupBy("admission_date").agg(F.count("*").alias("admissions"))
+        upsert(counts, batch.scratch.save(daily), ["admission_date"])
+        known.append(new, balanced if stays_partitioning.folders else as_computed)
 
-def start_daily_admissions(records: DataFrame, counts: Table, schedule: Schedule) -> StreamingQuery:
-    """Count the network's admissions per day, each stay once. The state holds pseudonyms only."""
-    reports = _thinned(drop_incomplete(records).select(*STAY_KEY))
-    stays = reports.select(F.unhex(pseudonym()).alias("patient"), "admission_date")
-    daily = stays.dropDuplicates().groupBy("admission_date").agg(F.count("*").alias("admissions"))
-    return start_upserts(daily, counts, ["admission_date"], schedule)
+    return start(keys, update, schedule)
 
 
 def start_quality_monitor(
     records: DataFrame, windows: Table, schedule: Schedule, window_days: int = 7, alert_pct: int = 5
 ) -> StreamingQuery:
-    """Watch each hospital's share of incomplete records in windows that start every midnight."""
+    """Watch each hospital's share of incomplete ``arrivals`` in windows that start every midnight."""
     window = F.window("ingestion_timestamp", f"{window_days} days", "1 day")
     shares = (
         records.groupBy("hospital_id", window)
-        .agg(F.count("*").alias("records"), F.count_if(~is_complete()).alias("incomplete"))
+        .agg(F.count("*").alias("records"), F.count_if(~F.col("is_complete")).alias("incomplete"))
         .select(
             "hospital_id",
             F.col("window.start").cast("date").alias("window_start"),
@@ -67,8 +81,8 @@ def start_quality_monitor(
     return start_upserts(shares, windows, ["hospital_id", "window_start"], schedule)
 
 
-def start_visit_matching(messages: DataFrame, visits: Table, schedule: Schedule) -> StreamingQuery:
-    """Pair each visit's admit and discharge messages, whichever comes first.
+def start_visit_matching(events: DataFrame, visits: Table, schedule: Schedule) -> StreamingQuery:
+    """Pair each visit's admit and discharge among the ``visit_events``, whichever comes first.
 
     Only the earliest time of each kind is kept. A stream-to-stream join would keep every copy of a
     re-sent message, and could report a missing partner only behind a watermark.
@@ -77,9 +91,7 @@ def start_visit_matching(messages: DataFrame, visits: Table, schedule: Schedule)
     admitted, discharged = F.col("admitted_at"), F.col("discharged_at")
     status = F.when(discharged.isNull(), "admit_only").when(admitted.isNull(), "discharge_only").otherwise("matched")
     paired = (
-        visit_messages(messages)
-        .where(event.isin(ADMIT, DISCHARGE))
-        .groupBy(*VISIT_KEY)
+        events.groupBy(*VISIT_KEY)
         .agg(
             F.min(F.when(event == ADMIT, F.col("sent_at"))).alias("admitted_at"),
             F.min(F.when(event == DISCHARGE, F.col("sent_at"))).alias("discharged_at"),
@@ -118,7 +130,7 @@ def start_outage_detection(
     longer_than: timedelta = OUTAGE_LENGTH,
     deliveries_partitioning: Partitioning = BY_LOAD_MONTH,
 ) -> StreamingQuery:
-    """Keep the periods in which a hospital sent nothing. A late row can split or remove one.
+    """Keep the periods without ``arrivals`` from a hospital. A late row can split or remove one.
 
     Each hospital's load times and their row counts are kept in ``<outages>_deliveries``.
     """

@@ -1,34 +1,33 @@
 """The streaming jobs, each fed with the history in a folder of datasets.
 
-The history is delivered in several spans of its arrival time. After each delivery the job is
-started from its checkpoint and stops when it has caught up, as it would under a scheduler. Every
-query returns the table that its job keeps.
+A dataset is streamed where it lies. As it may be a single file, the masked columns that a job needs
+are dealt into several deliveries, in no order of time. After each delivery the job is started from
+its checkpoint and stops when it has caught up, as it would under a scheduler. Every query returns
+the table that its job keeps.
 """
 
 from collections.abc import Callable
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wardlake.plans.bronze import BronzeLoader
 from wardlake.schema import ARCHIVED_FILE_SCHEMA, BRONZE_COLUMNS, RECORD_SCHEMA, SILVER_COLUMNS
 from wardlake.sources.archive import land_files
 from wardlake.sources.csv_feed import CsvFeed
-from wardlake.sources.datasets import in_arrival_order, lake_for, read_dataset
+from wardlake.sources.datasets import dataset_path, in_arrival_order, read_dataset
 from wardlake.sources.hl7_feed import Hl7Feed, archived_pieces
 from wardlake.sources.landing import LandingFolder
+from wardlake.storage import files
 from wardlake.storage.lake import Lake
 from wardlake.storage.scratch import Scratch
 from wardlake.streaming import jobs, layers, monitors, readmissions
-from wardlake.streaming.runner import Schedule, read_parquet_stream
+from wardlake.streaming.runner import MicroBatch, Schedule, read_parquet_stream, start
 
 DELIVERIES = 3
 
-# The datasets that can be replayed: the schema of each, and the column that says when a row arrived.
-_HISTORIES = {
-    "patient_raw": (RECORD_SCHEMA, "ingestion_timestamp"),
-    "hl7_files": (ARCHIVED_FILE_SCHEMA, "landed_at"),
-}
+_SCHEMAS = {"patient_raw": RECORD_SCHEMA, "hl7_files": ARCHIVED_FILE_SCHEMA}
 
 
 def replay(
@@ -39,12 +38,22 @@ def replay(
 ) -> DataFrame:
     """Run ``job`` over the whole of a dataset, and read the table that it filled."""
     spark = job.table.spark
-    schema, arrived_at = _HISTORIES[dataset]
+    # Only by a pattern does a stream read a single file as readily as a folder.
+    source = read_parquet_stream(spark, f"{files.literally(dataset_path(data_dir, dataset))[:-1]}[t]", _SCHEMAS[dataset])
+    prepared = job.prepare(to_records(source))
     with Scratch(spark) as scratch:
         inbox, schedule = f"{scratch.path}/inbox", Schedule(f"{scratch.path}/checkpoint")
-        for delivery in in_arrival_order(read_dataset(spark, data_dir, dataset), arrived_at, DELIVERIES):
-            delivery.write.parquet(inbox, mode="append")
-            job.start(to_records(read_parquet_stream(spark, inbox, schema)), schedule).awaitTermination()
+
+        def deal_out(batch: MicroBatch) -> None:
+            delivery = F.pmod(F.hash(*prepared.columns), F.lit(DELIVERIES))
+            batch.rows.withColumn("delivery", delivery).write.parquet(inbox, "append", partitionBy="delivery")
+            if not files.holds_data(spark, inbox):
+                batch.rows.write.parquet(f"{inbox}/delivery=0")
+
+        start(prepared, deal_out, Schedule(f"{scratch.path}/dealt")).awaitTermination()
+        for last in range(DELIVERIES):
+            delivered = read_parquet_stream(spark, f"{inbox}/delivery=[0-{last}]", prepared.schema)
+            job.start(delivered, schedule).awaitTermination()
     return job.table.read()
 
 
@@ -59,40 +68,42 @@ def stream_bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return loader.stored_rows().select(*BRONZE_COLUMNS)
 
 
-def stream_silver_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_silver_upsert(spark: SparkSession, data_dir: str, month_folders: bool = False) -> DataFrame:
     """Keep masked silver current from the bronze stream, corrections replacing earlier records."""
-    return replay(jobs.silver_upsert(lake_for(spark, data_dir)), data_dir).select(*SILVER_COLUMNS)
+    return replay(jobs.silver_upsert(Lake.temporary(spark, month_folders)), data_dir).select(*SILVER_COLUMNS)
 
 
-def stream_readmission_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_readmission_rates(spark: SparkSession, data_dir: str, month_folders: bool = False) -> DataFrame:
     """Keep readmission rates and risk tiers current, taking back the counts of corrected stays."""
-    return replay(jobs.readmission_rates(lake_for(spark, data_dir)), data_dir).drop("gold_timestamp", "batch_number")
+    job = jobs.readmission_rates(Lake.temporary(spark, month_folders))
+    return replay(job, data_dir).drop("gold_timestamp", "batch_number")
 
 
-def stream_readmission_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_readmission_alerts(spark: SparkSession, data_dir: str, month_folders: bool = False) -> DataFrame:
     """Raise an alert for each return within 30 days, and withdraw it if a correction undoes it."""
-    return replay(jobs.readmission_alerts(lake_for(spark, data_dir)), data_dir).select(*readmissions.ALERT_COLUMNS)
+    job = jobs.readmission_alerts(Lake.temporary(spark, month_folders))
+    return replay(job, data_dir).select(*readmissions.ALERT_COLUMNS)
 
 
-def stream_daily_admissions(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_daily_admissions(spark: SparkSession, data_dir: str, month_folders: bool = False) -> DataFrame:
     """Count the network's admissions per day live, each stay once however often it is reported."""
-    return replay(jobs.daily_admissions(lake_for(spark, data_dir)), data_dir)
+    return replay(jobs.daily_admissions(Lake.temporary(spark, month_folders)), data_dir)
 
 
-def stream_quality_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_quality_monitor(spark: SparkSession, data_dir: str, month_folders: bool = False) -> DataFrame:
     """Each hospital's share of incomplete records over a sliding week, with an alert if it is high."""
-    return replay(jobs.quality_monitor(lake_for(spark, data_dir)), data_dir)
+    return replay(jobs.quality_monitor(Lake.temporary(spark, month_folders)), data_dir)
 
 
-def stream_admit_discharge_match(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_admit_discharge_match(spark: SparkSession, data_dir: str, month_folders: bool = False) -> DataFrame:
     """Pair the admit and discharge messages of the HL7 feed, showing visits that lack one of them."""
-    job = jobs.visit_matching(lake_for(spark, data_dir, "hl7_files"))
+    job = jobs.visit_matching(Lake.temporary(spark, month_folders))
     return replay(job, data_dir, "hl7_files", lambda files: Hl7Feed().parse(archived_pieces(files)))
 
 
 def stream_feed_outages(
-    spark: SparkSession, data_dir: str, longer_than: timedelta = monitors.OUTAGE_LENGTH
+    spark: SparkSession, data_dir: str, longer_than: timedelta = monitors.OUTAGE_LENGTH, month_folders: bool = False
 ) -> DataFrame:
     """The periods in which a hospital sent nothing."""
-    job = jobs.feed_outages(lake_for(spark, data_dir)).with_options(longer_than=longer_than)
+    job = jobs.feed_outages(Lake.temporary(spark, month_folders)).with_options(longer_than=longer_than)
     return replay(job, data_dir).select(*monitors.OUTAGE_COLUMNS)

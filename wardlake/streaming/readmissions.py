@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from wardlake.functions.dates import run_stamp
 from wardlake.indicators.readmissions import readmission_rates, with_rate_and_risk
 from wardlake.indicators.returns import RETURN_DAYS, mark_returns
-from wardlake.operators.stays import TIE_BREAKERS, clean, is_flagged
+from wardlake.operators.stays import TIE_BREAKERS, is_flagged, keep_latest, masked_records
 from wardlake.plans.gold import gold_stamp
 from wardlake.plans.silver import StayChanges, apply_changes, find_changes
 from wardlake.schema import HOSPITAL_DEPARTMENT, STAY_COLUMNS, STAY_KEY
@@ -25,7 +25,13 @@ _COUNTS = ("total_patients", "readmitted_patients")
 Update = Callable[[MicroBatch, StayChanges, DataFrame], None]
 
 
-def _follow_stays(records: DataFrame, known: Table, update: Update, schedule: Schedule) -> StreamingQuery:
+def stay_reports(records: DataFrame) -> DataFrame:
+    """The few masked columns of each complete record that the jobs of this module are started on."""
+    masked = masked_records(records)
+    return masked.select(*(name for name in masked.columns if name in (*STAY_COLUMNS, *TIE_BREAKERS)))
+
+
+def _follow_stays(reports: DataFrame, known: Table, update: Update, schedule: Schedule) -> StreamingQuery:
     """Call ``update(batch, changes, stays)`` with what each batch changes and all stays after it.
 
     A few columns of each stay are remembered in ``known``; with month folders, a batch rewrites only
@@ -33,17 +39,15 @@ def _follow_stays(records: DataFrame, known: Table, update: Update, schedule: Sc
     """
 
     def follow(batch: MicroBatch) -> None:
-        incoming = clean(batch.rows)
-        incoming = incoming.select(*(name for name in incoming.columns if name in (*STAY_COLUMNS, *TIE_BREAKERS)))
-        changes = find_changes(known, incoming, batch.scratch)
+        changes = find_changes(known, keep_latest(batch.rows), batch.scratch)
         update(batch, changes, changes.applied_to(known.read()) if known.exists() else changes.stays)
         apply_changes(known, changes)
 
-    return start(records, follow, schedule)
+    return start(reports, follow, schedule)
 
 
 def start_readmission_rates(
-    records: DataFrame, rates: Table, schedule: Schedule, stays_partitioning: Partitioning = BY_ADMISSION_MONTH
+    reports: DataFrame, rates: Table, schedule: Schedule, stays_partitioning: Partitioning = BY_ADMISSION_MONTH
 ) -> StreamingQuery:
     """Keep the unpartitioned table of readmission rates current, and its stays in ``<rates>_stays``.
 
@@ -53,16 +57,17 @@ def start_readmission_rates(
     """
 
     def update(batch: MicroBatch, changes: StayChanges, stays: DataFrame) -> None:
+        rates.recover()
         follows_on = _last_batch(rates) == batch.number - 1
         current = _adjusted(rates.read(), changes) if follows_on else readmission_rates(stays)
         stamp = {**gold_stamp(), "batch_number": F.lit(batch.number).cast("bigint")}
         rates.replace_partitions(current.withColumns(stamp), [()])
 
-    return _follow_stays(records, rates.companion("stays", stays_partitioning), update, schedule)
+    return _follow_stays(reports, rates.companion("stays", stays_partitioning), update, schedule)
 
 
 def start_readmission_alerts(
-    records: DataFrame,
+    reports: DataFrame,
     alerts: Table,
     schedule: Schedule,
     within_days: int = RETURN_DAYS,
@@ -79,7 +84,7 @@ def start_readmission_alerts(
         returns = mark_returns(stays.join(patients, "patient_id", "semi"), within_days).where("is_return")
         synchronize(alerts, patients, returns.select(*ALERT_COLUMNS), STAY_KEY, {"raised_at": run_stamp()})
 
-    return _follow_stays(records, alerts.companion("stays", stays_partitioning), update, schedule)
+    return _follow_stays(reports, alerts.companion("stays", stays_partitioning), update, schedule)
 
 
 def _last_batch(rates: Table) -> int | None:

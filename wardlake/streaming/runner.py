@@ -6,15 +6,16 @@ Spark may hand a batch over again after a stop, so every sink gives the same res
 """
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from wardlake.errors import RewrittenSourceError
 from wardlake.session import defaults, file_lookup_settings
+from wardlake.storage import files
 from wardlake.storage.changes import upsert
-from wardlake.storage.partitioning import from_stored
 from wardlake.storage.scratch import Scratch
 from wardlake.storage.table import Table
 
@@ -31,10 +32,28 @@ class Schedule:
     """Where a job keeps its progress, and how often it looks for data, such as ``"5 minutes"``.
 
     Without ``every``, the job works off what has arrived and stops; starting it again resumes.
+    ``guard`` is called before each batch, and may stop the job by raising an error.
     """
 
     checkpoint: str
     every: str | None = None
+    guard: Callable[[], None] | None = None
+
+    def only_while_appended_to(self, source: Table) -> "Schedule":
+        """This schedule, refusing to go on once ``source`` has been rewritten since the job first started."""
+        note = f"{self.checkpoint}/source_version"
+        if not files.exists(source.spark, note):
+            files.write_note(source.spark, note, source.staging.last_rewrite())
+
+        def guard() -> None:
+            if files.read_note(source.spark, note) != source.staging.last_rewrite():
+                raise RewrittenSourceError(
+                    f"{source.name} was rewritten, so its rows would be counted again; "
+                    f"recount them with another checkpoint than {self.checkpoint}"
+                )
+
+        guard()
+        return replace(self, guard=guard)
 
 
 @dataclass(frozen=True)
@@ -54,17 +73,13 @@ def read_parquet_stream(
     return reader.parquet(folder)
 
 
-def read_table_stream(table: Table) -> DataFrame:
-    """The rows appended to a table. Rewriting it, as compaction does, sends those rows again."""
-    table.register()
-    return from_stored(read_parquet_stream(table.spark, table.path, table.spark.table(table.name).schema))
-
-
 def start(rows: DataFrame, handle: Callable[[MicroBatch], None], schedule: Schedule) -> StreamingQuery:
     """Start a stream that hands each batch of new or changed rows to ``handle``."""
     spark = rows.sparkSession
 
     def process(batch: DataFrame, number: int) -> None:
+        if schedule.guard:
+            schedule.guard()
         with Scratch(spark) as scratch:
             handle(MicroBatch(batch, number, scratch))
 
