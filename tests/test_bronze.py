@@ -131,8 +131,8 @@ def test_files_in_subfolders_are_each_loaded_once_and_hidden_ones_reported(lake,
         deliver(landing, name, csv_text(record()))
     load_csv(lake, landing)
     assert load_csv(lake, landing, require_rows=False) == LoadReport()
-    refused = lake.bronze.companion("loads").read().where("state = 'refused'")
-    assert rows_of(refused, "file_name", "status") == [("_b c.csv", "hidden_name"), ("north wing/_d.csv", "hidden_name")]
+    refused = lake.bronze.companion("loads").read().where("state = 'refused' AND status = 'hidden_name'")
+    assert rows_of(refused, "file_name") == [("_b c.csv",), ("north wing/_d.csv",)]
     assert rows_of(lake.bronze.read(), "patient_id", "source_file") == [
         ("day=1", "day=1/a.csv"),
         ("north wing", "north wing/a.csv"),
@@ -181,7 +181,8 @@ def test_csv_lines_keep_their_number_and_their_ending_however_the_file_is_split(
 def test_hl7_messages_stay_whole_however_the_file_is_split_or_kept(spark, folder, landing, scratch):
     messages = [hl7_message(record(f"P{number}", diagnosis_code=f"D{number}")) for number in range(30)]
     segments = [each for *first, last in messages for each in (*first, *["NTE|MSH|"] * 7, last)]
-    files = {"marked": "\ufeff" + "\r".join(segments), "wrapped": "\r\n".join([*["FHS|x"] * 5, *segments, "BTS|30", ""])}
+    in_envelope = [*["FHS|x"] * 5, *segments, "BTS|30", ""]
+    files = {"marked": "\ufeff" + "\r".join(segments), "wrapped": "\r\n".join(in_envelope)}
     for name, content in files.items():
         deliver(landing, name, content)
     columns = ["source_file", "source_position", "patient_id", "diagnosis_code"]

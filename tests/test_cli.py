@@ -63,7 +63,8 @@ def test_a_late_file_reaches_gold_without_a_rebuild_and_under_a_rotated_salt(lak
     os.utime(landing / "second.csv", (10**9, 10**9 + 60))
     run(lake, "ingest", landing, *settings)
     run(lake, "merge", "2024-03-02", "--refresh-gold", "--pseudonym-salt-file", salt, *settings)
-    trends, outcomes = (lake.spark.table(f"{lake.database('gold')}.{name}") for name in ("admission_trends", "treatment_outcomes"))
+    gold = lake.database("gold")
+    trends, outcomes = lake.spark.table(f"{gold}.admission_trends"), lake.spark.table(f"{gold}.treatment_outcomes")
     assert rows_of(trends, "department", "total_admissions") == [("ER", 1), ("ICU", 1)]
     assert rows_of(outcomes, "department", "diagnosis_desc") == [("ER", "Pneumonia"), ("ICU", f"{MASK_TEXT} fell")]
     assert rows_of(lake.spark.table(lake.silver.name), "department", "patient_id") == [

@@ -103,7 +103,8 @@ def test_agreement_counts_by_how_rare_the_value_is_and_close_surnames_count(spar
         def profile(details: dict):
             values = {name: details.get(name, (None, None)) for name in DETAILS}
             texts = (F.lit(value).cast("string").alias(name) for name, (value, _) in values.items())
-            return F.struct(*texts, *(F.lit(count).cast("int").alias(holders(name)) for name, (_, count) in values.items()))
+            counts = (F.lit(count).cast("int").alias(holders(name)) for name, (_, count) in values.items())
+            return F.struct(*texts, *counts)
 
         shares = dict.fromkeys(DETAILS, dict(zip(OUTCOMES, (0.85, 0.1, 0.05))))
         model = MatchModel(math.log(0.1 / ids), shares, dict.fromkeys(DETAILS, ids), dict.fromkeys(DETAILS, 1.5))
@@ -115,4 +116,5 @@ def test_agreement_counts_by_how_rare_the_value_is_and_close_surnames_count(spar
         assert probability(ids, name | {"phone": ("5550100101", 60)}, {}) < 0.1
         assert probability(ids, name | {"phone": ("5550100101", 2)}, {}) > 0.9
     born = name | {"birth_date": ("1980-01-02", 5), "surname": ("quill", 2)}
-    assert probability(10_000, born, {"surname": ("quil", 1)}) > 0.5 > probability(10_000, born, {"surname": ("roe", 1)})
+    close, different = (probability(10_000, born, {"surname": (surname, 1)}) for surname in ("quil", "roe"))
+    assert close > 0.5 > different

@@ -2,10 +2,21 @@
 
 from datetime import datetime
 
-import pyarrow.parquet as pq
 import pytest
 
-from tests.builders import Stopped, bronze, csv_text, data_files, deliver, frame, hl7_message, record, rows_of, sha, stop
+from tests.builders import (
+    Stopped,
+    bronze,
+    csv_text,
+    data_files,
+    deliver,
+    frame,
+    hl7_message,
+    record,
+    rows_of,
+    sha,
+    stop,
+)
 from wardlake.audit import retention
 from wardlake.operators.stays import clean
 from wardlake.plans import gold, star
@@ -60,7 +71,10 @@ def test_the_audited_run_sets_bad_rows_aside_and_resumes_without_doubling(spark,
         *[("missing_patient_id",)] * 2,
     ]
     failures = lake.table("quality", "rule_log").read().where("rows_failed > 0")
-    assert rows_of(failures, "rule_name", "rows_failed") == [("discharge_before_admission", 1), ("missing_patient_id", 2)]
+    assert rows_of(failures, "rule_name", "rows_failed") == [
+        ("discharge_before_admission", 1),
+        ("missing_patient_id", 2),
+    ]
     assert (lake.bronze.read().count(), step_log(lake).read().count()) == (7, 10)
 
 
@@ -86,7 +100,7 @@ def test_star_keys_survive_the_next_load_and_repeating_it_changes_nothing(spark,
 def test_the_star_holds_the_merged_stays_with_one_key_per_member(spark, odd_data):
     facts, columns = gold_star_schema(spark, odd_data), [*star.DIMENSIONS.values(), *star.MEASURES]
     assert rows_of(facts, *columns) == rows_of(silver_upsert_increment(spark, odd_data, month_folders=True), *columns)
-    names = {row["hospital_id"]: row["hospital_name"] for row in pq.read_table(f"{odd_data}/hospitals.parquet").to_pylist()}
+    names = dict(rows_of(spark.read.parquet(f"{odd_data}/hospitals.parquet"), "hospital_id", "hospital_name"))
     rows = facts.collect()
     assert all(row.hospital_name == names.get(row.hospital_id) for row in rows)
     for key, member in zip(star.KEYS, star.DIMENSIONS.values(), strict=True):
@@ -106,5 +120,6 @@ def test_archiving_keeps_each_stays_winner_at_the_horizon_even_after_a_stop(spar
     archive = retention.archived_records(lake.bronze)
     assert rows_of(archive.read(), "reason") == [("incomplete",), ("superseded",), ("superseded",)]
     assert rows_of(lake.bronze.read(), "record_id") == [(each["record_id"],) for each in records[3:]]
-    assert rows_of(clean(lake.bronze.read()), *SILVER_COLUMNS) == rows_of(clean(bronze(spark, *records)), *SILVER_COLUMNS)
+    before, after = clean(bronze(spark, *records)), clean(lake.bronze.read())
+    assert rows_of(after, *SILVER_COLUMNS) == rows_of(before, *SILVER_COLUMNS)
     assert rows_of(archive.companion("log").read(), "rows_moved") == [(0,), (3,)]

@@ -153,7 +153,8 @@ def test_a_stay_is_described_only_as_finely_as_enough_patients_share(spark, scra
         hospitals = frame(spark, "hospital_id string, region string", [("H1", "North")])
         marked = (each | {"diagnosis_code": each["patient_id"]} for each in records)
         stays = generalize(clean(bronze(spark, *marked)), hospitals, scratch, k=2)
-        classes = stays.groupBy("generalization", *GENERALIZATIONS[0]).agg(F.collect_list("diagnosis_category").alias("ids"))
+        members = F.collect_list("diagnosis_category").alias("ids")
+        classes = stays.groupBy("generalization", *GENERALIZATIONS[0]).agg(members)
         return rows_of(classes, "generalization", "admission_month", "hospital_id", "department", F.sort_array("ids"))
 
     common = [record("P1"), record("P2"), record("P3", "2024-02-01"), record("P4", "2024-03-01")]
@@ -163,7 +164,10 @@ def test_a_stay_is_described_only_as_finely_as_enough_patients_share(spark, scra
         (1, None, "H1", "ER", ["P3", "P4"]),
         (4, None, None, None, ["P5", "P5", "P6"]),
     ]
-    assert released(*common, *rare) == [(0, 1, "H1", "ER", ["P1", "P2"]), (4, None, None, None, ["P3", "P4", "P5", "P5"])]
+    assert released(*common, *rare) == [
+        (0, 1, "H1", "ER", ["P1", "P2"]),
+        (4, None, None, None, ["P3", "P4", "P5", "P5"]),
+    ]
     with pytest.raises(ValueError, match="too few patients"):
         released(*rare)
 
@@ -236,7 +240,8 @@ def test_a_rotation_checks_everything_first_and_can_be_finished_after_a_stop(spa
 def test_redacted_layers_hide_own_details_emails_and_doctors_and_still_add_up(spark, odd_data, odd_records):
     def expected(stay: dict) -> tuple:
         note = redacted(stay, stay["diagnosis_desc"])
-        return sha(stay["patient_id"]), stay["admission_date"], note and regex.sub(r"[^\s;,]*@[^\s;,]*", MASK_TEXT, note)
+        safe = note and regex.sub(r"[^\s;,]*@[^\s;,]*", MASK_TEXT, note)
+        return sha(stay["patient_id"]), stay["admission_date"], safe
 
     rows = publish_redacted_layers(spark, odd_data).collect()
     found = in_order((row.patient_id, row.admission_date, row.diagnosis_desc) for row in rows)

@@ -101,7 +101,7 @@ def test_a_failed_overwrite_leaves_the_earlier_rows(spark, lake, partitioning):
 
 
 @pytest.mark.parametrize("step", [(CatalogEntry, "empty_partitions"), (files, "move_data"), (Table, "_announce")])
-def test_a_change_that_stops_at_any_step_is_finished_by_the_next_writer_and_by_no_reader(spark, table, monkeypatch, step):
+def test_a_stopped_change_is_finished_by_the_next_writer_and_by_no_reader(spark, table, monkeypatch, step):
     with monkeypatch.context() as patch, pytest.raises(Stopped):
         patch.setattr(*step, stop)
         changes.upsert(table, frame(spark, SCHEMA, [(1, "b")]), ["number"])
@@ -129,6 +129,12 @@ def test_changed_rows_are_written_once_and_new_ones_rewrite_no_file(spark, table
     assert {name for name in data_files(table) if name.startswith("ward=a/")} == staged != set()
 
 
+def test_rewriting_every_known_partition_spares_one_that_another_session_added(spark, table):
+    frame(spark, SCHEMA, [(5, "c")]).write.parquet(table.path, mode="append", partitionBy="ward")
+    changes.delete_where(table, F.col("number").isin(1, 3, 4))
+    assert contents(table) == [(2, "a"), (5, "c")]
+
+
 def test_an_upsert_moves_rows_and_rewrites_only_their_partitions(spark, table):
     untouched = {name for name in data_files(table) if name.startswith("ward=a/")}
     for _ in range(2):

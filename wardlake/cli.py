@@ -153,21 +153,20 @@ def archive(lake: Lake, horizon: datetime) -> None:
 
 def erase(lake: Lake, requests: str) -> None:
     """Delete the patients of a Parquet table of removal requests from bronze, silver and gold."""
-    removal_log = lake.table("privacy", "removal_log")
-    erase_patients(lake.spark.read.parquet(requests), lake, removal_log, policy=silver_policy(lake))
+    erase_patients(lake.spark.read.parquet(requests), lake, lake.table("privacy", "removal_log"))
 
 
 def rotate(lake: Lake, salt_file: Path) -> None:
     """Move silver and the patient dimension to a new salt, which is then the lake's --pseudonym-salt-file."""
     tables = {table: ["patient_id"] for table in (lake.silver, dimension_table(lake, "patient")) if table.exists()}
-    rotation.rotate(tables, lake.bronze.read().select("patient_id"), lake.salt, salt_file.read_text().strip())
+    rotation.rotate(tables, lake.bronze.read().select("patient_id"), lake.salt, _read_salt(salt_file))
 
 
 def release(lake: Lake, release_name: str, salt_file: Path, shift_dates: bool) -> None:
     """Store bronze's records, masked with salted pseudonyms, in the release database."""
     records = lake.bronze.read().select(*SOURCE_COLUMNS)
     policy = DATE_SHIFTING_POLICY if shift_dates else RELEASE_POLICY
-    publish_release(records, lake.table("release", release_name), policy, salt_file.read_text().strip())
+    publish_release(records, lake.table("release", release_name), policy, _read_salt(salt_file))
 
 
 def link(lake: Lake, notices: str) -> None:
@@ -206,6 +205,10 @@ def queries() -> None:
             print(f"  {name:32}{inspect.getdoc(named).splitlines()[0]}")
 
 
+def _read_salt(path: Path | str) -> str:
+    return Path(path).read_text().strip() if path else ""
+
+
 COMMANDS = (
     *(daily, daily_audited, check_csv, check_hl7, ingest, check_rows, silver, gold, star, merge, backfill, report),
     *(stream, compact, cluster, rollback, archive, erase, rotate, release, link, train, score, query, queries),
@@ -220,10 +223,7 @@ _ARGUMENTS = {
     "prefix": ("--prefix", {"default": "", "help": "put before the name of every database"}),
     "month_folders": ("--month-folders", {"action": "store_true", "help": "the layout for large lakes"}),
     "redacted": ("--redacted", {"action": "store_true", "help": "hide doctors, and patients' details in notes"}),
-    "salt": (
-        "--pseudonym-salt-file",
-        {"dest": "salt", "type": lambda path: path and Path(path).read_text().strip(), "default": "", "metavar": "FILE"},
-    ),
+    "salt": ("--pseudonym-salt-file", {"dest": "salt", "type": _read_salt, "default": "", "metavar": "FILE"}),
     "csv_landing": ("csv_landing", {}),
     "hl7_landing": ("hl7_landing", {}),
     "horizon": ("horizon", {"type": datetime.fromisoformat}),

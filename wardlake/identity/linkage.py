@@ -55,7 +55,8 @@ def id_profiles(records: DataFrame, scratch: Scratch) -> DataFrame:
 
     cells = per_id.select("patient_id", F.posexplode(F.array(*DETAILS)).alias("detail", "value")).dropna()
     counted = with_group_totals(cells, ["detail", "value"], F.count("*").alias("ids"), spread_by="patient_id")
-    counts = (F.max(F.when(F.col("detail") == at, F.col("ids"))).alias(holders(name)) for at, name in enumerate(DETAILS))
+    detail, ids = F.col("detail"), F.col("ids")
+    counts = (F.max(F.when(detail == at, ids)).alias(holders(name)) for at, name in enumerate(DETAILS))
     profiles = per_id.join(counted.groupBy("patient_id").agg(*counts), "patient_id", "left")
     return scratch.save(profiles.withColumn("patient_id", pseudonym()))
 

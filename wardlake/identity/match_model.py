@@ -64,11 +64,12 @@ class MatchModel:
 
         sizes = (F.struct(F.count(detail), F.sum(1 / F.col(holders(detail)))) for detail in DETAILS)
         ids, *per_detail = profiles.agg(F.count("*"), *sizes).first()
+        known, values = (dict(zip(DETAILS, column)) for column in zip(*per_detail))
         return cls(
             prior_log_odds=math.log(2 * pairs / ids**2),
             shares={detail: {each: seen[detail, each] / totals[detail] for each in OUTCOMES} for detail in DETAILS},
-            known={detail: max(known, 1) for detail, (known, _) in zip(DETAILS, per_detail)},
-            usual_holders={detail: known / values if values else 1.0 for detail, (known, values) in zip(DETAILS, per_detail)},
+            known=known,
+            usual_holders={detail: known[detail] / values[detail] if known[detail] else 1.0 for detail in DETAILS},
         )
 
     def probability(self, one: Column, other: Column) -> Column:

@@ -99,7 +99,8 @@ class _Run:
         records, (_, passed) = self._records
         report = merge_and_refresh(self.lake, records.where(F.col("failed_rules") == ""), self.run_time)
         self._merged_files.append(self._files.select(_FILE_NAME), as_computed)
-        return {"merge_silver": (passed, report.stays_changed), "refresh_gold": (report.stays_changed, report.gold_rows)}
+        changed = report.stays_changed
+        return {"merge_silver": (passed, changed), "refresh_gold": (changed, report.gold_rows)}
 
     @property
     def _merged_files(self) -> Table:

@@ -38,9 +38,10 @@ def load_star(lake: Lake, stays: DataFrame, hospitals: DataFrame, code_list: Dat
     A member keeps its key for good, and a new one gets a greater key than all before. Dimensions are
     written first, so no fact ever lacks a member. Repeating a load changes nothing.
     """
+    current_codes = latest_per_key(code_list, ["diagnosis_code"], ["valid_from"])
     descriptions = {
         "hospital": hospitals.select("hospital_id", "hospital_name", "region"),
-        "diagnosis": latest_per_key(code_list, ["diagnosis_code"], ["valid_from"]).select("diagnosis_code", "description"),
+        "diagnosis": current_codes.select("diagnosis_code", "description"),
     }
     with Scratch(lake.spark) as scratch:
         keyed = stays

@@ -104,4 +104,5 @@ def rotate_pseudonyms(spark: SparkSession, data_dir: str, new_salt: str = "key-2
 
     stays = lake.silver.read().select(F.lit("silver").alias("table_name"), *STAY_COLUMNS)
     cross_reference = survivors.read().withColumn("table_name", F.lit("cross_reference"))
-    return stays.drop("length_of_stay_days", "ingestion_timestamp").unionByName(cross_reference, allowMissingColumns=True)
+    both = stays.unionByName(cross_reference, allowMissingColumns=True)
+    return both.drop("length_of_stay_days", "ingestion_timestamp")

@@ -8,13 +8,12 @@ from pyspark.sql import functions as F
 from wardlake.audit.retention import archived_records
 from wardlake.audit.rollback import withdrawn_records
 from wardlake.functions.dates import run_stamp
-from wardlake.functions.masking import Policy
 from wardlake.functions.text import null_if_empty, upper_trim
-from wardlake.operators.stays import SILVER_POLICY
 from wardlake.plans.audited import rejected_records
 from wardlake.plans.bronze import malformed_lines
 from wardlake.plans.gold import INDICATORS, refresh_gold
 from wardlake.plans.star import dimension_table, fact_table
+from wardlake.privacy.leaks import silver_policy
 from wardlake.sources.feed import ORIGIN_COLUMNS
 from wardlake.storage.changes import delete_rows
 from wardlake.storage.lake import Lake
@@ -22,9 +21,7 @@ from wardlake.storage.scratch import Scratch
 from wardlake.storage.table import Table
 
 
-def erase_patients(
-    requests: DataFrame, lake: Lake, removal_log: Table, run_time: datetime | None = None, policy: Policy = SILVER_POLICY
-) -> None:
+def erase_patients(requests: DataFrame, lake: Lake, removal_log: Table, run_time: datetime | None = None) -> None:
     """Delete every record of the requested patients, whatever the case and padding of their ids.
 
     That covers bronze, the records and lines set aside beside it, silver, the star schema, and the
@@ -35,7 +32,7 @@ def erase_patients(
     The log gets the rows found per ``request_id``, and no patient id. Where several requests name
     one patient, the rows count for the lowest, so that the log adds up to what was removed.
     """
-    bronze, silver = lake.bronze, lake.silver
+    bronze, silver, policy = lake.bronze, lake.silver, silver_policy(lake)
     for table in (bronze, silver):
         table.recover()
     patient = null_if_empty(upper_trim("patient_id")).alias("patient")

@@ -36,7 +36,8 @@ def rotate(tables: Mapping[Table, Sequence[str]], raw_ids: DataFrame, old_salt:
 def _has_old_pseudonyms(table: Table, columns: Sequence[str], renaming: DataFrame) -> bool:
     stored = table.read().select(F.explode(F.array(*columns)).alias("pseudonym")).dropna().distinct()
     known = renaming.select(F.stack(F.lit(2), "_old", F.lit(False), "_new", F.lit(True)).alias("pseudonym", "is_new"))
-    judged = stored.join(known.hint("merge"), "pseudonym", "left").groupBy("pseudonym").agg(F.max("is_new").alias("is_new"))
+    matched = stored.join(known.hint("merge"), "pseudonym", "left")
+    judged = matched.groupBy("pseudonym").agg(F.max("is_new").alias("is_new"))
     unknown, old = judged.agg(F.count_if(F.col("is_new").isNull()), F.count_if(~F.col("is_new"))).first()
     if unknown:
         raise ReconciliationError(f"{unknown} pseudonyms of {table.name} belong to no raw id under either salt")

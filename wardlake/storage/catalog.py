@@ -136,9 +136,7 @@ class CatalogEntry:
 
     def empty_partitions(self, partitions: Collection[Partition]) -> None:
         """Overwrite partitions with no rows, which a dynamic overwrite cannot express."""
-        if not partitions:
-            return
-        if set(partitions) >= self.partitions():
+        if self._are_all(set(partitions)):
             # Only a partitioned write of no rows leaves no file behind.
             nothing = self.spark.sql("SELECT 0 AS value, 0 AS folder WHERE false").write.partitionBy("folder")
             nothing.option("partitionOverwriteMode", "static").parquet(self.path, mode="overwrite")
@@ -155,6 +153,13 @@ class CatalogEntry:
     def _table(self) -> str:
         return _dotted(self.stored_name)
 
+    def _are_all(self, partitions: set[Partition]) -> bool:
+        """Whether the folder holds no other partition, not even one that another session added."""
+        if not partitions >= self.partitions():
+            return False
+        self.discover_partitions()
+        return partitions >= self.partitions()
+
     def _declare_view(self) -> None:
         """State in SQL what ``from_stored`` does."""
         if not self.folders:

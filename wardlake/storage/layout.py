@@ -85,9 +85,10 @@ def _in_files(wanted: dict[Partition, int]) -> Arrangement:
     def arrange(rows: DataFrame, folders: Sequence[str]) -> DataFrame:
         *first_tasks, tasks = accumulate(wanted.values(), initial=0)
         plan = pa.table({"_key": [*map(partition_key, wanted)], "_first": first_tasks, "_files": [*wanted.values()]})
+        per_partition = F.broadcast(rows.sparkSession.createDataFrame(plan))
         turn = F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.col("_files"))
         return (
-            rows.join(F.broadcast(rows.sparkSession.createDataFrame(plan)), partition_key_column(folders) == F.col("_key"))
+            rows.join(per_partition, partition_key_column(folders) == F.col("_key"))
             .repartitionById(tasks, (F.col("_first") + turn).cast("int"))
             .drop(*plan.column_names)
         )

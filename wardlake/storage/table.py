@@ -1,11 +1,9 @@
-"""A Parquet folder registered in the catalog, written only through Spark's own save modes.
+"""A Parquet folder registered in the catalog. Its files are only ever discarded by Spark's own overwrite.
 
 Plain Parquet has no transactions, so a table allows one writer at a time. Within that limit:
 
-* a failed write leaves the earlier rows readable, because partitions are swapped only when the
-  write commits;
-* a change computed from the table's own rows is written once, beside the table, and its files are
-  then moved into place. If the application dies meanwhile, the next writer finishes the move;
+* a change is written once, beside the table, so a write that fails leaves the earlier rows readable;
+* its files are then moved into place. If the application dies meanwhile, the next writer finishes that;
 * a reader never changes a file, and fails clearly while a change is unfinished.
 """
 
@@ -119,6 +117,7 @@ class Table:
         self.recover()
         if not self._open():
             return self.append(rows, arrange)
+        self._entry.discover_partitions()
         return self._change(rows, arrange, self._entry.partitions(), new_schema=True)
 
     def replace_partitions(

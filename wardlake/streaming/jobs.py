@@ -40,7 +40,9 @@ class StreamJob:
         """Run on the rows appended to a table. Rewriting it, as compaction does, sends those rows again."""
         source.register()
         records = from_stored(read_parquet_stream(source.spark, source.path, source.read_stored().schema))
-        return self.start(self.prepare(records), schedule.only_while_appended_to(source) if self.counts_rows else schedule)
+        if self.counts_rows:
+            schedule = schedule.only_while_appended_to(source)
+        return self.start(self.prepare(records), schedule)
 
 
 def silver_upsert(lake: Lake) -> StreamJob:

@@ -39,8 +39,8 @@ def replay(
     """Run ``job`` over the whole of a dataset, and read the table that it filled."""
     spark = job.table.spark
     # Only by a pattern does a stream read a single file as readily as a folder.
-    source = read_parquet_stream(spark, f"{files.literally(dataset_path(data_dir, dataset))[:-1]}[t]", _SCHEMAS[dataset])
-    prepared = job.prepare(to_records(source))
+    pattern = files.literally(dataset_path(data_dir, dataset)).removesuffix(".parquet") + "[.]parquet"
+    prepared = job.prepare(to_records(read_parquet_stream(spark, pattern, _SCHEMAS[dataset])))
     with Scratch(spark) as scratch:
         inbox, schedule = f"{scratch.path}/inbox", Schedule(f"{scratch.path}/checkpoint")
 
