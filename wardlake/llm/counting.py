@@ -23,7 +23,7 @@ Split = Callable[[pa.Array], tuple[pa.Array, np.ndarray]]
 BROADCAST_ITEMS = 500_000
 
 # A task hands on its counts once it holds this many.
-_HELD_COUNTS = 2_000_000
+_HELD_COUNTS = 1_000_000
 
 
 def flattened(lists: pa.ListArray) -> tuple[pa.Array, np.ndarray]:

@@ -16,13 +16,15 @@ from wardlake.llm.simhash import near_duplicates
 from wardlake.llm.substring_dedup import Units, remove_repeats
 from wardlake.llm.text_measures import text_measures
 from wardlake.llm.unigram import UnigramModel
-from wardlake.llm.workers import CHUNK_BYTES
 from wardlake.sources.datasets import dataset_path, read_dataset
 from wardlake.storage import files
 
 SHINGLE_WORDS = 3
 MAX_DIFFERING_BITS = 3
 
+# Spark gives no task less of a file than this.
+_SMALLEST_SPLIT_BYTES = 4 * 2**20
+
 
 def repeated_text_removal(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each text without the lines and passages that occur earlier in the corpus, and the spans that went."""
@@ -143,7 +145,7 @@ def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The corpus. One too small to be read by every core is dealt out, as the work per byte is high."""
     docs, cores = read_dataset(spark, data_dir, "documents"), spark.sparkContext.defaultParallelism
-    is_small = files.stored_bytes(spark, dataset_path(data_dir, "documents")) < cores * CHUNK_BYTES
+    is_small = files.stored_bytes(spark, dataset_path(data_dir, "documents")) < cores * _SMALLEST_SPLIT_BYTES
     return docs.repartition(cores) if is_small else docs
 
 

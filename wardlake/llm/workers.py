@@ -15,7 +15,7 @@ from wardlake.storage import files
 from wardlake.storage.scratch import Scratch
 
 # Working arrays take up to thirty times the size of their texts, so batches are cut down to this.
-CHUNK_BYTES = 4 * 2**20
+CHUNK_BYTES = 2 * 2**20
 
 _PACKAGE = Path(__file__).parents[1]
 _ARCHIVE = f"{_PACKAGE.name}-workers.zip"
@@ -46,6 +46,8 @@ def in_chunks(batches: Iterable, chunk_bytes: int = CHUNK_BYTES) -> Iterator:
         step = max(1, math.floor(len(batch) * chunk_bytes / max(batch.nbytes, 1)))
         for start in range(0, len(batch), step):
             yield batch.slice(start, step)
+        # Workers outlive their tasks, and Arrow would keep the peak of each operator that they ever ran.
+        pa.default_memory_pool().release_unused()
 
 
 def arrow_function(
