@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 SCHEMA = pa.schema({"doc_id": pa.int64(), "text": pa.string(), "lang": pa.string(), "source": pa.string()})
 
 # Names that the operators use for their working columns.
-CLASHING_NAMES = ("document", "digest", "item", "count", "row", "size", "draw", "plan", "place", "label", "_salt", "a.b")
+CLASHING_NAMES = ("document", "digest", "item", "count", "row", "size", "draw", "plan", "place", "_salt", "a.b")
 
 
 def prose(seed: int, words: int, letters: str = "aeinorst") -> str:

@@ -2,6 +2,7 @@
 
 import math
 from collections import Counter
+from itertools import product
 
 import pyarrow as pa
 import pytest
@@ -22,14 +23,15 @@ def model(spark) -> LanguageModel:
 
 def features(word: str, length: int) -> list[str]:
     """The word itself for length zero, and else its n-grams."""
-    return [f" {word} "[at : at + length] for at in range(len(word) + 3 - length)] if length else [word]
+    grams = (f" {word} "[at : at + length] for at in range(len(word) + 3 - length))
+    return [gram for gram in grams if gram != " "] if length else [word]
 
 
 def plain_prediction(text: str) -> tuple[str, float]:
     counts = {(lang, length): Counter() for lang in ("one", "two") for length in range(6)}
     for _, known, lang in TRAINING:
-        for length in range(6):
-            counts[lang, length].update(each for word in regex.findall(r"\p{L}+", known) for each in features(word, length))
+        for word, length in product(regex.findall(r"\p{L}+", known), range(6)):
+            counts[lang, length].update(features(word, length))
 
     words, totals = regex.findall(r"\p{L}+", text.lower()), {"one": 0.0, "two": 0.0}
     for word in words:

@@ -9,7 +9,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.builders import in_order, rows_of
-from tests.llm.documents import ODD_ROWS, ascii_lower, corpus, numbered, stored_documents, with_clashing_columns, words_of
+from tests.llm.documents import (
+    ODD_ROWS,
+    ascii_lower,
+    corpus,
+    numbered,
+    stored_documents,
+    with_clashing_columns,
+    words_of,
+)
 from wardlake.llm.counting import most_frequent
 from wardlake.llm.ppm import PpmModel
 from wardlake.llm.queries import language_model_scores

@@ -17,8 +17,8 @@ def exact_targets(sizes: list[int], weights: list[int], budget, max_epochs: int)
     full = set()
     while True:
         rest = Fraction(budget) - sum(sizes[at] * max_epochs for at in full)
-        open_weight = sum(weight for at, weight in enumerate(weights) if at not in full) or 1
-        targets = [size * max_epochs if at in full else rest * weights[at] / open_weight for at, size in enumerate(sizes)]
+        level = rest / (sum(weight for at, weight in enumerate(weights) if at not in full) or 1)
+        targets = [size * max_epochs if at in full else level * weights[at] for at, size in enumerate(sizes)]
         overflowing = [at for at, target in enumerate(targets) if target > sizes[at] * max_epochs]
         if not overflowing:
             return list(map(float, targets))
@@ -74,7 +74,8 @@ def test_odd_rows_are_mixed_whole_and_as_decided(spark):
     decisions, mixed = plan.decisions().collect(), plan.mixed()
     assert_standard_mix(decisions, [(text, source) for _, text, _, source in ODD_ROWS])
     assert mixed.columns == docs.columns
-    assert Counter(row.doc_id for row in mixed.collect()) == Counter(r.doc_id for r in decisions for _ in range(r.copies))
+    decided = Counter(row.doc_id for row in decisions for _ in range(row.copies))
+    assert Counter(row.doc_id for row in mixed.collect()) == decided
 
 
 def test_a_corpus_without_words_gives_an_empty_mix(spark):

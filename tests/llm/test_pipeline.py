@@ -2,11 +2,10 @@
 
 from collections import Counter
 
-import pyarrow as pa
 import pyarrow.parquet as pq
 
 from corpus_pipeline import STAGES, run
-from tests.builders import sha
+from tests.builders import arrow_table, sha
 from tests.llm.documents import LONG_TEXT, ODD_ROWS, corpus, prose, table_of, with_clashing_columns
 
 GOOD = [(100 + seed, prose(100 + seed, 60 + seed), "en", "abc"[seed % 3]) for seed in range(60)]
@@ -16,13 +15,14 @@ NEAR_COPY = (301, f"{LONG_TEXT} and a little more.", "en", "a")
 
 
 def write_labels(folder, rows: list[tuple]) -> None:
-    columns = {"doc_id": [row[0] for row in rows], "quality": [int(row not in JUNK) for row in rows]}
-    pq.write_table(pa.table(columns, pa.schema({"doc_id": pa.int64(), "quality": pa.int32()})), folder / "labels.parquet")
+    labels = [(row[0], int(row not in JUNK)) for row in rows]
+    pq.write_table(arrow_table({"doc_id": "bigint", "quality": "int"}, labels), folder / "labels.parquet")
 
 
 def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path, scratch):
     write_labels(tmp_path, [*GOOD[10:], *JUNK[10:]])
-    docs = with_clashing_columns(corpus(spark, [*ODD_ROWS, *GOOD, *JUNK, COPY, NEAR_COPY]), "score", "kept", "token_ids")
+    rows = [*ODD_ROWS, *GOOD, *JUNK, COPY, NEAR_COPY]
+    docs = with_clashing_columns(corpus(spark, rows), "score", "kept", "token_ids")
     columns, results = docs.columns, []
     for _, stage in STAGES:
         assert docs.columns == columns

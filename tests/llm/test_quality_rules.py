@@ -8,7 +8,16 @@ import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from tests.builders import in_order, rows_of
-from tests.llm.documents import ODD_ROWS, corpus, numbered, plan_of, prose, stored_documents, with_clashing_columns, words_of
+from tests.llm.documents import (
+    ODD_ROWS,
+    corpus,
+    numbered,
+    plan_of,
+    prose,
+    stored_documents,
+    with_clashing_columns,
+    words_of,
+)
 from wardlake.llm.corpus import whole_text
 from wardlake.llm.quality_rules import (
     DEFAULT_RULES,
@@ -96,6 +105,7 @@ def test_the_report_counts_exactly_and_agrees_with_the_labels(spark, medium_data
         assert found[row["doc_id"]][1:7] == (*counts, counts[0] < 50 or 2 * counts[4] > counts[0])
     assert not any(row.kept and row.base_failed for row in found.values())
 
-    labelled = [(found[row["doc_id"]], row["quality"]) for row in pq.read_table(f"{medium_data}/labels.parquet").to_pylist()]
+    labels = pq.read_table(f"{medium_data}/labels.parquet").to_pylist()
+    labelled = [(found[row["doc_id"]], row["quality"]) for row in labels]
     agreement = [row.kept == quality for row, quality in labelled if not row.base_failed]
     assert sum(agreement) >= 0.98 * len(agreement)

@@ -71,7 +71,8 @@ class Tokenizer:
         both = F.struct(whole_text().alias("text"), F.col("token_ids").cast("array<int>").alias("token_ids"))
         return docs.withColumn("token_ids", self._function(Codec.reencode, "array<int>")(both))
 
-    def _function(self, method: Callable[["Codec", pa.Array], pa.Array], result_type: str) -> Callable[[Column], Column]:
+    def _function(self, method: Callable, result_type: str) -> Callable[[Column], Column]:
+        """A method of ``Codec`` as a column function. Each worker builds its codec once."""
         rank_file, pattern = self._rank_file, self._pattern
         return arrow_function(self._spark, lambda values: method(_codec(rank_file.value, pattern), values), result_type)
 

@@ -52,7 +52,8 @@ def with_fields(docs: DataFrame, result: Column) -> DataFrame:
     """Add each field of a struct as a column, computing the struct once."""
     name = spare_name()
     computed = docs.withColumn(name, result)
-    return computed.withColumns({field: F.col(name)[field] for field in computed.schema[name].dataType.names}).drop(name)
+    fields = computed.schema[name].dataType.names
+    return computed.withColumns({field: F.col(name)[field] for field in fields}).drop(name)
 
 
 def keep_documents(docs: DataFrame, keys: DataFrame) -> DataFrame:

@@ -21,6 +21,7 @@ from wardlake.storage.scratch import Scratch
 Split = Callable[[pa.Array], tuple[pa.Array, np.ndarray]]
 
 BROADCAST_ITEMS = 500_000
+_BROADCAST_ITEM_BYTES = 100
 
 # A task hands on its counts once it holds this many.
 _HELD_COUNTS = 1_000_000
@@ -61,11 +62,17 @@ def count_items(
         if held:
             yield from added_up(held).to_batches()
 
-    texts = rows.select(*by, whole_text().alias("text"), (weight if weighted else F.lit(1)).cast("bigint").alias("count"))
+    count = weight if weighted else F.lit(1)
+    texts = rows.select(*by, whole_text().alias("text"), count.cast("bigint").alias("count"))
     schema = texts.select(*by, F.lit(None).cast(item_type).alias("item"), "count").schema
     return texts.mapInArrow(count_in_task, schema).groupBy(*keys).agg(F.sum("count").alias("count"))
 
 
+def is_short_item() -> Column:
+    """Only these are ever broadcast, so that a bound on their number also bounds their bytes."""
+    return F.octet_length(F.col("item").cast("string")) <= _BROADCAST_ITEM_BYTES
+
+
 def most_frequent(counted: DataFrame, limit: int) -> DataFrame:
     """At most ``limit`` rows with the highest ``count``. The bar is read off a histogram, without a sort."""
     band = F.floor(8 * F.log2("count"))
@@ -91,7 +98,8 @@ def sum_per_document(
     """
     spark = docs.sparkSession
     names = [name for name in known.columns if name not in ("item", "count")]
-    frequent = spark.sparkContext.broadcast(most_frequent(known, broadcast_items).drop("count").toArrow())
+    chosen = most_frequent(known.where(is_short_item()), broadcast_items)
+    frequent = spark.sparkContext.broadcast(chosen.drop("count").toArrow())
 
     def sum_frequent(texts: pa.Array) -> pa.StructArray:
         items, owners = split(texts)

@@ -50,7 +50,8 @@ class FactorisationMachine:
         ship_library(spark)
         parameters[:, 1:] = np.random.default_rng(seed).normal(0, 0.01, (features, rank))
         lot = F.xxhash64(F.lit(seed), "indices", "values", "label")
-        sharded = examples.select("indices", "values", "label", lot.alias("lot"), F.pmod(lot, F.lit(shards)).alias("shard"))
+        sharded = examples.select("indices", "values", "label", lot.alias("lot"))
+        sharded = sharded.withColumn("shard", F.pmod("lot", F.lit(shards)))
 
         for number in range(passes):
             start, rate = spark.sparkContext.broadcast(parameters), learning_rate / (1 + number)

@@ -5,6 +5,7 @@ mean log frequency of its longest character n-grams that any language knows, bac
 single letters. A text belongs to the language with the best mean over its words.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -15,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardlake.llm.corpus import bounded_sample, uniform, whole_text, with_fields
-from wardlake.llm.counting import count_items, flattened
+from wardlake.llm.counting import count_items, flattened, is_short_item
 from wardlake.llm.workers import arrow_function
 from wardlake.storage.scratch import Scratch
 
@@ -70,7 +71,7 @@ class LanguageModel:
             grams = scratch.save(count_items(spelt, split, "bigint", ["lang"], F.col("count")))
             return cls(
                 languages,
-                _gains(words, F.lit(0), languages, max_features),
+                _gains(words.where(is_short_item()), F.lit(0), languages, max_features),
                 _gains(grams, F.pmod("item", F.lit(_LENGTHS)), languages, max_features),
                 longest_gram,
             )
@@ -129,7 +130,7 @@ def _words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return flattened(pc.split_pattern_regex(pc.utf8_lower(texts), r"[^\pL\pM]+"))
 
 
-def _grams(words: pa.Array, lengths) -> tuple[pa.Array, np.ndarray]:
+def _grams(words: pa.Array, lengths: Sequence[int]) -> tuple[pa.Array, np.ndarray]:
     """Hashes of the n-grams of words with a space on either side, and for each the position of its word."""
     letters = np.frombuffer("".join(f" {word} " for word in words.to_pylist()).encode("utf-32-le"), np.uint32)
     owners = np.repeat(np.arange(len(words)), pc.utf8_length(words).to_numpy() + 2)

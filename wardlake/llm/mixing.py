@@ -39,10 +39,11 @@ class Mixture:
             raise ValueError("budget must not be negative, and max_epochs must be positive")
 
     def weight(self) -> Column:
-        if isinstance(self.weights, Column):
-            return F.greatest(self.weights.cast("double"), F.lit(0.0))
-        listed = (F.when(F.col("source").eqNullSafe(name), max(float(weight), 0.0)) for name, weight in self.weights.items())
-        return F.coalesce(*listed, F.lit(0.0))
+        given = self.weights
+        if not isinstance(given, Column):
+            listed = (F.when(F.col("source").eqNullSafe(name), weight) for name, weight in given.items())
+            given = F.coalesce(*listed, F.lit(0.0))
+        return F.greatest(given.cast("double"), F.lit(0.0))
 
     def draw(self) -> Column:
         """A document's place in the seeded order in which a fraction of an epoch is filled."""
@@ -97,7 +98,7 @@ class MixPlan:
         )
 
     def decisions(self) -> DataFrame:
-        """For each row ``doc_id``, ``size``, ``source_size``, ``target``, ``taken`` words, ``copies`` and ``source``."""
+        """For each row its ``size``, its source's size and ``target``, and the words ``taken`` in its ``copies``."""
         copies = _copies(F.col("plan"), F.col("draw"))
         return self._beside(self._sized, self.sources, "plan", F.col("draw")).select(
             "doc_id",

@@ -107,7 +107,8 @@ class PpmModel:
             "excluded": F.coalesce("excludes", "excluded"),
             "offered": F.when(searching, escapes).otherwise(F.col("offered")),
         }
-        state = grams.withColumns({"bits": F.lit(0.0), "found": F.lit(False), "excluded": F.lit(0), "offered": F.lit(0)})
+        start = {"bits": 0.0, "found": False, "excluded": 0, "offered": 0}
+        state = grams.withColumns({name: F.lit(value) for name, value in start.items()})
         for depth in range(self.order, -1, -1):
             level = self.trie.where(F.col("depth") == depth)
             state = (

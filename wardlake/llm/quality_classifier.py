@@ -1,6 +1,5 @@
 """A learned quality filter: a factorisation machine over hashed words, structure and metadata."""
 
-import math
 import string
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
@@ -16,6 +15,7 @@ from wardlake.llm.corpus import bounded_sample, uniform, whole_text
 from wardlake.llm.factorisation import FactorisationMachine
 from wardlake.llm.text_measures import SYMBOLS
 from wardlake.llm.workers import arrow_function
+from wardlake.operators.ranking import latest_per_key
 from wardlake.storage.scratch import Scratch
 
 # The feature space: a constant and the structure statistics, then hashed metadata, then hashed words.
@@ -44,8 +44,8 @@ class QualityClassifier:
         """Learn from ``labels`` of ``doc_id`` and ``quality``, on at most ``max_examples`` ids drawn by the seed.
 
         ``metadata`` names columns to use beside the text: numbers by their order of magnitude,
-        anything else, null included, by value. Labels other than 0 and 1 are ignored, and an id with
-        several takes their mean. Without labels every text scores one half, so that none is rejected.
+        anything else, null included, by value. Labels other than 0 and 1 are ignored, and an id gives
+        one example, with the mean of its labels. Without labels every text scores one half and is kept.
         """
         targets = (
             labels.where(F.col("quality").isin(0, 1))
@@ -55,13 +55,11 @@ class QualityClassifier:
         )
         encode = arrow_function(docs.sparkSession, _feature_arrays, "indices array<int>, values array<float>")
         with Scratch(docs.sparkSession) as scratch:
-            sample = bounded_sample(scratch.save(targets), max_examples, uniform(seed, "doc_id"))
-            examples = scratch.save(
-                docs.select("doc_id", _inputs(docs, metadata).alias("inputs"))
-                .join(F.broadcast(sample), "doc_id")
-                .select(encode("inputs").alias("features"), "label")
-                .select("features.*", "label")
-            )
+            sample = F.broadcast(bounded_sample(scratch.save(targets), max_examples, uniform(seed, "doc_id")))
+            labelled = docs.select("doc_id", _inputs(docs, metadata).alias("inputs")).join(sample, "doc_id")
+            encoded = scratch.save(labelled.select("doc_id", encode("inputs").alias("features"), "label"))
+            one_per_id = latest_per_key(encoded, ["doc_id"], [F.xxhash64("features")])
+            examples = scratch.save(one_per_id.select("features.*", "label"))
             machine = FactorisationMachine.fit(examples, STRUCTURE_SLOTS + METADATA_SLOTS + WORD_SLOTS, seed=seed)
         return cls(machine, tuple(metadata))
 
@@ -128,4 +126,5 @@ def _features_of(inputs: pa.StructArray) -> Iterator[tuple[np.ndarray, np.ndarra
 
 
 def _feature_arrays(inputs: pa.StructArray) -> pa.Array:
-    return pa.array(_features_of(inputs), pa.struct({"indices": pa.list_(pa.int32()), "values": pa.list_(pa.float32())}))
+    sparse_vector = pa.struct({"indices": pa.list_(pa.int32()), "values": pa.list_(pa.float32())})
+    return pa.array(_features_of(inputs), sparse_vector)

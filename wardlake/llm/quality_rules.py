@@ -16,7 +16,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardlake.llm.corpus import bounded_sample, uniform, whole_text, word_count, words
-from wardlake.llm.text_measures import duplicate_count, filled_lines, once, repeated_word_count, symbol_count, total_length
+from wardlake.llm.text_measures import (
+    duplicate_count,
+    filled_lines,
+    once,
+    repeated_word_count,
+    symbol_count,
+    total_length,
+)
 
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
@@ -123,7 +130,7 @@ def estimate_rules(
         measured = [(rule, *timed(rule.rejects(F.col("text")))) for rule in rules]
     finally:
         sample.unpersist()
-    return [RuleEstimate(rule, count / size, max(seconds - reading, _CLOCK_SECONDS)) for rule, count, seconds in measured]
+    return [RuleEstimate(rule, count / size, max(took - reading, _CLOCK_SECONDS)) for rule, count, took in measured]
 
 
 def cascade_order(estimates: Sequence[RuleEstimate]) -> list[Rule]:

@@ -61,7 +61,8 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.filter("secrets", lambda span: span["kind"].isin(*kinds))
 
     def listed(spans: Column) -> Column:
-        return F.array_join(F.transform(spans, lambda one: F.concat_ws(":", one["kind"], one["start"], one["end"])), ",")
+        written = F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"]))
+        return F.array_join(written, ",")
 
     return find_secrets(read_documents(spark, data_dir)).select(
         "doc_id",

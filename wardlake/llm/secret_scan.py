@@ -12,6 +12,7 @@ import zlib
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import reduce
+from itertools import permutations
 
 import ahocorasick
 import pyarrow as pa
@@ -46,6 +47,11 @@ class SecretRule:
     accepts: Callable[[re.Match], bool] = bool
     view: bytes = LOWER_CASE
 
+    def __post_init__(self):
+        # Hits are reported where they end, and must then also be in the order of their starts.
+        if any(one in other for one, other in permutations(self.keywords, 2)):
+            raise ValueError(f"a keyword of {self.kind} lies inside another")
+
 
 def _number(digits: str, alphabet: str) -> int:
     return reduce(lambda value, digit: value * len(alphabet) + alphabet.index(digit), digits, 0)
@@ -118,7 +124,7 @@ class Scanner:
         Matches of one rule are leftmost and do not overlap, whether or not they pass its check.
         """
         one_byte_each = text.encode("ascii", "replace")
-        hits = sorted(
+        hits = (
             (last - length + 1, number)
             for view, automaton in self._automata.items()
             for last, owners in automaton.iter(one_byte_each.translate(view).decode())
@@ -129,8 +135,8 @@ class Scanner:
             if start >= free_from[number] and (match := self._patterns[number].match(plain, start)):
                 free_from[number] = match.end()
                 if self.rules[number].accepts(match):
-                    found.append((self.rules[number].kind, *match.span()))
-        return found
+                    found.append((start, number, match.end()))
+        return [(self.rules[number].kind, start, end) for start, number, end in sorted(found)]
 
 
 def find_secrets(docs: DataFrame, rules: Sequence[SecretRule] = DEFAULT_RULES) -> DataFrame:

@@ -98,10 +98,9 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, radius: int = 3) ->
     def with_leader(groups: DataFrame) -> DataFrame:
         groups = scratch.save(groups)
         nodes = groups.select(F.col("fingerprint").alias("node"))
-        components = connected_components(nodes, near_links(groups, radius), scratch).where(F.col("size") > 1)
-        linked = scratch.save(
-            groups.select("fingerprint", "first").join(components.withColumnRenamed("node", "fingerprint"), "fingerprint")
-        )
+        components = connected_components(nodes, near_links(groups, radius), scratch)
+        members = components.where(F.col("size") > 1).withColumnRenamed("node", "fingerprint")
+        linked = scratch.save(groups.select("fingerprint", "first").join(members, "fingerprint"))
         leaders = with_group_totals(linked, ["component"], F.min("first").alias("leader"), spread_by="fingerprint")
         return groups.join(leaders.select("fingerprint", "leader"), "fingerprint", "left")
 

@@ -31,13 +31,9 @@ def ship_library(spark: SparkSession) -> None:
         with zipfile.ZipFile(packed, "w", zipfile.ZIP_DEFLATED) as archive:
             for source in _PACKAGE.rglob("*.py"):
                 archive.writestr(source.relative_to(_PACKAGE.parent).as_posix(), source.read_bytes())
-        file_system, location = files.locate(spark, f"{Scratch(spark).path}/{_ARCHIVE}")
-        stream = file_system.create(location)
-        try:
-            stream.write(packed.getvalue())
-        finally:
-            stream.close()
-        spark.sparkContext.addPyFile(location.toString())
+        path = f"{Scratch(spark).path}/{_ARCHIVE}"
+        files.write_bytes(spark, path, packed.getvalue())
+        spark.sparkContext.addPyFile(path)
 
 
 def in_chunks(batches: Iterable, chunk_bytes: int = CHUNK_BYTES) -> Iterator:
