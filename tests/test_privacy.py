@@ -168,8 +168,7 @@ def test_a_stay_is_described_only_as_finely_as_enough_patients_share(spark, scra
         (0, 1, "H1", "ER", ["P1", "P2"]),
         (4, None, None, None, ["P3", "P4", "P5", "P5"]),
     ]
-    with pytest.raises(ValueError, match="too few patients"):
-        released(*rare)
+    assert released(*rare) == []
 
 
 def test_erasure_reaches_every_spelling_and_table_even_after_a_stop(spark, lake, scratch, monkeypatch):

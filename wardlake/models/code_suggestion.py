@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from wardlake.errors import EmptySourceError
 from wardlake.functions.text import CATEGORY_LENGTH, diagnosis_category
 from wardlake.models.store import ModelStore, Score
+from wardlake.operators.joins import look_up
 from wardlake.schema import STAY_KEY
 from wardlake.storage.scratch import Scratch
 
@@ -58,15 +59,13 @@ def learn_clues(cases: DataFrame) -> DataFrame:
 def suggest(stays: DataFrame, clues: DataFrame, scratch: Scratch) -> DataFrame:
     """Add ``suggested_category``, worked out once per distinct description and department."""
     evidence_id = F.sha2(F.concat(F.sha2("diagnosis_desc", 256), "department"), 256).alias("evidence_id")
+    evidence = scratch.save(stays.select(_EVIDENCE).distinct().select(evidence_id, _clues()))
     suggestions = scratch.save(
-        stays.select(_EVIDENCE)
-        .distinct()
-        .select(evidence_id, _clues())
-        .join(clues, "clue")
+        look_up(evidence, clues, "clue", spread_by=["evidence_id"])
         .groupBy("evidence_id")
         .agg(F.max_by("category", F.struct("reliability", "clue")).alias("suggested_category"))
     )
-    return stays.select("*", evidence_id).join(suggestions, "evidence_id", "left").drop("evidence_id")
+    return look_up(stays.select("*", evidence_id), suggestions, "evidence_id", STAY_KEY).drop("evidence_id")
 
 
 def train_and_test(stays: DataFrame, store: ModelStore, cutoff: date, scratch: Scratch) -> DataFrame:
@@ -82,11 +81,12 @@ def train_and_test(stays: DataFrame, store: ModelStore, cutoff: date, scratch: S
     commonest = _commonest_category(cases).first()["category"]
     if commonest is None:
         raise EmptySourceError("there are no coded stays to train on")
-    suggested = suggest(described.where(~is_earlier), store.save_table(MODEL_NAME, learn_clues(cases)), scratch)
+    clues = store.save_table(MODEL_NAME, learn_clues(cases))
+    suggested = scratch.save(suggest(described.where(~is_earlier), clues, scratch))
 
     by_wording = scratch.save(_commonest_category(cases, "diagnosis_desc"))
     baseline = F.coalesce("category", F.lit(commonest))
-    compared = suggested.where(actual.isNotNull()).join(by_wording, "diagnosis_desc", "left")
+    compared = look_up(suggested.where(actual.isNotNull()), by_wording, "diagnosis_desc", STAY_KEY)
     accuracies = (F.avg(actual.eqNullSafe(guess).cast("int")) for guess in (F.col("suggested_category"), baseline))
     store.report(Score(MODEL_NAME, "accuracy", *compared.agg(*accuracies, F.count("*")).first()))
     return suggested.select(*STAY_KEY, "actual_category", "suggested_category")

@@ -1,5 +1,6 @@
 """How easily a masked stay can be singled out by what others know of it, and how to prevent that."""
 
+import logging
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -10,6 +11,8 @@ from wardlake.functions.text import diagnosis_category
 from wardlake.operators.joins import join_null_safe
 from wardlake.storage.scratch import Scratch
 
+log = logging.getLogger(__name__)
+
 # What a released stay may show, from the finest description to the coarsest.
 GENERALIZATIONS = (
     ("admission_year", "admission_month", "region", "hospital_id", "department", "gender"),
@@ -70,19 +73,20 @@ def generalize(stays: DataFrame, hospitals: DataFrame, scratch: Scratch, k: int
         remaining = scratch.save(join_null_safe(remaining, rare, shown, "semi"))
     leftover = remaining.select(*STUDIED_COLUMNS)
     if 0 < remaining.select("patient_id").distinct().count() < k:
-        leftover = leftover.union(_give_up_one_class(placed, scratch))
+        leftover = _topped_up(leftover, placed, scratch)
     placed.append(leftover)
 
     numbered = (rows.withColumn("generalization", F.lit(number)) for number, rows in enumerate(placed))
     return reduce(lambda finer, coarser: finer.unionByName(coarser, allowMissingColumns=True), numbered)
 
 
-def _give_up_one_class(placed: list[DataFrame], scratch: Scratch) -> DataFrame:
-    """Take the class with the fewest stays out of the last filled level of ``placed``, and return its stays."""
+def _topped_up(leftover: DataFrame, placed: list[DataFrame], scratch: Scratch) -> DataFrame:
+    """Move the class with the fewest stays out of the last filled level of ``placed``, into the leftover."""
     for level, shown in reversed(list(enumerate(GENERALIZATIONS))):
         rows = placed[level]
         smallest = scratch.save(rows.groupBy(*shown).count().orderBy("count", *shown).limit(1))
         if not smallest.isEmpty():
             placed[level] = join_null_safe(rows, smallest, shown, "anti")
-            return join_null_safe(rows, smallest, shown, "semi").select(*STUDIED_COLUMNS)
-    raise ValueError("there are too few patients for any class to be released")
+            return leftover.union(join_null_safe(rows, smallest, shown, "semi").select(*STUDIED_COLUMNS))
+    log.warning("nothing is released, as the whole table has too few patients to hide any")
+    return leftover.limit(0)
