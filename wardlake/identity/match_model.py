@@ -53,10 +53,16 @@ class MatchModel:
 
     @classmethod
     def fit(cls, profiles: DataFrame, confirmed: DataFrame) -> "MatchModel":
-        """From all profiles, and the pairs of ``one`` and ``other`` that desks confirmed to be one person."""
+        """From all profiles, and the pairs of ``one`` and ``other`` that desks confirmed to be one person.
+
+        A pair that differs in both names and the birth date is a desk's mistake. Learning from it
+        would make a differing detail look harmless.
+        """
+        found = {detail: outcome(F.col("one"), F.col("other"), detail) for detail in DETAILS}
+        mistaken = F.least(*(found[detail].eqNullSafe(DIFFERENT) for detail in (*NAMES, "birth_date")))
         cases = [(detail, each) for detail in DETAILS for each in OUTCOMES]
-        counted = (F.count_if(outcome(F.col("one"), F.col("other"), detail) == each) for detail, each in cases)
-        pairs, *counts = confirmed.agg(F.count("*"), *counted).first()
+        counted = (F.count_if(found[detail] == each) for detail, each in cases)
+        pairs, *counts = confirmed.where(~mistaken).agg(F.count("*"), *counted).first()
         if not pairs:
             raise ValueError("no merge notice joins two known patient ids, so there is nothing to learn from")
         seen = {case: count + 1 for case, count in zip(cases, counts)}
