@@ -47,23 +47,28 @@ def follow_pointers(pointers: DataFrame, scratch: Scratch) -> DataFrame:
     )
 
 
-def connected_components(
-    nodes: DataFrame, edges: DataFrame, scratch: Scratch, shown_as: Callable[[str], Column] = F.col
-) -> DataFrame:
-    """Label each ``node`` with the least node of its ``component``, and the component's ``size``.
+def linked_components(edges: DataFrame, scratch: Scratch) -> DataFrame:
+    """Each ``node`` that has an edge to another, with the least node of its ``component``.
 
     ``edges`` has two columns of nodes, in either order. The edges are rewired by alternating
     large-star and small-star steps (Kiveris et al., Connected Components in MapReduce and Beyond,
-    2014) until each component is a star around its least node. Unlinked nodes take no part.
-
-    With ``shown_as``, such as a hash, the result holds and compares nodes in that form.
+    2014) until each component is a star around its least node.
     """
     one, other = edges.columns
     stars = scratch.save(_distinct_edges(edges.select(F.greatest(one, other), F.least(one, other))))
     while not _are_stars(stars):
         stars = scratch.save(_small_star(_large_star(stars)))
+    return stars.union(stars.select("low", "low").distinct()).toDF("node", "component")
+
 
-    members = stars.union(stars.select("low", "low").distinct()).toDF("node", "component")
+def connected_components(
+    nodes: DataFrame, edges: DataFrame, scratch: Scratch, shown_as: Callable[[str], Column] = F.col
+) -> DataFrame:
+    """Label each ``node`` with the least node of its ``component``, and the component's ``size``.
+
+    With ``shown_as``, such as a hash, the result holds and compares nodes in that form.
+    """
+    members = linked_components(edges, scratch)
     node = shown_as("node")
     totals = F.min(node).alias("least"), F.count("*").alias("size")
     return nodes.join(with_group_totals(members, ["component"], *totals, spread_by="node"), "node", "left").select(
