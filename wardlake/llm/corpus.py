@@ -76,7 +76,11 @@ def keep_documents(docs: DataFrame, keys: DataFrame) -> DataFrame:
 
 
 def decide_per_group(
-    rows: DataFrame, key: str, totals: Sequence[Column], decide: Callable[[DataFrame], DataFrame], spread_by: str
+    rows: DataFrame,
+    key: str,
+    totals: Sequence[Column],
+    spread_by: str,
+    decide: Callable[[DataFrame], DataFrame] = lambda groups: groups,
 ) -> DataFrame:
     """Aggregate ``rows`` by a never-null key, let ``decide`` add columns to the groups, and hand all back.
 

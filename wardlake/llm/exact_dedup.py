@@ -89,7 +89,7 @@ def exact_duplicates(docs: DataFrame, index: DigestIndex) -> DataFrame:
         return index.with_keepers(groups.drop("best"))
 
     best = F.min(F.struct((-F.col("code_points")).alias("shortness"), "document")).alias("best")
-    return decide_per_group(digests, "digest", [best, F.count("*").alias("group_size")], admitted, "document").select(
+    return decide_per_group(digests, "digest", [best, F.count("*").alias("group_size")], "document", admitted).select(
         "document.doc_id",
         F.col("keeper.doc_id").alias("keep_id"),
         "group_size",

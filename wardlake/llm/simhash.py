@@ -18,8 +18,7 @@ from xxhash import xxh64_intdigest
 
 from wardlake.llm.corpus import decide_per_group, document_key, keep_documents, whole_text
 from wardlake.llm.workers import arrow_function
-from wardlake.operators.graph import connected_components
-from wardlake.operators.joins import with_group_totals
+from wardlake.operators.graph import linked_components
 from wardlake.storage.scratch import Scratch
 
 BITS = 64
@@ -97,15 +96,13 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, radius: int = 3) ->
 
     def with_leader(groups: DataFrame) -> DataFrame:
         groups = scratch.save(groups)
-        nodes = groups.select(F.col("fingerprint").alias("node"))
-        components = connected_components(nodes, near_links(groups, radius), scratch)
-        members = components.where(F.col("size") > 1).withColumnRenamed("node", "fingerprint")
+        members = linked_components(near_links(groups, radius), scratch).toDF("fingerprint", "component")
         linked = scratch.save(groups.select("fingerprint", "first").join(members, "fingerprint"))
-        leaders = with_group_totals(linked, ["component"], F.min("first").alias("leader"), spread_by="fingerprint")
+        leaders = decide_per_group(linked, "component", [F.min("first").alias("leader")], "fingerprint")
         return groups.join(leaders.select("fingerprint", "leader"), "fingerprint", "left")
 
     leader = F.coalesce("leader", "first")
-    return decide_per_group(printed, "fingerprint", [F.min("document").alias("first")], with_leader, "document").select(
+    return decide_per_group(printed, "fingerprint", [F.min("document").alias("first")], "document", with_leader).select(
         "document.doc_id",
         "fingerprint",
         leader["doc_id"].alias("component_id"),
