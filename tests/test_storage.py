@@ -15,6 +15,7 @@ from wardlake.storage.catalog import STORED_SUFFIX, CatalogEntry
 from wardlake.storage.partitioning import Partitioning
 from wardlake.storage.queries import layout_compact
 from wardlake.storage.scratch import CHECKPOINT_SETTING, Scratch, shared_folder
+from wardlake.storage.staging import Staging
 from wardlake.storage.table import Table, read_table
 
 SCHEMA = "number int, ward string"
@@ -120,13 +121,57 @@ def test_changed_rows_are_written_once_and_new_ones_rewrite_no_file(spark, table
     before = data_files(table)
     changes.upsert(table, frame(spark, SCHEMA, [(5, "a"), (6, "c")]), ["number"])
     assert before < data_files(table)
+    (inserted,) = (name for name in data_files(table) - before if name.startswith("ward=a/"))
 
     with monkeypatch.context() as patch, pytest.raises(Stopped):
         patch.setattr(Table, "_finish_change", stop)
         changes.delete_where(table, F.col("number") == 1)
-    staged = {f"ward=a/{path.name}" for path in Path(table.staging.rows).rglob("*.parquet")}
+    (staged,) = (f"ward=a/{path.name}" for path in Path(table.staging.rows).rglob("*.parquet"))
     table.recover()
-    assert {name for name in data_files(table) if name.startswith("ward=a/")} == staged != set()
+    assert {name for name in data_files(table) if name.startswith("ward=a/")} == {staged, inserted}
+
+
+@pytest.mark.parametrize("partitioning", [Partitioning(), BY_WARD], ids=["flat", "partitioned"])
+def test_only_the_files_that_lose_a_row_are_rewritten(spark, lake, partitioning):
+    table, wards = lake.table("area", "rows", partitioning), [*AWKWARD_VALUES, "a+b", "[a]*", "a:b", "no\xa0break"]
+    table.append(frame(spark, SCHEMA, [(1, ward) for ward in wards]))
+    untouched = data_files(table)
+    table.append(frame(spark, SCHEMA, [(number, ward) for ward in wards for number in (2, 3)]))
+
+    changes.upsert(table, frame(spark, SCHEMA, [(2, "new")]), ["number"])
+    assert contents(table) == in_order([(2, "new"), *((number, ward) for ward in wards for number in (1, 3))])
+    changes.delete_where(table, F.col("number") > 1)
+    assert contents(table) == in_order((1, ward) for ward in wards)
+    assert {name for name in data_files(table) if pq.read_metadata(Path(table.path, name)).num_rows} == untouched
+
+
+def test_reading_some_files_opens_no_other(spark, table):
+    (other,) = (name for name in data_files(table) if name.startswith("ward=a/"))
+    table.append(frame(spark, SCHEMA, [(5, "a")]))
+    chosen = table.files_of(changes.stored_rows_for(table, frame(spark, "number int", [(5,)]), located=True))
+    # Damage made up for the test: opening this file would fail.
+    Path(table.path, other).write_bytes(b"not a Parquet file")
+    assert rows_of(table.read_files(chosen), "number", "ward") == [(5, "a")]
+
+
+@pytest.mark.parametrize(
+    "step", [(files, "move_files"), (CatalogEntry, "empty_partitions"), (Staging, "advance"), (files, "move_data")]
+)
+def test_a_stop_loses_no_file_that_a_change_carries_over(spark, table, monkeypatch, step):
+    rows, before = contents(table), data_files(table)
+    table.append(frame(spark, SCHEMA, [(5, "a"), (5, None)]))
+    with monkeypatch.context() as patch, pytest.raises(Stopped):
+        patch.setattr(*step, stop)
+        changes.delete_where(table, F.col("number") == 5)
+    table.recover()
+    assert (contents(table), data_files(table)) == (rows, before)
+
+
+def test_a_change_of_files_that_are_gone_is_refused(spark, table):
+    before = data_files(table)
+    with pytest.raises(TableConflictError, match="no longer holds"):
+        table.replace_files(frame(spark, SCHEMA, [(1, "a")]), {"ward=a/earlier.parquet": ("a",)})
+    assert data_files(table) == before
 
 
 def test_rewriting_every_known_partition_spares_one_that_another_session_added(spark, table):
@@ -175,6 +220,20 @@ def test_compaction_spreads_a_large_partition_over_files_near_the_target(spark,
     assert data_files(table) == nearly_full
 
 
+@pytest.mark.parametrize("partitioning", [Partitioning(), BY_WARD], ids=["flat", "partitioned"])
+def test_compaction_leaves_a_full_file_beside_the_small_ones_that_it_merges(spark, lake, partitioning):
+    table = lake.table("area", "rows", partitioning)
+    table.append(spark.range(5000).select(F.hash("id").alias("number"), F.lit("a").alias("ward")))
+    full, target = data_files(table), layout.file_statistics(table).first().bytes
+    for number in range(3):
+        table.append(frame(spark, SCHEMA, [(number, "a")]))
+    rows = contents(table)
+    layout.compact(table, target)
+    assert contents(table) == rows
+    assert full < data_files(table)
+    assert len(data_files(table)) == 2
+
+
 def test_the_compaction_report_equals_the_input(spark, odd_data):
     report = layout_compact(spark, odd_data).collect()
     source = spark.read.parquet(f"{odd_data}/patient_raw.parquet").groupBy("hospital_id")

@@ -15,7 +15,7 @@ from wardlake.storage.changes import replace_rows, stored_rows_for
 from wardlake.storage.lake import BY_DEPARTMENT
 from wardlake.storage.partitioning import Partitioning
 from wardlake.storage.scratch import Scratch
-from wardlake.storage.table import Table, read_table
+from wardlake.storage.table import FILE, Table, read_table
 
 log = logging.getLogger(__name__)
 
@@ -53,7 +53,7 @@ class StayChanges:
     """What a batch changes in a table of stays.
 
     ``rows`` are the incoming stays that win, with their ``action`` and, in the struct ``replaced``,
-    the hospital, department, diagnosis and flag under which the stay was counted before.
+    the hospital, department, diagnosis and flag under which the stay was counted before, and its file.
     """
 
     rows: DataFrame
@@ -80,14 +80,14 @@ class StayChanges:
 def find_changes(table: Table, incoming: DataFrame, scratch: Scratch) -> StayChanges:
     """Compare cleaned stays with the stored ones. Stale and replayed records change nothing."""
     table.recover()
-    candidates = incoming.withColumn("is_stored", F.lit(False))
+    candidates = incoming.withColumns({"is_stored": F.lit(False), FILE: F.lit(None).cast("string")})
     if table.exists():
         candidates = scratch.save(candidates)
-        rivals = stored_rows_for(table, candidates.select(*STAY_KEY)).withColumn("is_stored", F.lit(True))
+        rivals = stored_rows_for(table, candidates.select(*STAY_KEY), located=True).withColumn("is_stored", F.lit(True))
         candidates = candidates.unionByName(rivals, allowMissingColumns=True)
 
     best_first = Window.partitionBy(*STAY_KEY).orderBy(*map(F.desc, recency(candidates)))
-    runner_up = F.lead(F.struct(*(name for name in _COUNTED_BY if name in incoming.columns))).over(best_first)
+    runner_up = F.lead(F.struct(*(name for name in _COUNTED_BY if name in incoming.columns), FILE)).over(best_first)
     winners = scratch.save(
         candidates.withColumns({"place": F.row_number().over(best_first), "replaced": runner_up})
         .where((F.col("place") == 1) & ~F.col("is_stored"))

@@ -29,7 +29,7 @@ def _dotted(name: str) -> str:
     return ".".join(_identifier(part) for part in name.split("."))
 
 
-def _literal(text: str | None) -> str:
+def sql_text(text: str | None) -> str:
     """A SQL string. Dollar signs are escaped too, or Spark would expand ``${...}`` found in data."""
     if text is None:
         return "NULL"
@@ -80,12 +80,12 @@ class CatalogEntry:
         location = files.qualified(self.spark, self.path)
         database = self.name.rpartition(".")[0]
         if database and not self.spark.catalog.databaseExists(database):
-            parent = _literal(database_folder or posixpath.dirname(location))
+            parent = sql_text(database_folder or posixpath.dirname(location))
             self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {_dotted(database)} LOCATION {parent}")
         partitioned = f"PARTITIONED BY ({', '.join(map(_identifier, self.folders))})" if self.folders else ""
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self._table} ({_column_list(fields)}) "
-            f"USING parquet {partitioned} LOCATION {_literal(location)}"
+            f"USING parquet {partitioned} LOCATION {sql_text(location)}"
         )
         self._declare_view()
 
@@ -169,10 +169,10 @@ class CatalogEntry:
         rows = f"SELECT {', '.join(map(_identifier, shown))} FROM {self._table}"
         if outer + EXACT_SUFFIX in stored:
             restored = ", ".join(_identifier(name + EXACT_SUFFIX if name == outer else name) for name in shown)
-            irregular = f"({_identifier(outer)} <=> {_literal(IRREGULAR_LABEL)})"
+            irregular = f"({_identifier(outer)} <=> {sql_text(IRREGULAR_LABEL)})"
             rows += f" WHERE NOT {irregular} UNION ALL SELECT {restored} FROM {self._table} WHERE {irregular}"
         self.spark.sql(f"CREATE OR REPLACE VIEW {_dotted(self.name)} AS {rows}")
 
     def _spec(self, partition: Partition) -> str:
-        levels = (f"{_identifier(name)} = {_literal(label)}" for name, label in zip(self.folders, partition))
+        levels = (f"{_identifier(name)} = {sql_text(label)}" for name, label in zip(self.folders, partition))
         return f"PARTITION ({', '.join(levels)})"

@@ -1,4 +1,4 @@
-"""Row-level changes to a stored table. Only the partitions that lose a row are rewritten.
+"""Row-level changes to a stored table. Only the files that lose a row are rewritten.
 
 The rows and keys passed in are read several times, so callers pass saved DataFrames. Keys may be
 null. Every function here can be repeated without changing the outcome.
@@ -10,27 +10,28 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardlake.operators.joins import join_null_safe
+from wardlake.storage.partitioning import from_stored
 from wardlake.storage.scratch import Scratch
-from wardlake.storage.table import Arrangement, Table, as_computed, balanced
+from wardlake.storage.table import FILE, Arrangement, Table, as_computed, balanced
 
 
-def stored_rows_for(table: Table, keys: DataFrame) -> DataFrame:
+def stored_rows_for(table: Table, keys: DataFrame, located: bool = False) -> DataFrame:
     """The stored rows that agree with some row of ``keys`` in all of its columns."""
-    return join_null_safe(table.read_near(keys), keys, keys.columns, "semi")
+    return join_null_safe(table.read_near(keys, located), keys, keys.columns, "semi")
 
 
 def delete_where(table: Table, condition: Column) -> None:
     """Delete the stored rows for which ``condition`` is true. The others stay grouped as they are read."""
     table.recover()
-    if partitions := table.partitioning.partitions_of(table.read().where(condition)):
-        table.replace_partitions(table.read(partitions).where(~condition.eqNullSafe(True)), partitions, as_computed)
+    if outdated := table.files_of(from_stored(table.read_stored(located=True)).where(condition)):
+        table.replace_files(table.read_files(outdated).where(~condition.eqNullSafe(True)), outdated, as_computed)
 
 
 def delete_rows(table: Table, keys: DataFrame) -> None:
     """Delete the stored rows that match ``keys``."""
     table.recover()
-    if partitions := table.partitioning.partitions_of(stored_rows_for(table, keys)):
-        table.replace_partitions(_without(table.read(partitions), keys), partitions)
+    if outdated := table.files_of(stored_rows_for(table, keys, located=True)):
+        table.replace_files(_without(table.read_files(outdated), keys), outdated)
 
 
 def replace_rows(
@@ -42,15 +43,15 @@ def replace_rows(
 ) -> None:
     """Delete the rows that match ``keys`` and insert ``replacements``, as a single change.
 
-    A partition that only gains rows keeps its files. A caller that already has the partition
-    columns of the ``matched`` rows saves the search for them.
+    A file without such a row is not rewritten. A caller that has just located the ``matched`` rows,
+    with their partition columns, saves the search for them.
     """
     table.recover()
     if not table.exists():
         table.append(replacements, arrange)
-    elif partitions := table.partitioning.partitions_of(stored_rows_for(table, keys) if matched is None else matched):
-        kept = _without(table.read(partitions), keys)
-        table.replace_partitions(kept.unionByName(replacements, allowMissingColumns=True), partitions, arrange)
+    elif outdated := table.files_of(stored_rows_for(table, keys, located=True) if matched is None else matched):
+        kept = _without(table.read_files(outdated), keys)
+        table.replace_files(kept.unionByName(replacements, allowMissingColumns=True), outdated, arrange)
     elif not replacements.isEmpty():
         table.replace_partitions(replacements, (), arrange)
 
@@ -77,12 +78,13 @@ def synchronize(
     if not table.exists():
         table.append(wanted.withColumns(dict(stamp)), arrange)
         return
-    stored, surplus = stored_rows_for(table, scope).select(*wanted.columns), F.col("_surplus")
-    both = stored.withColumn("_surplus", F.lit(1)).union(wanted.withColumn("_surplus", F.lit(-1)))
+    stored, surplus = stored_rows_for(table, scope, located=True).select(*wanted.columns, FILE), F.col("_surplus")
+    both = stored.withColumn("_surplus", F.lit(1)).union(wanted.select("*", F.lit(None), F.lit(-1)))
     with Scratch(table.spark) as scratch:
-        balance = both.groupBy(*wanted.columns).agg(F.sum(surplus).alias("_surplus"))
+        balance = both.groupBy(*wanted.columns).agg(F.sum(surplus).alias("_surplus"), F.collect_set(FILE).alias(FILE))
         differences = scratch.save(balance.where(surplus != 0))
-        outdated, new = (differences.where(side).drop("_surplus") for side in (surplus > 0, surplus < 0))
+        outdated = differences.where(surplus > 0).withColumn(FILE, F.explode(FILE))
+        new = differences.where(surplus < 0).select(*wanted.columns)
         replace_rows(table, outdated.select(*key), new.withColumns(dict(stamp)), outdated, arrange)
 
 

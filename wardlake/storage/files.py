@@ -1,6 +1,8 @@
 """The few folder operations that Spark lacks, on whichever file system the cluster uses."""
 
+import posixpath
 import re
+from collections.abc import Collection
 
 from pyspark.sql import SparkSession
 
@@ -88,6 +90,31 @@ def rename(spark: SparkSession, path: str, new_path: str) -> None:
         raise OSError(f"could not rename {path} to {new_path}")
 
 
+def data_files_in(spark: SparkSession, folder: str, subfolders: Collection[str]) -> set[str]:
+    """The paths, from ``folder`` down, of what Spark would read directly inside some of its ``subfolders``."""
+    file_system, location = locate(spark, folder)
+    root, as_path = location.toString(), spark._jvm.org.apache.hadoop.fs.Path
+    return {
+        posixpath.join(subfolder, name)
+        for subfolder in subfolders
+        if file_system.exists(place := as_path(f"{root}/{subfolder}"))
+        for entry in file_system.listStatus(place)
+        if not (name := entry.getPath().getName()).startswith(("_", "."))
+    }
+
+
+def move_files(spark: SparkSession, folder: str, destination: str, names: Collection[str]) -> None:
+    """Move the named files of ``folder`` to the same places under ``destination``, unless they are there already."""
+    file_system, location = locate(spark, folder)
+    source, target, as_path = location.toString(), qualified(spark, destination), spark._jvm.org.apache.hadoop.fs.Path
+    for subfolder in set(map(posixpath.dirname, names)):
+        file_system.mkdirs(as_path(f"{target}/{subfolder}"))
+    for name in names:
+        place = as_path(f"{target}/{name}")
+        if not file_system.exists(place) and not file_system.rename(as_path(f"{source}/{name}"), place):
+            raise OSError(f"could not move {source}/{name} to {place}")
+
+
 def move_data(spark: SparkSession, folder: str, destination: str) -> None:
     """Move the data files under ``folder`` to the same places under ``destination``, beside any there."""
     file_system, root = locate(spark, destination)

@@ -6,19 +6,22 @@ from collections.abc import Sequence
 from itertools import accumulate
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardlake.operators.guards import require_columns
 from wardlake.operators.zorder import rank_boundaries, with_z_value
 from wardlake.storage.files import LISTING_SCHEMA, holds_data
 from wardlake.storage.partitioning import Partition, partition_key, partition_key_column
-from wardlake.storage.table import Arrangement, Table, balanced
+from wardlake.storage.table import FILE, Arrangement, Table, balanced
 
 log = logging.getLogger(__name__)
 
 TARGET_FILE_BYTES = 128 * 2**20
 
+# A file of this share of the target size is not worth merging with others.
+_FULL_SHARE = 0.75
+
 
 def sorted_on(*columns: str) -> Arrangement:
     """Evenly sized files in the order of ``columns``, so that a filter reads only the pages it needs."""
@@ -44,13 +47,8 @@ def clustered_on(like: DataFrame, columns: Sequence[str], files: int) -> Arrange
 
 def file_statistics(table: Table) -> DataFrame:
     """``files`` and ``bytes`` per partition, under its folder labels, from the listing alone."""
-    folders = table.partitioning.folders
-    schema = ", ".join([LISTING_SCHEMA, *(f"`{name}` string" for name in folders)])
-    if holds_data(table.spark, table.path):
-        listing = table.spark.read.format("binaryFile").schema(schema).load(table.path)
-    else:
-        listing = table.spark.createDataFrame([], schema)
-    return listing.groupBy(*folders).agg(F.count("*").alias("files"), F.zeroifnull(F.sum("length")).alias("bytes"))
+    totals = F.count("*").alias("files"), F.zeroifnull(F.sum("length")).alias("bytes")
+    return _listing(table).groupBy(*table.partitioning.folders).agg(*totals)
 
 
 def cluster(
@@ -69,14 +67,38 @@ def cluster(
 
 
 def compact(table: Table, target_file_bytes: int = TARGET_FILE_BYTES) -> None:
-    """Merge small files. A partition is rewritten only if that at least halves its number of files."""
+    """Merge a partition's undersized files, if that at least halves their number. Full files are not rewritten.
+
+    A partition smaller than the target ends as one file.
+    """
     table.recover()
     table.register()
-    needed = F.greatest(F.ceil(F.col("bytes") / target_file_bytes), F.lit(1))
-    crowded = file_statistics(table).where(F.col("files") >= 2 * needed).select(*table.partitioning.folders, needed)
-    if wanted := {tuple(labels): files for *labels, files in crowded.collect()}:
-        table.replace_partitions(table.read(wanted), wanted, _in_files(wanted))
-    log.info("%s: %d partitions compacted", table.name, len(wanted))
+    folders, length = table.partitioning.folders, F.col("length")
+    in_partition = Window.partitionBy(partition_key_column(folders))
+    total_bytes = F.sum(length).over(in_partition)
+    undersized = (
+        _listing(table)
+        .withColumn("is_small", (length < _FULL_SHARE * target_file_bytes) | (total_bytes < target_file_bytes))
+        .where("is_small")
+        .withColumn("needed", F.greatest(F.ceil(total_bytes / target_file_bytes), F.lit(1)))
+        .withColumn("is_crowded", F.count("*").over(in_partition) >= 2 * F.col("needed"))
+        .where("is_crowded")
+        .select(FILE, "needed", *folders)
+        .collect()
+    )
+    if merged := {name: tuple(labels) for name, _, *labels in undersized}:
+        wanted = {tuple(labels): needed for _, needed, *labels in undersized}
+        table.replace_files(table.read_files(merged), merged, _in_files(wanted))
+    log.info("%s: %d small files merged", table.name, len(merged))
+
+
+def _listing(table: Table) -> DataFrame:
+    """One located row per data file, with its ``length`` and folder labels. No file is opened."""
+    schema = ", ".join([LISTING_SCHEMA, *(f"`{name}` string" for name in table.partitioning.folders)])
+    if not holds_data(table.spark, table.path):
+        return table.spark.createDataFrame([], f"{schema}, {FILE} string")
+    found = table.spark.read.format("binaryFile").schema(schema).load(table.path)
+    return found.withColumn(FILE, F.expr(table.file_in_scan))
 
 
 def _in_files(wanted: dict[Partition, int]) -> Arrangement:

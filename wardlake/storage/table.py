@@ -3,13 +3,15 @@
 Plain Parquet has no transactions, so a table allows one writer at a time. Within that limit:
 
 * a change is written once, beside the table, so a write that fails leaves the earlier rows readable;
-* its files are then moved into place. If the application dies meanwhile, the next writer finishes that;
+* files that it leaves as they are join the new ones by renaming, and are neither read nor written;
+* all are then moved into place. If the application dies meanwhile, the next writer finishes that;
 * a reader never changes a file, and fails clearly while a change is unfinished.
 """
 
 import logging
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass
+from posixpath import dirname
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -18,7 +20,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 from wardlake.errors import TableConflictError
 from wardlake.session import SKEW_SETTINGS, defaults
 from wardlake.storage import files
-from wardlake.storage.catalog import CatalogEntry, registration
+from wardlake.storage.catalog import CatalogEntry, registration, sql_text
 from wardlake.storage.partitioning import Partition, Partitioning, from_stored
 from wardlake.storage.staging import APPLIED, CLEARED, STAGED, Staging
 
@@ -27,6 +29,12 @@ log = logging.getLogger(__name__)
 # Decides which rows share a file. It is given the rows and the names of the partition columns.
 Arrangement = Callable[[DataFrame, Sequence[str]], DataFrame]
 
+# Data files by their path within the table's folder, each with its partition.
+StoredFiles = Mapping[str, Partition]
+
+# The column in which *located* rows carry the path of their data file.
+FILE = "_file"
+
 # Opening a file costs the same however few rows go into it, so small folders are written side by
 # side. Spark would otherwise judge by their bytes alone, and give them all to one task.
 _FOLDER_WRITE_SETTINGS = {**SKEW_SETTINGS, "spark.sql.adaptive.coalescePartitions.minPartitionSize": "16KB"}
@@ -89,17 +97,27 @@ class Table:
         stored = self.read_stored()
         return from_stored(stored if partitions is None else stored.where(self.partitioning.within(partitions)))
 
-    def read_near(self, keys: DataFrame) -> DataFrame:
+    def read_near(self, keys: DataFrame, located: bool = False) -> DataFrame:
         """The stored rows that could match ``keys``, skipping the folders that its columns rule out."""
-        levels = self.partitioning.decided_by(keys.columns)
-        if not levels.folders:
-            return self.read()
-        return from_stored(self.read_stored().where(levels.within(levels.partitions_of(keys))))
+        levels, stored = self.partitioning.decided_by(keys.columns), self.read_stored(located)
+        return from_stored(stored.where(levels.within(levels.partitions_of(keys))) if levels.folders else stored)
+
+    def read_files(self, chosen: StoredFiles) -> DataFrame:
+        """The rows of some data files. No other file is opened."""
+        in_partitions = self.read_stored().where(self.partitioning.within(set(chosen.values())))
+        names = ", ".join(map(sql_text, chosen or [None]))
+        return from_stored(in_partitions.where(f"{self.file_in_scan} IN ({names})"))
 
-    def read_stored(self) -> DataFrame:
+    def read_stored(self, located: bool = False) -> DataFrame:
         """The rows in the form in which they are written, with their folder labels."""
         self._open()
-        return self.spark.table(self._entry.stored_name)
+        stored = self.spark.table(self._entry.stored_name)
+        return stored.withColumn(FILE, F.expr(self.file_in_scan)) if located else stored
+
+    def files_of(self, located: DataFrame) -> StoredFiles:
+        """The data files that hold some located rows. The result has one entry per file, not per row."""
+        places = self.partitioning.to_stored(located).select(FILE, *self.partitioning.folders).distinct()
+        return {name: tuple(labels) for name, *labels in places.collect()}
 
     def partitions(self) -> set[Partition]:
         """The registered partitions. An unpartitioned table is one partition without labels."""
@@ -118,7 +136,7 @@ class Table:
         if not self._open():
             return self.append(rows, arrange)
         self._entry.discover_partitions()
-        return self._change(rows, arrange, self._entry.partitions(), new_schema=True)
+        return self._change(rows, arrange, self._entry.partitions(), {}, new_schema=True)
 
     def replace_partitions(
         self, rows: DataFrame, partitions: Collection[Partition], arrange: Arrangement = balanced
@@ -128,7 +146,26 @@ class Table:
         The rows may lie in any partition, and may be computed from the table itself.
         """
         self._prepare_for(rows)
-        return self._change(rows, arrange, partitions, new_schema=False)
+        return self._change(rows, arrange, partitions, {}, new_schema=False)
+
+    def replace_files(self, rows: DataFrame, outdated: StoredFiles, arrange: Arrangement = balanced) -> int:
+        """Store ``rows`` instead of those in the ``outdated`` files, all or nothing.
+
+        Their partitions are overwritten, and the other files there are carried over as they are.
+        """
+        self._prepare_for(rows)
+        partitions = {dirname(name): partition for name, partition in outdated.items()}
+        present = files.data_files_in(self.spark, self.path, partitions)
+        if missing := outdated.keys() - present:
+            raise TableConflictError(f"{self.name} was changed meanwhile: it no longer holds {min(missing)}")
+        carried = {name: partitions[dirname(name)] for name in present.difference(outdated)}
+        return self._change(rows, arrange, set(partitions.values()), carried, new_schema=False)
+
+    @property
+    def file_in_scan(self) -> str:
+        """SQL for the path, within the table's folder, of the file that a scan is reading."""
+        within_folder = f"substring_index(_metadata.file_path, '/', -{len(self.partitioning.folders) + 1})"
+        return f"url_decode(replace({within_folder}, '+', '%2B'))"
 
     @property
     def staging(self) -> Staging:
@@ -174,10 +211,17 @@ class Table:
             if stored.get(name, kind) != kind:
                 raise TableConflictError(f"{self.name}.{name} is {stored[name]}, not {kind}")
 
-    def _change(self, rows: DataFrame, arrange: Arrangement, replaced: Collection[Partition], new_schema: bool) -> int:
+    def _change(
+        self,
+        rows: DataFrame,
+        arrange: Arrangement,
+        replaced: Collection[Partition],
+        carried: StoredFiles,
+        new_schema: bool,
+    ) -> int:
         count, schema, filled = self._write_files(rows, arrange, self.staging.rows, "overwrite")
-        change = {"schema": schema.jsonValue(), "new_schema": new_schema, "filled": [*filled], "replaced": [*replaced]}
-        self.staging.describe(change)
+        extent = {"filled": [*filled.union(carried.values())], "replaced": [*replaced], "carried": [*carried]}
+        self.staging.describe({"schema": schema.jsonValue(), "new_schema": new_schema, **extent})
         self._finish_change(STAGED)
         return count
 
@@ -189,6 +233,7 @@ class Table:
         if state == STAGED:
             if is_stored and replaced:
                 staging.note_rewrite()
+                files.move_files(self.spark, self.path, staging.rows, change.get("carried", ()))
                 self._entry.empty_partitions(replaced)
             staging.advance(STAGED, CLEARED)
         files.move_data(self.spark, staging.rows, self.path)
