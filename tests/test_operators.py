@@ -7,7 +7,7 @@ from random import Random
 from pyspark.sql import functions as F
 
 from tests.builders import frame, in_order, rows_of
-from wardlake.operators.graph import connected_components, follow_pointers
+from wardlake.operators.graph import connected_components, follow_pointers, linked_components
 from wardlake.operators.joins import join_null_safe, with_group_totals
 from wardlake.operators.series import fill_gaps
 from wardlake.operators.similarity import similar_spellings
@@ -89,6 +89,18 @@ def test_components_span_long_paths_and_large_stars(spark, scratch):
     assert rows_of(found) == [(node, min(group), len(group)) for node, group in groups.items()]
 
 
+def test_finished_components_take_no_part_in_later_passes(spark, scratch, monkeypatch):
+    pairs = [(node, node + 1) for node in range(100, 300, 2)]
+    edges = frame(spark, "one int, other int", [*pairs, *((node, node + 1) for node in range(5))])
+    save, saved = scratch.save, []
+    monkeypatch.setattr(scratch, "save", lambda rows: saved.append(save(rows)) or saved[-1])
+
+    expected = [*((node, 0) for node in range(6)), *((node, pair[0]) for pair in pairs for node in pair)]
+    assert rows_of(linked_components(edges, scratch)) == expected
+    assert {rows.count() for rows in saved[2:]} == {5}
+    assert linked_components(edges.where("one < 0"), scratch).isEmpty()
+
+
 def test_every_close_spelling_is_found_at_any_length(spark, scratch):
     random = Random(3)
 

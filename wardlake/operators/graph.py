@@ -52,12 +52,17 @@ def linked_components(edges: DataFrame, scratch: Scratch) -> DataFrame:
 
     ``edges`` has two columns of nodes, in either order. The edges are rewired by alternating
     large-star and small-star steps (Kiveris et al., Connected Components in MapReduce and Beyond,
-    2014) until each component is a star around its least node.
+    2014) until each component is a star around its least node. A component that is one takes no
+    part in later passes, so a single long chain does not keep the whole graph moving.
     """
     one, other = edges.columns
-    stars = scratch.save(_distinct_edges(edges.select(F.greatest(one, other), F.least(one, other))))
-    while not _are_stars(stars):
-        stars = scratch.save(_small_star(_large_star(stars)))
+    moving = scratch.save(_distinct_edges(edges.select(F.greatest(one, other), F.least(one, other))))
+    finished, unfinished = [], True
+    while unfinished:
+        state, (unfinished,) = scratch.save_with_totals(_large_star(_small_star(moving)), F.bool_or(~F.col("done")))
+        finished.append(state.where("done").drop("done"))
+        moving = state.where(~F.col("done")).drop("done")
+    stars = reduce(DataFrame.union, finished)
     return stars.union(stars.select("low", "low").distinct()).toDF("node", "component")
 
 
@@ -80,25 +85,35 @@ def _distinct_edges(edges: DataFrame) -> DataFrame:
     return edges.toDF("high", "low").where(F.col("high") != F.col("low")).distinct()
 
 
-def _both_ways(edges: DataFrame) -> DataFrame:
-    return edges.select(F.stack(F.lit(2), "high", "low", "low", "high").alias("node", "neighbour"))
+def _both_ways(edges: DataFrame, *columns: str) -> DataFrame:
+    return edges.select(F.stack(F.lit(2), "high", "low", "low", "high").alias("node", "neighbour"), *columns)
 
 
-def _large_star(edges: DataFrame) -> DataFrame:
-    """Attach each node's greater neighbours to the least node around it."""
-    around = with_group_totals(_both_ways(edges), ["node"], F.min("neighbour").alias("least"), spread_by="neighbour")
-    greater = around.where(F.col("neighbour") > F.col("node"))
-    return _distinct_edges(greater.select("neighbour", F.least("node", "least")))
+def _small_star(edges: DataFrame) -> DataFrame:
+    """Attach each node and its lesser neighbours to the least of them.
 
+    An edge is a ``spoke`` if its high end had no other edge. This step leaves such an edge as it is.
+    """
+    node, neighbour, least = F.col("node"), F.col("neighbour"), F.col("least")
+    totals = F.min(neighbour).alias("least"), (F.count("*") == 1).alias("spoke")
+    return (
+        with_group_totals(_both_ways(edges), ["node"], *totals, spread_by="neighbour")
+        .where(neighbour < node)
+        .groupBy(F.when(neighbour == least, node).otherwise(neighbour).alias("high"), least.alias("low"))
+        .agg(F.bool_and("spoke").alias("spoke"))
+    )
 
-def _small_star(edges: DataFrame) -> DataFrame:
-    """Attach each node and its lesser neighbours to the least of them."""
-    below = with_group_totals(edges, ["high"], F.min("low").alias("least"), spread_by="low")
-    moved = F.when(F.col("low") == F.col("least"), F.col("high")).otherwise(F.col("low"))
-    return _distinct_edges(below.select(moved, "least"))
 
+def _large_star(edges: DataFrame) -> DataFrame:
+    """Attach each node's greater neighbours to the least node around it.
 
-def _are_stars(edges: DataFrame) -> bool:
-    """Whether every node that has a lesser neighbour has no other neighbour."""
-    is_knot = F.bool_or(F.col("neighbour") < F.col("node")) & (F.count("*") > 1)
-    return _both_ways(edges).groupBy("node").agg(is_knot.alias("is_knot")).where("is_knot").isEmpty()
+    A node with nothing but spokes to greater nodes is the centre of a whole component, which is ``done``.
+    """
+    is_greater = F.col("neighbour") > F.col("node")
+    totals = F.min("neighbour").alias("least"), F.bool_and(F.col("spoke") & is_greater).alias("done")
+    return (
+        with_group_totals(_both_ways(edges, "spoke"), ["node"], *totals, spread_by="neighbour")
+        .where(is_greater)
+        .select(F.col("neighbour").alias("high"), F.least("node", "least").alias("low"), "done")
+        .distinct()
+    )

@@ -33,7 +33,7 @@ def top_rows(rows: DataFrame, order: Sequence[Column], count: int) -> DataFrame:
 
 
 def numbered(rows: DataFrame, name: str, first: int, scratch: Scratch) -> DataFrame:
-    """Give the rows consecutive numbers from ``first``, in no particular order. Only task sizes meet in one task."""
+    """Give the rows consecutive numbers from ``first``, in their order if sorted. Only task sizes meet in one task."""
     placed = scratch.save(rows.withColumns({"_task": F.spark_partition_id(), "_id": F.monotonically_increasing_id()}))
     tasks = placed.groupBy("_task").agg(F.count("*").alias("size"), F.min("_id").alias("start"))
     before = F.sum("size").over(Window.orderBy("_task")) - F.col("size")
