@@ -119,6 +119,17 @@ def test_a_late_row_splits_an_outage_even_if_its_batch_is_repeated(lake, monkeyp
     assert outages() == [(1, 6, 1), (6, 11, 3)]
 
 
+def test_a_hospital_that_sends_every_minute_is_remembered_once_per_hour(lake):
+    def loads(day: int, minutes: range) -> list[dict]:
+        return [record(ingestion_timestamp=f"2024-03-0{day} 10:{minute:02}:00") for minute in minutes]
+
+    job = jobs.feed_outages(lake)
+    catch_up(lake, job, *loads(1, range(20, 40)), *loads(9, range(20, 40)))
+    (outage,) = catch_up(lake, job, *loads(1, range(30)), *loads(9, range(5, 50))).read().collect()
+    assert (outage.last_seen.minute, outage.resumed_at.minute, outage.backlog_rows) == (39, 5, 1)
+    assert job.table.companion("spans").read().count() == 2
+
+
 def test_a_stay_counts_once_across_restarts_and_a_lost_batch(lake, monkeypatch):
     job = jobs.daily_admissions(lake)
     catch_up(lake, job, record("P1"), record("P1"), record(None))

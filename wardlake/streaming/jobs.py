@@ -78,8 +78,7 @@ def visit_matching(lake: Lake) -> StreamJob:
 
 def feed_outages(lake: Lake) -> StreamJob:
     outages = lake.table("monitoring", "feed_outages")
-    job = StreamJob(outages, monitors.arrivals, monitors.start_outage_detection, counts_rows=True)
-    return job.with_options(deliveries_partitioning=lake.by_month("ingestion_timestamp"))
+    return StreamJob(outages, monitors.arrivals, monitors.start_outage_detection, counts_rows=True)
 
 
 STREAM_JOBS = (

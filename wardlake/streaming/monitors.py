@@ -1,6 +1,7 @@
 """Live counts and feed monitors, each started on the few masked columns that it needs."""
 
 from datetime import timedelta
+from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -22,7 +23,10 @@ OUTAGE_COLUMNS = ("hospital_id", "last_seen", "resumed_at", "backlog_rows")
 # Longer than a weekend without nightly loads.
 OUTAGE_LENGTH = timedelta(hours=84)
 
-BY_LOAD_MONTH = Partitioning(month_of="ingestion_timestamp")
+# Of the loads within this time, only the first and the last are remembered.
+_SPAN = timedelta(hours=1)
+_SPAN_KEY = ("hospital_id", "span")
+_MICROSECOND = timedelta(microseconds=1)
 
 
 def stay_keys(records: DataFrame) -> DataFrame:
@@ -101,48 +105,50 @@ def start_visit_matching(events: DataFrame, visits: Table, schedule: Schedule) -
     return start_upserts(paired, visits, VISIT_KEY, schedule)
 
 
-def silences(deliveries: DataFrame, longer_than: timedelta) -> DataFrame:
-    """The gaps between a hospital's consecutive ``deliveries`` that exceed ``longer_than``.
-
-    No such gap fits inside a span of that length, so each span is first reduced to its first and
-    last delivery. A hospital's window is then bounded by the calendar, however often it sends.
-    """
-    limit = longer_than // timedelta(microseconds=1)
-    loaded = F.col("ingestion_timestamp")
-    in_time = Window.partitionBy("hospital_id").orderBy("resumed_at")
-    return (
-        deliveries.groupBy("hospital_id", epoch_micros(loaded) - F.pmod(epoch_micros(loaded), F.lit(limit)))
-        .agg(
-            F.min(loaded).alias("resumed_at"),
-            F.min_by("rows", loaded).alias("backlog_rows"),
-            F.max(loaded).alias("latest"),
-        )
-        .withColumn("last_seen", F.lag("latest").over(in_time))
-        .where(micros_between(F.col("last_seen"), F.col("resumed_at")) > limit)
-        .select(*OUTAGE_COLUMNS)
-    )
-
-
 def start_outage_detection(
-    records: DataFrame,
-    outages: Table,
-    schedule: Schedule,
-    longer_than: timedelta = OUTAGE_LENGTH,
-    deliveries_partitioning: Partitioning = BY_LOAD_MONTH,
+    records: DataFrame, outages: Table, schedule: Schedule, longer_than: timedelta = OUTAGE_LENGTH
 ) -> StreamingQuery:
     """Keep the periods without ``arrivals`` from a hospital. A late row can split or remove one.
 
-    Each hospital's load times and their row counts are kept in ``<outages>_deliveries``.
+    No outage fits inside a span shorter than itself, so ``<outages>_spans`` keeps only each hospital's
+    first and last load per hour, or per ``longer_than`` if that is less. What a batch reads is thus
+    bounded by the calendar, however often a hospital sends.
     """
-    key = ["hospital_id", "ingestion_timestamp"]
-    deliveries = outages.companion("deliveries", deliveries_partitioning)
+    spans, loaded = outages.companion("spans"), F.col("ingestion_timestamp")
+    span = epoch_micros(loaded) - F.pmod(epoch_micros(loaded), F.lit(min(_SPAN, longer_than) // _MICROSECOND))
 
     def update(batch: MicroBatch) -> None:
-        changed = batch.scratch.save(batch.rows)
-        upsert(deliveries, changed, key)
+        loads = batch.rows.withColumns({"span": span, "resumed_at": loaded, "latest": loaded})
+        changed = batch.scratch.save(_per_span(loads))
+        spans.recover()
+        if spans.exists():
+            changed = batch.scratch.save(_per_span(changed, stored_rows_for(spans, changed.select(*_SPAN_KEY))))
+        upsert(spans, changed, _SPAN_KEY)
         senders = changed.select("hospital_id").distinct()
-        current = silences(stored_rows_for(deliveries, senders), longer_than)
+        current = _silences(stored_rows_for(spans, senders), longer_than)
         synchronize(outages, senders, current, ["hospital_id", "last_seen"], {"detected_at": run_stamp()})
 
-    counts = records.where(F.col("hospital_id").isNotNull()).groupBy(*key).agg(F.count("*").alias("rows"))
-    return start(counts, update, schedule)
+    sent = records.where(F.col("hospital_id").isNotNull())
+    return start(sent.groupBy("hospital_id", loaded).agg(F.count("*").alias("backlog_rows")), update, schedule)
+
+
+def _per_span(*newest_first: DataFrame) -> DataFrame:
+    """The first and the latest load of each span, with the newest count of the first one's rows."""
+    aged = (loads.withColumn("age", F.lit(age)) for age, loads in enumerate(newest_first))
+    return (
+        reduce(DataFrame.unionByName, aged)
+        .groupBy(*_SPAN_KEY)
+        .agg(
+            F.min("resumed_at").alias("resumed_at"),
+            F.min_by("backlog_rows", F.struct("resumed_at", "age")).alias("backlog_rows"),
+            F.max("latest").alias("latest"),
+        )
+    )
+
+
+def _silences(spans: DataFrame, longer_than: timedelta) -> DataFrame:
+    return (
+        spans.withColumn("last_seen", F.lag("latest").over(Window.partitionBy("hospital_id").orderBy("resumed_at")))
+        .where(micros_between(F.col("last_seen"), F.col("resumed_at")) > longer_than // _MICROSECOND)
+        .select(*OUTAGE_COLUMNS)
+    )

@@ -102,8 +102,8 @@ def stream_admit_discharge_match(spark: SparkSession, data_dir: str, month_folde
 
 
 def stream_feed_outages(
-    spark: SparkSession, data_dir: str, longer_than: timedelta = monitors.OUTAGE_LENGTH, month_folders: bool = False
+    spark: SparkSession, data_dir: str, longer_than: timedelta = monitors.OUTAGE_LENGTH
 ) -> DataFrame:
     """The periods in which a hospital sent nothing."""
-    job = jobs.feed_outages(Lake.temporary(spark, month_folders)).with_options(longer_than=longer_than)
+    job = jobs.feed_outages(Lake.temporary(spark)).with_options(longer_than=longer_than)
     return replay(job, data_dir).select(*monitors.OUTAGE_COLUMNS)
