@@ -1,8 +1,8 @@
 """Counting the words or n-grams of a corpus, and summing values of them per document.
 
 A vocabulary grows with its corpus, so it stays a table. Only its most frequent items are broadcast.
-They are the hot keys, and they cover most of any text. Every other item is looked up by a join, so
-the sums do not depend on how many were broadcast.
+They cover most of any text. Every other item is looked up by a join, so the sums do not depend on
+how many were broadcast. That join is salted, as an item that training never saw may still be hot.
 """
 
 from collections.abc import Callable, Iterator, Sequence
@@ -13,7 +13,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardlake.llm.corpus import document_key, whole_text
+from wardlake.llm.corpus import decide_per_group, document_key, whole_text
 from wardlake.llm.workers import arrow_function, in_chunks, ship_library
 from wardlake.storage.scratch import Scratch
 
@@ -25,6 +25,7 @@ _BROADCAST_ITEM_BYTES = 100
 
 # A task hands on its counts once it holds this many.
 _HELD_COUNTS = 1_000_000
+_ROWS_PER_SALT = 10_000
 
 
 def flattened(lists: pa.ListArray) -> tuple[pa.Array, np.ndarray]:
@@ -93,10 +94,10 @@ def sum_per_document(
 ) -> DataFrame:
     """For each row its ``document`` key, its number of ``items``, and the sums of their values.
 
-    ``known`` has ``item``, ``count`` and the value columns. ``look_up`` adds the same columns to rows
-    with any ``item``, known or not. ``split`` must give items in the order of their texts.
+    ``known`` has ``item``, ``count`` and the value columns. ``look_up`` adds the same columns to one row
+    per ``item``, known or not. ``split`` must give items in the order of their texts.
     """
-    spark = docs.sparkSession
+    spark, scratch = docs.sparkSession, Scratch(docs.sparkSession)
     names = [name for name in known.columns if name not in ("item", "count")]
     chosen = most_frequent(known.where(is_short_item()), broadcast_items)
     frequent = spark.sparkContext.broadcast(chosen.drop("count").toArrow())
@@ -113,13 +114,15 @@ def sum_per_document(
 
     fields = ["items bigint", *(f"{name} double" for name in names), f"rare array<{dict(known.dtypes)['item']}>"]
     summed = arrow_function(spark, sum_frequent, ", ".join(fields))
-    begun = Scratch(spark).save(
+    begun = scratch.save(
         docs.select(document_key().alias("document"), summed(whole_text()).alias("sums")).select(
             F.monotonically_increasing_id().alias("row"), "document", "sums.*"
         )
     )
+    # Neighbouring rows share a salt, so that a task hands on few salts per item.
+    rare = begun.select("row", F.expr(f"row div {_ROWS_PER_SALT}").alias("block"), F.explode("rare").alias("item"))
     rest = (
-        look_up(begun.select("row", F.explode("rare").alias("item")))
+        decide_per_group(rare, "item", [], "block", lambda items: look_up(scratch.save(items)))
         .groupBy("row")
         .agg(F.struct(*(F.sum(name).alias(name) for name in names)).alias("rest"))
     )

@@ -84,9 +84,9 @@ class PpmModel:
             )
         )
 
-        def look_up(rows: DataFrame) -> DataFrame:
-            unseen = rows.select("item").distinct().join(seen, "item", "anti")
-            return rows.join(seen.drop("count").unionByName(self.code_lengths(unseen)).hint("merge"), "item")
+        def look_up(grams: DataFrame) -> DataFrame:
+            lengths = seen.drop("count").hint("merge")
+            return grams.join(lengths, "item").unionByName(self.code_lengths(grams.join(lengths, "item", "anti")))
 
         return sum_per_document(docs, self._split, seen, look_up, broadcast_items).select(
             "document.doc_id",
@@ -97,7 +97,7 @@ class PpmModel:
         )
 
     def code_lengths(self, grams: DataFrame) -> DataFrame:
-        """The ``bits`` that the last byte of each gram ``item`` costs, by one join per level of the trie."""
+        """Add the ``bits`` that the last byte of each gram ``item`` costs, by one join per level of the trie."""
         searching = ~F.col("found") & F.col("followers").isNotNull()
         count, escapes = F.try_element_at("followers", F.col("item") % 256), F.size("followers")
         cost = F.log2((F.col("total") - F.col("excluded") + escapes) / F.coalesce(count, escapes))
@@ -114,10 +114,10 @@ class PpmModel:
             state = (
                 state.withColumn("context", _last_bytes(F.shiftright("item", 8), F.lit(depth)))
                 .join(F.broadcast(level) if depth <= _BROADCAST_DEPTH else level, "context", "left")
-                .select("item", *(value.alias(name) for name, value in step.items()))
+                .select(*grams.columns, *(value.alias(name) for name, value in step.items()))
             )
         novel_byte = F.when(F.col("found"), 0.0).otherwise(F.log2(256 - F.col("offered")))
-        return state.select("item", (F.col("bits") + novel_byte).alias("bits"))
+        return state.select(*grams.columns, (F.col("bits") + novel_byte).alias("bits"))
 
 
 def _last_bytes(packed: Column, count: Column) -> Column:
