@@ -10,6 +10,7 @@ from tests.builders import rows_of
 from tests.llm.documents import ODD_ROWS, corpus, plan_of, stored_documents, with_clashing_columns, words_of
 from wardlake.llm.mixing import MixPlan, Mixture, water_fill
 from wardlake.llm.queries import source_mix, standard_mixture
+from wardlake.session import defaults
 
 
 def exact_targets(sizes: list[int], weights: list[int], budget, max_epochs: int) -> list[float]:
@@ -68,6 +69,15 @@ def test_the_mix_follows_from_the_seed_and_not_from_the_layout(spark):
     assert {(source, copies) for (_, source), copies in Counter(first).items()} == {("a", 1), ("b", 1), ("b", 2)}
 
 
+def test_sources_that_lie_in_many_tasks_are_weighted_in_order_of_name(spark):
+    names = [*sorted(f"{letter}{number}" for letter in "aZé𐐀" for number in range(100)), None]
+    docs = corpus(spark, [(number, "some words", None, name) for number, name in enumerate(reversed(names))])
+    with defaults(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        sources = MixPlan(docs, standard_mixture()).sources
+    expected = [(place, name, (3, 1, 2)[place % 3]) for place, name in enumerate(names)]
+    assert rows_of(sources, "place", "source", "weight") == expected
+
+
 def test_odd_rows_are_mixed_whole_and_as_decided(spark):
     docs = with_clashing_columns(corpus(spark, ODD_ROWS), "copies", "target")
     plan = MixPlan(docs, standard_mixture())

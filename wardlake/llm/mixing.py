@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardlake.llm.corpus import document_key, spare_name, uniform, whole_text, word_count
+from wardlake.operators.ranking import numbered
 from wardlake.storage.scratch import Scratch
 
 # Up to this many sources, their plan is broadcast. Beyond it, it is joined under this many salts.
@@ -25,8 +26,9 @@ class Mixture:
 
     ``weights`` maps each source, None included, to its weight; a source that is not listed or has
     no positive weight is left out. It may also be an expression over one row per source, with
-    ``source`` and ``source_size``. ``budget`` is the size of the mix as a multiple of the corpus; if
-    the sources cannot fill it, each is taken ``max_epochs`` times.
+    ``source``, ``source_size`` and its ``place`` from 0 in order of name, null last. ``budget`` is the
+    size of the mix as a multiple of the corpus; if the sources cannot fill it, each is taken
+    ``max_epochs`` times.
     """
 
     weights: Mapping[str | None, float] | Column
@@ -81,12 +83,13 @@ class MixPlan:
         self._sized = scratch.save(
             docs.select("doc_id", "source", word_count(whole_text()).alias("size"), mixture.draw().alias("draw"))
         )
-        sources = scratch.save(
+        by_name = (
             self._sized.groupBy("source")
             .agg(F.sum("size").alias("source_size"), F.count("*").alias("documents"))
-            .withColumn("weight", mixture.weight())
+            .orderBy(F.col("source").asc_nulls_last())
         )
-        count, words = sources.agg(F.count("*"), F.sum("source_size")).first()
+        weighted = numbered(by_name, "place", 0, scratch).withColumn("weight", mixture.weight())
+        sources, (count, words) = scratch.save_with_totals(weighted, F.count("*"), F.sum("source_size"))
         self._few_sources = count <= broadcast_sources
         epochs = F.coalesce(F.floor(F.try_divide("target", "source_size")), F.lit(0))
         targets = water_fill(sources, mixture.budget * (words or 0), mixture.max_epochs).withColumns(

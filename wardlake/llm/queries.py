@@ -1,6 +1,6 @@
 """Each corpus operator applied to the whole ``documents`` dataset of a folder, with its usual settings."""
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlake.llm.bpe import Tokenizer
@@ -158,8 +158,7 @@ def standard_classifier(docs: DataFrame, data_dir: str) -> QualityClassifier:
 
 def standard_mixture() -> Mixture:
     """One and a half times the corpus, no source more than twice; in order of name they weigh 3, 1, 2, 3, ..."""
-    place = F.row_number().over(Window.orderBy(F.col("source").asc_nulls_last())) - 1
-    return Mixture(F.lit([3, 1, 2])[place % 3], budget=1.5, max_epochs=2)
+    return Mixture(F.lit([3, 1, 2])[F.col("place") % 3], budget=1.5, max_epochs=2)
 
 
 def tokenised(docs: DataFrame) -> DataFrame:
