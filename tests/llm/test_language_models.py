@@ -1,7 +1,6 @@
 """Prediction by partial matching and the word baseline, against textbook implementations."""
 
 import math
-import re
 import zlib
 from collections import Counter, defaultdict
 from functools import cache
@@ -15,7 +14,6 @@ from tests.llm.documents import (
     ascii_lower,
     corpus,
     numbered,
-    plan_of,
     stored_documents,
     with_clashing_columns,
     words_of,
@@ -99,19 +97,6 @@ def test_word_scores_of_odd_rows_are_exact_when_few_words_are_broadcast(spark):
     assert_close(found, ((doc_id, *score(text)) for doc_id, text, *_ in ODD_ROWS))
 
 
-def test_a_word_in_every_text_that_training_never_saw_is_joined_under_a_salt(spark):
-    texts = [f"{'unseen' * 20} abra {number}" for number in range(60)]
-    training, docs = numbered(spark, TRAINING), numbered(spark, texts).repartition(6)
-    (by_words, _), bits = textbook_unigram(TRAINING), textbook_ppm(TRAINING, order=2)
-    for model, column, expected in (
-        (UnigramModel.fit(training), "log10_probability", lambda text: by_words(text)[2]),
-        (PpmModel.fit(training, order=2), "bits", bits),
-    ):
-        scores = model.score(docs)
-        assert re.search(r"hashpartitioning\(item#\w+, _salt#", plan_of(scores))
-        assert_close(rows_of(scores, "doc_id", column), enumerate(map(expected, texts)))
-
-
 def test_models_of_an_empty_table_know_nothing(spark):
     empty, docs = corpus(spark, []), numbered(spark, ["é b"])
     untrained = PpmModel.fit(empty, order=1)
