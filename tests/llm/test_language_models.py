@@ -18,7 +18,7 @@ from tests.llm.documents import (
     with_clashing_columns,
     words_of,
 )
-from wardlake.llm.counting import most_frequent
+from wardlake.llm.counting import ROWS_PER_SALT, most_frequent, with_item_values
 from wardlake.llm.ppm import PpmModel
 from wardlake.llm.queries import language_model_scores
 from wardlake.llm.unigram import UnigramModel
@@ -97,6 +97,27 @@ def test_word_scores_of_odd_rows_are_exact_when_few_words_are_broadcast(spark):
     assert_close(found, ((doc_id, *score(text)) for doc_id, text, *_ in ODD_ROWS))
 
 
+def test_only_hot_items_are_salted_and_every_row_gets_its_value_once(spark):
+    item = F.when(F.col("id") < 400, "known").when(F.col("id") < 800, "unseen" * 50).otherwise(F.hex("id"))
+    rows = spark.range(810).select(F.col("id").alias("row"), item.alias("item"))
+    values = spark.sql("VALUES ('known', 1), (hex(800), 2), ('unused', 3) AS known(item, value)")
+    joined = with_item_values(rows, values, rows_per_salt=20).collect()
+    assert Counter(row.value for row in joined) == {1: 400, 2: 1, None: 409}
+    assert max(Counter((row.item, row.salt) for row in joined).values()) < 40
+    assert {row.salt for row in joined if row.row >= 800} == {0}
+
+
+def test_items_that_are_in_every_text_score_exactly_whether_training_saw_them_or_not(spark):
+    texts = [f"unseen abra {number}" for number in range(2 * ROWS_PER_SALT + 1)]
+    training, docs = numbered(spark, TRAINING), numbered(spark, texts)
+    (by_words, _), bits = textbook_unigram(TRAINING), textbook_ppm(TRAINING, order=2)
+    for model, column, expected in (
+        (UnigramModel.fit(training), "log10_probability", lambda text: by_words(text)[2]),
+        (PpmModel.fit(training, order=2), "bits", bits),
+    ):
+        assert_close(rows_of(model.score(docs, broadcast_items=0), "doc_id", column), enumerate(map(expected, texts)))
+
+
 def test_models_of_an_empty_table_know_nothing(spark):
     empty, docs = corpus(spark, []), numbered(spark, ["é b"])
     untrained = PpmModel.fit(empty, order=1)

@@ -1,8 +1,8 @@
 """Counting the words or n-grams of a corpus, and summing values of them per document.
 
 A vocabulary grows with its corpus, so it stays a table. Only its most frequent items are broadcast.
-They are the hot keys, and they cover most of any text. Every other item is looked up by a join, so
-the sums do not depend on how many were broadcast.
+They cover most of any text. Every other item is looked up by a join, so the sums do not depend on
+how many were broadcast. That join is salted, as an item that training never saw may still be hot.
 """
 
 from collections.abc import Callable, Iterator, Sequence
@@ -26,6 +26,11 @@ _BROADCAST_ITEM_BYTES = 100
 # A task hands on its counts once it holds this many.
 _HELD_COUNTS = 1_000_000
 
+ROWS_PER_SALT = 1_000
+
+# Of these the hashes are broadcast. Any other item has at most about one row in as many.
+_SALTED_ITEMS = 50_000
+
 
 def flattened(lists: pa.ListArray) -> tuple[pa.Array, np.ndarray]:
     """The non-empty strings of some lists, and for each the position of its list."""
@@ -84,6 +89,23 @@ def most_frequent(counted: DataFrame, limit: int) -> DataFrame:
     return counted.where(band >= bar)
 
 
+def with_item_values(rows: DataFrame, values: DataFrame, rows_per_salt: int = ROWS_PER_SALT) -> DataFrame:
+    """A left join of ``row`` and ``item`` to one row of ``values`` per item.
+
+    The rows are counted first, and an item gets one ``salt`` per ``rows_per_salt`` of them. So only
+    the values of hot items are copied, and those meet their rows in many tasks.
+    """
+    code, count, salts = F.xxhash64("item"), F.col("count"), F.coalesce("salts", F.lit(1))
+    crowded = Scratch(rows.sparkSession).save(rows.groupBy(code.alias("code")).count().where(count > rows_per_salt))
+    hot = most_frequent(crowded, _SALTED_ITEMS).select("code", F.ceil(count / rows_per_salt).alias("salts"))
+
+    def salted(side: DataFrame, salt: Column) -> DataFrame:
+        return side.join(F.broadcast(hot), code == F.col("code"), "left").select(*side.columns, salt.alias("salt"))
+
+    copies = salted(values, F.explode(F.sequence(F.lit(0), salts - 1)))
+    return salted(rows, F.pmod(F.xxhash64("row"), salts)).join(copies.hint("merge"), ["item", "salt"], "left")
+
+
 def sum_per_document(
     docs: DataFrame,
     split: Split,

@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardlake.llm.counting import BROADCAST_ITEMS, Split, count_items, sum_per_document
+from wardlake.llm.counting import BROADCAST_ITEMS, Split, count_items, sum_per_document, with_item_values
 from wardlake.storage.scratch import Scratch
 
 # UTF-8 never uses this byte. It fills the context before a text, and is predicted as its end.
@@ -86,7 +86,7 @@ class PpmModel:
 
         def look_up(rows: DataFrame) -> DataFrame:
             unseen = rows.select("item").distinct().join(seen, "item", "anti")
-            return rows.join(seen.drop("count").unionByName(self.code_lengths(unseen)).hint("merge"), "item")
+            return with_item_values(rows, seen.drop("count").unionByName(self.code_lengths(unseen)))
 
         return sum_per_document(docs, self._split, seen, look_up, broadcast_items).select(
             "document.doc_id",

@@ -6,7 +6,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardlake.llm.counting import BROADCAST_ITEMS, count_items, flattened, sum_per_document
+from wardlake.llm.counting import BROADCAST_ITEMS, count_items, flattened, sum_per_document, with_item_values
 from wardlake.storage.scratch import Scratch
 
 
@@ -31,7 +31,7 @@ class UnigramModel:
         values = {"known": (count > 0).cast("double"), "log10": F.log10((count + 1) / mass)}
 
         def look_up(rows: DataFrame) -> DataFrame:
-            return rows.join(self.word_counts, "item", "left").withColumns(values)
+            return with_item_values(rows, self.word_counts).withColumns(values)
 
         return sum_per_document(docs, _words, self.word_counts.withColumns(values), look_up, broadcast_items).select(
             "document.doc_id",
