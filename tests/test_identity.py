@@ -59,7 +59,8 @@ def test_the_pairs_of_many_identical_ids_are_complete_and_come_from_several_task
     records = [*(record(f"P{number}") for number in range(1000)), record("Q1", last_name="Dow")]
     pairs = near_matches(bronze(spark, *records), scratch)
     assert pairs.count() == pairs.distinct().count() == 1001 * 1000 // 2
-    assert max(row["count"] for row in pairs.groupBy(F.spark_partition_id()).count().collect()) < 250_000
+    # Each task that formed pairs wrote one file, however few cores read them back.
+    assert max(row["count"] for row in pairs.groupBy("_metadata.file_path").count().collect()) < 250_000
 
 
 def test_the_holders_of_each_value_are_counted_exactly(spark, odd_records, scratch):
