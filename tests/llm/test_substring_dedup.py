@@ -19,11 +19,17 @@ def without(text: str, spans) -> str:
 def test_the_earliest_copy_of_a_line_stays_whatever_its_case_and_spacing(spark):
     texts = [f"{NOTICE}\nYes\n{NOTICE}", f"𐐀ß first\n  {NOTICE.upper().replace(' ', '  ')}\r\nYes", NOTICE]
     found = {row.doc_id: row for row in remove_repeats(numbered(spark, texts).repartition(3)).collect()}
-    assert [found[number].text for number in range(3)] == [f"{NOTICE}\nYes", "𐐀ß first\n  Yes", ""]
-    assert [tuple(span) for span in found[1].removed] == [(11, len(texts[1]) - 3, 7)]
+    assert [found[number].text for number in range(3)] == [f"{NOTICE}\nYes", "𐐀ß first", ""]
+    assert [tuple(span) for span in found[1].removed] == [(8, len(texts[1]), 8)]
     assert all(without(texts[number], row.removed) == row.text for number, row in found.items())
 
 
+def test_a_short_line_goes_from_its_second_copy_on(spark):
+    texts = ["Menu\nAll rights reserved.", "first\nall rights reserved.", "MENU\nsecond\n\nthird\nsecond"]
+    cleaned = remove_repeats(numbered(spark, texts).repartition(3))
+    assert rows_of(cleaned, "doc_id", "text") == [(0, texts[0]), (1, "first"), (2, "second\n\nthird")]
+
+
 def test_a_rank_and_paragraph_units_decide_what_stays(spark):
     paragraph = "one two three\nfour five six"
     docs = numbered(spark, [f"{paragraph}\n\nend", f"start\n \n{paragraph}", f"{paragraph}\nseven"])
@@ -55,7 +61,7 @@ def test_odd_rows_all_come_back_and_only_the_later_copy_is_emptied(spark):
     assert remove_repeats(corpus(spark, [])).collect() == []
 
 
-def test_no_long_line_or_passage_of_the_corpus_is_left_in_a_second_document(spark, small_data):
+def test_no_line_or_passage_of_the_corpus_is_left_in_a_second_document(spark, small_data):
     originals = {row["doc_id"]: row["text"] for row in stored_documents(small_data)}
     seen = set()
     for row in repeated_text_removal(spark, small_data).orderBy("doc_id").collect():
@@ -65,7 +71,7 @@ def test_no_long_line_or_passage_of_the_corpus_is_left_in_a_second_document(spar
 
         def units(text: str) -> set[tuple]:
             lines, words = (tuple(words_of(line)) for line in text.casefold().split("\n")), words_of(text.casefold())
-            return {line for line in lines if len(line) >= 5} | set(zip(*(words[at:] for at in range(50))))
+            return {line for line in lines if line} | set(zip(*(words[at:] for at in range(50))))
 
         assert not units(row.text) & units(original) & seen
         seen |= units(original)

@@ -35,13 +35,13 @@ _SPANS = pa.list_(pa.struct({"start": pa.int32(), "end": pa.int32(), "words": pa
 class Units:
     """How a text is cut into the units that are compared.
 
-    ``kind`` is ``line`` or ``paragraph``. Those under ``min_words`` recur by chance and are left
-    alone. Any repeat of ``passage_words`` or more is found even inside a line, to within ``slack``
-    words at either end; None turns that off. Less slack means more units to shuffle.
+    ``kind`` is ``line`` or ``paragraph``. Every one that holds a word is compared, unless the caller
+    raises ``min_words``. Any repeat of ``passage_words`` or more is found even inside a line, to within
+    ``slack`` words at either end; None turns that off. Less slack means more units to shuffle.
     """
 
     kind: str = "line"
-    min_words: int = 5
+    min_words: int = 1
     passage_words: int | None = 50
     slack: int = 10
 
