@@ -49,6 +49,25 @@ def test_every_passage_of_fifty_words_is_found_inside_a_line_and_nothing_around_
             assert texts[row.doc_id][span.start : span.end].strip() in passages[row.doc_id - 40]
 
 
+def test_a_passage_goes_to_its_last_word_even_if_the_earliest_copy_holds_only_a_part(spark):
+    texts, expected = [], []
+    for seed in range(20):
+        passage = prose(seed, 50 + seed)
+        part = " ".join(passage.split()[2:-2])
+        texts += [f"A{seed} {part} B{seed}", f"C{seed} {passage} D{seed}", f"E{seed} {passage.upper()} F{seed}"]
+        expected.append((len(texts) - 1, f"E{seed} F{seed}"))
+    found = rows_of(remove_repeats(numbered(spark, texts).repartition(3)), "doc_id", "text")
+    assert set(expected) <= set(found)
+    assert all(text == texts[number] for number, text in found if number % 3 == 0)
+
+
+def test_a_whole_passage_goes_when_it_recurs_in_its_own_text_or_loops(spark):
+    passage, loop = prose(1, 63), " ".join([prose(2, 30)] * 3)
+    texts = [f"V {passage} W {passage} X", loop, f"Y {loop} Z"]
+    found = dict(rows_of(remove_repeats(numbered(spark, texts).repartition(3)), "doc_id", "text"))
+    assert (found[0], found[2]) == (f"V {passage} W X", "Y Z")
+
+
 def test_a_text_that_loops_keeps_its_first_turn(spark):
     (row,) = remove_repeats(numbered(spark, ["la " * 500])).collect()
     assert 40 <= len(words_of(row.text)) < 100

@@ -7,11 +7,15 @@ A passage pasted into the middle of a line changes that line's digest, so lines
 Texts therefore also yield overlapping runs of words as units. Where those start is chosen from the
 words themselves by winnowing (Schleimer, Wilkerson and Aiken, 2003), so every copy of a passage
 yields the same units, whatever surrounds it.
+
+Those runs may stop a few words short of a passage's ends. A second pass lengthens the outermost
+ones and their copies word by word, and compares the longer runs in the same way.
 """
 
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from itertools import accumulate, pairwise
 from zlib import crc32
 
 import numpy as np
@@ -19,25 +23,35 @@ import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from xxhash import xxh3_128_digest
+from xxhash import xxh3_64_digest, xxh3_128_digest
 
 from wardlake.llm.corpus import SPACES, document_key, spare_name, whole_text
 from wardlake.llm.workers import arrow_function, in_chunks, ship_library
+from wardlake.session import defaults
+from wardlake.storage.scratch import Scratch
 
 SEPARATORS = {"line": re.compile(rb"\n"), "paragraph": re.compile(rb"\n[ \t\r]*\n")}
 
+# The number of a unit's first word in its text, that of the word after its last, its digest,
+# and the digest of the words around it.
+Unit = tuple[int, int, bytes, bytes | None]
+
 _IS_SPACE = np.isin(np.arange(256), list(SPACES.encode()))
 _MIXER = np.uint64(0x9E3779B97F4A7C15)
 _SPANS = pa.list_(pa.struct({"start": pa.int32(), "end": pa.int32(), "words": pa.int32()}))
 
+# A saved pass never reads its shuffle again, so Spark need not keep it on disk during the next one.
+_PASS_SETTINGS = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 
 @dataclass(frozen=True)
 class Units:
     """How a text is cut into the units that are compared.
 
     ``kind`` is ``line`` or ``paragraph``. Every one that holds a word is compared, unless the caller
-    raises ``min_words``. Any repeat of ``passage_words`` or more is found even inside a line, to within
-    ``slack`` words at either end; None turns that off. Less slack means more units to shuffle.
+    raises ``min_words``. Any repeat of ``passage_words`` or more is found whole, even inside a line;
+    None turns that off. One that is up to ``slack`` words shorter may be found too. Less slack means
+    more units to shuffle.
     """
 
     kind: str = "line"
@@ -51,24 +65,13 @@ class Units:
         if self.passage_words is not None and not 0 <= self.slack <= self.passage_words - 3:
             raise ValueError("slack must leave at least three words of a passage")
 
-    def of(self, text: str) -> Iterator[tuple[int, int, bytes]]:
-        """The start, end and digest of each unit, by start. Offsets count code points of ``text``."""
-        one_byte_each = text.encode("ascii", "replace")
-        in_word = ~_IS_SPACE[np.frombuffer(one_byte_each, np.uint8)]
-        edges = np.flatnonzero(np.diff(in_word, prepend=False, append=False))
-        words = text.casefold().encode().split()
-
-        breaks = [found.start() for found in SEPARATORS[self.kind].finditer(one_byte_each)]
-        bounds = [0, *np.searchsorted(edges[::2], breaks).tolist(), len(words)]
-        ranges = {(first, stop) for first, stop in zip(bounds, bounds[1:]) if stop - first >= self.min_words}
-
-        offsets, covered_until = edges.tolist(), {}
-        for first, stop in sorted(ranges.union(self._passage_ranges(words))):
-            digest = xxh3_128_digest(b" ".join(words[first:stop]))
-            # In a text that loops, a unit may overlap its own earlier copy, which must stay whole.
-            if first >= covered_until.get(digest, 0):
-                covered_until[digest] = stop
-                yield offsets[2 * first], offsets[2 * stop - 1], digest
+    def of(self, text: str) -> Iterator[Unit]:
+        """The units of a text, by their first word."""
+        parts = [part.split() for part in SEPARATORS[self.kind].split(text.casefold().encode())]
+        words = [word for part in parts for word in part]
+        bounds = accumulate(map(len, parts), initial=0)
+        ranges = {(first, stop) for first, stop in pairwise(bounds) if stop - first >= self.min_words}
+        return _hashed(words, ranges.union(self._passage_ranges(words)), self.slack)
 
     def _passage_ranges(self, words: list[bytes]) -> list[tuple[int, int]]:
         if self.passage_words is None or len(words) < self.passage_words:
@@ -81,47 +84,37 @@ class Units:
 
 
 def repeated_units(docs: DataFrame, units: Units = Units(), rank: Column | None = None) -> DataFrame:
-    """The ``document`` key, ``start`` and ``end`` of every unit that has an earlier copy.
+    """The ``document`` key, ``first`` word and exclusive ``stop`` of every unit that has an earlier copy.
 
-    Earlier means a lower ``rank`` (nulls last), then a lower id, then a lower offset. A task reads
-    its documents in that order and settles the repeats among them itself. Those are salted, so
-    the group of a line that is in every document gets one row per chunk of text.
+    Earlier means a lower ``rank`` (nulls last), then a lower id, then a lower offset. A run is
+    lengthened against its earliest copy in each context, because the very first may hold less of a
+    passage than the next does.
     """
-    ship_library(docs.sparkSession)
+    spark, span = docs.sparkSession, ("place.document", "first", "stop")
+    ship_library(spark)
     rank = F.lit(0) if rank is None else rank
     place = F.struct(rank.isNull().alias("unranked"), rank.alias("rank"), document_key().alias("document"))
-    ordered = docs.select(place.alias("place"), whole_text().alias("text")).sortWithinPartitions("place")
-
-    def cut_into_units(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in in_chunks(batches):
-            places, seen, found = chunk["place"].to_pylist(), set(), []
-            for row, text in enumerate(chunk["text"].to_pylist()):
-                if row == 0 or places[row] != places[row - 1]:
-                    for start, end, digest in units.of(text):
-                        found.append((row, start, end, digest, digest in seen))
-                        seen.add(digest)
-            if found:
-                rows, starts, ends, digests, settled = zip(*found)
-                yield pa.record_batch(
-                    {
-                        "place": chunk["place"].take(pa.array(rows)),
-                        "start": pa.array(starts, pa.int32()),
-                        "end": pa.array(ends, pa.int32()),
-                        "digest": pa.array(digests, pa.binary()),
-                        "settled": pa.array(settled),
-                    }
-                )
+    texts = docs.select(place.alias("place"), whole_text().alias("text"))
+    copies = _copies(texts, units.of)
+    if units.passage_words is None or not units.slack:
+        return copies.where("repeated").select(*span)
 
-    place_type = ordered.schema["place"].dataType.simpleString()
-    occurrences = ordered.mapInArrow(
-        cut_into_units, f"place {place_type}, start int, end int, digest binary, settled boolean"
-    ).withColumn("salt", F.when(F.col("settled"), F.hash("place", "start")))
-    copies = Window.partitionBy("digest", "salt").orderBy("place", "start")
-    return (
-        occurrences.withColumn("repeated", F.col("salt").isNotNull() | (F.rank().over(copies) > 1))
-        .where("repeated")
-        .select("place.document", "start", "end")
-    )
+    scratch = Scratch(spark)
+    with defaults(spark, _PASS_SETTINGS):
+        copies = scratch.save(copies)
+        extensions = scratch.save(_extensions(copies.where("repeated").select(*span, "unit"), units))
+        originals = (
+            copies.where(F.col("stop") - F.col("first") == units.passage_words - units.slack)
+            .groupBy("unit", "context")
+            .agg(F.min(F.struct("place", "first", "stop")).alias("earliest"))
+            .select("unit", "earliest.place.document", "earliest.first", "earliest.stop")
+            .join(scratch.save(extensions.select("unit", "before", "after").distinct()), "unit")
+        )
+        lengthened = F.array(F.col("first") - F.col("before"), F.col("stop") + F.col("after"))
+        longer = extensions.unionByName(originals).groupBy("document").agg(F.collect_set(lengthened).alias("ranges"))
+        affected = texts.join(longer, F.col("place.document") == F.col("document")).drop("document")
+        ends = scratch.save(_copies(affected, _units_at).where("repeated").select(*span))
+    return copies.where("repeated").select(*span).union(ends)
 
 
 def remove_repeats(docs: DataFrame, units: Units = Units(), rank: Column | None = None) -> DataFrame:
@@ -136,7 +129,7 @@ def remove_repeats(docs: DataFrame, units: Units = Units(), rank: Column | None
     repeats = (
         repeated_units(docs, units, rank)
         .groupBy(F.col("document").alias(key))
-        .agg(F.sort_array(F.collect_list(F.array("start", "end"))).alias(spans))
+        .agg(F.sort_array(F.collect_list(F.array("first", "stop"))).alias(spans))
     )
     spans_type = "array<struct<start int, end int, words int>>"
     cut = arrow_function(docs.sparkSession, _cut_out_all, f"text string, removed {spans_type}")
@@ -150,6 +143,96 @@ def remove_repeats(docs: DataFrame, units: Units = Units(), rank: Column | None
     )
 
 
+def _hashed(words: list[bytes], ranges: Iterable[Sequence[int]], margin: int = 0) -> Iterator[Unit]:
+    joined = b" ".join(words)
+    starts = (np.cumsum([0, *map(len, words)]) + np.arange(len(words) + 1)).tolist()
+    starts += starts[-1:] * margin
+    for first, stop in sorted(ranges):
+        lead = min(first, margin)
+        context = xxh3_64_digest(joined[starts[first - lead] : starts[stop + margin] - 1], lead) if margin else None
+        yield first, stop, xxh3_128_digest(joined[starts[first] : starts[stop] - 1]), context
+
+
+def _units_at(text: str, ranges: list[list[int]]) -> Iterator[Unit]:
+    words = text.casefold().encode().split()
+    return _hashed(words, ((first, stop) for first, stop in ranges if first >= 0 and stop <= len(words)))
+
+
+def _copies(texts: DataFrame, units_of: Callable[..., Iterator[Unit]]) -> DataFrame:
+    """Where units occur that have a copy, and whether they are ``repeated`` there or the earliest.
+
+    ``units_of`` is given the columns after ``place``. A task reads its documents in order of place
+    and settles the repeats among them itself. Those are salted, so the group of a line that is in
+    every document gets one row per chunk of text. ``unit`` is a short hash to find the copies by.
+    """
+
+    def cut_into_units(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in in_chunks(batches):
+            places, *columns = chunk.to_pydict().values()
+            earliest, copied, found = {}, set(), []
+            for row, values in enumerate(zip(*columns)):
+                if row == 0 or places[row] != places[row - 1]:
+                    for first, stop, digest, context in units_of(*values):
+                        # In a text that loops, a unit may overlap its first copy, and then stays or goes with it.
+                        if is_later := (row, first) >= earliest.setdefault(digest, (row, stop)):
+                            copied.add(digest)
+                        found.append((row, first, stop, digest, context, is_later))
+            if found:
+                rows, firsts, stops, digests, contexts, settled = zip(*found)
+                yield pa.record_batch(
+                    {
+                        "place": chunk["place"].take(pa.array(rows)),
+                        "first": pa.array(firsts, pa.int32()),
+                        "stop": pa.array(stops, pa.int32()),
+                        "digest": pa.array(digests, pa.binary()),
+                        "context": pa.array(contexts, pa.binary()),
+                        "settled": pa.array(settled),
+                        "copied": pa.array([digest in copied for digest in digests]),
+                    }
+                )
+
+    place_type = texts.schema["place"].dataType.simpleString()
+    occurrences = texts.sortWithinPartitions("place").mapInArrow(
+        cut_into_units,
+        f"place {place_type}, first int, stop int, digest binary, context binary, settled boolean, copied boolean",
+    )
+    alike = Window.partitionBy("digest", "salt").orderBy("place")
+    verdicts = {
+        "repeated": F.col("salt").isNotNull() | (F.rank().over(alike) > 1),
+        "copied": F.col("copied") | F.lead("first").over(alike).isNotNull(),
+    }
+    return (
+        occurrences.withColumn("salt", F.when(F.col("settled"), F.hash("place", "first")))
+        .withColumns(verdicts)
+        .where(F.col("repeated") | F.col("copied"))
+        .select("place", "first", "stop", F.xxhash64("digest").alias("unit"), "context", "repeated")
+    )
+
+
+def _extensions(repeats: DataFrame, units: Units) -> DataFrame:
+    """Each run that reaches a word not yet removed with some more words ``before`` or ``after`` it.
+
+    Every stretch of ``passage_words`` holds a winnowed run, so none needs more than ``slack`` words.
+    """
+    first, stop, more = F.col("first"), F.col("stop"), F.col("more")
+    by_first = Window.partitionBy("document").orderBy(first, stop)
+    reached = F.max(stop).over(by_first.rowsBetween(Window.unboundedPreceding, -1))
+    runs = (
+        repeats.withColumn("opening", F.when(first > F.coalesce(reached, F.lit(-1)), first))
+        .withColumn("gone_from", F.max("opening").over(by_first))
+        .withColumn("gone_until", F.max(stop).over(Window.partitionBy("document", "gone_from")))
+        .where(stop - first == units.passage_words - units.slack)
+        .withColumn("more", F.explode(F.sequence(F.lit(1), F.lit(units.slack))))
+    )
+
+    def extension(is_open: Column, before: Column, after: Column) -> Column:
+        return F.when(is_open, F.struct(before.alias("before"), after.alias("after")))
+
+    backwards = extension((first - more).between(0, F.col("gone_from") - 1), more, F.lit(0))
+    forwards = extension(stop + more > F.col("gone_until"), F.lit(0), more)
+    return runs.select(*repeats.columns, F.inline(F.array(backwards, forwards))).dropna(subset="before")
+
+
 def _cut_out_all(rows: pa.StructArray) -> pa.StructArray:
     pairs = zip(rows.field("text").to_pylist(), rows.field("spans").to_pylist())
     edits = [_cut_out(text, spans) if spans else (None, []) for text, spans in pairs]
@@ -157,9 +240,12 @@ def _cut_out_all(rows: pa.StructArray) -> pa.StructArray:
 
 
 def _cut_out(text: str, spans: list[list[int]]) -> tuple[str, list[tuple[int, int, int]]]:
-    """Join spans that touch, and delete each with the lesser of the two gaps beside it."""
+    """Join spans of words that touch, and delete each with the lesser of the two gaps beside it."""
+    in_word = ~_IS_SPACE[np.frombuffer(text.encode("ascii", "replace"), np.uint8)]
+    edges = np.flatnonzero(np.diff(in_word, prepend=False, append=False)).tolist()
     joined = []
-    for start, end in spans:
+    for first, stop in spans:
+        start, end = edges[2 * first], edges[2 * stop - 1]
         if joined and not text[joined[-1][1] : start].strip(SPACES):
             joined[-1][1] = max(joined[-1][1], end)
         else:
