@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.builders import MERGE_TYPES, RECORD_TYPES, arrow_table, bronze, record, sha
-from wardlake.identity.linkage import id_profiles, with_profiles
+from wardlake.identity.linkage import id_profiles, likely_links, with_profiles
 from wardlake.identity.match_model import DETAILS, OUTCOMES, MatchModel, holders
 from wardlake.identity.matching import near_matches
 from wardlake.identity.queries import learned_patient_linkage
@@ -99,6 +99,19 @@ def test_duplicates_without_a_notice_are_found_and_other_people_kept_apart(spark
     assert len(linked & duplicates) >= 0.98 * len(linked)
 
 
+def test_ids_are_linked_although_the_least_id_of_their_group_rejects_them(spark, scratch):
+    class SharedContact:
+        def probability(self, one, other):
+            return ((one["phone"] == other["phone"]) | (one["email"] == other["email"])).cast("double")
+
+    # Contacts made up for the test. Birth date and surname are the only key; its least id, A, accepts only D.
+    contacts = {"A": ("1", "a"), "B": ("2", "b"), "C": ("2", "c"), "D": ("1", "d"), "E": ("3", "d"), "F": ("4", "f")}
+    rows = [(patient, patient, "doe", "1980-01-02", *contact, 1, 6, 6, 1, 1) for patient, contact in contacts.items()]
+    profiles = scratch.save(spark.createDataFrame(rows, ["patient_id", *DETAILS, *map(holders, DETAILS)]))
+    links = likely_links(profiles, SharedContact(), scratch).collect()
+    assert sorted(link.patient_id + link.matched_id for link in links) == ["CB", "DA", "ED"]
+
+
 def test_agreement_counts_by_how_rare_the_value_is_and_close_surnames_count(spark):
     def probability(ids: int, mine: dict, theirs: dict) -> float:
         def profile(details: dict):

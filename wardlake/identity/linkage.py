@@ -1,7 +1,8 @@
 """Linking patient ids across hospitals by a match probability learned from merge notices.
 
-Ids that share a key, such as a phone and a first name, are each compared with the least of them. No
-group is expanded into all its pairs, and so none is capped.
+Ids that share a key, such as a phone and a first name, are each compared with the least of them. Those
+that it rejects are compared with all the others. That finds the same people as comparing every pair,
+since two ids that it accepts are connected already. Only strangers in a group multiply its pairs.
 """
 
 from functools import reduce
@@ -30,6 +31,9 @@ _KEYS = (
 )
 _SURNAME_LETTERS = 24
 
+# The ids of one key are paired with their partners in shares of about this many.
+_IDS_PER_SHARE = 100
+
 # The rule that desks commonly apply by hand, against which the model is measured.
 BASELINE_DETAILS = ("first_name", "surname", "birth_date")
 
@@ -80,12 +84,44 @@ def likely_links(profiles: DataFrame, model: MatchModel, scratch: Scratch, thres
     by_spelling = F.transform(spellings, lambda spelling: key_if_shared(("birth_date", "first_name"), spelling))
     keys = F.array_compact(F.concat(F.array(*map(key_if_shared, _KEYS)), F.coalesce(by_spelling, F.array())))
     keyed = scratch.save(profiles.select("patient_id", F.explode(keys).alias("key")))
-    hubs = with_group_totals(keyed, ["key"], F.min("patient_id").alias("hub"), spread_by="patient_id")
-    candidates = scratch.save(hubs.where(F.col("patient_id") != F.col("hub")).select("patient_id", "hub").distinct())
-
-    probability = model.probability(F.col("one"), F.col("other")).alias("match_probability")
-    scored = scratch.save(with_profiles(candidates, profiles).select("patient_id", "matched_id", probability))
-    return scored.where(F.col("match_probability") >= threshold)
+    totals = F.min("patient_id").alias("hub"), F.count("*").alias("ids")
+    grouped = with_group_totals(keyed, ["key"], *totals, spread_by="patient_id")
+    members = scratch.save(grouped.where(F.col("patient_id") != F.col("hub")))
+
+    def accepted(pairs: DataFrame) -> DataFrame:
+        probability = model.probability(F.col("one"), F.col("other")).alias("match_probability")
+        scored = with_profiles(scratch.save(pairs), profiles).select("patient_id", "matched_id", probability)
+        return scratch.save(scored).where(F.col("match_probability") >= threshold)
+
+    hub_pairs = members.select("patient_id", "hub")
+    hub_links = accepted(hub_pairs.distinct())
+    return hub_links.union(accepted(_unsettled_pairs(members, hub_links, scratch).subtract(hub_pairs)))
+
+
+def _unsettled_pairs(members: DataFrame, hub_links: DataFrame, scratch: Scratch) -> DataFrame:
+    """Each id that its hub rejected with every other member of that group, the greater id first."""
+    share = ["key", "share"]
+    judged = scratch.save(
+        members.where(F.col("ids") > 2)
+        .join(hub_links.withColumnRenamed("matched_id", "hub"), ["patient_id", "hub"], "left")
+        .select(
+            "patient_id",
+            "key",
+            F.pmod(F.hash("patient_id"), F.ceil(F.col("ids") / _IDS_PER_SHARE)).alias("share"),
+            F.col("match_probability").isNotNull().alias("linked"),
+        )
+    )
+    # The number of tasks is fixed, because Spark would choose it by the few rows that go into the join.
+    tasks = int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    rejected = judged.where(~F.col("linked")).drop("linked").repartition(tasks, *share)
+    others = judged.select("key", F.col("patient_id").alias("partner"), "linked")
+    partners = rejected.select(share).distinct().join(others, "key")
+    return (
+        rejected.join(partners.repartition(tasks, *share), share)
+        .where(F.col("linked") | (F.col("patient_id") > F.col("partner")))
+        .select(F.greatest("patient_id", "partner"), F.least("patient_id", "partner"))
+        .toDF("patient_id", "matched_id")
+    )
 
 
 def people_of(profiles: DataFrame, links: DataFrame, scratch: Scratch) -> DataFrame:
