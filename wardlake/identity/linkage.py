@@ -3,11 +3,12 @@
 Ids that share a key, such as a phone and a first name, are each compared with the least of them. Those
 that it rejects are compared with all the others. That finds the same people as comparing every pair,
 since two ids that it accepts are connected already. Only strangers in a group multiply its pairs.
+A pair is scored by the task that forms it, so only links are ever shuffled or saved.
 """
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardlake.functions.dates import known_birth_date
@@ -17,9 +18,10 @@ from wardlake.identity.details import comparable_email, comparable_phone, identi
 from wardlake.identity.match_model import DETAILS, MatchModel, holders
 from wardlake.models.store import ModelStore, Score
 from wardlake.operators.graph import connected_components
-from wardlake.operators.joins import look_up, with_group_totals
+from wardlake.operators.joins import candidates_for, look_up, with_group_totals
 from wardlake.operators.literals import one_row
 from wardlake.operators.similarity import deletion_variants
+from wardlake.session import defaults
 from wardlake.storage.scratch import Scratch
 
 _WRITTEN_DETAILS = ("first_name", "last_name", "date_of_birth", "contact_number", "email")
@@ -31,8 +33,11 @@ _KEYS = (
 )
 _SURNAME_LETTERS = 24
 
-# The ids of one key are paired with their partners in shares of about this many.
-_IDS_PER_SHARE = 100
+# The ids of one key are dealt into shares of about this many, and no task needs more than two shares at once.
+_IDS_PER_SHARE = 500
+
+# The JVM never compiles a longer method, and scoring inside a join would make one.
+_SCORING_SETTINGS = {"spark.sql.codegen.hugeMethodLimit": "8000"}
 
 # The rule that desks commonly apply by hand, against which the model is measured.
 BASELINE_DETAILS = ("first_name", "surname", "birth_date")
@@ -68,7 +73,8 @@ def id_profiles(records: DataFrame, scratch: Scratch) -> DataFrame:
 def with_profiles(pairs: DataFrame, profiles: DataFrame) -> DataFrame:
     """For two columns of ids, the profiles ``one`` and ``other`` of those pairs that have both."""
     ends = pairs.toDF("patient_id", "matched_id").where(F.col("patient_id") != F.col("matched_id"))
-    described = profiles.select("patient_id", F.struct("*"))
+    named = ends.select(F.explode(F.array(*ends.columns)).alias("patient_id"))
+    described = candidates_for(profiles, named).select("patient_id", F.struct("*"))
     halves = ends.join(described.toDF("patient_id", "one"), "patient_id")
     both = look_up(halves, described.toDF("matched_id", "other"), "matched_id", spread_by=["patient_id"])
     return both.where(F.col("other").isNotNull())
@@ -80,47 +86,66 @@ def likely_links(profiles: DataFrame, model: MatchModel, scratch: Scratch, thres
     def key_if_shared(details: tuple[str, ...], *more: Column) -> Column:
         return F.when(F.least(*(F.zeroifnull(holders(name)) for name in details)) > 1, F.xxhash64(*details, *more))
 
+    def links_by(keys: Column, ids: DataFrame) -> DataFrame:
+        members = ids.select(F.struct(*profiles.columns).alias("profile"), F.explode(keys).alias("key"))
+        links = _links_in_groups(members.where(F.col("key").isNotNull()), model, threshold, scratch)
+        with defaults(profiles.sparkSession, _SCORING_SETTINGS):
+            return scratch.save(links)
+
+    links = links_by(F.array(*map(key_if_shared, _KEYS)), profiles)
+
+    # Close surnames subdivide a group, in which the only pairs left are those of two ids that its hub accepted.
+    namesakes = ("birth_date", "first_name")
+    unfinished = scratch.save(links.groupBy("key").count().where(F.col("count") > 1).select("key"))
+    ids = candidates_for(profiles.withColumn("key", key_if_shared(namesakes)), unfinished)
     spellings = F.array_append(deletion_variants(F.left("surname", F.lit(_SURNAME_LETTERS)), 1), F.soundex("surname"))
-    by_spelling = F.transform(spellings, lambda spelling: key_if_shared(("birth_date", "first_name"), spelling))
-    keys = F.array_compact(F.concat(F.array(*map(key_if_shared, _KEYS)), F.coalesce(by_spelling, F.array())))
-    keyed = scratch.save(profiles.select("patient_id", F.explode(keys).alias("key")))
-    totals = F.min("patient_id").alias("hub"), F.count("*").alias("ids")
-    grouped = with_group_totals(keyed, ["key"], *totals, spread_by="patient_id")
-    members = scratch.save(grouped.where(F.col("patient_id") != F.col("hub")))
-
-    def accepted(pairs: DataFrame) -> DataFrame:
-        probability = model.probability(F.col("one"), F.col("other")).alias("match_probability")
-        scored = with_profiles(scratch.save(pairs), profiles).select("patient_id", "matched_id", probability)
-        return scratch.save(scored).where(F.col("match_probability") >= threshold)
-
-    hub_pairs = members.select("patient_id", "hub")
-    hub_links = accepted(hub_pairs.distinct())
-    return hub_links.union(accepted(_unsettled_pairs(members, hub_links, scratch).subtract(hub_pairs)))
-
-
-def _unsettled_pairs(members: DataFrame, hub_links: DataFrame, scratch: Scratch) -> DataFrame:
-    """Each id that its hub rejected with every other member of that group, the greater id first."""
-    share = ["key", "share"]
-    judged = scratch.save(
-        members.where(F.col("ids") > 2)
-        .join(hub_links.withColumnRenamed("matched_id", "hub"), ["patient_id", "hub"], "left")
-        .select(
-            "patient_id",
-            "key",
-            F.pmod(F.hash("patient_id"), F.ceil(F.col("ids") / _IDS_PER_SHARE)).alias("share"),
-            F.col("match_probability").isNotNull().alias("linked"),
-        )
+    by_spelling = F.transform(spellings, lambda spelling: key_if_shared(namesakes, spelling))
+    closer = links_by(by_spelling, scratch.save(ids.join(unfinished, "key", "semi")))
+    return scratch.save(links.union(closer).drop("key").distinct())
+
+
+def _links_in_groups(members: DataFrame, model: MatchModel, threshold: float, scratch: Scratch) -> DataFrame:
+    """The links, greater id first, between the profiles of each ``key``, unless its hub accepted both."""
+    profile, tile = F.col("profile"), ["key", "tile"]
+    hub = F.coalesce("hub", F.first(profile).over(Window.partitionBy(*tile).orderBy("profile.patient_id")))
+    is_settled = (profile["patient_id"] != F.col("hub.patient_id")) & (
+        model.probability(profile, F.col("hub")) >= threshold
     )
     # The number of tasks is fixed, because Spark would choose it by the few rows that go into the join.
     tasks = int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    rejected = judged.where(~F.col("linked")).drop("linked").repartition(tasks, *share)
-    others = judged.select("key", F.col("patient_id").alias("partner"), "linked")
-    partners = rejected.select(share).distinct().join(others, "key")
+    judged = (
+        _in_tiles(members, scratch)
+        .repartition(tasks, *tile)
+        .withColumn("hub", hub)
+        .select(*tile, "profile", "side", F.when(is_settled, 1).otherwise(0).alias("settled"))
+    )
+    partners = judged.toDF(*tile, "other", "other_side", "other_settled")
+    return (
+        judged.join(partners.hint("merge"), tile)
+        .where(F.col("side") + F.col("other_side") == 0)
+        .where((profile["patient_id"] > F.col("other.patient_id")) & (F.col("settled") + F.col("other_settled") < 2))
+        .select("key", "profile.patient_id", "other.patient_id", model.probability(profile, F.col("other")))
+        .toDF("key", "patient_id", "matched_id", "match_probability")
+        .where(F.col("match_probability") >= threshold)
+    )
+
+
+def _in_tiles(members: DataFrame, scratch: Scratch) -> DataFrame:
+    """One row per member and ``tile``, in which its share of the group meets itself or another share.
+
+    The two have opposite values of ``side``. Most groups are a single tile. The members of a larger
+    one carry the profile of its ``hub``.
+    """
+    sizes = members.groupBy("key").agg(F.ceil(F.count("*") / _IDS_PER_SHARE).alias("shares"))
+    crowded = members.join(scratch.save(sizes.where(F.col("shares") > 1)), "key")
+    hubs = scratch.save(crowded.groupBy("key", "shares").agg(F.min_by("profile", "profile.patient_id").alias("hub")))
+    shares = F.coalesce("shares", F.lit(1))
     return (
-        rejected.join(partners.repartition(tasks, *share), share)
-        .where(F.col("linked") | (F.col("patient_id") > F.col("partner")))
-        .select(F.greatest("patient_id", "partner"), F.least("patient_id", "partner"))
-        .toDF("patient_id", "matched_id")
+        members.join(hubs, "key", "left")
+        .withColumn("share", F.pmod(F.hash("profile.patient_id"), shares))
+        .withColumn("facing", F.explode(F.sequence(F.lit(0), shares - 1)))
+        .withColumn("tile", F.least("share", "facing") * shares + F.greatest("share", "facing"))
+        .select("key", "tile", "profile", "hub", (F.col("share") - F.col("facing")).alias("side"))
     )
 
 
@@ -150,7 +175,9 @@ def hold_out(survivors: DataFrame, share: float = 0.2) -> tuple[DataFrame, DataF
 
 def recall_of_merges(linked: DataFrame, profiles: DataFrame, merges: DataFrame) -> Score:
     """The share of known merges that the linkage found, beside that of equal names and birth date."""
-    pairs = with_profiles(merges, profiles.join(linked.select("patient_id", "person_id"), "patient_id"))
+    merged = merges.select(F.explode(F.array(*merges.columns)).alias("patient_id"))
+    people = candidates_for(linked.select("patient_id", "person_id"), merged)
+    pairs = with_profiles(merges, candidates_for(profiles, merged).join(people, "patient_id"))
     same = {name: F.col("one")[name] == F.col("other")[name] for name in ("person_id", *BASELINE_DETAILS)}
     by_hand = reduce(lambda one, other: one & other, (same[name] for name in BASELINE_DETAILS))
     shares = (F.avg(F.when(found, 1).otherwise(0)) for found in (same["person_id"], by_hand))

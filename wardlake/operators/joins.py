@@ -8,6 +8,10 @@ from pyspark.sql import functions as F
 # How many tasks can share the rows of one hot group.
 SALTS = 1024
 
+# A Bloom filter has a 64-bit word for every few keys, and at most 16 MB of them.
+_KEYS_PER_WORD = 8
+_FEWEST_WORDS, _MOST_WORDS = 2**10, 2**21
+
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """An inner, left, semi or anti join on named keys in which null matches null."""
@@ -16,6 +20,33 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return left.join(right.withColumnsRenamed(renamed), same_key, how).drop(*renamed.values())
 
 
+def sift(rows: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Without a shuffle, the rows that may agree with some row of ``keys``, and those that surely do not.
+
+    Only the first need to enter a join. A Bloom filter of bounded size decides, so very many keys let
+    more strangers pass, but no match is ever lost. Rows with equal keys fall on the same side, also
+    in two calls. ``keys`` is read several times, and may hold repeats and nulls.
+    """
+    count = keys.count()
+    words = min(max(2 ** (count // _KEYS_PER_WORD).bit_length(), _FEWEST_WORDS), _MOST_WORDS)
+    bits_per_key = min(max(48 * words // (count + 1), 1), 3)
+    # Equal values of different types have different hashes, so such a column cannot rule a row out.
+    digest = F.xxhash64(F.lit(0), *(name for name, kind in keys.dtypes if (name, kind) in rows.dtypes))
+    word = F.shiftright("_digest", 32).bitwiseAND(words - 1)
+    bits = F.expr(" | ".join(f"shiftleft(1L, int(shiftright(_digest, {6 * at}) & 63))" for at in range(bits_per_key)))
+
+    bloom = keys.select(digest.alias("_digest")).groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    tested = rows.withColumn("_digest", digest).join(F.broadcast(bloom), word == F.col("_word"), "left")
+    passes = F.zeroifnull("_bits").bitwiseAND(bits) == bits
+    near, far = (tested.where(side).drop("_digest", "_word", "_bits") for side in (passes, ~passes))
+    return near, far
+
+
+def candidates_for(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """All rows that agree with some row of ``keys``, and a few others; see ``sift``."""
+    return sift(rows, keys)[0]
+
+
 def with_group_totals(rows: DataFrame, keys: Sequence[str], *totals: Column, spread_by: str) -> DataFrame:
     """Add aggregates of its group to every row, without gathering any group in one task.
 

@@ -8,6 +8,9 @@ from pyspark.sql import SparkSession
 # Split a hot join key even where that costs one more shuffle afterwards. Every write applies this.
 SKEW_SETTINGS = {"spark.sql.adaptive.forceOptimizeSkewedJoin": "true"}
 
+# Snappy cannot shorten hexadecimal pseudonyms, which are most of a masked row. Zstandard halves them.
+WRITE_SETTINGS = {**SKEW_SETTINGS, "spark.sql.parquet.compression.codec": "zstd"}
+
 SETTINGS = {
     **SKEW_SETTINGS,
     "spark.ui.enabled": "false",

@@ -5,7 +5,7 @@ import uuid
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
-from wardlake.session import SKEW_SETTINGS, defaults
+from wardlake.session import WRITE_SETTINGS, defaults
 from wardlake.storage import files
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -47,7 +47,7 @@ class Scratch:
         result, so that it broadcasts it only if it really is small.
         """
         path = f"{self.path}/{name or uuid.uuid4().hex}"
-        with defaults(rows.sparkSession, SKEW_SETTINGS):
+        with defaults(rows.sparkSession, WRITE_SETTINGS):
             rows.write.option("parquet.block.size", _ROW_GROUP_BYTES).parquet(path)
         return self.spark.read.schema(rows.schema).parquet(path)
 
