@@ -8,9 +8,10 @@ from threading import Event, Thread
 import pytest
 from pyspark.sql import SparkSession
 
-from tests.builders import frame, rows_of, sha
+from tests.builders import bronze, frame, record, rows_of, sha
 from wardlake.identity.linkage import likely_links
 from wardlake.identity.match_model import DETAILS, holders
+from wardlake.identity.matching import near_matches
 from wardlake.operators.joins import sift
 from wardlake.session import defaults
 
@@ -62,3 +63,16 @@ def test_sifting_loses_no_match_and_no_row(spark, kind, most):
     near, far = ([row.number for row in side.collect()] for side in sift(rows, keys))
     assert set(numbers[::10]) <= set(near) and len(near) <= most
     assert len(near + far) == len(set(near + far)) == len(numbers)
+
+
+def test_small_blocks_are_matched_without_shuffling_spelling_variants(spark, scratch):
+    records, expected = [], []
+    for number in range(1000):
+        names, edits = (f"A{number}", f"B{number}"), number % 4
+        for patient, ending in zip(names, ("", "x" * edits)):
+            records.append(record(patient, first_name=f"N{number % 50}", last_name=sha(names[0])[:20] + ending))
+        if edits <= 2:
+            expected.append((*sorted(map(sha, names)), edits))
+    with shuffling_at_most(spark, 400 * len(records)):
+        pairs = near_matches(bronze(spark, *records), scratch)
+    assert rows_of(pairs) == sorted(expected)

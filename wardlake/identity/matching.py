@@ -17,6 +17,9 @@ from wardlake.storage.scratch import Scratch
 # The details in which near matches agree exactly.
 _BLOCK = ("born", "first_name")
 
+# Up to this many ids, comparing all in a block costs less than shuffling the variants of their surnames.
+_IDS_COMPARED_DIRECTLY = 500
+
 # Ids with the very same details are paired with their partners in shares of about this many.
 _IDS_PER_SHARE = 100
 
@@ -42,8 +45,9 @@ def contact_clusters(records: DataFrame, scratch: Scratch) -> DataFrame:
 def near_matches(records: DataFrame, scratch: Scratch, max_distance: int = 2) -> DataFrame:
     """Pairs of ids whose latest records have the same birth date and first name, and close surnames.
 
-    Spellings are compared, not ids, and only pairs that belong in the result are formed. The saved
-    names and birth dates are removed as soon as the pairs are known.
+    The ids of a small block are compared where they meet. A crowded block is spread over the variants
+    of its spellings. Both ways find every pair. The saved names and birth dates are removed as soon
+    as the pairs are known.
     """
     with Scratch(records.sparkSession) as private:
         return scratch.save(_near_matches(records, private, max_distance))
@@ -60,13 +64,27 @@ def _near_matches(records: DataFrame, scratch: Scratch, max_distance: int) -> Da
         )
         .where(F.col("born").isNotNull() & (F.col("first_name") != "") & (F.col("surname") != ""))
     )
-    # Most blocks hold a single id or a single surname, and need no spelling variants.
-    totals = F.count("*").alias("ids"), (F.min("surname") != F.max("surname")).alias("varies")
-    candidates = scratch.save(
-        with_group_totals(people, _BLOCK, *totals, spread_by="patient_id")
-        .where(F.col("ids") > 1)
-        .select(pseudonym().alias("one"), *_BLOCK, "surname", "varies")
+    hashed = people.withColumn("block", F.xxhash64(*_BLOCK))
+    crowded = scratch.save(hashed.groupBy("block").count().where(F.col("count") > _IDS_COMPARED_DIRECTLY))
+    few, many = (hashed.join(crowded, "block", how).drop("block") for how in ("anti", "semi"))
+    return _pairs_in_small_blocks(few, max_distance).union(_pairs_in_crowded_blocks(many, scratch, max_distance))
+
+
+def _pairs_in_small_blocks(people: DataFrame, max_distance: int) -> DataFrame:
+    partners = people.withColumnsRenamed({"patient_id": "partner", "surname": "other"})
+    distance, ids = F.levenshtein("surname", "other", max_distance), (pseudonym(), pseudonym("partner"))
+    return (
+        people.join(partners.hint("merge"), list(_BLOCK))
+        .where((F.col("patient_id") < F.col("partner")) & (distance >= 0))
+        .select(F.least(*ids).alias("patient_a"), F.greatest(*ids).alias("patient_b"), distance.alias("distance"))
     )
+
+
+def _pairs_in_crowded_blocks(people: DataFrame, scratch: Scratch, max_distance: int) -> DataFrame:
+    # A block with a single surname needs no spelling variants.
+    varies = (F.min("surname") != F.max("surname")).alias("varies")
+    marked = with_group_totals(people, _BLOCK, varies, spread_by="patient_id")
+    candidates = scratch.save(marked.select(pseudonym().alias("one"), *_BLOCK, "surname", "varies"))
     same = candidates.select(*_BLOCK, "surname", F.col("surname").alias("other"), F.lit(0).alias("distance"))
     close = similar_spellings(candidates.where("varies"), _BLOCK, "surname", max_distance, scratch)
     return _pair_ids(candidates.drop("varies"), scratch.save(close.union(same.distinct())), scratch)
