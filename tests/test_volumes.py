@@ -5,15 +5,20 @@ from contextlib import contextmanager, suppress
 from pathlib import Path
 from threading import Event, Thread
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import SparkSession
 
-from tests.builders import bronze, frame, record, rows_of, sha
+from tests.builders import RECORD_TYPES, arrow_table, bronze, frame, record, rows_of, sha
+from wardlake.functions.masking import packed, unpacked
 from wardlake.identity.linkage import likely_links
 from wardlake.identity.match_model import DETAILS, holders
 from wardlake.identity.matching import near_matches
 from wardlake.operators.joins import sift
 from wardlake.session import defaults
+from wardlake.streaming.queries import stream_readmission_alerts
+
+STAYS, NOTE_BYTES = 10_000, 1024
 
 
 @contextmanager
@@ -43,6 +48,25 @@ def shuffling_at_most(spark: SparkSession, limit: float) -> Iterator[None]:
     assert 0 < sum(sizes.values()) <= limit
 
 
+def write_dataset(folder: Path, name: str, types: dict[str, str], rows: list) -> None:
+    pq.write_table(arrow_table(types, rows), folder / f"{name}.parquet")
+
+
+@pytest.fixture(scope="module")
+def bulky_data(tmp_path_factory) -> Path:
+    """Two stays per patient, with notes that a shuffle cannot compress. One stay in a hundred is reported again."""
+    folder = tmp_path_factory.mktemp("bulky")
+
+    def report(stay: int, loaded: str) -> dict:
+        day, note = f"2023-01-{stay % 2}5", "".join(sha(f"{stay}/{part}") for part in range(NOTE_BYTES // 64))
+        return record(f"P{stay // 2}", day, discharge_date=day, diagnosis_desc=note, ingestion_timestamp=loaded)
+
+    first = [report(stay, "2023-02-01") for stay in range(STAYS)]
+    again = [report(stay, "2024-03-02") for stay in range(0, STAYS, 100)]
+    write_dataset(folder, "patient_raw", RECORD_TYPES, first + again)
+    return folder
+
+
 def test_the_strangers_of_a_crowded_group_are_all_compared_and_their_pairs_never_shuffled(spark, scratch):
     class SharedPhone:
         def probability(self, one, other):
@@ -76,3 +100,16 @@ def test_small_blocks_are_matched_without_shuffling_spelling_variants(spark, scr
     with shuffling_at_most(spark, 400 * len(records)):
         pairs = near_matches(bronze(spark, *records), scratch)
     assert rows_of(pairs) == sorted(expected)
+
+
+def test_packing_halves_a_pseudonym_and_loses_no_other_id(spark):
+    texts = [sha("P1"), sha("P1").upper(), None, "", " ", "abc", "0abc", "P1", "d", "t", "Zoë"]
+    ids = frame(spark, "patient_id string", zip(texts))
+    assert len(packed(ids).first().patient_id) == 33
+    assert rows_of(unpacked(packed(ids).distinct())) == rows_of(ids)
+
+
+def test_alerts_follow_a_stream_without_shuffling_the_known_stays_again_and_again(spark, bulky_data):
+    with shuffling_at_most(spark, 450 * STAYS):
+        alerts = stream_readmission_alerts(spark, bulky_data)
+    assert rows_of(alerts) == sorted((sha(f"P{number}"), "2023-01-15", "H1", "H1", 10) for number in range(STAYS // 2))

@@ -11,6 +11,9 @@ from wardlake.errors import MissingColumnsError
 # What stands in place of a redacted value.
 MASK_TEXT = "***MASKED***"
 
+# The first byte of a packed id says what the others hold.
+_DIGEST, _TEXT = b"d", b"t"
+
 Treatment = Callable[[Column], Column]
 Policy = Mapping[str, Treatment]
 
@@ -84,6 +87,20 @@ def pseudonym(patient_id: Column | str = "patient_id") -> Column:
     return F.sha2(patient_id, 256)
 
 
+def packed(rows: DataFrame, column: str = "patient_id") -> DataFrame:
+    """``rows`` with a column of pseudonyms in half the bytes, for a shuffle. Any other text survives as well."""
+    text, digest = F.col(column), F.unhex(column)
+    short = F.when(F.lower(F.hex(digest)) == text, F.concat(F.lit(_DIGEST), digest))
+    return rows.withColumn(column, short.otherwise(F.concat(F.lit(_TEXT), text.cast("binary"))))
+
+
+def unpacked(rows: DataFrame, column: str = "patient_id") -> DataFrame:
+    """``rows`` as they were before ``packed``."""
+    kind, content = F.substring(column, 1, 1), F.substr(column, F.lit(2))
+    text = F.when(kind == F.lit(_DIGEST), F.lower(F.hex(content))).otherwise(content.cast("string"))
+    return rows.withColumn(column, text)
+
+
 def mask(rows: DataFrame, policy: Policy) -> DataFrame:
     """Apply a policy in one projection; columns that it does not name are unchanged.
 

@@ -68,3 +68,15 @@ def look_up(rows: DataFrame, lookup: DataFrame, key: str, spread_by: Sequence[st
     salted = rows.withColumn("_salt", F.pmod(F.hash(*spread_by), F.lit(SALTS)))
     per_salt = lookup.join(salted.select(key, "_salt").distinct(), key)
     return join_null_safe(salted, per_salt, [key, "_salt"], "left").drop("_salt")
+
+
+def matching_rows(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows that agree with some row of ``keys`` in all of its columns. Few others are shuffled."""
+    return join_null_safe(candidates_for(rows, keys), keys, keys.columns, "semi")
+
+
+def other_rows(rows: DataFrame, keys: DataFrame, regroup_by: Sequence[str] = ()) -> DataFrame:
+    """The rows that agree with no row of ``keys``. The few that are shuffled to find out can be regrouped."""
+    near, far = sift(rows, keys)
+    spared = join_null_safe(near, keys, keys.columns, "anti")
+    return far.union(spared.hint("rebalance", *regroup_by) if regroup_by else spared)

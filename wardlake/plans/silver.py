@@ -4,18 +4,19 @@ import logging
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardlake.functions.masking import Policy
+from wardlake.functions.masking import Policy, packed, unpacked
 from wardlake.operators.guards import require_columns
-from wardlake.operators.stays import SILVER_POLICY, clean, recency
+from wardlake.operators.joins import candidates_for, other_rows
+from wardlake.operators.stays import SILVER_POLICY, clean, keep_latest, recency
 from wardlake.schema import HOSPITAL_DEPARTMENT, SOURCE_COLUMNS, STAY_KEY
-from wardlake.storage.changes import replace_rows, stored_rows_for
+from wardlake.storage.changes import replace_rows
 from wardlake.storage.lake import BY_DEPARTMENT
 from wardlake.storage.partitioning import Partitioning
 from wardlake.storage.scratch import Scratch
-from wardlake.storage.table import FILE, Table, read_table
+from wardlake.storage.table import FILE, Table, per_task, read_table
 
 log = logging.getLogger(__name__)
 
@@ -73,26 +74,36 @@ class StayChanges:
 
     def applied_to(self, stored: DataFrame) -> DataFrame:
         """``stored`` as it will be after the merge, so that dependent tables can be updated first."""
-        kept = stored.join(self.rows, list(STAY_KEY), "anti")
+        kept = other_rows(stored, self.replaced.select(*STAY_KEY))
         return kept.unionByName(self.stays, allowMissingColumns=True)
 
 
-def find_changes(table: Table, incoming: DataFrame, scratch: Scratch) -> StayChanges:
-    """Compare cleaned stays with the stored ones. Stale and replayed records change nothing."""
+def find_changes(table: Table, incoming: DataFrame, scratch: Scratch, is_saved: bool = False) -> StayChanges:
+    """Compare the latest masked record of each stay with the stored one. Stale and replayed ones change nothing.
+
+    The records are shuffled once, and of the table little more than their rivals. Finding those reads the
+    records again, so they are saved first, unless ``is_saved`` says that they come straight from files.
+    """
     table.recover()
-    candidates = incoming.withColumns({"is_stored": F.lit(False), FILE: F.lit(None).cast("string")})
     if table.exists():
-        candidates = scratch.save(candidates)
-        rivals = stored_rows_for(table, candidates.select(*STAY_KEY), located=True).withColumn("is_stored", F.lit(True))
-        candidates = candidates.unionByName(rivals, allowMissingColumns=True)
-
-    best_first = Window.partitionBy(*STAY_KEY).orderBy(*map(F.desc, recency(candidates)))
-    runner_up = F.lead(F.struct(*(name for name in _COUNTED_BY if name in incoming.columns), FILE)).over(best_first)
+        incoming = incoming if is_saved else scratch.save(incoming)
+        keys = incoming.select(*STAY_KEY)
+        stored = candidates_for(table.read_near(keys, located=True), keys)
+    else:
+        stored = incoming.limit(0).withColumn(FILE, F.lit(None).cast("string"))
+
+    # Either side may have tie breakers that the other lacks.
+    latest, rivals = (
+        keep_latest(packed(rows.unionByName(other.limit(0), allowMissingColumns=True)))
+        for rows, other in ((incoming, stored), (stored, incoming))
+    )
+    rank, replaced = F.struct(*recency(latest)), F.col("replaced")
+    counted_under = F.struct(*(name for name in _COUNTED_BY if name in incoming.columns), FILE)
+    to_beat = rivals.select(*STAY_KEY, rank.alias("stored_rank"), counted_under.alias("replaced"))
     winners = scratch.save(
-        candidates.withColumns({"place": F.row_number().over(best_first), "replaced": runner_up})
-        .where((F.col("place") == 1) & ~F.col("is_stored"))
-        .select(*incoming.columns, "replaced")
-        .withColumn("action", F.when(F.col("replaced").isNull(), INSERTED).otherwise(UPDATED))
+        unpacked(latest.join(to_beat, list(STAY_KEY), "left"))
+        .where(replaced.isNull() | (rank > F.col("stored_rank")))
+        .select(*incoming.columns, replaced, F.when(replaced.isNull(), INSERTED).otherwise(UPDATED).alias("action"))
     )
     counts = winners.agg(*(F.count_if(F.col("action") == action) for action in (INSERTED, UPDATED)))
     return StayChanges(winners, *counts.first())
@@ -101,7 +112,7 @@ def find_changes(table: Table, incoming: DataFrame, scratch: Scratch) -> StayCha
 def apply_changes(table: Table, changes: StayChanges) -> None:
     """Store the changed stays. One that moved to another department leaves its old partition."""
     if changes or not table.exists():
-        replace_rows(table, changes.replaced.select(*STAY_KEY), changes.stays, matched=changes.replaced)
+        replace_rows(table, changes.replaced.select(*STAY_KEY), changes.stays, changes.replaced, per_task)
     log.info("%s: %d stays inserted, %d updated", table.name, changes.inserted, changes.updated)
 
 

@@ -11,6 +11,9 @@ SKEW_SETTINGS = {"spark.sql.adaptive.forceOptimizeSkewedJoin": "true"}
 # Snappy cannot shorten hexadecimal pseudonyms, which are most of a masked row. Zstandard halves them.
 WRITE_SETTINGS = {**SKEW_SETTINGS, "spark.sql.parquet.compression.codec": "zstd"}
 
+# Records take 15 times their stored size in memory, so a task that sorts a larger piece of a file spills it.
+SCAN_SETTINGS = {"spark.sql.files.maxPartitionBytes": "32MB"}
+
 SETTINGS = {
     **SKEW_SETTINGS,
     "spark.ui.enabled": "false",

@@ -9,15 +9,15 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardlake.operators.joins import join_null_safe
+from wardlake.operators.joins import matching_rows, other_rows
 from wardlake.storage.partitioning import from_stored
 from wardlake.storage.scratch import Scratch
-from wardlake.storage.table import FILE, Arrangement, Table, as_computed, balanced
+from wardlake.storage.table import FILE, Arrangement, StoredFiles, Table, as_computed, balanced
 
 
 def stored_rows_for(table: Table, keys: DataFrame, located: bool = False) -> DataFrame:
     """The stored rows that agree with some row of ``keys`` in all of its columns."""
-    return join_null_safe(table.read_near(keys, located), keys, keys.columns, "semi")
+    return matching_rows(table.read_near(keys, located), keys)
 
 
 def delete_where(table: Table, condition: Column) -> None:
@@ -31,7 +31,7 @@ def delete_rows(table: Table, keys: DataFrame) -> None:
     """Delete the stored rows that match ``keys``."""
     table.recover()
     if outdated := table.files_of(stored_rows_for(table, keys, located=True)):
-        table.replace_files(_without(table.read_files(outdated), keys), outdated)
+        table.replace_files(_without(table, outdated, keys), outdated)
 
 
 def replace_rows(
@@ -50,7 +50,7 @@ def replace_rows(
     if not table.exists():
         table.append(replacements, arrange)
     elif outdated := table.files_of(stored_rows_for(table, keys, located=True) if matched is None else matched):
-        kept = _without(table.read_files(outdated), keys)
+        kept = _without(table, outdated, keys)
         table.replace_files(kept.unionByName(replacements, allowMissingColumns=True), outdated, arrange)
     elif not replacements.isEmpty():
         table.replace_partitions(replacements, (), arrange)
@@ -88,5 +88,6 @@ def synchronize(
         replace_rows(table, outdated.select(*key), new.withColumns(dict(stamp)), outdated, arrange)
 
 
-def _without(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    return join_null_safe(rows, keys, keys.columns, "anti")
+def _without(table: Table, chosen: StoredFiles, keys: DataFrame) -> DataFrame:
+    column = table.partitioning.column
+    return other_rows(table.read_files(chosen), keys, regroup_by=[column] if column else [])

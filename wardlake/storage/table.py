@@ -18,10 +18,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from wardlake.errors import TableConflictError
-from wardlake.session import SKEW_SETTINGS, defaults
+from wardlake.session import SCAN_SETTINGS, WRITE_SETTINGS, defaults
 from wardlake.storage import files
 from wardlake.storage.catalog import CatalogEntry, registration, sql_text
-from wardlake.storage.partitioning import Partition, Partitioning, from_stored
+from wardlake.storage.partitioning import MONTH_SUFFIX, Partition, Partitioning, from_stored
 from wardlake.storage.staging import APPLIED, CLEARED, STAGED, Staging
 
 log = logging.getLogger(__name__)
@@ -37,7 +37,7 @@ FILE = "_file"
 
 # Opening a file costs the same however few rows go into it, so small folders are written side by
 # side. Spark would otherwise judge by their bytes alone, and give them all to one task.
-_FOLDER_WRITE_SETTINGS = {**SKEW_SETTINGS, "spark.sql.adaptive.coalescePartitions.minPartitionSize": "16KB"}
+_FOLDER_WRITE_SETTINGS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "16KB"}
 
 
 def balanced(rows: DataFrame, folders: Sequence[str]) -> DataFrame:
@@ -50,6 +50,11 @@ def as_computed(rows: DataFrame, folders: Sequence[str]) -> DataFrame:
     return rows
 
 
+def per_task(rows: DataFrame, folders: Sequence[str]) -> DataFrame:
+    """One file per task and folder, which spares bulky rows a shuffle. Month folders are too many for that."""
+    return balanced(rows, folders) if any(name.endswith(MONTH_SUFFIX) for name in folders) else rows
+
+
 def read_table(spark: SparkSession, name: str) -> DataFrame:
     """Read any registered table by name, unless a change of it is unfinished."""
     if location := registration(spark, name).get("location"):
@@ -246,11 +251,13 @@ class Table:
         """Write the rows in their stored form. Returns their number, their schema and their partitions."""
         folders = self.partitioning.folders
         stored = self.partitioning.to_stored(rows)
-        seen = Observation()
-        with defaults(stored.sparkSession, _FOLDER_WRITE_SETTINGS if folders else SKEW_SETTINGS):
+        arranged, seen = arrange(stored, folders), Observation()
+        settings = WRITE_SETTINGS | SCAN_SETTINGS
+        if folders and arranged is not stored:
+            settings |= _FOLDER_WRITE_SETTINGS
+        with defaults(stored.sparkSession, settings):
             (
-                arrange(stored, folders)
-                .observe(seen, F.count("*").alias("rows"), F.collect_set(F.array(*folders)).alias("partitions"))
+                arranged.observe(seen, F.count("*").alias("rows"), F.collect_set(F.array(*folders)).alias("partitions"))
                 .write.option("partitionOverwriteMode", "static")
                 .parquet(path, mode=mode, partitionBy=list(folders))
             )

@@ -7,15 +7,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from wardlake.functions.dates import run_stamp
+from wardlake.functions.masking import packed, unpacked
 from wardlake.indicators.readmissions import readmission_rates, with_rate_and_risk
 from wardlake.indicators.returns import RETURN_DAYS, mark_returns
-from wardlake.operators.stays import TIE_BREAKERS, is_flagged, keep_latest, masked_records
+from wardlake.operators.joins import candidates_for
+from wardlake.operators.stays import TIE_BREAKERS, is_flagged, masked_records
 from wardlake.plans.gold import gold_stamp
 from wardlake.plans.silver import StayChanges, apply_changes, find_changes
 from wardlake.schema import HOSPITAL_DEPARTMENT, STAY_COLUMNS, STAY_KEY
 from wardlake.storage.changes import synchronize
 from wardlake.storage.partitioning import Partitioning
-from wardlake.storage.table import Table
+from wardlake.storage.table import Table, per_task
 from wardlake.streaming.runner import MicroBatch, Schedule, start
 
 ALERT_COLUMNS = (*STAY_KEY, "hospital_id", "previous_hospital_id", "gap_days")
@@ -39,7 +41,7 @@ def _follow_stays(reports: DataFrame, known: Table, update: Update, schedule: Sc
     """
 
     def follow(batch: MicroBatch) -> None:
-        changes = find_changes(known, keep_latest(batch.rows), batch.scratch)
+        changes = find_changes(known, batch.rows, batch.scratch, is_saved=True)
         update(batch, changes, changes.applied_to(known.read()) if known.exists() else changes.stays)
         apply_changes(known, changes)
 
@@ -81,8 +83,11 @@ def start_readmission_alerts(
 
     def update(batch: MicroBatch, changes: StayChanges, stays: DataFrame) -> None:
         patients = changes.rows.select("patient_id")
-        returns = mark_returns(stays.join(patients, "patient_id", "semi"), within_days).where("is_return")
-        synchronize(alerts, patients, returns.select(*ALERT_COLUMNS), STAY_KEY, {"raised_at": run_stamp()})
+        alerts.recover()
+        # The few other patients among the candidates are the same in both tables, so their alerts come out as they are.
+        scope = candidates_for(alerts.read().select("patient_id"), patients) if alerts.exists() else patients
+        returns = unpacked(mark_returns(packed(candidates_for(stays, patients)), within_days).where("is_return"))
+        synchronize(alerts, scope, returns.select(*ALERT_COLUMNS), STAY_KEY, {"raised_at": run_stamp()}, per_task)
 
     return _follow_stays(reports, alerts.companion("stays", stays_partitioning), update, schedule)
 

@@ -13,7 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from wardlake.errors import RewrittenSourceError
-from wardlake.session import defaults, file_lookup_settings
+from wardlake.session import SCAN_SETTINGS, WRITE_SETTINGS, defaults, file_lookup_settings
 from wardlake.storage import files
 from wardlake.storage.changes import upsert
 from wardlake.storage.scratch import Scratch
@@ -86,7 +86,7 @@ def start(rows: DataFrame, handle: Callable[[MicroBatch], None], schedule: Sched
     trigger = {"processingTime": schedule.every} if schedule.every else {"availableNow": True}
     writer = rows.writeStream.outputMode("update").foreachBatch(process).trigger(**trigger)
     # A stream copies the session's settings when it starts, so these need not outlast that.
-    with defaults(spark, _STATE_SETTINGS | file_lookup_settings(spark)):
+    with defaults(spark, _STATE_SETTINGS | WRITE_SETTINGS | SCAN_SETTINGS | file_lookup_settings(spark)):
         return writer.option("checkpointLocation", schedule.checkpoint).start()
 
 
