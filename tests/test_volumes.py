@@ -16,7 +16,7 @@ from wardlake.identity.match_model import DETAILS, holders
 from wardlake.identity.matching import near_matches
 from wardlake.operators.joins import sift
 from wardlake.session import defaults
-from wardlake.streaming.queries import stream_readmission_alerts
+from wardlake.streaming.queries import stream_readmission_alerts, stream_silver_upsert
 
 STAYS, NOTE_BYTES = 10_000, 1024
 
@@ -113,3 +113,9 @@ def test_alerts_follow_a_stream_without_shuffling_the_known_stays_again_and_agai
     with shuffling_at_most(spark, 450 * STAYS):
         alerts = stream_readmission_alerts(spark, bulky_data)
     assert rows_of(alerts) == sorted((sha(f"P{number}"), "2023-01-15", "H1", "H1", 10) for number in range(STAYS // 2))
+
+
+def test_a_stream_into_silver_shuffles_each_record_once(spark, bulky_data):
+    with shuffling_at_most(spark, 1.5 * NOTE_BYTES * STAYS):
+        silver = stream_silver_upsert(spark, bulky_data)
+    assert [count for _, count in rows_of(silver.groupBy("ingestion_timestamp").count())] == [STAYS - 100, 100]

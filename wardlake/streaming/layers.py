@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from wardlake.functions.dates import run_stamp
-from wardlake.operators.stays import keep_latest
 from wardlake.plans.bronze import BronzeLoader
 from wardlake.plans.silver import apply_changes, find_changes
 from wardlake.storage.table import Table
@@ -21,7 +20,7 @@ def start_silver_upsert(masked: DataFrame, silver: Table, schedule: Schedule) ->
     """Merge a stream of ``masked_records`` into silver."""
 
     def merge(batch: MicroBatch) -> None:
-        stays = keep_latest(batch.rows).withColumn("transformed_timestamp", run_stamp())
-        apply_changes(silver, find_changes(silver, stays, batch.scratch))
+        records = batch.rows.withColumn("transformed_timestamp", run_stamp())
+        apply_changes(silver, find_changes(silver, records, batch.scratch, is_saved=True))
 
     return start(masked, merge, schedule)
