@@ -9,12 +9,13 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import SparkSession
 
-from tests.builders import RECORD_TYPES, arrow_table, bronze, frame, record, rows_of, sha
+from tests.builders import MERGE_TYPES, RECORD_TYPES, arrow_table, bronze, frame, record, rows_of, sha
 from wardlake.functions.masking import packed, unpacked
 from wardlake.identity.linkage import likely_links
 from wardlake.identity.match_model import DETAILS, holders
 from wardlake.identity.matching import near_matches
 from wardlake.operators.joins import sift
+from wardlake.privacy.queries import rotate_pseudonyms
 from wardlake.session import defaults
 from wardlake.streaming.queries import stream_readmission_alerts, stream_silver_upsert
 
@@ -119,3 +120,11 @@ def test_a_stream_into_silver_shuffles_each_record_once(spark, bulky_data):
     with shuffling_at_most(spark, 1.5 * NOTE_BYTES * STAYS):
         silver = stream_silver_upsert(spark, bulky_data)
     assert [count for _, count in rows_of(silver.groupBy("ingestion_timestamp").count())] == [STAYS - 100, 100]
+
+
+def test_stays_are_shuffled_once_to_be_stored_and_once_to_be_rotated(spark, bulky_data):
+    write_dataset(bulky_data, "patient_merges", MERGE_TYPES, [(1, "P1", "P2", "H1", "2024-01-01")])
+    with shuffling_at_most(spark, 3 * NOTE_BYTES * STAYS):
+        rotated = rotate_pseudonyms(spark, bulky_data)
+    patients = [1, *(stay // 2 for stay in range(STAYS))]
+    assert rows_of(rotated, "patient_id") == sorted((sha(f"key-2:P{number}"),) for number in patients)

@@ -11,6 +11,7 @@ from wardlake.schema import SOURCE_COLUMNS, STAY_COLUMNS
 from wardlake.sources.datasets import read_bronze, read_dataset, read_stays, read_unmasked_stays
 from wardlake.storage.lake import Lake
 from wardlake.storage.scratch import Scratch
+from wardlake.storage.table import per_task
 
 
 def mask_by_policy(spark: SparkSession, data_dir: str, salt: str = "study-a:") -> DataFrame:
@@ -95,7 +96,7 @@ def rotate_pseudonyms(spark: SparkSession, data_dir: str, new_salt: str = "key-2
     """Move stored silver and the id cross-reference to pseudonyms under a new salt, and show both."""
     lake, notices = Lake.temporary(spark), read_dataset(spark, data_dir, "patient_merges")
     survivors = lake.table("identity", "survivors")
-    lake.silver.overwrite(read_stays(spark, data_dir))
+    lake.silver.overwrite(read_stays(spark, data_dir), per_task)
     write_survivors(notices, survivors)
 
     merged_ids = notices.select(F.explode(F.array("prior_patient_id", "surviving_patient_id")))

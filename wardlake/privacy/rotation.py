@@ -1,15 +1,15 @@
 """Moving stored tables from pseudonyms under one salt to those under another."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardlake.errors import ReconciliationError
-from wardlake.functions.masking import Hash
-from wardlake.operators.joins import look_up
+from wardlake.functions.masking import Hash, packed, unpacked
+from wardlake.operators.joins import candidates_for
 from wardlake.privacy.release import secret
-from wardlake.storage.table import Table
+from wardlake.storage.table import Table, per_task
 
 
 def rotate(tables: Mapping[Table, Sequence[str]], raw_ids: DataFrame, old_salt: str, new_salt: str) -> None:
@@ -21,23 +21,41 @@ def rotate(tables: Mapping[Table, Sequence[str]], raw_ids: DataFrame, old_salt:
     """
     spark = raw_ids.sparkSession
     old, new = (Hash(secret(spark, salt))(F.col("id")) for salt in (old_salt, new_salt))
-    renaming = raw_ids.toDF("id").dropna().distinct().select(old.alias("_old"), new.alias("_new"))
+    ids, names = raw_ids.toDF("id").dropna(), {"_old": old, "_new": new}
+
+    def renaming_for(stored: DataFrame) -> DataFrame:
+        """``_old`` and ``_new``, packed, of each raw id that may stand behind a stored ``pseudonym``."""
+        named = ids.withColumns(names).select("id", F.explode(F.array(*names)).alias("pseudonym"))
+        renaming = candidates_for(named, stored).select("id").distinct().withColumns(names).drop("id")
+        return packed(packed(renaming, "_old"), "_new")
+
     for table in tables:
         table.recover()
 
-    for table in [table for table, columns in tables.items() if _has_old_pseudonyms(table, columns, renaming)]:
+    for table in [table for table, columns in tables.items() if _has_old_pseudonyms(table, columns, renaming_for)]:
         rows = table.read()
         for column in tables[table]:
-            renamed = look_up(rows, renaming.withColumnRenamed("_old", column), column, spread_by=rows.columns)
-            rows = renamed.withColumn(column, F.coalesce("_new", column)).drop("_new")
-        table.overwrite(rows)
-
-
-def _has_old_pseudonyms(table: Table, columns: Sequence[str], renaming: DataFrame) -> bool:
-    stored = table.read().select(F.explode(F.array(*columns)).alias("pseudonym")).dropna().distinct()
-    known = renaming.select(F.stack(F.lit(2), "_old", F.lit(False), "_new", F.lit(True)).alias("pseudonym", "is_new"))
-    matched = stored.join(known.hint("merge"), "pseudonym", "left")
-    judged = matched.groupBy("pseudonym").agg(F.max("is_new").alias("is_new"))
+            # Every write has Spark split a hot join key, so one shuffle of the rows is enough.
+            renaming = renaming_for(_pseudonyms(table, [column])).hint("merge")
+            renamed = packed(rows, column).join(renaming, F.col(column) == F.col("_old"), "left")
+            rows = unpacked(renamed.withColumn(column, F.coalesce("_new", column)), column).drop(*names)
+        table.overwrite(rows, per_task)
+
+
+def _pseudonyms(table: Table, columns: Sequence[str]) -> DataFrame:
+    return table.read().select(F.explode(F.array(*columns)).alias("pseudonym")).dropna()
+
+
+def _has_old_pseudonyms(table: Table, columns: Sequence[str], renaming_for: Callable[[DataFrame], DataFrame]) -> bool:
+    stored = _pseudonyms(table, columns)
+    both = F.stack(F.lit(2), "_old", F.lit(False), "_new", F.lit(True)).alias("pseudonym", "is_new")
+    judged = (
+        packed(stored, "pseudonym")
+        .unionByName(renaming_for(stored).select(both), allowMissingColumns=True)
+        .groupBy("pseudonym")
+        .agg(F.max("is_new").alias("is_new"), F.bool_or(F.col("is_new").isNull()).alias("is_stored"))
+        .where("is_stored")
+    )
     unknown, old = judged.agg(F.count_if(F.col("is_new").isNull()), F.count_if(~F.col("is_new"))).first()
     if unknown:
         raise ReconciliationError(f"{unknown} pseudonyms of {table.name} belong to no raw id under either salt")
