@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tests.builders import MERGE_TYPES, RECORD_TYPES, arrow_table, bronze, frame, record, rows_of, sha
+from wardlake.audit.queries import rollback_bad_loads
 from wardlake.functions.masking import packed, unpacked
 from wardlake.identity.linkage import likely_links
 from wardlake.identity.match_model import DETAILS, holders
@@ -128,3 +129,9 @@ def test_stays_are_shuffled_once_to_be_stored_and_once_to_be_rotated(spark, bulk
         rotated = rotate_pseudonyms(spark, bulky_data)
     patients = [1, *(stay // 2 for stay in range(STAYS))]
     assert rows_of(rotated, "patient_id") == sorted((sha(f"key-2:P{number}"),) for number in patients)
+
+
+def test_a_rollback_shuffles_little_more_than_the_building_of_silver(spark, bulky_data):
+    with shuffling_at_most(spark, 1.5 * NOTE_BYTES * STAYS):
+        changed = rollback_bad_loads(spark, bulky_data)
+    assert rows_of(changed, "action") == [("reverted",)] * 100

@@ -11,6 +11,7 @@ from wardlake.schema import STAY_COLUMNS
 from wardlake.sources.datasets import read_bronze, read_stays
 from wardlake.storage.lake import Lake
 from wardlake.storage.scratch import Scratch
+from wardlake.storage.table import per_task
 from wardlake.storage.table import as_computed
 
 
@@ -68,8 +69,8 @@ def rollback_bad_loads(
 ) -> DataFrame:
     """Withdraw a range of loads from stored bronze and silver, and list the stays that changed."""
     lake = Lake.temporary(spark, month_folders)
-    lake.bronze.append(read_bronze(spark, data_dir))
-    lake.silver.overwrite(clean(lake.bronze.read()))
+    lake.bronze.append(read_bronze(spark, data_dir), per_task)
+    lake.silver.overwrite(clean(lake.bronze.read()), per_task)
     return rollback.roll_back(lake.bronze, lake.silver, start, end, Scratch(spark))
 
 

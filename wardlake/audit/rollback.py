@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 
 from wardlake.functions.dates import moment
 from wardlake.functions.masking import Policy
+from wardlake.operators.joins import matching_rows
 from wardlake.operators.stays import SILVER_POLICY, clean
 from wardlake.schema import STAY_KEY
 from wardlake.storage.changes import delete_where, replace_rows
 from wardlake.storage.scratch import Scratch
-from wardlake.storage.table import Table
+from wardlake.storage.table import Table, per_task
 
 
 def withdrawn_records(bronze: Table) -> Table:
@@ -34,12 +35,10 @@ def roll_back(
     _keep_for_audit(bronze.read().where(is_bad), withdrawn_records(bronze))
 
     affected = scratch.save(silver.read().where(is_bad).select(*STAY_KEY))
-    same_stay = (policy["patient_id"](F.col("record.patient_id")) == F.col("stay.patient_id")) & (
-        F.col("record.admission_date") == F.col("stay.admission_date")
-    )
-    remaining = bronze.read().where(~is_bad).alias("record").join(affected.alias("stay"), same_stay, "semi")
+    sound = bronze.read().where(~is_bad).withColumn("_pseudonym", policy["patient_id"](F.col("patient_id")))
+    remaining = matching_rows(sound, affected.withColumnRenamed("patient_id", "_pseudonym")).drop("_pseudonym")
     fallbacks = scratch.save(clean(remaining, policy))
-    replace_rows(silver, affected, fallbacks)
+    replace_rows(silver, affected, fallbacks, arrange=per_task)
     delete_where(bronze, is_bad)
 
     action = F.when(loaded.isNull(), "deleted").otherwise("reverted")
