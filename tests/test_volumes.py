@@ -2,6 +2,7 @@
 
 from collections.abc import Iterator
 from contextlib import contextmanager, suppress
+from datetime import datetime
 from pathlib import Path
 from threading import Event, Thread
 
@@ -10,7 +11,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tests.builders import MERGE_TYPES, RECORD_TYPES, arrow_table, bronze, frame, record, rows_of, sha
-from wardlake.audit.queries import rollback_bad_loads
+from wardlake.audit.queries import bronze_archive_history, rollback_bad_loads
 from wardlake.functions.masking import packed, unpacked
 from wardlake.identity.linkage import likely_links
 from wardlake.identity.match_model import DETAILS, holders
@@ -135,3 +136,9 @@ def test_a_rollback_shuffles_little_more_than_the_building_of_silver(spark, bulk
     with shuffling_at_most(spark, 1.5 * NOTE_BYTES * STAYS):
         changed = rollback_bad_loads(spark, bulky_data)
     assert rows_of(changed, "action") == [("reverted",)] * 100
+
+
+def test_archiving_does_not_shuffle_the_records_that_stay(spark, bulky_data):
+    with shuffling_at_most(spark, 0.3 * NOTE_BYTES * STAYS):
+        places = bronze_archive_history(spark, bulky_data, horizon=datetime(2025, 1, 1))
+    assert rows_of(places.groupBy("stored_in").count()) == [("archive", 100), ("bronze", STAYS)]

@@ -77,7 +77,7 @@ def rollback_bad_loads(
 def bronze_archive_history(spark: SparkSession, data_dir: str, horizon: datetime = datetime(2024, 1, 1)) -> DataFrame:
     """Move old superseded and incomplete records from bronze to an archive, and say where each record lies."""
     bronze = Lake.temporary(spark).bronze
-    bronze.append(read_bronze(spark, data_dir))
+    bronze.append(read_bronze(spark, data_dir), per_task)
     retention.archive_history(bronze, horizon)
     kept = bronze.read().withColumn("stored_in", F.lit("bronze"))
     moved = retention.archived_records(bronze).read().withColumn("stored_in", F.lit("archive"))

@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import functions as F
 
 from wardlake.functions.dates import moment, run_stamp
-from wardlake.operators.joins import join_null_safe
+from wardlake.operators.joins import join_null_safe, matching_rows
 from wardlake.operators.literals import one_row
 from wardlake.operators.stays import drop_incomplete, is_complete, keep_latest, record_identity
 from wardlake.storage.changes import delete_rows
@@ -37,7 +37,7 @@ def archive_history(bronze: Table, horizon: datetime, run_time: datetime | None
         unsaved = scratch.save(join_null_safe(losers, archive.read(), identity, "anti")) if archive.exists() else losers
         moved = 0
         if not archive.exists() or not unsaved.isEmpty():
-            moving = join_null_safe(old, unsaved, identity, "semi").withColumn("reason", reason)
+            moving = matching_rows(old, unsaved).withColumn("reason", reason)
             moved = archive.replace_partitions(moving, ())
         entry = one_row(bronze.spark, horizon=moment(horizon), rows_moved=F.lit(moved).cast("bigint"))
         archive.companion("log").append(entry.withColumn("run_time", run_stamp(run_time)), as_computed)

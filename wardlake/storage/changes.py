@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from wardlake.operators.joins import matching_rows, other_rows
 from wardlake.storage.partitioning import from_stored
 from wardlake.storage.scratch import Scratch
-from wardlake.storage.table import FILE, Arrangement, StoredFiles, Table, as_computed, balanced
+from wardlake.storage.table import FILE, Arrangement, StoredFiles, Table, as_computed, balanced, per_task
 
 
 def stored_rows_for(table: Table, keys: DataFrame, located: bool = False) -> DataFrame:
@@ -31,7 +31,7 @@ def delete_rows(table: Table, keys: DataFrame) -> None:
     """Delete the stored rows that match ``keys``."""
     table.recover()
     if outdated := table.files_of(stored_rows_for(table, keys, located=True)):
-        table.replace_files(_without(table, outdated, keys), outdated)
+        table.replace_files(_without(table, outdated, keys), outdated, per_task)
 
 
 def replace_rows(
