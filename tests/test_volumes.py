@@ -19,7 +19,7 @@ from wardlake.identity.matching import near_matches
 from wardlake.operators.joins import sift
 from wardlake.privacy.queries import rotate_pseudonyms
 from wardlake.session import defaults
-from wardlake.streaming.queries import stream_readmission_alerts, stream_silver_upsert
+from wardlake.streaming.queries import stream_readmission_alerts, stream_readmission_rates, stream_silver_upsert
 
 STAYS, NOTE_BYTES = 10_000, 1024
 
@@ -142,3 +142,9 @@ def test_archiving_does_not_shuffle_the_records_that_stay(spark, bulky_data):
     with shuffling_at_most(spark, 0.3 * NOTE_BYTES * STAYS):
         places = bronze_archive_history(spark, bulky_data, horizon=datetime(2025, 1, 1))
     assert rows_of(places.groupBy("stored_in").count()) == [("archive", 100), ("bronze", STAYS)]
+
+
+def test_rates_follow_a_stream_without_shuffling_the_stays_that_it_leaves_alone(spark, bulky_data):
+    with shuffling_at_most(spark, 150 * STAYS):
+        rates = stream_readmission_rates(spark, bulky_data)
+    assert rows_of(rates, "hospital_id", "department", "total_patients") == [("H1", "ER", STAYS)]
