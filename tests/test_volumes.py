@@ -17,6 +17,7 @@ from wardlake.identity.linkage import likely_links
 from wardlake.identity.match_model import DETAILS, holders
 from wardlake.identity.matching import near_matches
 from wardlake.operators.joins import sift
+from wardlake.plans.queries import gold_star_schema
 from wardlake.privacy.queries import rotate_pseudonyms
 from wardlake.session import defaults
 from wardlake.streaming.queries import stream_readmission_alerts, stream_readmission_rates, stream_silver_upsert
@@ -148,3 +149,15 @@ def test_rates_follow_a_stream_without_shuffling_the_stays_that_it_leaves_alone(
     with shuffling_at_most(spark, 150 * STAYS):
         rates = stream_readmission_rates(spark, bulky_data)
     assert rows_of(rates, "hospital_id", "department", "total_patients") == [("H1", "ER", STAYS)]
+
+
+def test_two_loads_of_the_star_schema_shuffle_whole_stays_once(spark, bulky_data):
+    hospital = dict.fromkeys(("hospital_id", "hospital_name", "region"), "string")
+    code = {"diagnosis_code": "string", "valid_from": "date", "description": "string"}
+    write_dataset(bulky_data, "hospitals", hospital, [("H1", "General", "North")])
+    write_dataset(bulky_data, "diagnosis_codes", code, [("J18.1", "2020-01-01", "Pneumonia")])
+    write_dataset(bulky_data, "patient_increment", RECORD_TYPES, [record("P1", "2023-01-05"), record("Q1")])
+    with shuffling_at_most(spark, 2 * NOTE_BYTES * STAYS):
+        facts = gold_star_schema(spark, bulky_data)
+    keys = [key for (key,) in rows_of(facts, "patient_key")]
+    assert keys == [stay // 2 + 1 for stay in range(STAYS + 1)]

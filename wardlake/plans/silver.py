@@ -43,7 +43,8 @@ def build_silver(
     """Overwrite silver, schema included, with the stays of a registered bronze table."""
     bronze = read_table(spark, bronze_table)
     require_columns(bronze, (*SOURCE_COLUMNS, "ingestion_timestamp", "data_source"), bronze_table)
-    written = Table(spark, silver_table, silver_path, partitioning).overwrite(clean(bronze, policy, run_time))
+    silver = Table(spark, silver_table, silver_path, partitioning)
+    written = silver.overwrite(clean(bronze, policy, run_time), per_task)
     report = SilverReport(bronze.count(), written)
     log.info("%s: %s, masked columns: %s", silver_table, report, ", ".join(policy))
     return report

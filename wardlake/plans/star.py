@@ -5,13 +5,14 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wardlake.functions.masking import packed, unpacked
 from wardlake.operators.guards import require_balance
-from wardlake.operators.joins import join_null_safe
+from wardlake.operators.joins import candidates_for, join_null_safe
 from wardlake.operators.ranking import latest_per_key, numbered
 from wardlake.storage.changes import upsert
 from wardlake.storage.lake import Lake
 from wardlake.storage.scratch import Scratch
-from wardlake.storage.table import Table
+from wardlake.storage.table import Arrangement, Table, balanced, per_task
 
 # Each dimension, and the column of a stay that names its member. Null is a member like any other.
 DIMENSIONS = {
@@ -20,6 +21,7 @@ DIMENSIONS = {
     "department": "department",
     "diagnosis": "diagnosis_code",
 }
+_GROWING_DIMENSION = "patient"
 KEYS = tuple(f"{name}_key" for name in DIMENSIONS)
 MEASURES = ("admission_date", "discharge_date", "length_of_stay_days", "readmission_flag")
 
@@ -46,7 +48,9 @@ def load_star(lake: Lake, stays: DataFrame, hospitals: DataFrame, code_list: Dat
     with Scratch(lake.spark) as scratch:
         keyed = stays
         for name, column in DIMENSIONS.items():
-            members = _update_dimension(lake, name, stays.select(column).distinct(), descriptions, scratch)
+            members = _update_dimension(lake, name, stays.select(column), descriptions, scratch)
+            if name == _GROWING_DIMENSION:
+                keyed, members = packed(keyed, column), packed(candidates_for(members, stays.select(column)), column)
             keyed = join_null_safe(keyed, members.select(f"{name}_key", column), [column], "left")
 
         has_all_members = F.array_size(F.array_compact(F.array(*KEYS))) == len(KEYS)
@@ -55,7 +59,7 @@ def load_star(lake: Lake, stays: DataFrame, hospitals: DataFrame, code_list: Dat
         )
         require_balance(stays.count(), facts=count)
         require_balance(count, facts_with_all_members=complete)
-        _store_differences(fact_table(lake), facts, ["patient_key", "admission_date"], scratch)
+        _store_differences(fact_table(lake), facts, ["patient_key", "admission_date"], scratch, per_task)
 
 
 def read_star(lake: Lake) -> DataFrame:
@@ -73,17 +77,25 @@ def _update_dimension(
     table.recover()
     known = table.read() if table.exists() else values.limit(0).withColumn(key, F.lit(0).cast("bigint"))
     highest = known.agg(F.max(key)).first()[0] or 0
-    new = numbered(join_null_safe(values, known, [column], "anti"), key, highest + 1, scratch)
+    if name == _GROWING_DIMENSION:
+        near = packed(candidates_for(known, values), column)
+        unknown = unpacked(join_null_safe(packed(values, column).distinct(), near, [column], "anti"), column)
+    else:
+        unknown = join_null_safe(values.distinct(), known, [column], "anti")
+    new = numbered(unknown, key, highest + 1, scratch)
     if name in descriptions:
         members = known.select(key, column).union(new).join(descriptions[name], column, "left")
         _store_differences(table, members, [key], scratch)
     elif not table.exists() or not new.isEmpty():
-        table.append(new)
+        table.append(new, per_task)
     return table.read()
 
 
-def _store_differences(table: Table, rows: DataFrame, key: list[str], scratch: Scratch) -> None:
+def _store_differences(
+    table: Table, rows: DataFrame, key: list[str], scratch: Scratch, arrange: Arrangement = balanced
+) -> None:
     table.recover()
     if table.exists():
-        rows = scratch.save(join_null_safe(rows, table.read_near(rows), rows.columns, "anti"))
-    upsert(table, rows, key)
+        stored = candidates_for(table.read_near(rows), rows.select(*key))
+        rows = scratch.save(join_null_safe(rows, stored, rows.columns, "anti"))
+    upsert(table, rows, key, arrange)

@@ -56,9 +56,9 @@ def replace_rows(
         table.replace_partitions(replacements, (), arrange)
 
 
-def upsert(table: Table, rows: DataFrame, key: Sequence[str]) -> None:
+def upsert(table: Table, rows: DataFrame, key: Sequence[str], arrange: Arrangement = balanced) -> None:
     """Store ``rows`` in place of the stored rows with the same key, wherever those lie."""
-    replace_rows(table, rows.select(*key), rows)
+    replace_rows(table, rows.select(*key), rows, arrange=arrange)
 
 
 def synchronize(
