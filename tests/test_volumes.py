@@ -18,7 +18,7 @@ from wardlake.identity.match_model import DETAILS, holders
 from wardlake.identity.matching import near_matches
 from wardlake.operators.joins import sift
 from wardlake.plans.queries import gold_star_schema
-from wardlake.privacy.queries import rotate_pseudonyms
+from wardlake.privacy.queries import remove_patients, rotate_pseudonyms
 from wardlake.session import defaults
 from wardlake.streaming.queries import stream_readmission_alerts, stream_readmission_rates, stream_silver_upsert
 
@@ -161,3 +161,10 @@ def test_two_loads_of_the_star_schema_shuffle_whole_stays_once(spark, bulky_data
         facts = gold_star_schema(spark, bulky_data)
     keys = [key for (key,) in rows_of(facts, "patient_key")]
     assert keys == [stay // 2 + 1 for stay in range(STAYS + 1)]
+
+
+def test_an_erasure_shuffles_little_more_than_the_building_of_silver(spark, bulky_data):
+    write_dataset(bulky_data, "removal_requests", {"request_id": "bigint", "patient_id": "string"}, [(1, " p0")])
+    with shuffling_at_most(spark, 1.5 * NOTE_BYTES * STAYS):
+        counts = remove_patients(spark, bulky_data)
+    assert rows_of(counts, "layer", "rows_removed") == [("bronze", 3), ("silver", 2)]

@@ -9,6 +9,7 @@ from wardlake.audit.retention import archived_records
 from wardlake.audit.rollback import withdrawn_records
 from wardlake.functions.dates import run_stamp
 from wardlake.functions.text import null_if_empty, upper_trim
+from wardlake.operators.joins import candidates_for
 from wardlake.plans.audited import rejected_records
 from wardlake.plans.bronze import malformed_lines
 from wardlake.plans.gold import INDICATORS, refresh_gold
@@ -41,13 +42,14 @@ def erase_patients(requests: DataFrame, lake: Lake, removal_log: Table, run_time
         typed = requests.select(F.explode(F.array("patient_id", patient)).alias("patient_id"))
         sightings = bronze.read().select("patient_id", F.lit(1).alias("rows")).union(typed.withColumn("rows", F.lit(0)))
         spellings = scratch.save(
-            sightings.select("*", patient)
+            candidates_for(sightings.select("*", patient), listed.select("patient"))
             .join(listed, "patient")
             .groupBy("request_id", "patient_id")
             .agg(F.sum("rows").alias("bronze_rows"))
         )
         pseudonyms = spellings.select("request_id", policy["patient_id"](F.col("patient_id")).alias("patient_id"))
-        silver_hits = silver.read().join(pseudonyms, "patient_id").select("request_id", F.lit(1).alias("silver_rows"))
+        stays = candidates_for(silver.read(), pseudonyms.select("patient_id"))
+        silver_hits = stays.join(pseudonyms, "patient_id").select("request_id", F.lit(1).alias("silver_rows"))
 
         removal_log.append(
             requests.select("request_id")
