@@ -10,13 +10,14 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import SparkSession
 
-from tests.builders import MERGE_TYPES, RECORD_TYPES, arrow_table, bronze, frame, record, rows_of, sha
+from tests.builders import MERGE_TYPES, RECORD_TYPES, arrow_table, bronze, csv_text, deliver, frame, record, rows_of, sha
 from wardlake.audit.queries import bronze_archive_history, rollback_bad_loads
 from wardlake.functions.masking import packed, unpacked
 from wardlake.identity.linkage import likely_links
 from wardlake.identity.match_model import DETAILS, holders
 from wardlake.identity.matching import near_matches
 from wardlake.operators.joins import sift
+from wardlake.plans.bronze import ingest_csv
 from wardlake.plans.queries import gold_star_schema
 from wardlake.privacy.queries import remove_patients, rotate_pseudonyms
 from wardlake.session import defaults
@@ -168,3 +169,15 @@ def test_an_erasure_shuffles_little_more_than_the_building_of_silver(spark, bulk
     with shuffling_at_most(spark, 1.5 * NOTE_BYTES * STAYS):
         counts = remove_patients(spark, bulky_data)
     assert rows_of(counts, "layer", "rows_removed") == [("bronze", 3), ("silver", 2)]
+
+
+def test_many_small_landed_files_share_their_tasks_and_shuffle_files(spark, lake, landing):
+    context, cores = spark.sparkContext, max(spark.sparkContext.defaultParallelism, 8)
+    for number in range(100 * cores):
+        deliver(landing, f"{number}.csv", csv_text(record(f"P{number}")))
+    tracker = context.statusTracker()
+    earlier = set(tracker.getJobIdsForGroup())
+    assert ingest_csv(spark, str(landing), lake.bronze.path, lake.bronze.name).rows_loaded == 100 * cores
+    jobs = map(tracker.getJobInfo, set(tracker.getJobIdsForGroup()) - earlier)
+    stages = (tracker.getStageInfo(stage) for job in jobs for stage in job.stageIds)
+    assert max(stage.numTasks for stage in stages if stage) <= 2 * cores

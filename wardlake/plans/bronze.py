@@ -16,10 +16,11 @@ from pyspark.sql import functions as F
 from wardlake.errors import EmptySourceError
 from wardlake.functions.dates import moment, run_stamp
 from wardlake.operators.guards import require_balance
+from wardlake.session import defaults
 from wardlake.sources.csv_feed import CsvFeed
 from wardlake.sources.feed import ORIGIN_COLUMNS, Feed
 from wardlake.sources.hl7_feed import Hl7Feed
-from wardlake.sources.landing import LandingFolder
+from wardlake.sources.landing import SMALL_FILE_SETTINGS, LandingFolder
 from wardlake.storage.lake import BY_HOSPITAL
 from wardlake.storage.scratch import Scratch
 from wardlake.storage.table import Table, as_computed
@@ -95,9 +96,10 @@ class BronzeLoader:
 
     def write_rows(self, scratch: Scratch, listing: DataFrame | None = None) -> WrittenBatch:
         """Read the files still to load, log the accepted ones as started, and append their rows."""
-        pending, (count, interrupted, minutes) = scratch.save_with_totals(
-            self._pending(listing), F.count("*"), F.bool_or("interrupted"), F.collect_set("modified_minute")
-        )
+        with defaults(self.landing.spark, SMALL_FILE_SETTINGS):
+            pending, (count, interrupted, minutes) = scratch.save_with_totals(
+                self._pending(listing), F.count("*"), F.bool_or("interrupted"), F.collect_set("modified_minute")
+            )
         if not count:
             return WrittenBatch(None, LoadReport())
         pieces = self.landing.pieces(self.feed.text_format, scratch, pending.drop("feed", "interrupted"), minutes)

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from wardlake.functions.dates import from_epoch_micros
 from wardlake.operators.ranking import latest_per_key
+from wardlake.session import defaults
 from wardlake.storage import files
 from wardlake.storage.scratch import Scratch
 
@@ -32,6 +33,9 @@ RECEIPT_TYPES = {
 FILE_COLUMNS = ("file_id", "file_name", "landed_at")
 HIDDEN_STATUS = "hidden_name"
 
+# Spark counts 4 MB for opening a file, and so starts a task, with its own shuffle files, for every 32 small ones.
+SMALL_FILE_SETTINGS = {"spark.sql.files.openCostInBytes": "128KB", "spark.sql.files.maxPartitionBytes": "64MB"}
+
 _SERVICE_NAMES = ("_delivery", "_SUCCESS", "_temporary")
 _BYTE_ORDER_MARK_BYTES = 3
 
@@ -100,7 +104,8 @@ class LandingFolder:
             F.monotonically_increasing_id().alias("sequence"),
             F.col("value").alias("line"),
         )
-        chunks = scratch.save(_chunks(lines, text_format.record_start, self.piece_lines))
+        with defaults(self.spark, SMALL_FILE_SETTINGS):
+            chunks = scratch.save(_chunks(lines, text_format.record_start, self.piece_lines))
         listed = self.listing() if listing is None else listing
         places = scratch.save(listed.join(_places(chunks), "stored_name", "left"))
         with_text = chunks.select("stored_name", "chunk", "body").join(places, ["stored_name", "chunk"])
