@@ -1,5 +1,6 @@
 """Streaming jobs under late rows, corrections and stops in the middle of a batch."""
 
+from dataclasses import replace
 from datetime import date
 
 import pytest
@@ -93,6 +94,15 @@ def test_rates_take_back_a_corrected_stay_once_even_if_its_batch_is_repeated(lak
     ]
 
 
+def test_rates_resume_on_stays_that_were_remembered_with_more_columns(lake):
+    job = jobs.readmission_rates(lake)
+    catch_up(lake, replace(job, prepare=readmissions.stay_reports), record("P1", department="ICU"), record("P2"))
+    catch_up(lake, job, record("P3"))
+    corrections = (record(patient, readmission_flag="Y", ingestion_timestamp=LATER) for patient in ("P1", "P3"))
+    rates = catch_up(lake, job, *corrections).read()
+    assert rows_of(rates, "department", "total_patients", "readmitted_patients") == [("ER", 3, 2)]
+
+
 def test_an_alert_is_raised_by_a_late_stay_and_withdrawn_by_a_correction(lake, monkeypatch):
     def alerts(*records: dict) -> list[tuple]:
         return rows_of(catch_up(lake, job, *records).read(), *readmissions.ALERT_COLUMNS)

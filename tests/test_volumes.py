@@ -152,6 +152,14 @@ def test_rates_follow_a_stream_without_shuffling_the_stays_that_it_leaves_alone(
     assert rows_of(rates, "hospital_id", "department", "total_patients") == [("H1", "ER", STAYS)]
 
 
+def test_rates_follow_a_stream_without_shuffling_its_diagnoses(spark, tmp_path):
+    records = [record(f"P{stay}", diagnosis_code=sha(f"{stay}/1") + sha(f"{stay}/2")) for stay in range(STAYS)]
+    write_dataset(tmp_path, "patient_raw", RECORD_TYPES, records)
+    with shuffling_at_most(spark, 100 * STAYS):
+        rates = stream_readmission_rates(spark, tmp_path)
+    assert rows_of(rates, "hospital_id", "department", "total_patients") == [("H1", "ER", STAYS)]
+
+
 def test_two_loads_of_the_star_schema_shuffle_whole_stays_once(spark, bulky_data):
     hospital = dict.fromkeys(("hospital_id", "hospital_name", "region"), "string")
     code = {"diagnosis_code": "string", "valid_from": "date", "description": "string"}

@@ -50,7 +50,7 @@ def silver_upsert(lake: Lake) -> StreamJob:
 
 
 def readmission_rates(lake: Lake) -> StreamJob:
-    job = StreamJob(READMISSION_RATES.table_in(lake), readmissions.stay_reports, readmissions.start_readmission_rates)
+    job = StreamJob(READMISSION_RATES.table_in(lake), readmissions.flag_reports, readmissions.start_readmission_rates)
     return job.with_options(stays_partitioning=lake.by_month("admission_date"))
 
 

@@ -33,6 +33,11 @@ def stay_reports(records: DataFrame) -> DataFrame:
     return masked.select(*(name for name in masked.columns if name in (*STAY_COLUMNS, *TIE_BREAKERS)))
 
 
+def flag_reports(records: DataFrame) -> DataFrame:
+    """``stay_reports`` without what no rate depends on, as every batch shuffles and rewrites what is kept."""
+    return stay_reports(records).drop("discharge_date", "diagnosis_code", "length_of_stay_days")
+
+
 def _follow_stays(reports: DataFrame, known: Table, update: Update, schedule: Schedule) -> StreamingQuery:
     """Call ``update(batch, changes, stays)`` with what each batch changes and all stays after it.
 
@@ -61,7 +66,7 @@ def start_readmission_rates(
     def update(batch: MicroBatch, changes: StayChanges, stays: DataFrame) -> None:
         rates.recover()
         follows_on = _last_batch(rates) == batch.number - 1
-        current = _adjusted(rates.read(), changes) if follows_on else readmission_rates(stays)
+        current = _adjusted(rates.read(), changes) if follows_on else _recounted(stays)
         stamp = {**gold_stamp(), "batch_number": F.lit(batch.number).cast("bigint")}
         rates.replace_partitions(current.withColumns(stamp), [()])
 
@@ -97,6 +102,11 @@ def _last_batch(rates: Table) -> int | None:
     return any_row and any_row.asDict().get("batch_number")
 
 
+def _recounted(stays: DataFrame) -> DataFrame:
+    """A tally asks for lengths of stay even where, as here, they are not used."""
+    return readmission_rates(stays.withColumn("length_of_stay_days", F.lit(None).cast("int")))
+
+
 def _adjusted(rates: DataFrame, changes: StayChanges) -> DataFrame:
     def counted(stays: DataFrame, sign: int) -> DataFrame:
         return stays.select(*HOSPITAL_DEPARTMENT, F.lit(sign), is_flagged().cast("int") * sign)
