@@ -1,5 +1,7 @@
 """Removal of repeated lines and passages."""
 
+from pstats import Stats
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -7,6 +9,7 @@ from tests.builders import in_order, rows_of
 from tests.llm.documents import ODD_ROWS, corpus, numbered, prose, stored_documents, with_clashing_columns, words_of
 from wardlake.llm.queries import repeated_text_removal
 from wardlake.llm.substring_dedup import Units, remove_repeats
+from wardlake.session import defaults
 
 NOTICE = "All rights are reserved by the publisher"
 
@@ -97,6 +100,24 @@ def test_no_line_or_passage_of_the_corpus_is_left_in_a_second_document(spark, sm
     assert not originals
 
 
+def test_no_line_or_passage_reaches_from_one_text_into_the_next(spark):
+    words = prose(1, 70).split()
+    texts = [" ".join(words[:35]), "", " \n", " ".join(words[35:]), " ".join(words)]
+    cleaned = remove_repeats(numbered(spark, texts).coalesce(1))
+    assert rows_of(cleaned, "doc_id", "text") == list(enumerate(texts))
+
+
+def test_workers_make_fewer_python_calls_than_the_texts_have_lines(spark, tmp_path):
+    lines = [prose(seed, 12) for seed in range(10_000)]
+    texts = ["\n".join(lines[start : start + 1000]) for start in range(0, len(lines), 1000)]
+    with defaults(spark, {"spark.sql.pyspark.udf.profiler": "perf"}):
+        found = rows_of(remove_repeats(numbered(spark, texts * 2).coalesce(1)), "doc_id", "text")
+    spark.profile.dump(str(tmp_path))
+    spark.profile.clear()
+    assert found == list(enumerate(texts + [""] * len(texts)))
+    assert 0 < Stats(*map(str, tmp_path.iterdir())).total_calls < 2 * len(lines)
+
+
 def test_impossible_units_are_refused():
     for settings in ({"kind": "page"}, {"min_words": 0}, {"passage_words": 10, "slack": 9}):
         with pytest.raises(ValueError):

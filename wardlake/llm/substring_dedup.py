@@ -13,9 +13,8 @@ ones and their copies word by word, and compares the longer runs in the same way
 """
 
 import re
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from itertools import accumulate, pairwise
 from zlib import crc32
 
 import numpy as np
@@ -23,7 +22,7 @@ import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from xxhash import xxh3_64_digest, xxh3_128_digest
+from xxhash import xxh3_64_intdigest, xxh3_128_digest
 
 from wardlake.llm.corpus import SPACES, document_key, spare_name, whole_text
 from wardlake.llm.workers import arrow_function, in_chunks, ship_library
@@ -32,11 +31,9 @@ from wardlake.storage.scratch import Scratch
 
 SEPARATORS = {"line": re.compile(rb"\n"), "paragraph": re.compile(rb"\n[ \t\r]*\n")}
 
-# The number of a unit's first word in its text, that of the word after its last, its digest,
-# and the digest of the words around it.
-Unit = tuple[int, int, bytes, bytes | None]
+# For each of some runs of words, the number of its first word and that of the word after its last.
+Runs = tuple[np.ndarray, np.ndarray]
 
-_IS_SPACE = np.isin(np.arange(256), list(SPACES.encode()))
 _MIXER = np.uint64(0x9E3779B97F4A7C15)
 _SPANS = pa.list_(pa.struct({"start": pa.int32(), "end": pa.int32(), "words": pa.int32()}))
 
@@ -44,6 +41,56 @@ _SPANS = pa.list_(pa.struct({"start": pa.int32(), "end": pa.int32(), "words": pa
 _PASS_SETTINGS = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
+class Words:
+    """The case-folded words of several texts, numbered through, so that one array operation serves all texts.
+
+    Text ``i`` has the words from ``bounds[i]`` up to ``bounds[i + 1]``.
+    """
+
+    def __init__(self, texts: list[str]):
+        folded = [text.casefold().encode() + b" " for text in texts]
+        self._folded = b"".join(folded)
+        characters = np.frombuffer(self._folded, np.uint8).copy()
+        is_kept, self._starts, ends = _find_words(characters)
+        characters[ends], is_kept[ends] = ord(" "), True
+        self._joined = characters[is_kept].tobytes()
+        self._offsets = np.append(0, np.cumsum(ends - self._starts + 1))
+        self.bounds = np.searchsorted(self._starts, np.cumsum([0, *map(len, folded)]))
+        self.text_of = np.repeat(np.arange(len(texts)), np.diff(self.bounds))
+
+    def __len__(self) -> int:
+        return len(self._starts)
+
+    def parts(self, separator: re.Pattern) -> Runs:
+        """The runs, empty ones too, into which a pattern of white space cuts the texts."""
+        cuts = np.fromiter(map(re.Match.start, separator.finditer(self._folded)), np.int64)
+        bounds = np.sort(np.append(self.bounds, np.searchsorted(self._starts, cuts)))
+        return bounds[:-1], bounds[1:]
+
+    def checksums(self) -> np.ndarray:
+        """The CRC-32 of every word, worked out once per distinct word."""
+        buffers = [None, pa.py_buffer(self._offsets), pa.py_buffer(self._joined)]
+        words = pa.Array.from_buffers(pa.large_binary(), len(self), buffers).dictionary_encode()
+        distinct = words.dictionary.buffers()[2].to_pybytes().split()
+        return np.fromiter(map(crc32, distinct), np.uint64)[words.indices.to_numpy()]
+
+    def digests(self, first: np.ndarray, stop: np.ndarray) -> pa.Array:
+        """128 bits for each run."""
+        digests = b"".join(map(xxh3_128_digest, self._spelled(first, stop)))
+        return pa.Array.from_buffers(pa.binary(16), len(first), [None, pa.py_buffer(digests)])
+
+    def contexts(self, first: np.ndarray, stop: np.ndarray, margin: int) -> np.ndarray:
+        """64 bits for each run together with up to ``margin`` words of its own text on either side."""
+        text = self.text_of[first]
+        start, end = np.maximum(first - margin, self.bounds[text]), np.minimum(stop + margin, self.bounds[text + 1])
+        digests = map(xxh3_64_intdigest, self._spelled(start, end), (first - start).tolist())
+        return np.fromiter(digests, np.uint64).view(np.int64)
+
+    def _spelled(self, first: np.ndarray, stop: np.ndarray) -> Iterator[bytes]:
+        slices = map(slice, self._offsets[first].tolist(), (self._offsets[stop] - 1).tolist())
+        return map(self._joined.__getitem__, slices)
+
+
 @dataclass(frozen=True)
 class Units:
     """How a text is cut into the units that are compared.
@@ -65,22 +112,30 @@ class Units:
         if self.passage_words is not None and not 0 <= self.slack <= self.passage_words - 3:
             raise ValueError("slack must leave at least three words of a passage")
 
-    def of(self, text: str) -> Iterator[Unit]:
-        """The units of a text, by their first word."""
-        parts = [part.split() for part in SEPARATORS[self.kind].split(text.casefold().encode())]
-        words = [word for part in parts for word in part]
-        bounds = accumulate(map(len, parts), initial=0)
-        ranges = {(first, stop) for first, stop in pairwise(bounds) if stop - first >= self.min_words}
-        return _hashed(words, ranges.union(self._passage_ranges(words)), self.slack)
-
-    def _passage_ranges(self, words: list[bytes]) -> list[tuple[int, int]]:
+    def of(self, words: Words) -> Runs:
+        """The units of some texts, by their first word."""
+        first, stop = words.parts(SEPARATORS[self.kind])
+        is_compared = stop - first >= self.min_words
+        first, stop = first[is_compared], stop[is_compared]
         if self.passage_words is None or len(words) < self.passage_words:
-            return []
-        length = self.passage_words - self.slack
-        codes = np.fromiter(map(crc32, words), np.uint64, len(words))
-        lots = (((codes[:-2] * _MIXER + codes[1:-1]) * _MIXER + codes[2:]) * _MIXER)[: len(words) - length + 1]
-        winners = sliding_window_view(lots, self.slack + 1).argmin(axis=1)
-        return [(first, first + length) for first in np.unique(winners + np.arange(len(winners))).tolist()]
+            return first, stop
+        winnowed = self._winnow(words)
+        return _in_order(np.append(first, winnowed), np.append(stop, winnowed + self.passage_words - self.slack))
+
+    def contexts(self, words: Words, first: np.ndarray, stop: np.ndarray) -> np.ndarray:
+        """A digest of the words by which each unit could be lengthened; zero for one that never is."""
+        contexts = np.zeros(len(first), np.int64)
+        if self.passage_words is not None and self.slack:
+            is_run = stop - first == self.passage_words - self.slack
+            contexts[is_run] = words.contexts(first[is_run], stop[is_run], self.slack)
+        return contexts
+
+    def _winnow(self, words: Words) -> np.ndarray:
+        codes, numbers = words.checksums(), np.arange(len(words))
+        lots = ((codes[:-2] * _MIXER + codes[1:-1]) * _MIXER + codes[2:]) * _MIXER
+        passages = numbers[numbers + self.passage_words <= words.bounds[words.text_of + 1]]
+        winners = passages + sliding_window_view(lots, self.slack + 1).argmin(axis=1)[passages]
+        return winners[np.diff(winners, prepend=-1) > 0]
 
 
 def repeated_units(docs: DataFrame, units: Units = Units(), rank: Column | None = None) -> DataFrame:
@@ -95,7 +150,7 @@ def repeated_units(docs: DataFrame, units: Units = Units(), rank: Column | None
     rank = F.lit(0) if rank is None else rank
     place = F.struct(rank.isNull().alias("unranked"), rank.alias("rank"), document_key().alias("document"))
     texts = docs.select(place.alias("place"), whole_text().alias("text"))
-    copies = _copies(texts, units.of)
+    copies = _copies(texts, units, units.of)
     if units.passage_words is None or not units.slack:
         return copies.where("repeated").select(*span)
 
@@ -113,7 +168,7 @@ def repeated_units(docs: DataFrame, units: Units = Units(), rank: Column | None
         lengthened = F.array(F.col("first") - F.col("before"), F.col("stop") + F.col("after"))
         longer = extensions.unionByName(originals).groupBy("document").agg(F.collect_set(lengthened).alias("ranges"))
         affected = texts.join(longer, F.col("place.document") == F.col("document")).drop("document")
-        ends = scratch.save(_copies(affected, _units_at).where("repeated").select(*span))
+        ends = scratch.save(_copies(affected, units, _runs_at).where("repeated").select(*span))
     return copies.where("repeated").select(*span).union(ends)
 
 
@@ -143,60 +198,82 @@ def remove_repeats(docs: DataFrame, units: Units = Units(), rank: Column | None
     )
 
 
-def _hashed(words: list[bytes], ranges: Iterable[Sequence[int]], margin: int = 0) -> Iterator[Unit]:
-    joined = b" ".join(words)
-    starts = (np.cumsum([0, *map(len, words)]) + np.arange(len(words) + 1)).tolist()
-    starts += starts[-1:] * margin
-    for first, stop in sorted(ranges):
-        lead = min(first, margin)
-        context = xxh3_64_digest(joined[starts[first - lead] : starts[stop + margin] - 1], lead) if margin else None
-        yield first, stop, xxh3_128_digest(joined[starts[first] : starts[stop] - 1]), context
+def _find_words(characters: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Which bytes belong to a word, and the start and exclusive end of each word."""
+    in_word = (characters != ord(" ")) & ((characters < ord("\t")) | (characters > ord("\r")))
+    padded = np.concatenate(([False], in_word, [False]))
+    starts, ends = np.flatnonzero(padded[1:] != padded[:-1]).reshape(-1, 2).T.copy()
+    return in_word, starts, ends
+
 
+def _in_order(first: np.ndarray, stop: np.ndarray) -> Runs:
+    """Each distinct run once, by its first word and then by its last."""
+    keys = np.sort(first << 32 | stop)
+    keys = keys[np.diff(keys, prepend=-1) > 0]
+    return keys >> 32, keys & 0xFFFFFFFF
 
-def _units_at(text: str, ranges: list[list[int]]) -> Iterator[Unit]:
-    words = text.casefold().encode().split()
-    return _hashed(words, ((first, stop) for first, stop in ranges if first >= 0 and stop <= len(words)))
 
+def _pairs_in(lists: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
+    """The pairs of numbers in all lists, and how many each list holds."""
+    return lists.flatten().flatten().to_numpy().reshape(-1, 2), lists.value_lengths().fill_null(0).to_numpy()
 
-def _copies(texts: DataFrame, units_of: Callable[..., Iterator[Unit]]) -> DataFrame:
+
+def _runs_at(words: Words, ranges: pa.ListArray) -> Runs:
+    """Those of the ranges listed for each text that lie within it."""
+    pairs, counts = _pairs_in(ranges)
+    start, end = np.repeat(words.bounds[:-1], counts), np.repeat(words.bounds[1:], counts)
+    first, stop = pairs.T + start
+    fits = (first >= start) & (stop <= end)
+    return _in_order(first[fits], stop[fits])
+
+
+def _settle(digests: pa.Array, first: np.ndarray, stop: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For runs in order, whether each follows a copy of itself, and whether any run with its digest does."""
+    group = digests.dictionary_encode().indices.to_numpy()
+    earliest = np.unique(group, return_index=True)[1]
+    # In a text that loops, a unit may overlap its first copy, and then stays or goes with it.
+    is_later = first >= stop[earliest][group]
+    return is_later, np.bincount(group, is_later)[group] > 0
+
+
+def _copies(texts: DataFrame, units: Units, runs_of: Callable[..., Runs]) -> DataFrame:
     """Where units occur that have a copy, and whether they are ``repeated`` there or the earliest.
 
-    ``units_of`` is given the columns after ``place``. A task reads its documents in order of place
-    and settles the repeats among them itself. Those are salted, so the group of a line that is in
-    every document gets one row per chunk of text. ``unit`` is a short hash to find the copies by.
+    ``runs_of`` is given the words of a chunk and its columns after ``text``. A task reads its documents in
+    order of place and settles the repeats among them itself. Those are salted, so the group of a line that
+    is in every document gets one row per chunk of text. ``unit`` is a short hash to find the copies by.
     """
 
     def cut_into_units(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in in_chunks(batches):
-            places, *columns = chunk.to_pydict().values()
-            earliest, copied, found = {}, set(), []
-            for row, values in enumerate(zip(*columns)):
-                if row == 0 or places[row] != places[row - 1]:
-                    for first, stop, digest, context in units_of(*values):
-                        # In a text that loops, a unit may overlap its first copy, and then stays or goes with it.
-                        if is_later := (row, first) >= earliest.setdefault(digest, (row, stop)):
-                            copied.add(digest)
-                        found.append((row, first, stop, digest, context, is_later))
-            if found:
-                rows, firsts, stops, digests, contexts, settled = zip(*found)
+            places = chunk["place"].to_pylist()
+            chunk = chunk.filter([place != previous for place, previous in zip(places, [None, *places])])
+            words = Words(chunk["text"].to_pylist())
+            first, stop = runs_of(words, *chunk.columns[2:])
+            if len(first):
+                rows, digests = words.text_of[first], words.digests(first, stop)
+                settled, copied = _settle(digests, first, stop)
+                # The digest travels as two numbers, which Spark sorts and compares faster than bytes.
+                unit, rest = np.frombuffer(digests.buffers()[1], np.int64).reshape(-1, 2).T
                 yield pa.record_batch(
                     {
-                        "place": chunk["place"].take(pa.array(rows)),
-                        "first": pa.array(firsts, pa.int32()),
-                        "stop": pa.array(stops, pa.int32()),
-                        "digest": pa.array(digests, pa.binary()),
-                        "context": pa.array(contexts, pa.binary()),
-                        "settled": pa.array(settled),
-                        "copied": pa.array([digest in copied for digest in digests]),
+                        "place": chunk["place"].take(rows),
+                        "first": pa.array(first - words.bounds[rows], pa.int32()),
+                        "stop": pa.array(stop - words.bounds[rows], pa.int32()),
+                        "unit": unit,
+                        "rest": rest,
+                        "context": units.contexts(words, first, stop),
+                        "settled": settled,
+                        "copied": copied,
                     }
                 )
 
     place_type = texts.schema["place"].dataType.simpleString()
     occurrences = texts.sortWithinPartitions("place").mapInArrow(
         cut_into_units,
-        f"place {place_type}, first int, stop int, digest binary, context binary, settled boolean, copied boolean",
+        f"place {place_type}, first int, stop int, unit long, rest long, context long, settled boolean, copied boolean",
     )
-    alike = Window.partitionBy("digest", "salt").orderBy("place")
+    alike = Window.partitionBy("unit", "rest", "salt").orderBy("place")
     verdicts = {
         "repeated": F.col("salt").isNotNull() | (F.rank().over(alike) > 1),
         "copied": F.col("copied") | F.lead("first").over(alike).isNotNull(),
@@ -205,7 +282,7 @@ def _copies(texts: DataFrame, units_of: Callable[..., Iterator[Unit]]) -> DataFr
         occurrences.withColumn("salt", F.when(F.col("settled"), F.hash("place", "first")))
         .withColumns(verdicts)
         .where(F.col("repeated") | F.col("copied"))
-        .select("place", "first", "stop", F.xxhash64("digest").alias("unit"), "context", "repeated")
+        .select("place", "first", "stop", "unit", "context", "repeated")
     )
 
 
@@ -222,6 +299,7 @@ def _extensions(repeats: DataFrame, units: Units) -> DataFrame:
         .withColumn("gone_from", F.max("opening").over(by_first))
         .withColumn("gone_until", F.max(stop).over(Window.partitionBy("document", "gone_from")))
         .where(stop - first == units.passage_words - units.slack)
+        .where((first - units.slack < F.col("gone_from")) | (stop + units.slack > F.col("gone_until")))
         .withColumn("more", F.explode(F.sequence(F.lit(1), F.lit(units.slack))))
     )
 
@@ -234,22 +312,18 @@ def _extensions(repeats: DataFrame, units: Units) -> DataFrame:
 
 
 def _cut_out_all(rows: pa.StructArray) -> pa.StructArray:
-    pairs = zip(rows.field("text").to_pylist(), rows.field("spans").to_pylist())
-    edits = [_cut_out(text, spans) if spans else (None, []) for text, spans in pairs]
+    spans, counts = _pairs_in(rows.field("spans"))
+    texts = zip(rows.field("text").to_pylist(), np.split(spans, np.cumsum(counts)))
+    edits = [_cut_out(text, *own.T) if len(own) else (None, []) for text, own in texts]
     return pa.array(edits, pa.struct({"text": pa.string(), "removed": _SPANS}))
 
 
-def _cut_out(text: str, spans: list[list[int]]) -> tuple[str, list[tuple[int, int, int]]]:
+def _cut_out(text: str, first: np.ndarray, stop: np.ndarray) -> tuple[str, list[tuple[int, int, int]]]:
     """Join spans of words that touch, and delete each with the lesser of the two gaps beside it."""
-    in_word = ~_IS_SPACE[np.frombuffer(text.encode("ascii", "replace"), np.uint8)]
-    edges = np.flatnonzero(np.diff(in_word, prepend=False, append=False)).tolist()
-    joined = []
-    for first, stop in spans:
-        start, end = edges[2 * first], edges[2 * stop - 1]
-        if joined and not text[joined[-1][1] : start].strip(SPACES):
-            joined[-1][1] = max(joined[-1][1], end)
-        else:
-            joined.append([start, end])
+    _, starts, ends = _find_words(np.frombuffer(text.encode("ascii", "replace"), np.uint8))
+    reached = np.maximum.accumulate(stop)
+    is_break = np.concatenate(([True], first[1:] > reached[:-1], [True]))
+    joined = list(zip(starts[first[is_break[:-1]]].tolist(), ends[reached[is_break[1:]] - 1].tolist()))
 
     kept, removed, position = [], [], 0
     for (start, end), (next_start, _) in zip(joined, [*joined[1:], (len(text), None)]):
